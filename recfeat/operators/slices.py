@@ -13,52 +13,41 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from recfeat.settings import HOT_GROUP_ROWS
 from recfeat.workspace import shuffle_width
 
 SLICE = "_slice"
-CONTEXT = "_context"
-ROW_ID = "_row_id"
+OWN = "_own"
 
 SLICES_PER_TASK = 4
-MIN_SLICE_ROWS = 4096
 MIN_SAMPLES_PER_SLICE = 64
 # Context is measured in sampled rows, so this ratio holds the copies to a tenth of a cut group.
 SAMPLES_PER_CONTEXT_ROW = 10
 
 
-def with_row_id(rows: DataFrame) -> DataFrame:
-    """Add a last sort key that tells identical rows apart, so that even a run of copies can be cut.
-
-    Apply it to a file scan or a checkpoint, before any shuffle: a retried task then gives the same ids.
-    """
-    return rows.withColumn(ROW_ID, F.monotonically_increasing_id())
+def fair_share(rows: DataFrame) -> int | None:
+    """Return how many rows of one group a task should get at most; None if no group can have more."""
+    spark = rows.sparkSession
+    row_count = rows.count()
+    share = max(HOT_GROUP_ROWS.of(spark), row_count // (SLICES_PER_TASK * shuffle_width(spark)))
+    return share if row_count > share else None
 
 
 class Slices:
     """Cuts through the oversized groups of ``rows``, in ascending ``order`` with nulls first.
 
     Creating it counts and samples the key columns. The size of the sample and the number of cuts follow
-    the shuffle width, not the data. With ``lookback``, ``order`` must be unique within a group.
+    the shuffle width, not the data. Rows that tie in ``order`` stay in one slice.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        group: str,
-        order: Sequence[str],
-        lookback: int = 0,
-        slice_rows: int | None = None,
-    ) -> None:
+    def __init__(self, rows: DataFrame, group: str, order: Sequence[str], lookback: int = 0) -> None:
         self.group = group
         self.order = list(order)
         self.cut_groups: list = []
         self._marks_passed = F.lit(0)
 
         keys = rows.select(group, *order)
-        row_count = keys.count()
-        slice_count = SLICES_PER_TASK * shuffle_width(rows.sparkSession)
-        slice_rows = slice_rows or max(MIN_SLICE_ROWS, row_count // slice_count)
-        if row_count > slice_rows:
+        if slice_rows := fair_share(keys):
             self._place_marks(keys, lookback, slice_rows)
 
     @property
@@ -73,26 +62,31 @@ class Slices:
     def assign_with_context(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, and start each slice with copies of ``lookback`` or more earlier rows.
 
-        The copies have ``CONTEXT`` set; drop them once the window has been computed.
+        ``OWN`` is false in the copies; drop them once the window has been computed.
         """
         if not self.cut_groups:
-            return rows.withColumns({SLICE: F.lit(0), CONTEXT: F.lit(False)})
+            return rows.withColumns({SLICE: F.lit(0), OWN: F.lit(True)})
         passed = F.col(SLICE)
-        roles = F.when(passed % 2 == 1, F.lit([False, True])).otherwise(F.lit([False]))
+        roles = F.when(passed % 2 == 1, F.lit([True, False])).otherwise(F.lit([True]))
         return (
             rows.withColumn(SLICE, self._marks_passed)
-            .withColumn(CONTEXT, F.explode(roles))
-            .withColumn(SLICE, F.shiftright(passed, 1) + F.col(CONTEXT).cast("int"))
+            .withColumn(OWN, F.explode(roles))
+            .withColumn(SLICE, F.shiftright(passed, 1) + (~F.col(OWN)).cast("int"))
         )
 
     def carry(
-        self, sliced: DataFrame, combine: Callable[[str], Column], **summaries: Column
+        self,
+        sliced: DataFrame,
+        combine: Callable[[str], Column],
+        onto: DataFrame | None = None,
+        **summaries: Column,
     ) -> DataFrame:
         """Add, for each named aggregate, ``combine`` over its values in the group's earlier slices.
 
-        The new columns are null in a group's first slice.
+        The new columns go onto ``sliced`` itself or another table of the same slices, and are null in a
+        group's first slice.
         """
-        cut_rows = sliced.where(F.col(self.group).isin(self.cut_groups))
+        cut_rows = sliced.where(F.col(self.group).isin(self.cut_groups) if self.cut_groups else F.lit(False))
         earlier = Window.partitionBy(self.group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             cut_rows.groupBy(self.group, SLICE)
@@ -100,7 +94,7 @@ class Slices:
             .withColumns({name: combine(name).over(earlier) for name in summaries})
         )
         # One row per slice of a cut group: bounded by the shuffle width.
-        return sliced.join(F.broadcast(carried), [self.group, SLICE], "left")
+        return (sliced if onto is None else onto).join(F.broadcast(carried), [self.group, SLICE], "left")
 
     def running_sums(self, sliced: DataFrame, **values: Column) -> DataFrame:
         """Add each named value's sum over the whole group, up to and including the row."""
@@ -113,13 +107,15 @@ class Slices:
     def _place_marks(self, keys: DataFrame, lookback: int, slice_rows: int) -> None:
         """Pick two marks per cut: where the next slice's context starts, and where that slice starts.
 
-        ``lookback`` sampled rows lie between the two, so at least as many real rows do.
+        ``lookback`` different sampled keys lie between the two, so at least as many real rows do.
         """
         key = F.struct(self.group, *self.order)
         samples_per_slice = max(MIN_SAMPLES_PER_SLICE, SAMPLES_PER_CONTEXT_ROW * lookback)
         in_group = Window.partitionBy(self.group).orderBy(*self.order)
         cuts = (
             keys.sample(min(1.0, samples_per_slice / slice_rows), seed=0)
+            .repartition(self.group)
+            .distinct()
             .select(
                 self.group,
                 F.row_number().over(in_group).alias("rank"),

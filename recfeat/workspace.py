@@ -6,6 +6,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Spark does not split files into parts smaller than this.
+SMALLEST_SPLIT_BYTES = 4 << 20
+
+_own_folders: list[str] = []
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,16 +30,34 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """Return an unused path in the shared folder, grouped by Spark application."""
-    return f"{shared_root(spark)}/recfeat-{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/recfeat-{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
+    _own_folders.append(folder)
+    return folder
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def remove_own_folders(spark: SparkSession) -> None:
+    """Remove the folders that this process got from ``new_folder``, once nothing reads them any more."""
+    while _own_folders:
+        file_system, path = _locate(spark, _own_folders.pop())
+        file_system.delete(path, True)
 
-    Like ``checkpoint()``, this cuts the lineage and survives lost executors. It also tells Spark the
-    table's true size, so a later join broadcasts it only if it is small, and otherwise shuffles both sides
-    afresh, which is the form in which adaptive execution can split a hot key.
-    """
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Return the names of the folders in ``parent`` that Spark has finished writing, oldest first."""
+    file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
+    markers = file_system.globStatus(pattern) or []
+    dated = sorted((marker.getModificationTime(), marker.getPath().getParent().getName()) for marker in markers)
+    return [name for _, name in dated]
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them in the shared folder, where they survive lost executors."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame, name: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: later readers can prune it, and Spark knows its true size."""
     spark = rows.sparkSession
     path = new_folder(spark, name)
     rows.write.parquet(path)
@@ -52,7 +74,23 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether ``rows`` passes the size check under which Spark broadcasts one side of a join."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= threshold
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that has too few splits to fill the cluster, ahead of heavy per-row work."""
+    """Repartition a scan that is too small to fill the cluster, ahead of heavy per-row work."""
     slots = task_slots(scan.sparkSession)
-    return scan.repartition(slots) if 2 * scan.rdd.getNumPartitions() <= slots else scan
+    return scan.repartition(slots) if _estimated_bytes(scan) < slots * SMALLEST_SPLIT_BYTES else scan
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _locate(spark: SparkSession, location: str):
+    """Return the Hadoop file system and path of a location, be it local, HDFS or an object store."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
