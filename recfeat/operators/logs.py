@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from recfeat.functions.text import NUMBER, first_capture, parse_number, whole
 from recfeat.operators.slices import Slices
 
+MetricPatterns = Mapping[str, Sequence[str]]
+
 LINE_KEY = ["job_id", "line_no"]
 
 # The formats in which the trainers print their metrics; group 1 is the value.
@@ -30,7 +32,7 @@ RESULT_COLUMNS = ["test_loss", "test_accuracy", "test_roc_auc", "test_pr_auc"]
 LOSS_INCREASE_FACTOR = 1.05
 
 
-def extract_readings(logs: DataFrame, patterns: Mapping[str, Sequence[str]] = METRIC_PATTERNS) -> DataFrame:
+def extract_readings(logs: DataFrame, patterns: MetricPatterns = METRIC_PATTERNS) -> DataFrame:
     """One row per log row and ``metric`` that it states a ``value`` for; copies are kept.
 
     ``patterns`` lists each metric's patterns by priority. ``logs`` may be a stream.
@@ -42,12 +44,12 @@ def extract_readings(logs: DataFrame, patterns: Mapping[str, Sequence[str]] = ME
     return texts.select(*LINE_KEY, "metric", parse_number("text").alias("value")).where(F.isnotnull("value"))
 
 
-def metric_readings(logs: DataFrame, patterns: Mapping[str, Sequence[str]] = METRIC_PATTERNS) -> DataFrame:
+def metric_readings(logs: DataFrame, patterns: MetricPatterns = METRIC_PATTERNS) -> DataFrame:
     """Like ``extract_readings``, with every reading once."""
     return extract_readings(logs, patterns).dropDuplicates([*LINE_KEY, "metric"])
 
 
-def latest_metrics(logs: DataFrame, patterns: Mapping[str, Sequence[str]] = METRIC_PATTERNS) -> DataFrame:
+def latest_metrics(logs: DataFrame, patterns: MetricPatterns = METRIC_PATTERNS) -> DataFrame:
     """Each job's last and highest reading of each metric. ``logs`` may be a stream."""
     return (
         extract_readings(logs, patterns)

@@ -20,7 +20,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def distribution(rows: DataFrame, column: str) -> DataFrame:
-    """Count each value of a column, null included, with its share of all rows; in ascending order."""
+    """Count each value of a column, null included, with its share of all rows."""
     count = f"{column}_count"
     counts = rows.groupBy(column).agg(F.count("*").alias(count))
-    return counts.withColumn("share", F.col(count) / rows.select(F.count("*")).scalar()).orderBy(column)
+    return counts.withColumn("share", F.col(count) / rows.select(F.count("*")).scalar())

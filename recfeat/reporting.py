@@ -4,6 +4,8 @@ import sys
 
 from pyspark.sql import DataFrame
 
+from recfeat.workspace import checkpoint
+
 
 def log(line: str) -> None:
     """Print one line in a single write, so that concurrent trials do not mix their text."""
@@ -16,6 +18,13 @@ def show(title: str, rows: DataFrame, limit: int = 20) -> None:
     rows.show(limit, truncate=False)
 
 
+def shown(title: str, rows: DataFrame, order: str) -> DataFrame:
+    """Print the first rows of a table in ``order`` and return all of them, computing them only once."""
+    ordered = checkpoint(rows).orderBy(order)
+    show(title, ordered)
+    return ordered
+
+
 def preview(title: str, rows: DataFrame, limit: int = 5) -> None:
     """Print a table's schema and its first rows."""
     show(f"{title}\n{rows.schema.treeString()}", rows, limit)

@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -74,6 +77,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def concurrently(spark: SparkSession, work: Callable, items: Sequence, at_once: int | None = None) -> list:
+    """Call ``work`` on each item from threads, so that their Spark jobs share the cluster.
+
+    All calls run to their end; after that, the first error among them is raised.
+    """
+    with ThreadPoolExecutor(at_once or len(items)) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [call.result() for call in calls]
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether ``rows`` passes the size check under which Spark broadcasts one side of a join."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
