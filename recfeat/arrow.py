@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
+Arrays = dict[str, np.ndarray]
+
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column without nulls as a vector, or as a matrix if it holds equally long lists."""
@@ -13,7 +15,13 @@ def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
+def to_arrays(batch: pa.RecordBatch) -> Arrays:
+    """All columns of a batch, by name."""
+    return {name: to_numpy(batch[name]) for name in batch.column_names}
+
+
+def to_lists(matrix: np.ndarray, is_null: np.ndarray | None = None) -> pa.ListArray:
     """A matrix as a column with one list per row."""
     rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+    lists = pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+    return lists if is_null is None else lists.take(pa.array(np.arange(rows), mask=is_null))

@@ -16,5 +16,6 @@ USER_STATS = [
 ]
 USER_FEATURES = [*RECENT_LIKES, *USER_STATS, *USER_GENRES]
 
+MODEL_INPUTS = ["movie_id", "user_id", *MOVIE_FEATURES, *RECENT_LIKES, *USER_RATING_STATS, *USER_GENRES]
 GENRE_INPUTS = [*MOVIE_GENRES, *USER_GENRES]
 NUMERIC_INPUTS = ["release_year", *MOVIE_STATS, *USER_RATING_STATS]

@@ -36,12 +36,11 @@ class IdSpace:
             return F.expr(f"int(if({column} != 0, pmod(xxhash64({column}), {self.size - 1}) + 1, 0))")
         return F.expr(f"int(if({column} BETWEEN 0 AND {self.size - 1}, {column}, 0))")
 
-    def other_than(self, column: str, seed: int, *key: Column | str) -> Column:
-        """A place drawn uniformly from all but the one in ``column``, independently for each key and column."""
-        stream = f"{seed} {column}"
-        draw = random_below(self.size - 1, stream, *key)
-        skipping = draw + (draw >= F.col(column)).cast("int")
-        return F.when(self.contains(column), skipping).otherwise(random_below(self.size, stream, *key))
+    def other_than(self, place: Column, seed: int | str, *key: Column | str) -> Column:
+        """A place drawn uniformly from all but the given one, independently for each seed and key."""
+        draw = random_below(self.size - 1, seed, *key)
+        skipping = draw + (draw >= place).cast("int")
+        return F.when(place.between(0, self.size - 1), skipping).otherwise(random_below(self.size, seed, *key))
 
 
 MOVIE_IDS = IdSpace(1001)

@@ -81,5 +81,10 @@ def pairwise_interaction(vectors: Sequence[Column]) -> Column:
     return F.transform(pool(vectors), element)
 
 
+def aggregate_elements(function: str, column: str, size: int = EMBEDDING_SIZE) -> Column:
+    """An SQL aggregate over each element of a group's vectors, which Spark can start before the shuffle."""
+    return F.expr(f"array({', '.join(f'{function}({column}[{index}])' for index in range(size))})")
+
+
 def _total(terms) -> Column:
     return reduce(operator.add, terms)

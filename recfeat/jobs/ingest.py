@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame
 
 from recfeat.operators.rating_lines import parse_rating_lines
-
-ACCEPTED, REJECTED = "accepted=true", "accepted=false"
+from recfeat.sources.tables import write_table
 
 
 def ingest_rating_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Parse ``lines`` once and write them in one pass, replacing earlier output; return each line's outcome.
+    """Parse each of the ``lines`` once and write them in one pass, replacing earlier output.
 
-    The folder ``ACCEPTED`` is the typed ratings table. ``REJECTED`` keeps the file, number and text of every
-    other line, so that no bad line fails the job or goes unseen.
+    The folder ``accepted=true`` is the typed ratings table. ``accepted=false`` keeps the file, number and
+    text of every other line, so that no bad line fails the job or goes unseen.
     """
-    parsed = parse_rating_lines(lines)
-    parsed.write.parquet(output, mode="overwrite", partitionBy="accepted")
-    written = lines.sparkSession.read.schema(parsed.schema).parquet(output)
-    return written.select(*parsed.columns).drop("rejected_text")
+    return write_table(parse_rating_lines(lines).distinct(), output, partition_by="accepted").drop("rejected_text")

@@ -40,12 +40,9 @@ def dot_scores(
 
 
 def taste_vectors(ratings: DataFrame, movie_vectors: DataFrame) -> DataFrame:
-    """The sum and the mean of the vectors of all the movies that each user liked.
-
-    One sum per element lets Spark add up a hot user's rows before the shuffle.
-    """
+    """The sum and the mean of the vectors of all the movies that each user liked."""
     liked = lookup(likes(ratings), "movie_id", vectors_of(movie_vectors, "movie_id"), how="inner")
-    sums = F.array(*[F.expr(f"sum(vector[{index}])") for index in range(V.EMBEDDING_SIZE)])
+    sums = V.aggregate_elements("sum", "vector")
     summed = liked.groupBy("user_id").agg(F.count("*").alias("vector_count"), sums.alias("sum_vector"))
     return summed.withColumn("mean_vector", F.transform("sum_vector", lambda total: total / F.col("vector_count")))
 

@@ -81,7 +81,8 @@ def numeric_features(samples: DataFrame, keep: Sequence[str] = SAMPLE_KEY) -> Da
 def negative_history(samples: DataFrame, keep: Sequence[str] = SAMPLE_KEY, seed: int = DEFAULT_SEED) -> DataFrame:
     """History slots 2 to 5, each beside a random other movie. ``keep`` must identify a sample."""
     history = samples.select(*keep, *NEGATIVES.values()).fillna(0, subset=list(NEGATIVES.values()))
-    return history.withColumns({name: MOVIE_IDS.other_than(slot, seed, *keep) for name, slot in NEGATIVES.items()})
+    negatives = {name: MOVIE_IDS.other_than(F.col(slot), f"{seed} {slot}", *keep) for name, slot in NEGATIVES.items()}
+    return history.withColumns(negatives)
 
 
 def input_validation(samples: DataFrame) -> DataFrame:

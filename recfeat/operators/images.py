@@ -1,5 +1,7 @@
 """Digit images: their shapes, their model-ready form, and the quality of predictions about them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ DIGITS = 10
 
 
 def is_usable() -> Column:
-    """Whether an image has all its pixels."""
-    return (F.size("pixels") == PIXEL_COUNT) & ~F.exists("pixels", F.isnull)
+    """Whether an image has all its pixels; null, which no filter passes, if one of them is null."""
+    return (F.size("pixels") == PIXEL_COUNT) & ~F.array_contains("pixels", math.nan)
 
 
 def has_digit_label() -> Column:

@@ -1,10 +1,10 @@
 """Joining many rows to tables with one row per key, when a few keys may hold most of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recfeat.operators.slices import fair_share
-from recfeat.workspace import checkpoint, fits_broadcast, materialize
+from recfeat.workspace import fits_broadcast, materialize
 
 SALT = "_salt"
 FANOUT = "_fanout"
@@ -27,7 +27,8 @@ def lookup(
         fanouts = _hot_key_fanouts((facts if keys_from is None else keys_from).select(key), key)
         join_keys = [key]
         if fanouts is not None:
-            joined = _salt(facts, key, fanouts)
+            # The partition number spreads identical rows too and, unlike row order, is the same in a retried task.
+            joined = _salt(facts, key, fanouts, F.xxhash64(F.spark_partition_id(), *facts.columns))
             large = [_replicate(table, key, fanouts) for table in large]
             join_keys.append(SALT)
         for table in large:
@@ -38,13 +39,21 @@ def lookup(
     return joined.select(*facts.columns, *added)
 
 
+def with_salt(rows: DataFrame, key: str, name: str, keys_from: DataFrame) -> DataFrame:
+    """Add a column that divides the different rows of a hot ``key`` into fair shares, and is 0 for other keys."""
+    fanouts = _hot_key_fanouts(keys_from.select(key), key)
+    if fanouts is None:
+        return rows.withColumn(name, F.lit(0))
+    return _salt(rows, key, fanouts, F.xxhash64(*rows.columns)).withColumnRenamed(SALT, name)
+
+
 def measured(table: DataFrame, name: str) -> DataFrame:
     """Let Spark see the true size of an aggregate, which it otherwise takes to be that of its input."""
     return table if fits_broadcast(table) else materialize(table, name)
 
 
 def _hot_key_fanouts(keys: DataFrame, key: str) -> DataFrame | None:
-    """Return the keys with more than a fair share of rows, and how many shares each has.
+    """Return the keys with more than a fair share of rows, and how many shares each has; None if none has.
 
     The shares number a few per shuffle task, which bounds this table and makes it safe to broadcast.
     """
@@ -54,12 +63,11 @@ def _hot_key_fanouts(keys: DataFrame, key: str) -> DataFrame | None:
     fraction = min(1.0, SAMPLES_PER_SHARE / share)
     shares = F.ceil(F.count("*") / (fraction * share)).cast("int")
     fanouts = keys.sample(fraction, seed=0).groupBy(key).agg(shares.alias(FANOUT)).where(F.col(FANOUT) > 1)
-    return F.broadcast(checkpoint(fanouts))
+    found = fanouts.toArrow()
+    return F.broadcast(keys.sparkSession.createDataFrame(found)) if found.num_rows else None
 
 
-def _salt(facts: DataFrame, key: str, fanouts: DataFrame) -> DataFrame:
-    # The partition number spreads identical rows too and, unlike row order, is the same in a retried task.
-    scatter = F.xxhash64(F.spark_partition_id(), *facts.columns)
+def _salt(facts: DataFrame, key: str, fanouts: DataFrame, scatter: Column) -> DataFrame:
     salt = F.when(F.col(FANOUT).isNull(), 0).otherwise(F.pmod(scatter, FANOUT).cast("int"))
     return facts.join(fanouts, key, "left").withColumn(SALT, salt).drop(FANOUT)
 

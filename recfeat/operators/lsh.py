@@ -14,6 +14,7 @@ from recfeat.functions.draws import DEFAULT_SEED
 from recfeat.functions.vectors import EMBEDDING_SIZE, dot
 from recfeat.operators.embeddings import usable
 from recfeat.operators.similarity import nearest_to_probe
+from recfeat.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,10 @@ class ProjectionHash:
             }
         )
 
+    def write_index(self, movie_vectors: DataFrame, path: str) -> DataFrame:
+        """Store an index in bucket order, so that a search skips most of its files; return it as stored."""
+        return write_table(self.index(movie_vectors).orderBy(*self.directions, "movie_id"), path)
+
     def bucket_rows(self, index: DataFrame) -> DataFrame:
         """An index as one row per movie and table, with that table's direction."""
         tables = [

@@ -12,13 +12,13 @@ RANGES_PER_TASK = 8
 
 
 def top_per_group(
-    rows: DataFrame, group: str, order: Sequence[Column | str], limit: int, rank: str = "rank"
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, rank: str = "rank"
 ) -> DataFrame:
     """Keep each group's first ``limit`` rows in ``order``, numbered from 1 in the column ``rank``.
 
     Spark applies such a limit in every map task before the shuffle, so a hot group arrives reduced.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return numbered.where(F.col(rank) <= limit)
 
 

@@ -126,7 +126,7 @@ def threshold_curve(judged: DataFrame, thresholds: int = THRESHOLD_COUNT) -> Dat
 
 def prediction_report(judged: DataFrame, key: str = "sample_id", rows: int = REPORT_ROWS) -> DataFrame:
     """Each model's first predictions by ``key``, as percentages beside the actual verdict."""
-    return top_per_group(judged, MODEL, [key, "score"], rows, "position").select(
+    return top_per_group(judged, [MODEL], [key, "score"], rows, "position").select(
         MODEL,
         "position",
         key,

@@ -18,21 +18,15 @@ ACCEPTED_LINE = whole(",".join(f'(?:{text}|"{text}")' for _, text in FIELDS.valu
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """Type every delivered line but the headers, once each. ``lines`` may be a stream.
+    """Type every delivered line but the headers; copies are kept. ``lines`` may be a stream.
 
     An ``accepted`` line has its four values, empty ones as null. Any other keeps only its ``rejected_text``.
     """
     accepted = F.col("accepted")
-    values = [F.get("fields", index).try_cast(kind).alias(name) for index, (name, (kind, _)) in enumerate(FIELDS.items())]
+    values = [F.get("fields", n).try_cast(kind).alias(name) for n, (name, (kind, _)) in enumerate(FIELDS.items())]
     return (
         lines.where(F.col("line_no") != HEADER_LINE_NO)
         .withColumn("accepted", F.coalesce(F.col("line").rlike(ACCEPTED_LINE), F.lit(False)))
         .withColumn("fields", F.when(accepted, F.split(F.translate("line", '"\r', ""), ",")))
         .select(*LINE_KEY, accepted, *values, F.when(~accepted, F.col("line")).alias("rejected_text"))
-        .transform(_once)
     )
-
-
-def _once(parsed: DataFrame) -> DataFrame:
-    # A stream should remember only the keys; a table is hashed faster by whole rows, which copies share.
-    return parsed.dropDuplicates(LINE_KEY) if parsed.isStreaming else parsed.distinct()

@@ -39,7 +39,7 @@ def metric_summary(jobs: DataFrame, logs: DataFrame) -> DataFrame:
 def top_trials(jobs: DataFrame, logs: DataFrame, count: int = TOP_TRIALS) -> DataFrame:
     """The best trials of every tuning run by final accuracy; those without one come last."""
     order = [F.desc_nulls_last("objective"), "job_id"]
-    return top_per_group(_trials(jobs, logs), "study_id", order, count).select("study_id", "rank", *TRIAL_COLUMNS)
+    return top_per_group(_trials(jobs, logs), ["study_id"], order, count).select("study_id", "rank", *TRIAL_COLUMNS)
 
 
 def best_trials(jobs: DataFrame, logs: DataFrame) -> DataFrame:

@@ -49,5 +49,5 @@ def _written(ratings: DataFrame, output: str | None) -> DataFrame:
     def write(split: str) -> None:
         write_csv(splits.in_split(ratings, split), f"{output}/{split}")
 
-    concurrently(ratings.sparkSession, write, [TRAIN, TEST])
+    concurrently(ratings.sparkSession, lambda: write(TRAIN), lambda: write(TEST))
     return ratings

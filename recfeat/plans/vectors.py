@@ -43,6 +43,15 @@ def nearest_movies_to_probe(
     return similarity.nearest_to_probe(_movie_vectors(spark, data_dir), probe, count)
 
 
+def nearest_movies_by_index(
+    spark: SparkSession, data_dir: str, output: str | None = None, probe: Sequence[float] = EXAMPLE_PROBE, count: int = 5
+) -> DataFrame:
+    """Store a hash index of the movie vectors, and find those nearest to a vector by reading few buckets."""
+    hashing = ProjectionHash()
+    index = hashing.write_index(_movie_vectors(spark, data_dir), output or new_folder(spark, "movie-index"))
+    return hashing.nearest(index, probe, count)
+
+
 def nearest_movies_all(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """For every movie, its approximately nearest movies by Euclidean distance."""
     return similarity.nearest_movies(_movie_vectors(spark, data_dir), count)

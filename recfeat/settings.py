@@ -21,7 +21,7 @@ class Limit:
 HOT_GROUP_ROWS = Limit("spark.recfeat.hotGroupRows", 25_000)
 # The most vectors that one task of a neighbour search holds.
 SEARCH_BLOCK_VECTORS = Limit("spark.recfeat.searchBlockVectors", 200_000)
-# The most bytes of examples that one training task holds.
-TRAINING_SHARD_BYTES = Limit("spark.recfeat.trainingShardBytes", 32 << 20)
-# The most movies for which embedding training sends the whole model to every executor.
-BROADCAST_VOCABULARY = Limit("spark.recfeat.broadcastVocabulary", 1_000_000)
+# The most numbers that the examples of one training task consist of.
+TRAINING_SHARD_VALUES = Limit("spark.recfeat.trainingShardValues", 10_000_000)
+# The most embeddings per kind of id in a ranker that is sized to its data. It bounds the model.
+MODEL_ID_PLACES = Limit("spark.recfeat.modelIdPlaces", 1 << 18)

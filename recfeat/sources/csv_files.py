@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from recfeat.columns import GENRE_INPUTS, MODEL_INPUTS
 from recfeat.functions.text import two_decimals
 from recfeat.sources.tables import SCHEMAS
 
+RATINGS_FILE, MOVIES_FILE = "ratings.csv", "movies.csv"
 # A quote inside a field is doubled, and white space belongs to the value.
 DIALECT = {
     "header": True,
@@ -57,27 +59,25 @@ def write_samples(samples: DataFrame, path: str, single_file: bool = False) -> N
 
 
 def read_samples(spark: SparkSession, path: str) -> DataFrame:
-    """Read all sample files of a folder as the trainers need them.
+    """Read all sample files of a folder, dropping malformed lines.
 
-    The header names the columns, in snake or camel case, and each gets its declared type. A malformed line
-    is dropped. An empty field or a lone 0 is a missing value, and becomes 0 or the empty text.
+    The header names the columns, in snake or camel case, and each gets its declared type.
     """
     declared = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS["ranking_samples"])}
     header = spark.read.options(**DIALECT).csv(path).columns
     names = [_column_name(title) for title in header]
     schema = StructType([StructField(title, declared.get(name, StringType())) for title, name in zip(header, names)])
-    samples = read_csv(
-        spark, path, schema, multiLine=True, mode="DROPMALFORMED", columnPruning=False, enforceSchema=False
-    )
-    return samples.toDF(*names).fillna(0).fillna("").replace(MISSING_SAMPLE_VALUE, "")
-
-
-def read_sample_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
-    """Read one folder per split into one table, whose ``split`` tells the folder."""
-    first, *others = (read_samples(spark, path).withColumn("split", F.lit(split)) for split, path in folders.items())
-    for other in others:
-        first = first.unionByName(other)
-    return first
+    options = {"multiLine": True, "mode": "DROPMALFORMED", "columnPruning": False, "enforceSchema": False}
+    return read_csv(spark, path, schema, **options).toDF(*names)
+
+
+def load_sample_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Read folders named ``split=<name>`` as ids, splits, labels and model inputs without any null.
+
+    An empty field or a lone 0 is a missing value, and becomes 0 or the empty text.
+    """
+    samples = read_samples(spark, root).select("sample_id", "split", "label", *MODEL_INPUTS)
+    return samples.fillna(0).fillna("").replace(MISSING_SAMPLE_VALUE, "", subset=GENRE_INPUTS)
 
 
 def _column_name(title: str) -> str:

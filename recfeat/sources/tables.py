@@ -1,6 +1,10 @@
 """The Parquet tables of a data folder, each read with its declared schema."""
 
+from collections.abc import Mapping, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at bigint",
@@ -38,6 +42,23 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a Parquet table, replacing an earlier one, and return it as written."""
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def from_records(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
+    """A job's few result records as a table; keys that the schema does not name are left out."""
+    columns = {name: [record[name] for record in records] for name in StructType.fromDDL(schema).names}
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
+def write_records(spark: SparkSession, records: Sequence[Mapping], schema: str, path: str) -> DataFrame:
+    """Write a job's few result records as one Parquet file, replacing earlier ones, and return them."""
+    return write_table(from_records(spark, records, schema).coalesce(1), path)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream in which each of its files, present or future, arrives once."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -77,16 +78,29 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def concurrently(spark: SparkSession, work: Callable, items: Sequence, at_once: int | None = None) -> list:
-    """Call ``work`` on each item from threads, so that their Spark jobs share the cluster.
+def concurrently(spark: SparkSession, *steps: Callable[[], object], at_once: int | None = None) -> list:
+    """Call the steps from threads, so that their Spark jobs share the cluster, and return their results.
 
-    All calls run to their end; after that, the first error among them is raised.
+    All steps run to their end; after that, the first error among them is raised.
     """
-    with ThreadPoolExecutor(at_once or len(items)) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    with ThreadPoolExecutor(at_once or len(steps)) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [call.result() for call in calls]
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give values to those of the settings that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether ``rows`` passes the size check under which Spark broadcasts one side of a join."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
