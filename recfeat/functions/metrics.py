@@ -3,9 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recfeat.functions.arrays import one_hot
-from recfeat.functions.vectors import dot, subtract
-
 # Probabilities are kept this far from 0 and 1, so that a logarithm stays finite.
 EPSILON = 1e-7
 DECISION_THRESHOLD = 0.5
@@ -27,12 +24,12 @@ def is_correct(score: str = "score", label: str = "label") -> Column:
     return (F.col(score) > DECISION_THRESHOLD) == (F.col(label) == 1)
 
 
-def cross_entropy(probs: Column, label: Column) -> Column:
+def cross_entropy(probs: str = "probs", label: str = "label") -> Column:
     """The negative logarithm of the probability of the labelled class."""
-    return -F.log(clip(F.get(probs, label)))
+    return -F.log(clip(F.expr(f"double(get({probs}, {label}))")))
 
 
-def squared_error(probs: Column, label: Column, classes: int) -> Column:
+def squared_error(classes: int, probs: str = "probs", label: str = "label") -> Column:
     """The mean squared difference between the class probabilities and the one-hot label."""
-    errors = subtract(probs, one_hot(label, classes))
-    return dot(errors, errors) / classes
+    errors = [f"pow(double(get({probs}, {index})) - int({label} = {index}), 2)" for index in range(classes)]
+    return F.expr(" + ".join(errors)) / classes

@@ -14,6 +14,11 @@ def is_like(rating: str = "rating", threshold: float = LIKE_THRESHOLD) -> Column
     return F.col(rating) >= threshold
 
 
+def if_liked(value: str) -> str:
+    """SQL for a value that is null unless the row is a like."""
+    return f"if(rating >= {LIKE_THRESHOLD}, {value}, NULL)"
+
+
 def like_label(rating: str = "rating", threshold: float = LIKE_THRESHOLD) -> Column:
     """1 for a like, and 0 for any other rating, a null one included."""
     return F.when(is_like(rating, threshold), 1).otherwise(0)

@@ -1,90 +1,102 @@
-"""Arithmetic on vectors stored as arrays of doubles."""
+"""Arithmetic on short vectors, in doubles.
 
-import math
-import operator
-from collections.abc import Sequence
-from functools import reduce
+A vector is the name of an array column, or a sequence of numbers. The expressions spell out every element,
+because Spark compiles those but interprets lambdas, which takes several times as long.
+"""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Vector = str | Sequence[float]
+
 EMBEDDING_SIZE = 10
 
 
-def is_finite_vector(vector: Column | str, size: int = EMBEDDING_SIZE) -> Column:
+def is_finite_vector(column: str, size: int = EMBEDDING_SIZE) -> Column:
     """Whether an array holds exactly ``size`` finite numbers; never null."""
-    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    return F.coalesce((F.size(vector) == size) & finite, F.lit(False))
-
+    magnitude = _total(f"abs({element})" for element in _elements(column, size))
+    return F.expr(f"coalesce(size({column}) = {size} AND {magnitude} < double('Infinity'), false)")
 
-def zeros(size: int = EMBEDDING_SIZE) -> Column:
-    """The zero vector."""
-    return F.array_repeat(F.lit(0.0), size)
 
+def or_zeros(column: str) -> Column:
+    """The vector, or the zero vector in place of a null."""
+    return F.expr(f"coalesce({column}, array_repeat(0F, {EMBEDDING_SIZE}))")
 
-def add(left: Column | str, right: Column | str) -> Column:
-    """The element-wise sum."""
-    return F.zip_with(left, right, lambda a, b: a + b)
 
-
-def subtract(left: Column | str, right: Column | str) -> Column:
+def subtract(left: Vector, right: Vector) -> Column:
     """The element-wise difference."""
-    return F.zip_with(left, right, lambda a, b: a - b)
+    return _array(_combine(left, "-", right))
 
 
-def multiply(left: Column | str, right: Column | str) -> Column:
+def multiply(left: Vector, right: Vector) -> Column:
     """The element-wise product."""
-    return F.zip_with(left, right, lambda a, b: a * b)
+    return _array(_combine(left, "*", right))
+
 
+def divide(vector: Vector, divisor: str) -> Column:
+    """The vector divided by a column."""
+    return _array(f"{element} / {divisor}" for element in _elements(vector))
 
-def dot(left: Column | str, right: Column | str) -> Column:
+
+def dot(left: Vector, right: Vector) -> Column:
     """The dot product."""
-    return F.aggregate(multiply(left, right), F.lit(0.0), lambda total, term: total + term)
+    return F.expr(_total(_combine(left, "*", right)))
 
 
-def norm(vector: Column | str) -> Column:
+def norm(vector: Vector) -> Column:
     """The Euclidean length."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+    return F.sqrt(dot(vector, vector))
 
 
-def distance(left: Column | str, right: Column | str) -> Column:
+def distance(left: Vector, right: Vector) -> Column:
     """The Euclidean distance."""
-    return norm(subtract(left, right))
+    return F.sqrt(F.expr(_total(f"pow({gap}, 2)" for gap in _combine(left, "-", right))))
+
 
+def pool(vectors: Sequence[Vector], weights: Sequence[str] | None = None) -> Column:
+    """The element-wise sum of the vectors, each multiplied by its column of ``weights`` if those are given."""
+    places = zip(*map(_elements, vectors))
+    return _array(_total(map("{} * {}".format, terms, weights) if weights else terms) for terms in places)
 
-def cosine(left: Column | str, right: Column | str, norms: Column | None = None) -> Column:
-    """The cosine, or 0 if either vector is zero or null. Pass the product of the ``norms`` if it is known."""
-    norms = norm(left) * norm(right) if norms is None else norms
-    return F.coalesce(F.try_divide(dot(left, right), norms), F.lit(0.0))
 
+def pairwise_interaction(vectors: Sequence[Vector]) -> Column:
+    """For each element, the square of the vectors' sum minus the sum of their squares.
 
-def pool(vectors: Sequence[Column], weights: Sequence[Column] | None = None) -> Column:
-    """The element-wise sum of equally long vectors, each multiplied by its weight if weights are given."""
+    That is the product of every ordered pair of them, summed: a factorisation machine's second order.
+    """
+    places = zip(*map(_elements, vectors))
+    return _array(f"pow({_total(terms)}, 2) - {_total(f'pow({term}, 2)' for term in terms)}" for terms in places)
 
-    def element(_: Column, index: Column) -> Column:
-        terms = [vector[index] for vector in vectors]
-        return _total(terms if weights is None else map(operator.mul, terms, weights))
 
-    return F.transform(vectors[0], element)
+def aggregate_elements(function: str, column: str, size: int = EMBEDDING_SIZE) -> Column:
+    """An SQL aggregate over each element of a group's vectors, which Spark can start before the shuffle."""
+    return _array(f"{function}({element})" for element in _elements(column, size))
 
 
-def pairwise_interaction(vectors: Sequence[Column]) -> Column:
-    """For each element, the square of the vectors' sum minus the sum of their squares.
+def unfused(column: Column) -> Column:
+    """The same value, in a projection that Spark compiles by itself; for arithmetic over many vectors.
 
-    That is the product of every ordered pair of them, summed: a factorisation machine's second order.
+    Spark fuses the operators of a stage into one method, and the JVM leaves a method of that length to its
+    interpreter. A lambda keeps the projection out of the fused method, and it is compiled in pieces instead.
     """
+    return F.when(F.expr("exists(array(true), always -> always)"), column)
 
-    def element(total: Column, index: Column) -> Column:
-        values = [vector[index] for vector in vectors]
-        return total * total - _total(value * value for value in values)
 
-    return F.transform(pool(vectors), element)
+def _elements(vector: Vector, size: int = EMBEDDING_SIZE) -> list[str]:
+    if isinstance(vector, str):
+        return [f"double(get({vector}, {index}))" for index in range(size)]
+    return [f"({float(value)!r}D)" for value in vector]
 
 
-def aggregate_elements(function: str, column: str, size: int = EMBEDDING_SIZE) -> Column:
-    """An SQL aggregate over each element of a group's vectors, which Spark can start before the shuffle."""
-    return F.expr(f"array({', '.join(f'{function}({column}[{index}])' for index in range(size))})")
+def _combine(left: Vector, operator: str, right: Vector) -> list[str]:
+    return [f"({a} {operator} {b})" for a, b in zip(_elements(left), _elements(right), strict=True)]
+
+
+def _total(terms: Iterable[str]) -> str:
+    return f"({' + '.join(terms)})"
 
 
-def _total(terms) -> Column:
-    return reduce(operator.add, terms)
+def _array(elements: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(elements)})")

@@ -1,7 +1,7 @@
 """Training one model several times to find its best settings. The examples are prepared only once."""
 
-from dataclasses import asdict, dataclass, replace
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from recfeat import reporting
 from recfeat.functions.draws import DEFAULT_SEED
-from recfeat.models.architectures import ARCHITECTURES
+from recfeat.models.architectures import ARCHITECTURES, DEFAULT_ARCHITECTURE
 from recfeat.models.digits import DigitClassifier, DigitTrainer
 from recfeat.models.ranking import RankerTrainer, report_test_metrics
 from recfeat.models.training import Quality, Schedule
@@ -95,7 +95,7 @@ def compare_learning_rates(
     output: str,
     experiment: str = "learning-rates",
     rates: Sequence[float] = LEARNING_RATES,
-    architecture: str = "wide_and_deep",
+    architecture: str = DEFAULT_ARCHITECTURE,
 ) -> DataFrame:
     """Train a ranker once per learning rate; write its ``trials`` and ``models`` to a folder named ``experiment``.
 

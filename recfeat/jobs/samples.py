@@ -36,6 +36,7 @@ def write_sample_folders(
     train_share: float = TRAIN_SHARE,
     seed: int = DEFAULT_SEED,
     single_file: bool = False,
+    camel_case: bool = False,
 ) -> SampleRun:
     """Build samples from ratings.csv and movies.csv, draw a fraction, and write it as training and test CSV.
 
@@ -62,7 +63,7 @@ def write_sample_folders(
 
     def write(split: str) -> None:
         rows = drawn.where(side == split).select(*SAMPLE_COLUMNS)
-        csv_files.write_samples(rows, f"{output}/{SAMPLE_FOLDERS[split]}", single_file)
+        csv_files.write_samples(rows, f"{output}/{SAMPLE_FOLDERS[split]}", single_file, camel_case)
 
     concurrently(spark, lambda: write(TRAIN), lambda: write(TEST))
     return SampleRun(samples.select(*SAMPLE_COLUMNS, F.when(is_drawn, side).alias("split"), *added), built.get["count"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recfeat import reporting
+from recfeat.models.architectures import DEFAULT_ARCHITECTURE
 from recfeat.models.digits import DEFAULT_SCHEDULE, DigitTrainer
 from recfeat.models.ranking import HeldOutMetrics, Ranker, RankerTrainer, report_test_metrics
 from recfeat.models.storage import dated_folder
@@ -35,7 +36,7 @@ def train_ranker(
     validation: str,
     models: str,
     schedule: Schedule | None = None,
-    architecture: str = "wide_and_deep",
+    architecture: str = DEFAULT_ARCHITECTURE,
     size_ids: bool = False,
     version: str | None = None,
 ) -> RankerRun:

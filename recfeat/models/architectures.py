@@ -151,6 +151,7 @@ class Architecture:
 # With nothing but ids to go on, a network needs larger steps, and more of them.
 _IDS_ONLY = Schedule(epochs=5, batch_size=256, learning_rate=0.025)
 _SHALLOW = Schedule(epochs=2, batch_size=256, learning_rate=0.03)
+DEFAULT_ARCHITECTURE = "wide_and_deep"
 ARCHITECTURES = {
     "wide_linear": Architecture(wide_linear, [*IDS, *GENRE_INPUTS, "numbers", "cross"], (), _SHALLOW, is_linear=True),
     "factorization_machine": Architecture(factorization_machine, [*MAIN_FIELDS, "numbers"], (), _SHALLOW, is_linear=True),

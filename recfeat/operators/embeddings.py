@@ -20,8 +20,8 @@ def usable(embeddings: DataFrame) -> DataFrame:
 
 
 def vectors_of(embeddings: DataFrame, key: str, name: str = "vector") -> DataFrame:
-    """The usable embeddings as doubles, in a column ``name`` beside their ``key``."""
-    return usable(embeddings).select(key, F.col("embedding").cast("array<double>").alias(name))
+    """The usable embeddings, in a column ``name`` beside their ``key``."""
+    return usable(embeddings).select(key, F.col("embedding").alias(name))
 
 
 def labelled_pairs(ratings: DataFrame) -> DataFrame:
@@ -44,22 +44,15 @@ def taste_vectors(ratings: DataFrame, movie_vectors: DataFrame) -> DataFrame:
     liked = lookup(likes(ratings), "movie_id", vectors_of(movie_vectors, "movie_id"), how="inner")
     sums = V.aggregate_elements("sum", "vector")
     summed = liked.groupBy("user_id").agg(F.count("*").alias("vector_count"), sums.alias("sum_vector"))
-    return summed.withColumn("mean_vector", F.transform("sum_vector", lambda total: total / F.col("vector_count")))
+    return summed.withColumn("mean_vector", V.divide("sum_vector", "vector_count"))
 
 
 def pooled_history(ratings: DataFrame, movie_vectors: DataFrame, frame_size: int = FRAME_SIZE) -> DataFrame:
     """Sum the vectors of each rating's last five likes, plainly and weighted by cosine to the rated movie."""
     rows = _with_history_vectors(ratings, movie_vectors, frame_size)
-    weights = {
-        f"{slot}_weight": V.cosine(f"{slot}.vector", "movie.vector", F.expr(f"{slot}.norm * movie.norm"))
-        for slot in HISTORY
-    }
-    rows = rows.withColumns(weights | {slot: _or_zeros(f"{slot}.vector") for slot in HISTORY})
-    history = [F.col(slot) for slot in HISTORY]
-    return rows.select(
-        *RATING_COLUMNS,
-        V.pool(history).alias("pooled"),
-        V.pool(history, [F.col(weight) for weight in weights]).alias("weighted"),
+    cosines = {f"{slot}_cosine": V.unfused(_cosine(slot, "movie")) for slot in HISTORY}
+    return rows.withColumns(cosines | {slot: V.or_zeros(f"{slot}.vector") for slot in HISTORY}).select(
+        *RATING_COLUMNS, V.unfused(V.pool(HISTORY)).alias("pooled"), V.pool(HISTORY, list(cosines)).alias("weighted")
     )
 
 
@@ -73,9 +66,9 @@ def second_order_interactions(
     rows = rows.select(
         *RATING_COLUMNS,
         sum(F.isnotnull(vector).cast("int") for vector in fields.values()).alias("vector_count"),
-        *[_or_zeros(vector).alias(name) for name, vector in fields.items()],
+        *[V.or_zeros(vector).alias(name) for name, vector in fields.items()],
     )
-    interaction = V.pairwise_interaction([F.col(name) for name in fields])
+    interaction = V.unfused(V.pairwise_interaction(list(fields)))
     return rows.select(*RATING_COLUMNS, "vector_count", interaction.alias("interaction"))
 
 
@@ -93,7 +86,7 @@ def activation_inputs(ratings: DataFrame, movie_vectors: DataFrame, frame_size:
             vectors_of(movie_vectors, "movie_id"),
             keys_from=ratings,
         )
-        .withColumn("vector", _or_zeros("vector"))
+        .withColumn("vector", V.or_zeros("vector"))
         .groupBy("user_id")
         .agg(
             F.min_by(F.struct("movie_id", "vector"), "recency").alias("candidate"),
@@ -120,7 +113,7 @@ def _with_history_vectors(ratings: DataFrame, movie_vectors: DataFrame, frame_si
     frames = Frames(ratings, frame_size)
     vectors = vectors_of(movie_vectors, "movie_id").withColumn("norm", V.norm("vector"))
     return (
-        lookup(frames.rows, "movie_id", vectors)
+        lookup(frames.rows, "movie_id", vectors, keys_from=ratings)
         .withColumn("liked", F.when(is_like(), F.struct("vector", "norm")))
         .withColumns(dict(zip(HISTORY, frames.latest("liked", len(HISTORY)))))
         .transform(frames.finish)
@@ -128,5 +121,7 @@ def _with_history_vectors(ratings: DataFrame, movie_vectors: DataFrame, frame_si
     )
 
 
-def _or_zeros(vector: str) -> Column:
-    return F.coalesce(vector, V.zeros())
+def _cosine(left: str, right: str) -> Column:
+    """The cosine of two structs of a vector and its norm; 0 if either vector is zero or missing."""
+    norms = F.expr(f"{left}.norm * {right}.norm")
+    return F.coalesce(F.try_divide(V.dot(f"{left}.vector", f"{right}.vector"), norms), F.lit(0.0))

@@ -65,12 +65,11 @@ def checked_predictions(scores: DataFrame, images: DataFrame) -> DataFrame:
 
 def classification_metrics(predictions: DataFrame, *groups: str) -> DataFrame:
     """Accuracy, mean squared error and cross-entropy of the predictions that can be judged."""
-    probs, label = F.col("probs").cast("array<double>"), F.col("label")
     errors = _judged(predictions).select(
         *groups,
-        (F.col("predicted") == label).cast("double").alias("accuracy"),
-        squared_error(probs, label, DIGITS).alias("mse"),
-        cross_entropy(probs, label).alias("cross_entropy"),
+        (F.col("predicted") == F.col("label")).cast("double").alias("accuracy"),
+        squared_error(DIGITS).alias("mse"),
+        cross_entropy().alias("cross_entropy"),
     )
     means = [F.avg(name).alias(name) for name in ("accuracy", "mse", "cross_entropy")]
     return errors.groupBy(*groups).agg(F.count("*").alias("score_count"), *means)

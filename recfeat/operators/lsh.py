@@ -35,7 +35,7 @@ class ProjectionHash:
         """The usable vectors with one bucket column per table."""
         return usable(movie_vectors).withColumns(
             {
-                name: F.floor(dot("embedding", F.lit(direction)) / self.bucket_length)
+                name: F.floor(dot("embedding", direction) / self.bucket_length)
                 for name, direction in self.directions.items()
             }
         )

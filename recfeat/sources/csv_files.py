@@ -52,10 +52,13 @@ def read_movies(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, SCHEMAS["movies"], multiLine=True).dropna(subset=["movie_id"])
 
 
-def write_samples(samples: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write labelled samples, with two decimals for their means and deviations."""
-    rounded = {name: two_decimals(name, grouped=False) for name in ROUNDED_SAMPLE_COLUMNS}
-    write_csv(samples.withColumns(rounded), path, single_file)
+def write_samples(samples: DataFrame, path: str, single_file: bool = False, camel_case: bool = False) -> None:
+    """Write labelled samples, with two decimals for their means and deviations.
+
+    With ``camel_case``, the header follows that of the rating files: ``userId``, ``timestamp`` and so on.
+    """
+    rounded = samples.withColumns({name: two_decimals(name, grouped=False) for name in ROUNDED_SAMPLE_COLUMNS})
+    write_csv(rounded.toDF(*map(_camel_case, samples.columns)) if camel_case else rounded, path, single_file)
 
 
 def read_samples(spark: SparkSession, path: str) -> DataFrame:
@@ -80,5 +83,9 @@ def load_sample_folders(spark: SparkSession, root: str) -> DataFrame:
     return samples.fillna(0).fillna("").replace(MISSING_SAMPLE_VALUE, "", subset=GENRE_INPUTS)
 
 
+def _camel_case(name: str) -> str:
+    return "timestamp" if name == "rated_at" else re.sub("_(.)", lambda start: start[1].upper(), name)
+
+
 def _column_name(title: str) -> str:
     return "rated_at" if title == "timestamp" else re.sub("(?<=[a-z])(?=[A-Z])", "_", title).lower()
