@@ -39,7 +39,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     job(spark, **given)
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None, save: str | None = None) -> None:
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None, save: str | None = None
+) -> None:
     """Run a named query over a folder of Parquet tables, and print or save its result."""
     query = named_queries()[name]
     if output and "output" not in inspect.signature(query).parameters:

@@ -16,8 +16,10 @@ EMBEDDING_SIZE = 10
 
 def is_finite_vector(column: str, size: int = EMBEDDING_SIZE) -> Column:
     """Whether an array holds exactly ``size`` finite numbers; never null."""
-    magnitude = _total(f"abs({element})" for element in _elements(column, size))
-    return F.expr(f"coalesce(size({column}) = {size} AND {magnitude} < double('Infinity'), false)")
+    # NaN counts as the largest number, and looking for an absent value gives null if any element is null.
+    bounded = f"array_min({column}) > float('-Infinity') AND array_max({column}) < float('Infinity')"
+    complete = f"size({column}) = {size} AND NOT array_contains({column}, float('NaN'))"
+    return F.expr(f"coalesce({complete} AND {bounded}, false)")
 
 
 def or_zeros(column: str) -> Column:
@@ -75,15 +77,6 @@ def aggregate_elements(function: str, column: str, size: int = EMBEDDING_SIZE) -
     return _array(f"{function}({element})" for element in _elements(column, size))
 
 
-def unfused(column: Column) -> Column:
-    """The same value, in a projection that Spark compiles by itself; for arithmetic over many vectors.
-
-    Spark fuses the operators of a stage into one method, and the JVM leaves a method of that length to its
-    interpreter. A lambda keeps the projection out of the fused method, and it is compiled in pieces instead.
-    """
-    return F.when(F.expr("exists(array(true), always -> always)"), column)
-
-
 def _elements(vector: Vector, size: int = EMBEDDING_SIZE) -> list[str]:
     if isinstance(vector, str):
         return [f"double(get({vector}, {index}))" for index in range(size)]

@@ -54,8 +54,11 @@ def release_recommender(
         counts = {"sample_count": samples.count, "train_count": run.train_count, "test_count": run.metrics.score_count}
         return asdict(run.metrics) | counts | {"published": published}
 
+    def build_embeddings() -> int:
+        return write_movie_embeddings(spark, source, output).count()
+
     with _recorded(spark, output, run_name, model_name) as outcome:
-        summary, vectors = concurrently(spark, build_ranker, lambda: write_movie_embeddings(spark, source, output).count())
+        summary, vectors = concurrently(spark, build_ranker, build_embeddings)
         if not summary["published"]:
             outcome.update(status="Failed", reason=f"low accuracy: {summary['accuracy']} is not above {min_accuracy}")
     return from_records(spark, [summary | {"vector_count": vectors}], SUMMARY_SCHEMA)

@@ -52,7 +52,9 @@ def train_ranker(
     ids = [name for name in SAMPLE_IDS if name in held_out.columns]
     scored = checkpoint(model.score(held_out).select(*ids, "label", "score"))
     examples = prediction_report(scored.where(has_label()).withColumn(MODEL, F.lit(architecture)), ids[0])
-    metrics, _ = concurrently(spark, lambda: report_test_metrics(scored), lambda: reporting.show("Predictions", examples))
+    metrics, _ = concurrently(
+        spark, lambda: report_test_metrics(scored), lambda: reporting.show("Predictions", examples)
+    )
     return RankerRun(path, model, trainer.example_count, scored, metrics)
 
 
@@ -69,7 +71,7 @@ def train_digit_classifier(
 
     Return the path of the saved model: a folder in ``models`` named by the time, or by ``version``.
     """
-    trainer = DigitTrainer(read_examples(spark, train), read_examples(spark, validation), normalized)
+    trainer = DigitTrainer(read_examples(spark, train, "float"), read_examples(spark, validation, "float"), normalized)
     path = f"{models}/{version}" if version else dated_folder(models)
     trainer.fit(schedule).save(spark, path)
     return path

@@ -148,17 +148,18 @@ class Architecture:
     is_linear: bool = False
 
 
-# With nothing but ids to go on, a network needs larger steps, and more of them.
-_IDS_ONLY = Schedule(epochs=5, batch_size=256, learning_rate=0.025)
-_SHALLOW = Schedule(epochs=2, batch_size=256, learning_rate=0.03)
+# Models with few layers, or with nothing but ids to go on, need larger steps.
+_LINEAR = {"schedule": Schedule(epochs=3, batch_size=256, learning_rate=0.03), "is_linear": True}
+_IDS_ONLY = {"schedule": Schedule(epochs=4, batch_size=256, learning_rate=0.025)}
+
 DEFAULT_ARCHITECTURE = "wide_and_deep"
 ARCHITECTURES = {
-    "wide_linear": Architecture(wide_linear, [*IDS, *GENRE_INPUTS, "numbers", "cross"], (), _SHALLOW, is_linear=True),
-    "factorization_machine": Architecture(factorization_machine, [*MAIN_FIELDS, "numbers"], (), _SHALLOW, is_linear=True),
+    "wide_linear": Architecture(wide_linear, [*IDS, *GENRE_INPUTS, "numbers", "cross"], **_LINEAR),
+    "factorization_machine": Architecture(factorization_machine, [*MAIN_FIELDS, "numbers"], **_LINEAR),
     "embedding_mlp": Architecture(embedding_mlp, [*IDS, *GENRE_INPUTS, "numbers"]),
     "wide_and_deep": Architecture(wide_and_deep, [*IDS, *GENRE_INPUTS, "numbers", "cross"]),
-    "neural_cf": Architecture(neural_cf, IDS, schedule=_IDS_ONLY),
-    "two_towers": Architecture(two_towers, IDS, schedule=_IDS_ONLY),
+    "neural_cf": Architecture(neural_cf, IDS, **_IDS_ONLY),
+    "two_towers": Architecture(two_towers, IDS, **_IDS_ONLY),
     "deep_fm": Architecture(deep_fm, [*MAIN_FIELDS, "numbers"]),
     "projected_deep_fm": Architecture(projected_deep_fm, [*MAIN_FIELDS, "numbers"]),
     "attention_history": Architecture(attention_history, [*MAIN_FIELDS, "numbers", "history"]),

@@ -7,7 +7,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recfeat import reporting
@@ -20,7 +20,8 @@ from recfeat.models.storage import load_weights, save_weights
 from recfeat.models.tensors import Tensor, log_softmax
 from recfeat.models.training import Quality, Schedule
 from recfeat.operators.images import DIGITS, MAX_GREY, PIXEL_COUNT, has_digit_label, is_usable
-from recfeat.workspace import concurrently
+from recfeat.operators.splits import TRAIN, VALIDATION, in_split
+from recfeat.workspace import concurrently, spread
 
 DEEP_LAYERS = (256, 128, 64, 32)
 SMALL_LAYERS, SMALL_DROPOUT = (128,), 0.2
@@ -47,10 +48,10 @@ class DigitClassifier:
         """The width of each layer but the last."""
         return [len(self.weights[f"layer{number}.bias"]) for number in range(1, len(self.weights) // 2)]
 
-    def classify(self, images: DataFrame) -> DataFrame:
-        """Replace the grey values in ``pixels`` by ``predicted`` and ``probs``, both null for an unusable image.
+    def classify(self, images: DataFrame, keep_unusable: bool = False) -> DataFrame:
+        """Replace the grey values in ``pixels`` by ``predicted`` and ``probs``, computed in doubles.
 
-        The arithmetic is in doubles. ``images`` may be a stream.
+        An unusable image is dropped or, with ``keep_unusable``, gets nulls. ``images`` may be a stream.
         """
         network, weights = _network(self.hidden_sizes, np.float64(MAX_GREY)), self.weights
         kept = images.drop("pixels")
@@ -64,11 +65,12 @@ class DigitClassifier:
                     probs[is_present] = np.exp(log_softmax(logits.value))
                 yield batch.drop_columns("pixels").append_column("probs", to_lists(probs, is_null=~is_present))
 
-        return (
+        classified = (
             images.withColumn("pixels", F.when(is_usable(), F.col("pixels")))
             .mapInArrow(predict, kept.withColumn("probs", F.lit(None).cast("array<double>")).schema)
             .select(*kept.columns, argmax("probs").alias("predicted"), "probs")
         )
+        return classified if keep_unusable else classified.where(F.isnotnull("probs"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model, replacing an earlier copy."""
@@ -119,34 +121,31 @@ class DigitTrainer:
 
 
 def continue_training(
-    model: DigitClassifier, train: DataFrame, validation: DataFrame, steps: int, learning_rate: float
+    model: DigitClassifier, images: DataFrame, steps: int, learning_rate: float
 ) -> tuple[DigitClassifier, list[dict]]:
-    """Make synchronous steps over all training images, with the same result for any number of workers.
+    """Make synchronous steps over all images of the training split, with the same result for any number of workers.
 
-    Also return each step's number from 0, training loss and validation accuracy.
+    Also return each step's number from 0, training loss and accuracy on the validation split.
     """
-    network = _network(model.hidden_sizes, np.float64(MAX_GREY))
-    train_shards, validation_shards = concurrently(
-        train.sparkSession, lambda: Shards.pack(_examples(train)), lambda: Shards.pack(_examples(validation))
-    )
+    is_held_out = (F.col("split") == VALIDATION).alias("is_held_out")
+    shards = Shards.pack(_examples(spread(in_split(images, TRAIN, VALIDATION)), is_held_out))
+    descent = training.descend(_network(model.hidden_sizes, np.float64(MAX_GREY)), model.weights, shards, learning_rate)
     history = []
-    descent = training.descend(network, model.weights, train_shards, learning_rate)
-    for step, (weights, quality) in enumerate(islice(descent, steps + 1)):
-        held_out = training.evaluate(network, weights, validation_shards)
+    for step, (weights, quality, held_out) in enumerate(islice(descent, steps + 1)):
         _log_progress(step, step, quality, held_out)
         history.append({"step": step, "train_loss": quality.loss, "validation_accuracy": held_out.accuracy})
     return DigitClassifier(weights), history
 
 
-def _examples(images: DataFrame) -> DataFrame:
-    return images.where(is_usable() & has_digit_label()).select("label", "pixels")
+def _examples(images: DataFrame, *extra: Column) -> DataFrame:
+    return images.where(is_usable() & has_digit_label()).select("label", "pixels", *extra)
 
 
 def _network(hidden_sizes: Sequence[int], white: np.floating, dropout: float = 0.0) -> Network:
     """A network that first divides the pixels by ``white``, and computes in the precision of that number."""
 
     def forward(layers: Layers, batch: Arrays) -> Tensor:
-        hidden = layers.hidden("layer", batch["pixels"].astype(white.dtype) / white, hidden_sizes)
+        hidden = layers.hidden("layer", np.divide(batch["pixels"], white, dtype=white.dtype), hidden_sizes)
         return layers.dense(f"layer{len(hidden_sizes) + 1}", layers.dropout(hidden, dropout), DIGITS)
 
     return forward

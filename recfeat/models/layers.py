@@ -91,10 +91,16 @@ class Adam:
     def step(self, gradients: Iterator[Gradient], learning_rate: float) -> None:
         """Move the weights against their gradients."""
         self.steps += 1
-        mean_share, square_share = 1 - self.MEAN_DECAY**self.steps, 1 - self.SQUARE_DECAY**self.steps
+        # The moments are kept as decayed sums; these scales turn them into unbiased means.
+        mean_scale = (1 - self.MEAN_DECAY) / (1 - self.MEAN_DECAY**self.steps)
+        root_scale = math.sqrt((1 - self.SQUARE_DECAY) / (1 - self.SQUARE_DECAY**self.steps))
         for name, rows, slope in gradients:
-            means, squares = self._moments[name]
-            means[rows] = mean = self.MEAN_DECAY * means[rows] + (1 - self.MEAN_DECAY) * slope
-            squares[rows] = square = self.SQUARE_DECAY * squares[rows] + (1 - self.SQUARE_DECAY) * slope * slope
-            scale = np.sqrt(square / square_share) + self.EPSILON
-            self.weights[name][rows] -= learning_rate / mean_share * mean / scale
+            total, squares = moments = self._moments[name][:, rows]
+            total *= self.MEAN_DECAY
+            total += slope
+            squares *= self.SQUARE_DECAY
+            squares += slope * slope
+            self._moments[name][:, rows] = moments
+            direction = total / (np.sqrt(squares) + self.EPSILON / root_scale)
+            direction *= learning_rate * mean_scale / root_scale
+            self.weights[name][rows] -= direction

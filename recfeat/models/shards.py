@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from recfeat.arrow import Arrays, to_arrays, to_numpy
 from recfeat.settings import TRAINING_SHARD_VALUES
-from recfeat.workspace import checkpoint, task_slots
+from recfeat.workspace import checkpoint, numbered_groups, task_slots
 
 BLOCK_SCHEMA = "block binary"
 # No task, and not the application's main process either, adds up more partial sums than this.
@@ -46,27 +46,24 @@ class Shards:
         There are enough blocks to bound their size, and to fill the cluster if each still gets ``min_rows``.
         Copies of an example are counted before the shuffle and then dealt around in turn.
         """
-        spark = examples.sparkSession
-        counted = checkpoint(examples.groupBy(*examples.columns).agg(F.count("*").alias("_copies")))
+        spark, columns = examples.sparkSession, examples.columns
+        counted = checkpoint(examples.groupBy(*columns).agg(F.count("*").alias("_copies")))
         width = sum(F.size(name) if kind.startswith("array") else F.lit(1) for name, kind in examples.dtypes)
         rows, values = counted.agg(F.sum("_copies"), F.sum(width * F.col("_copies"))).fillna(0).first()
         count = max(1, math.ceil(values / TRAINING_SHARD_VALUES.of(spark)), min(task_slots(spark), rows // min_rows))
 
-        def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if parts := list(batches):
-                shard = pa.concat_batches(parts)
-                order = np.argsort(to_numpy(shard["_draw"]))
-                shard = shard.take(order.repeat(to_numpy(shard["_copies"])[order]))
-                yield _to_block(to_arrays(shard.drop_columns(["_draw", "_copies", "_turn"])))
+        def pack_shard(shard: pa.Table) -> pa.Table:
+            order = np.argsort(to_numpy(shard["_draw"]))
+            repeated = order.repeat(to_numpy(shard["_copies"])[order])
+            return pa.table(_to_block({name: to_numpy(shard[name])[repeated] for name in columns}))
 
-        blocks = (
-            counted.withColumn("_draw", F.shiftright(F.xxhash64(*examples.columns), 1))
+        dealt = (
+            counted.withColumn("_draw", F.shiftright(F.xxhash64(*columns), 1))
             .withColumn("_turn", F.expr(f"explode(sequence(0, least(_copies, {count}) - 1))"))
             .withColumn("_copies", F.expr(f"(_copies - _turn - 1) div {count} + 1"))
-            .repartitionById(count, F.expr(f"int(pmod(_draw + _turn, {count}))"))
-            .mapInArrow(pack_shard, BLOCK_SCHEMA)
+            .withColumn("_shard", F.expr(f"pmod(_draw + _turn, {count})"))
         )
-        return cls(blocks, rows)
+        return cls(numbered_groups(dealt, "_shard", count).applyInArrow(pack_shard, BLOCK_SCHEMA), rows)
 
     def sum(self, summarize: Callable[[Arrays], Arrays]) -> Arrays:
         """Summarise every block as arrays of fixed shapes, and add those up in a tree; empty without blocks."""
@@ -89,7 +86,7 @@ def _adding(summarize: Callable[[Arrays], Arrays]) -> Callable:
 def _total(summaries: Iterable[Arrays]) -> Arrays:
     total: Arrays = {}
     for summary in summaries:
-        total = {name: total[name] + array for name, array in summary.items()} if total else summary
+        total |= {name: total[name] + array if name in total else array for name, array in summary.items()}
     return total
 
 

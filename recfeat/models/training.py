@@ -15,7 +15,7 @@ from recfeat.models.layers import Adam, Layers, Network
 from recfeat.models.shards import Shards
 from recfeat.models.tensors import cross_entropy, log_softmax
 
-TALLY = "tally"
+TALLY, HELD_OUT_TALLY = "tally", "held-out tally"
 
 
 @dataclass(frozen=True)
@@ -43,11 +43,11 @@ class Quality:
     squared_error: float | None = None
 
     @classmethod
-    def of(cls, sums: Arrays) -> "Quality":
-        """Read the tally of a pass."""
-        if not sums:
+    def of(cls, sums: Arrays, tally: str = TALLY) -> "Quality":
+        """Read a tally of a pass."""
+        if tally not in sums or not sums[tally].any():
             return cls()
-        rows, *totals = sums[TALLY].tolist()
+        rows, *totals = sums[tally].tolist()
         return cls(int(rows), int(totals[0]), *[total / rows for total in totals])
 
 
@@ -82,9 +82,10 @@ def train(
 
 def descend(
     network: Network, weights: Arrays, shards: Shards, learning_rate: float
-) -> Iterator[tuple[Arrays, Quality]]:
-    """Yield the weights and their quality after 0, 1, 2, ... Adam steps on the gradient of the whole loss.
+) -> Iterator[tuple[Arrays, Quality, Quality]]:
+    """Make Adam steps on the gradient of the loss over all examples but those that are marked ``is_held_out``.
 
+    Yield the weights after 0, 1, 2, ... steps, with their quality on the training and the held-out examples.
     Gradients are summed, not models averaged, so the division of the examples does not affect the result.
     """
     optimiser = Adam({name: weight.astype(np.float64) for name, weight in weights.items()})
@@ -92,8 +93,8 @@ def descend(
         weights = {name: weight.copy() for name, weight in optimiser.weights.items()}
         sums = shards.sum(_gradient_sums(network, weights))
         quality = Quality.of(sums)
-        yield weights, quality
-        if sums:
+        yield weights, quality, Quality.of(sums, HELD_OUT_TALLY)
+        if quality.rows:
             optimiser.step(((name, ..., sums[name] / quality.rows) for name in weights), learning_rate)
 
 
@@ -109,7 +110,7 @@ def _local_epoch(network: Network, start: Arrays, schedule: Schedule, epoch: int
         order = random.permutation(len(shard["label"]))
         sums = {TALLY: 0}
         for first in range(0, len(order), schedule.batch_size):
-            batch = {name: column[order[first : first + schedule.batch_size]] for name, column in shard.items()}
+            batch = _take(shard, order[first : first + schedule.batch_size])
             layers = Layers(optimiser.weights, random)
             logits = network(layers, batch)
             remaining = 1 - (epoch + first / len(order)) / schedule.epochs
@@ -125,14 +126,22 @@ def _local_epoch(network: Network, start: Arrays, schedule: Schedule, epoch: int
 
 def _gradient_sums(network: Network, weights: Arrays) -> Callable[[Arrays], Arrays]:
     def differentiate(block: Arrays) -> Arrays:
-        layers, labels = Layers(weights), block["label"]
-        logits = network(layers, block)
-        gradients = layers.gradients(cross_entropy(logits, labels) * len(labels))
-        return {name: slope for name, _, slope in gradients} | {TALLY: _tally(logits.value, labels)}
+        own, held_out = (_take(block, block["is_held_out"] == side) for side in (False, True))
+        sums = {HELD_OUT_TALLY: _tally(network(Layers(weights), held_out).value, held_out["label"])}
+        if len(labels := own["label"]):
+            layers = Layers(weights)
+            logits = network(layers, own)
+            sums |= {name: slope for name, _, slope in layers.gradients(cross_entropy(logits, labels) * len(labels))}
+            sums[TALLY] = _tally(logits.value, labels)
+        return sums
 
     return differentiate
 
 
+def _take(examples: Arrays, rows: np.ndarray) -> Arrays:
+    return {name: column[rows] for name, column in examples.items()}
+
+
 def _tally(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
     logarithms = log_softmax(logits)
     is_label = np.arange(logarithms.shape[1]) == labels[:, None]

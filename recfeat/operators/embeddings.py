@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from recfeat.columns import RECENT_LIKES
 from recfeat.functions import vectors as V
+from recfeat.functions.hints import unfused
 from recfeat.functions.ratings import RATING_COLUMNS, is_like, like_label
 from recfeat.operators.frames import FRAME_SIZE, Frames
 from recfeat.operators.joins import lookup
@@ -50,9 +51,9 @@ def taste_vectors(ratings: DataFrame, movie_vectors: DataFrame) -> DataFrame:
 def pooled_history(ratings: DataFrame, movie_vectors: DataFrame, frame_size: int = FRAME_SIZE) -> DataFrame:
     """Sum the vectors of each rating's last five likes, plainly and weighted by cosine to the rated movie."""
     rows = _with_history_vectors(ratings, movie_vectors, frame_size)
-    cosines = {f"{slot}_cosine": V.unfused(_cosine(slot, "movie")) for slot in HISTORY}
+    cosines = {f"{slot}_cosine": unfused(_cosine(slot, "movie")) for slot in HISTORY}
     return rows.withColumns(cosines | {slot: V.or_zeros(f"{slot}.vector") for slot in HISTORY}).select(
-        *RATING_COLUMNS, V.unfused(V.pool(HISTORY)).alias("pooled"), V.pool(HISTORY, list(cosines)).alias("weighted")
+        *RATING_COLUMNS, unfused(V.pool(HISTORY)).alias("pooled"), V.pool(HISTORY, list(cosines)).alias("weighted")
     )
 
 
@@ -68,7 +69,7 @@ def second_order_interactions(
         sum(F.isnotnull(vector).cast("int") for vector in fields.values()).alias("vector_count"),
         *[V.or_zeros(vector).alias(name) for name, vector in fields.items()],
     )
-    interaction = V.unfused(V.pairwise_interaction(list(fields)))
+    interaction = unfused(V.pairwise_interaction(list(fields)))
     return rows.select(*RATING_COLUMNS, "vector_count", interaction.alias("interaction"))
 
 

@@ -12,7 +12,7 @@ RANGES_PER_TASK = 8
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, rank: str = "rank"
+    rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], limit: int, rank: str = "rank"
 ) -> DataFrame:
     """Keep each group's first ``limit`` rows in ``order``, numbered from 1 in the column ``rank``.
 

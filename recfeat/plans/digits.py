@@ -30,7 +30,8 @@ def digit_export_job(spark: SparkSession, data_dir: str, output: str | None = No
 
 def digit_batch_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Classify every image with the saved network, and write the predictions over earlier ones."""
-    classified = _saved_network(spark, data_dir).classify(_images(spark, data_dir).select("image_id", "pixels"))
+    pixels = _images(spark, data_dir).select("image_id", "pixels")
+    classified = _saved_network(spark, data_dir).classify(pixels, keep_unusable=True)
     return write_table(classified, output or new_folder(spark, "digit-predictions"))
 
 
@@ -48,8 +49,7 @@ def digit_data_parallel_training(
     spark: SparkSession, data_dir: str, output: str | None = None, steps: int = 10, learning_rate: float = 0.001
 ) -> DataFrame:
     """Continue training the saved network synchronously; save it, and return loss and accuracy per step."""
-    train, validation = (spread(_images(spark, data_dir, split)) for split in (TRAIN, VALIDATION))
-    model, history = continue_training(_saved_network(spark, data_dir), train, validation, steps, learning_rate)
+    model, history = continue_training(_saved_network(spark, data_dir), _images(spark, data_dir), steps, learning_rate)
     model.save(spark, dated_folder(output or new_folder(spark, "digit-models")))
     return from_records(spark, history, "step int, train_loss double, validation_accuracy double")
 

@@ -35,4 +35,4 @@ def movie_csv_roundtrip(
     """Write the catalogue as headered CSV and read it back; only an empty text changes, to null."""
     output = output or new_folder(spark, "movies-csv")
     csv_files.write_csv(read_table(spark, data_dir, "movies"), output, single_file)
-    return csv_files.read_movies(spark, output)
+    return csv_files.read_movies(spark, output, empty_as_null=True)

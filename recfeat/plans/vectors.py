@@ -44,7 +44,11 @@ def nearest_movies_to_probe(
 
 
 def nearest_movies_by_index(
-    spark: SparkSession, data_dir: str, output: str | None = None, probe: Sequence[float] = EXAMPLE_PROBE, count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    probe: Sequence[float] = EXAMPLE_PROBE,
+    count: int = 5,
 ) -> DataFrame:
     """Store a hash index of the movie vectors, and find those nearest to a vector by reading few buckets."""
     hashing = ProjectionHash()

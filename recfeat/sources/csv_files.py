@@ -3,7 +3,6 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from recfeat.columns import GENRE_INPUTS, MODEL_INPUTS
@@ -16,9 +15,12 @@ DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spark reads a quoted empty field as null unless null has another spelling. No text holds these noncharacters.
+UNUSED_TEXT = "\ufffe\uffff"
 # A file whose fields may span lines is read by one task, so none is allowed to grow large.
 MAX_ROWS_PER_FILE = 1_000_000
 ROUNDED_SAMPLE_COLUMNS = [
@@ -47,9 +49,10 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, SCHEMAS["ratings"]).dropna(subset=["user_id", "movie_id"])
 
 
-def read_movies(spark: SparkSession, path: str) -> DataFrame:
-    """Read id, title and genres. A quoted field may span lines."""
-    return read_csv(spark, path, SCHEMAS["movies"], multiLine=True).dropna(subset=["movie_id"])
+def read_movies(spark: SparkSession, path: str, empty_as_null: bool = False) -> DataFrame:
+    """Read id, title and genres. A quoted field may span lines, and may be the empty text."""
+    options = {"multiLine": True, "nullValue": "" if empty_as_null else UNUSED_TEXT}
+    return read_csv(spark, path, SCHEMAS["movies"], **options).dropna(subset=["movie_id"])
 
 
 def write_samples(samples: DataFrame, path: str, single_file: bool = False, camel_case: bool = False) -> None:
@@ -62,7 +65,7 @@ def write_samples(samples: DataFrame, path: str, single_file: bool = False, came
 
 
 def read_samples(spark: SparkSession, path: str) -> DataFrame:
-    """Read all sample files of a folder, dropping malformed lines.
+    """Read all sample files of a folder, dropping lines with a wrong number of fields or an unreadable number.
 
     The header names the columns, in snake or camel case, and each gets its declared type.
     """
@@ -70,8 +73,9 @@ def read_samples(spark: SparkSession, path: str) -> DataFrame:
     header = spark.read.options(**DIALECT).csv(path).columns
     names = [_column_name(title) for title in header]
     schema = StructType([StructField(title, declared.get(name, StringType())) for title, name in zip(header, names)])
-    options = {"multiLine": True, "mode": "DROPMALFORMED", "columnPruning": False, "enforceSchema": False}
-    return read_csv(spark, path, schema, **options).toDF(*names)
+    samples = read_csv(spark, path, schema, multiLine=True, mode="DROPMALFORMED", enforceSchema=False).toDF(*names)
+    # Spark checks only the fields that a query uses. Dropping the lines without any value uses them all.
+    return samples.dropna(how="all")
 
 
 def load_sample_folders(spark: SparkSession, root: str) -> DataFrame:

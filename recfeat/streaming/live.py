@@ -44,7 +44,7 @@ def user_features(ratings: DataFrame, output: str) -> LiveTable:
 
 def digit_predictions(images: DataFrame, model: DigitClassifier, output: str) -> LiveTable:
     """The predicted digit and its probability for every usable image."""
-    classified = model.classify(images.select("image_id", "pixels")).where(F.isnotnull("predicted"))
+    classified = model.classify(images.select("image_id", "pixels"))
     return append(classified.select("image_id", "predicted", F.array_max("probs").alias("confidence")), output)
 
 

@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Spark does not split files into parts smaller than this.
@@ -113,6 +114,18 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(slots) if _estimated_bytes(scan) < slots * SMALLEST_SPLIT_BYTES else scan
 
 
+def numbered_groups(rows: DataFrame, number: str, count: int | None = None, *keys: str) -> GroupedData:
+    """Group rows for heavy work by ``number`` and any other ``keys``, with consecutive numbers in different tasks.
+
+    Hashing would let a few groups collide, and adaptive execution would merge those that are small in bytes.
+    No more tasks are used than the ``count`` of numbers, if that is known.
+    """
+    width = shuffle_width(rows.sparkSession)
+    tasks = min(count or width, width)
+    placed = rows.withColumn("_task", F.pmod(number, F.lit(tasks)).cast("int"))
+    return placed.repartitionById(tasks, "_task").groupBy("_task", number, *keys)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

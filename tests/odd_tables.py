@@ -14,14 +14,14 @@ MOVIES = [*range(1, 150), -8, 2**35, 2**63 - 2]
 START = datetime(2024, 1, 1)
 
 TITLES = [
-    None, "", "Abc", "(1987)", "1987)", "Plain (1987)", " Padded (2001)\t", " Wide (1999)　", "No year here",
+    None, "", "Abc", "(1987)", "1987)", "Plain (1987)", " Padded (2001)\t", "\u00a0Wide (1999)\u3000", "No year here",
     "Span (1990-1995)", 'A, "quoted" \\ title (1975)', "Two\nlines (1980)", "Back\r\nslash\\", "🎬🎬 (2002)",
     "End (2003🎬", "Digits (١٩٨٧)", "   ", "# hash (1960)", '"', "lone\rreturn (1970)", "Signed (+198)",
 ]
 GENRE_LISTS = [None, "", "|", "Drama", "drama| Drama", "War|War|Crime", "Action||Noir|", "Crime|Drama|War|Action|IMAX"]
 RATING_LINES = [
     None, "", "1,2,3.5,4", '"1","2","4","5"\r', "1,2,,", '1,2,"",""', "1,2,3.,4", "1,2,.5,4", " 1,2,3,4", "1,2,3",
-    "1,2,3,4,5", "1,2,3,4\r\r", "1,2,3,4\n", '""1"",2,3,4', '"1,2",3,4', "﻿1,2,3,4", "١,2,3,4", "-1,2,3,4",
+    "1,2,3,4,5", "1,2,3,4\r\r", "1,2,3,4\n", '""1"",2,3,4', '"1,2",3,4', "\ufeff1,2,3,4", "١,2,3,4", "-1,2,3,4",
     f"{'9' * 18},007,99.25,{'9' * 18}", f"{'9' * 19},2,3,4", "userId,movieId,rating,timestamp", "1,2,1e1,4",
 ]
 READINGS = ["0.5", "0.9", "0.91", "0.93", "1.", "1e-1", "1e0", "-0.2", "nan", "inf", "", "0x1", ".5"]
@@ -40,7 +40,7 @@ def write_odd_tables(folder: Path) -> None:
     draw = random.Random(0)
     tables = {
         "ratings": _ratings(draw),
-        "movies": [(movie, TITLES[movie % len(TITLES)], draw.choice(GENRE_LISTS)) for movie in [*MOVIES[9:], HOT_MOVIE]],
+        "movies": [(key, TITLES[key % len(TITLES)], draw.choice(GENRE_LISTS)) for key in [*MOVIES[9:], HOT_MOVIE]],
         "rating_lines": [(name, n, line) for name in "abb" for n, line in enumerate(["1,1,1,1", *RATING_LINES], 1)],
         "movie_vectors": [(HOT_MOVIE, [1.0] * 10), *[(movie, _vector(draw)) for movie in MOVIES[5:]]],
         "user_vectors": [(HOT_USER, [0.5] * 10), *[(user, _vector(draw)) for user in [*USERS[3:], 999]]],
@@ -104,7 +104,8 @@ def _score(draw: random.Random) -> tuple:
 
 def _image(draw: random.Random, number: int) -> tuple:
     plain = draw.choices([0, 0, 0, 17, 255], k=784)
-    odd = [None, [], plain[:783], [*plain, 9], [None, *plain[1:]], [-1, *plain[1:]], [-1, None, *plain[2:]], [300] * 784]
+    odd = [None, [], plain[:783], [*plain, 9], [300] * 784]
+    odd += [[*start, *plain[2:]] for start in ([None, 0], [-1, 0], [-1, None])]
     split = draw.choice(["train", "train", "validation", "test", "Train"])
     return number, split, draw.choice([None, -1, 10, *range(10)]), draw.choice(odd) if draw.random() < 0.4 else plain
 

@@ -26,6 +26,11 @@ def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame
     return spark.createDataFrame(_arrow_table(name, rows), SCHEMAS[name])
 
 
+def as_job_log(spark: SparkSession, printed: str) -> DataFrame:
+    """What a job printed, as rows of the log table."""
+    return table(spark, "job_logs", [(1, number, None, line) for number, line in enumerate(printed.split("\n"))])
+
+
 def write_table(folder: Path, name: str, rows: Iterable[Sequence], part: str = "part") -> None:
     """Add a file with these rows to a table of a data folder."""
     location = folder / f"{name}.parquet"
@@ -66,6 +71,11 @@ def assert_matches_sql(actual: DataFrame, data_dir: str | Path, sql: str) -> Non
     assert_rows(actual, tuples(expected))
 
 
+def assert_binomial(count: int, trials: int, probability: float) -> None:
+    """Assert that a count is within five standard deviations of what chance would give."""
+    assert abs(count - trials * probability) <= 5 * math.sqrt(trials * probability * (1 - probability))
+
+
 def roc_auc(labels: Sequence[int | None], scores: Sequence[float]) -> float:
     """The share of (label 1, label 0) pairs that the scores order rightly, ties counting half."""
     positives, negatives = (np.sort([s for s, label in zip(scores, labels) if label == side]) for side in (1, 0))
