@@ -1,19 +1,22 @@
 """User and movie factors learned from labelled pairs by alternating least squares."""
 
 import math
+from functools import partial
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recfeat.functions.draws import DEFAULT_SEED
-from recfeat.functions.vectors import EMBEDDING_SIZE, aggregate_elements
+from recfeat.functions.vectors import EMBEDDING_SIZE, aggregate_elements, or_zeros
 from recfeat.operators.joins import with_salt
-from recfeat.sources.tables import read_tables
+from recfeat.sources.tables import write_table
 from recfeat.workspace import checkpoint, concurrently, task_slots
 
 SIDES = ("user", "movie")
 PAIRS_PER_BLOCK = 5_000_000
+# ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
+ROW_BITS = 33
 
 
 def learn_factors(
@@ -27,7 +30,7 @@ def learn_factors(
     """Learn a vector per user and per movie; write and return them as ``user_vectors`` and ``movie_vectors``.
 
     Their dot product predicts a pair's ``label``. With ``implicit``, unrated pairs count as not liked, which
-    suits choosing among all movies.
+    suits choosing among all movies; an id without any like then has the zero vector.
 
     ALS keeps all pairs of an id in one task. An id with too many is therefore learned in several parts,
     whose vectors are combined: each part predicts its labels whole, or its share of the implicit likes.
@@ -36,30 +39,29 @@ def learn_factors(
     parted = pairs = checkpoint(pairs)
     for side in SIDES:
         parted = with_salt(parted, f"{side}_id", f"{side}_part", keys_from=pairs)
-    users, movies, pair_count = concurrently(
-        spark, lambda: _numbered(parted, "user"), lambda: _numbered(parted, "movie"), pairs.count
-    )
+    evidence = parted.where("label = 1") if implicit else parted
+    *numbers, pair_count = concurrently(spark, *[partial(_numbered, parted, side) for side in SIDES], evidence.count)
 
     factors = [spark.createDataFrame([], "id int, features array<float>")] * len(SIDES)
     if pair_count:
+        for side, numbered in zip(SIDES, numbers):
+            evidence = evidence.join(numbered, [f"{side}_id", f"{side}_part"])
         als = ALS(rank=EMBEDDING_SIZE, maxIter=iterations, regParam=regularization, implicitPrefs=implicit, seed=seed)
         als.setParams(userCol="user", itemCol="movie", ratingCol="label")
-        als.setNumBlocks(max(task_slots(spark), math.ceil(pair_count / PAIRS_PER_BLOCK)))
-        model = als.fit(parted.join(users, ["user_id", "user_part"]).join(movies, ["movie_id", "movie_part"]))
+        model = als.setNumBlocks(max(task_slots(spark), math.ceil(pair_count / PAIRS_PER_BLOCK))).fit(evidence)
         factors = [model.userFactors, model.itemFactors]
 
-    def write(side: str, numbered: DataFrame, learned: DataFrame) -> None:
+    def write(side: str, numbered: DataFrame, learned: DataFrame) -> DataFrame:
+        parts = numbered.join(learned.withColumnRenamed("id", side), side, "left")
         combined = aggregate_elements("sum" if implicit else "avg", "features").cast("array<float>")
-        vectors = numbered.join(learned.withColumnRenamed("id", side), side).groupBy(f"{side}_id")
-        vectors.agg(combined.alias("embedding")).write.parquet(f"{output}/{side}_vectors.parquet", mode="overwrite")
+        vectors = parts.withColumn("features", or_zeros("features")).groupBy(f"{side}_id")
+        return write_table(vectors.agg(combined.alias("embedding")), f"{output}/{side}_vectors.parquet")
 
-    concurrently(spark, lambda: write("user", users, factors[0]), lambda: write("movie", movies, factors[1]))
-    return read_tables(spark, output, "user_vectors", "movie_vectors")
+    return concurrently(spark, *[partial(write, *arguments) for arguments in zip(SIDES, numbers, factors)])
 
 
 def _numbered(parted: DataFrame, side: str) -> DataFrame:
-    """Give each part of a 64-bit id its own 32-bit number, as ALS needs: partitions count in turns."""
+    """Give each part of a 64-bit id its own 32-bit number, as ALS needs: the partitions count in turns."""
     parts = checkpoint(parted.select(f"{side}_id", f"{side}_part").distinct())
-    row_in_partition = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    number = row_in_partition * parts.rdd.getNumPartitions() + F.spark_partition_id()
-    return parts.withColumn(side, number.try_cast("int"))
+    turn = F.monotonically_increasing_id() % (1 << ROW_BITS)
+    return parts.withColumn(side, (turn * parts.rdd.getNumPartitions() + F.spark_partition_id()).try_cast("int"))

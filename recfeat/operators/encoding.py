@@ -13,7 +13,6 @@ from recfeat.functions.encoding import (
     GENRES,
     MOVIE_IDS,
     USER_IDS,
-    IdSpace,
     cross_bucket,
     genre_index,
     number_or_zero,
@@ -21,7 +20,6 @@ from recfeat.functions.encoding import (
 
 SAMPLE_KEY = ("sample_id",)
 ID_SPACES = {"user_id": USER_IDS, "movie_id": MOVIE_IDS} | dict.fromkeys(RECENT_LIKES, MOVIE_IDS)
-LABELS = IdSpace(2)
 # Each history slot but the first is predicted from its neighbour, and needs a negative for contrast.
 NEGATIVES = {f"negative_movie{slot}": f"user_rated_movie{slot}" for slot in range(2, 6)}
 
@@ -88,22 +86,18 @@ def negative_history(samples: DataFrame, keep: Sequence[str] = SAMPLE_KEY, seed:
 def input_validation(samples: DataFrame) -> DataFrame:
     """Count, per split and categorical input, the values that are missing or that no model can represent.
 
-    All invalid values share one code, so the first aggregate is no larger than the vocabularies.
+    It takes one pass. Only allowed values are collected, so no set grows beyond its vocabulary.
     """
-    codes = {name: genre_index(name) for name in GENRE_INPUTS}
-    for name, space in ({"label": LABELS} | ID_SPACES).items():
-        codes[name] = F.when(space.contains(name), space.bucket(name)).otherwise(ABSENT)
-    coded = samples.select("split", *[F.when(F.isnotnull(name), code).alias(name) for name, code in codes.items()])
-    code, count = F.col("code"), F.col("count")
-    return (
-        coded.unpivot("split", list(codes), "feature", "code")
-        .groupBy("split", "feature", "code")
-        .count()
-        .groupBy("split", "feature")
-        .agg(
-            F.sum(count).alias("row_count"),
-            F.sum(F.when(code.isNull(), count).otherwise(0)).alias("null_count"),
-            F.sum(F.when(code == ABSENT, count).otherwise(0)).alias("invalid_count"),
-            F.count_if(code != ABSENT).alias("distinct_valid_count"),
-        )
-    )
+    allowed = {"label": "label IN (0, 1)"}
+    allowed |= {name: f"{name} BETWEEN 0 AND {space.size - 1}" for name, space in ID_SPACES.items()}
+    allowed |= {name: f"{name} IN {tuple(GENRES)}" for name in GENRE_INPUTS}
+    counts = [
+        f"""struct(
+            '{name}' AS feature, count(*) AS row_count, count(*) - count({name}) AS null_count,
+            count({name}) - count(valid_{name}) AS invalid_count,
+            bigint(size(collect_set(valid_{name}))) AS distinct_valid_count)"""
+        for name in allowed
+    ]
+    checked = samples.selectExpr("*", *[f"if({test}, {name}, NULL) AS valid_{name}" for name, test in allowed.items()])
+    splits = checked.groupBy("split").agg(F.array(*map(F.expr, counts)).alias("features"))
+    return splits.select("split", F.inline("features"))

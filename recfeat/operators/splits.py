@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recfeat.functions.draws import DEFAULT_SEED, random_fraction
-from recfeat.operators.identity import ROW_ID, with_row_id
+from recfeat.operators.identity import ROW_ID, number_copies, with_row_id
 from recfeat.operators.ordering import random_positions
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -37,9 +37,14 @@ def time_side(time: str, cutoff: Column) -> Column:
     return F.when(F.col(time) <= cutoff, TRAIN).when(F.col(time) > cutoff, TEST)
 
 
-def random_split(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``split``, drawn for each row by itself, copies too, and the same in every run."""
-    identified = with_row_id(rows)
+def random_split(
+    rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED, by_content: bool = False
+) -> DataFrame:
+    """Add ``split``, drawn for each row by itself, copies too, and the same in every run over the same files.
+
+    ``by_content`` keeps it the same even if the files are rewritten, at the cost of a shuffle.
+    """
+    identified = number_copies(rows) if by_content else with_row_id(rows)
     return identified.withColumn("split", random_side(identified.columns, train_share, seed)).drop(ROW_ID)
 
 

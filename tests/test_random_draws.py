@@ -11,7 +11,7 @@ from recfeat.columns import RECENT_LIKES
 from recfeat.operators import encoding, splits
 from recfeat.plans import splits as queries
 from recfeat.sources.csv_files import read_ratings
-from recfeat.sources.tables import read_table
+from recfeat.sources.tables import read_table, write_table
 from tests.support import assert_binomial, assert_rows, table, tuples
 
 
@@ -25,10 +25,11 @@ def test_random_split_divides_the_input_and_even_its_copies(spark, odd_tables, t
         assert_rows(read_ratings(spark, f"{tmp_path}/{side}"), tuples(splits.in_split(split, side).drop("split")))
 
 
-def test_random_split_of_computed_rows_follows_the_seed_alone(spark):
+def test_random_split_by_content_follows_the_seed_alone(spark, tmp_path):
     rows = spark.range(2000).selectExpr("id % 500 AS value")
     first = Counter(tuples(splits.random_split(rows)))
-    assert Counter(tuples(splits.random_split(rows.repartition(3)))) == first
+    rewritten = write_table(rows.repartition(3), str(tmp_path))
+    assert Counter(tuples(splits.random_split(rewritten, by_content=True))) == first
     assert Counter(tuples(splits.random_split(rows, seed=1))) != first
 
 

@@ -145,6 +145,13 @@ def test_top_movies_hit_more_held_out_likes_than_popularity(spark):
     assert sum(held_out.get(pair, 0) for pair in recommended) > 2 * sum(held_out.get(pair, 0) for pair in popular)
 
 
+@pytest.mark.parametrize("best_rating", [1.0, 5.0], ids=["no like", "one like"])
+def test_top_movies_with_hardly_any_likes(spark, tmp_path, best_rating):
+    write_table(tmp_path, "ratings", [(1, 10, best_rating, 0), (2, 20, 1.0, 0), (2, 30, None, 0), (1, 4, 5.0, 0)])
+    top = recommendations.collaborative_top_movies(spark, str(tmp_path))
+    assert_rows(top, [(1, 1, 20, 0.0), (1, 2, 30, 0.0), (2, 1, 10, 0.0)])
+
+
 def test_final_recommendations_put_held_out_likes_first(spark, tmp_path):
     data_dir = sample_tables("sf0.01")
     for name in "ratings", "movies", "user_vectors", "movie_vectors":

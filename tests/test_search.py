@@ -71,6 +71,7 @@ def test_recall_finds_the_best_unseen_movies(spark, blocks):
     movies, users = clustered(1500, 2), clustered(200, 3)
     is_seen = np.random.default_rng(4).random((200, 1500)) < 0.05
     is_seen[3], is_seen[4, 7:], is_seen[4, :7], is_seen[6] = True, True, False, False
+    users[7], is_seen[7, 1:1000:4] = movies[1], True
     ratings = [(2**33 + int(user), 2**33 + int(movie), None, None) for user, movie in np.argwhere(is_seen)]
     found = similarity.recall_candidates(
         table(spark, "user_vectors", as_rows(users)),
