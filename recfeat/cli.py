@@ -47,7 +47,7 @@ def run_query(
     if output and "output" not in inspect.signature(query).parameters:
         raise SystemExit(f"{name} writes no files of its own; use --save to keep its result")
     result = query(spark, data_dir, output=output) if output else query(spark, data_dir)
-    reporting.show(name, write_table(result, save) if save else result)
+    reporting.show(name, write_table(result, save) if save else result, limit=20)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # Probabilities are kept this far from 0 and 1, so that a logarithm stays finite.
 EPSILON = 1e-7
 DECISION_THRESHOLD = 0.5
+SMALLEST_GRADIENT, LARGEST_GRADIENT = 1e-7, 1e3
 
 
 def clip(probability: Column | str) -> Column:
@@ -33,3 +34,9 @@ def squared_error(classes: int, probs: str = "probs", label: str = "label") -> C
     """The mean squared difference between the class probabilities and the one-hot label."""
     errors = [f"pow(double(get({probs}, {index})) - int({label} = {index}), 2)" for index in range(classes)]
     return F.expr(" + ".join(errors)) / classes
+
+
+def gradient_alert(magnitude: str = "mean_gradient") -> Column:
+    """``exploding`` for a gradient that is huge or no number, ``vanishing`` for one near 0, else null."""
+    size = F.col(magnitude)
+    return F.when(size > LARGEST_GRADIENT, "exploding").when(size < SMALLEST_GRADIENT, "vanishing")

@@ -1,4 +1,4 @@
-"""Training one model several times to find its best settings. The examples are prepared only once."""
+"""Training runs that look for good settings or explain bad ones. The examples are prepared only once."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -8,17 +8,20 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from recfeat import reporting
+from recfeat.arrow import Arrays
 from recfeat.functions.draws import DEFAULT_SEED
+from recfeat.functions.metrics import gradient_alert
 from recfeat.models.architectures import ARCHITECTURES, DEFAULT_ARCHITECTURE
 from recfeat.models.digits import DigitClassifier, DigitTrainer
 from recfeat.models.ranking import RankerTrainer, report_test_metrics
 from recfeat.models.training import Quality, Schedule
 from recfeat.models.tuning import SearchSpace, promising_points, random_points
 from recfeat.operators.trials import TOP_TRIALS
-from recfeat.sources.tables import write_records
+from recfeat.sources.tables import from_records, write_records
 from recfeat.workspace import concurrently
 
 LEARNING_RATES = (0.001, 0.01, 0.1)
+GRADIENT_SCHEMA = "epoch int, weight string, mean_gradient double"
 DIGIT_TRIAL_SCHEMA = """
     trial_no int, learning_rate double, epochs int, batch_size int, train_count bigint, validation_count bigint,
     correct_count bigint, accuracy double, rank int"""
@@ -116,3 +119,19 @@ def compare_learning_rates(
     best = max(trials, key=lambda trial: trial["correct_count"])
     records = [trial | {"is_best": trial is best} for trial in trials]
     return write_records(spark, records, RATE_TRIAL_SCHEMA, f"{output}/{experiment}/trials")
+
+
+def check_gradients(
+    train: DataFrame, schedule: Schedule | None = None, architecture: str = DEFAULT_ARCHITECTURE
+) -> DataFrame:
+    """Train a ranker and measure every weight array's gradient after each epoch, to see why it does not learn."""
+    schedule = schedule or ARCHITECTURES[architecture].schedule
+    trainer = RankerTrainer(train, architecture)
+    records = []
+
+    def measure(epoch: int, weights: Arrays) -> None:
+        sizes = trainer.gradient_sizes(weights, schedule.batch_size)
+        records.extend({"epoch": epoch, "weight": name, "mean_gradient": size} for name, size in sizes.items())
+
+    trainer.fit(schedule, measure)
+    return from_records(train.sparkSession, records, GRADIENT_SCHEMA).withColumn("alert", gradient_alert())

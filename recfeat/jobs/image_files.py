@@ -1,6 +1,7 @@
 """The header-less CSV folders that digit trainers read: exporting and normalising them."""
 
 from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from recfeat.functions.arrays import resize
 from recfeat.operators.images import PIXEL_COUNT, is_usable, scaled_pixels
 from recfeat.operators.splits import TEST, TRAIN, VALIDATION, in_split
 from recfeat.sources.number_lines import read_examples, read_matrix, write_examples
-from recfeat.workspace import concurrently, spread
+from recfeat.workspace import concurrently, require_apart
 
 
 def export_images(images: DataFrame, output: str) -> DataFrame:
@@ -26,8 +27,7 @@ def export_images(images: DataFrame, output: str) -> DataFrame:
         with_label = split != TEST
         kept = in_split(images, split).where(is_usable() & (F.isnotnull("label") | F.lit(not with_label)))
         written = Observation()
-        rows = spread(kept.select("label", "pixels")).observe(written, F.count("*").alias("rows"))
-        write_examples(rows, f"{output}/{split}", with_label)
+        write_examples(kept.observe(written, F.count("*").alias("rows")), f"{output}/{split}", with_label)
         reporting.log(f"{split}: {written.get['rows']} rows of {PIXEL_COUNT + with_label} columns")
         return written.get["rows"]
 
@@ -45,6 +45,8 @@ def normalize_images(
     The result is the ``split``, ``label`` and ``pixels`` of every line as read back.
     """
     prefixes = {TRAIN: train_prefix, VALIDATION: validation_prefix}
+    for read, written in product(prefixes.values(), repeat=2):
+        require_apart(spark, f"{source}/{read}", f"{output}/{written}")
 
     def normalize(prefix: str) -> DataFrame:
         examples = read_examples(spark, f"{source}/{prefix}").withColumn("pixels", resize("pixels", PIXEL_COUNT))

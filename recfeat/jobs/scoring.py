@@ -7,14 +7,17 @@ from recfeat.models.ranking import Ranker
 from recfeat.sources.csv_files import read_samples
 from recfeat.sources.number_lines import read_matrix
 from recfeat.sources.tables import write_table
+from recfeat.workspace import require_apart
 
 
 def score_samples(spark: SparkSession, model: str, source: str, output: str) -> DataFrame:
     """Score sample CSV with a saved ranker, and write the samples with their scores as Parquet."""
+    require_apart(spark, source, output)
     return write_table(Ranker.load(spark, model).score(read_samples(spark, source)), output)
 
 
 def classify_images(spark: SparkSession, model: str, source: str, output: str) -> DataFrame:
     """Classify unlabelled image CSV with a saved classifier, and write the lines with their digits as Parquet."""
+    require_apart(spark, source, output)
     images = read_matrix(spark, source).selectExpr("fields", "fields AS pixels")
     return write_table(DigitClassifier.load(spark, model).classify(images), output)

@@ -20,6 +20,7 @@ IDS = ["movie_id", "user_id"]
 MAIN_FIELDS = ["movie_id", "movie_genre1", "user_id", "user_genre1"]
 # The weight of each step's next-like loss beside the loss of the label.
 NEXT_LIKE_WEIGHT = 0.125
+TOWER_OFFSET = 0.2
 
 
 @dataclass
@@ -83,8 +84,13 @@ def neural_cf(layers: Layers, fields: Fields) -> Tensor:
 
 def two_towers(layers: Layers, fields: Fields) -> Tensor:
     """Each id through its own two layers of 10. They meet only in a dot product, so each can be precomputed."""
-    towers = [layers.hidden(f"{side}.tower", fields.embedding(side), [10, 10]) for side in IDS]
-    return layers.dense("output", dot(*towers), 1)
+
+    def tower(side: str) -> Tensor:
+        hidden = layers.hidden(f"{side}.tower", fields.embedding(side), [10])
+        # A product of two outputs near zero passes no gradient to either, so they start away from it.
+        return layers.dense(f"{side}.top", hidden, 10) + TOWER_OFFSET
+
+    return dot(*map(tower, IDS))
 
 
 def deep_fm(layers: Layers, fields: Fields) -> Tensor:

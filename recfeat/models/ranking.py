@@ -1,6 +1,6 @@
 """Rankers: training on labelled samples, scoring, saving and loading."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from recfeat.models.layers import Layers, Network
 from recfeat.models.shards import Shards
 from recfeat.models.storage import load_weights, save_weights
 from recfeat.models.tensors import sigmoid
-from recfeat.models.training import Quality, Schedule, initial_weights, train
+from recfeat.models.training import Quality, Schedule, gradient_sizes, initial_weights, train
 from recfeat.operators.ranking_quality import MODEL, exact_metrics, has_label
 
 MIN_SHARD_ROWS = 8_000
@@ -64,20 +64,26 @@ class RankerTrainer:
         self.architecture = architecture
         self._design = ARCHITECTURES[architecture]
         self.encoder = SampleEncoder.fit(labelled, size_ids, self._design.is_linear)
+        self._network = _network(architecture, self.encoder)
         inputs = self.encoder.columns([*self._design.inputs, *self._design.training_inputs])
         self._shards = Shards.deal(labelled.select("label", *inputs), MIN_SHARD_ROWS)
         self.example_count = self._shards.example_count
 
-    def fit(self, schedule: Schedule | None = None) -> Ranker:
-        """Train from fresh weights, by default on the architecture's own schedule."""
+    def fit(self, schedule: Schedule | None = None, watch: Callable[[int, Arrays], None] | None = None) -> Ranker:
+        """Train from fresh weights, by default on the architecture's schedule. ``watch`` sees each epoch's weights."""
         schedule = schedule or self._design.schedule
 
-        def log_epoch(epoch: int, _: Arrays, quality: Quality) -> None:
+        def after_epoch(epoch: int, weights: Arrays, quality: Quality) -> None:
             reporting.log(f"Epoch {epoch + 1}/{schedule.epochs} - loss: {quality.loss} - accuracy: {quality.accuracy}")
+            if watch:
+                watch(epoch, weights)
 
-        network = _network(self.architecture, self.encoder)
-        start = initial_weights(network, blank_batch(self._design.inputs), schedule.seed)
-        return Ranker(self.architecture, self.encoder, train(network, start, self._shards, schedule, log_epoch))
+        start = initial_weights(self._network, blank_batch(self._design.inputs), schedule.seed)
+        return Ranker(self.architecture, self.encoder, train(self._network, start, self._shards, schedule, after_epoch))
+
+    def gradient_sizes(self, weights: Arrays, batch_size: int) -> dict[str, float]:
+        """The mean magnitude of each weight array's mini-batch gradients over all examples."""
+        return gradient_sizes(self._network, weights, self._shards, batch_size)
 
 
 @dataclass(frozen=True)

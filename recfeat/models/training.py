@@ -4,6 +4,7 @@ Each pass is one Spark job: the weights go out to the tasks, and a sum of the si
 back. Tasks keep no state between passes, so any of them can be retried anywhere.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -103,17 +104,30 @@ def evaluate(network: Network, weights: Arrays, shards: Shards) -> Quality:
     return Quality.of(shards.sum(lambda block: {TALLY: _tally(network(Layers(weights), block).value, block["label"])}))
 
 
+def gradient_sizes(network: Network, weights: Arrays, shards: Shards, batch_size: int) -> dict[str, float]:
+    """The mean magnitude of each weight array's gradient over all mini-batches, counting the rows that they use."""
+
+    def measure(shard: Arrays) -> Arrays:
+        sums = {name: np.zeros(2) for name in weights}
+        for batch in _batches(shard, batch_size, np.random.default_rng(DEFAULT_SEED)):
+            layers = Layers(weights)
+            for name, _, slope in layers.gradients(cross_entropy(network(layers, batch), batch["label"])):
+                sums[name] += np.abs(slope).sum(), slope.size
+        return sums
+
+    return {name: float(total / count) for name, (total, count) in shards.sum(measure).items()}
+
+
 def _local_epoch(network: Network, start: Arrays, schedule: Schedule, epoch: int) -> Callable[[Arrays], Arrays]:
     def train_shard(shard: Arrays) -> Arrays:
         random = np.random.default_rng([schedule.seed, epoch])
         optimiser = Adam({name: weight.copy() for name, weight in start.items()})
-        order = random.permutation(len(shard["label"]))
+        steps = math.ceil(len(shard["label"]) / schedule.batch_size)
         sums = {TALLY: 0}
-        for first in range(0, len(order), schedule.batch_size):
-            batch = _take(shard, order[first : first + schedule.batch_size])
+        for step, batch in enumerate(_batches(shard, schedule.batch_size, random)):
             layers = Layers(optimiser.weights, random)
             logits = network(layers, batch)
-            remaining = 1 - (epoch + first / len(order)) / schedule.epochs
+            remaining = 1 - (epoch + step / steps) / schedule.epochs
             optimiser.step(layers.gradients(cross_entropy(logits, batch["label"])), schedule.learning_rate * remaining)
             sums[TALLY] += _tally(logits.value, batch["label"])
         for name, weight in optimiser.weights.items():
@@ -138,6 +152,11 @@ def _gradient_sums(network: Network, weights: Arrays) -> Callable[[Arrays], Arra
     return differentiate
 
 
+def _batches(examples: Arrays, size: int, random: np.random.Generator) -> Iterator[Arrays]:
+    order = random.permutation(len(examples["label"]))
+    return (_take(examples, order[first : first + size]) for first in range(0, len(order), size))
+
+
 def _take(examples: Arrays, rows: np.ndarray) -> Arrays:
     return {name: column[rows] for name, column in examples.items()}
 

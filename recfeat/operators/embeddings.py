@@ -1,14 +1,15 @@
 """Features computed from user and movie vectors."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recfeat.columns import RECENT_LIKES
 from recfeat.functions import vectors as V
 from recfeat.functions.hints import unfused
-from recfeat.functions.ratings import RATING_COLUMNS, is_like, like_label
+from recfeat.functions.ratings import RATING_COLUMNS, if_liked, is_like, like_label
 from recfeat.operators.frames import FRAME_SIZE, Frames
 from recfeat.operators.joins import lookup
+from recfeat.operators.ordering import top_per_group
 from recfeat.operators.sequences import likes
 from recfeat.operators.users import latest_ratings
 
@@ -50,7 +51,8 @@ def taste_vectors(ratings: DataFrame, movie_vectors: DataFrame) -> DataFrame:
 
 def pooled_history(ratings: DataFrame, movie_vectors: DataFrame, frame_size: int = FRAME_SIZE) -> DataFrame:
     """Sum the vectors of each rating's last five likes, plainly and weighted by cosine to the rated movie."""
-    rows = _with_history_vectors(ratings, movie_vectors, frame_size)
+    frames = Frames(ratings, frame_size)
+    rows = _with_history_vectors(frames.rows, frames, movie_vectors, ratings)
     cosines = {f"{slot}_cosine": unfused(_cosine(slot, "movie")) for slot in HISTORY}
     return rows.withColumns(cosines | {slot: V.or_zeros(f"{slot}.vector") for slot in HISTORY}).select(
         *RATING_COLUMNS, unfused(V.pool(HISTORY)).alias("pooled"), V.pool(HISTORY, list(cosines)).alias("weighted")
@@ -61,10 +63,11 @@ def second_order_interactions(
     ratings: DataFrame, user_vectors: DataFrame, movie_vectors: DataFrame, frame_size: int = FRAME_SIZE
 ) -> DataFrame:
     """The pairwise interaction among the vectors of each rating's user, movie and last five likes."""
-    rows = _with_history_vectors(ratings, movie_vectors, frame_size)
-    rows = lookup(rows, "user_id", vectors_of(user_vectors, "user_id", "user"), keys_from=ratings)
+    frames = Frames(ratings, frame_size)
+    # The user's vector is joined first, so that no shuffle carries the five of the history.
+    rows = lookup(frames.rows, "user_id", vectors_of(user_vectors, "user_id", "user"), keys_from=ratings)
     fields = {"user": "user"} | {name: f"{name}.vector" for name in ["movie", *HISTORY]}
-    rows = rows.select(
+    rows = _with_history_vectors(rows, frames, movie_vectors, ratings).select(
         *RATING_COLUMNS,
         sum(F.isnotnull(vector).cast("int") for vector in fields.values()).alias("vector_count"),
         *[V.or_zeros(vector).alias(name) for name, vector in fields.items()],
@@ -78,47 +81,39 @@ def activation_inputs(ratings: DataFrame, movie_vectors: DataFrame, frame_size:
 
     The element-wise ``difference`` and ``product`` of their vectors are what an attention unit reads.
     """
-    is_latest = F.col("recency") == 1
-    earlier_likes = F.collect_list(F.when(~is_latest & is_like(), F.struct("recency", "movie_id", "vector")))
+    relevant = latest_ratings(ratings, frame_size + 1).where((F.col("recency") == 1) | is_like())
+    placed = top_per_group(relevant, ["user_id"], ["recency"], len(HISTORY) + 1)
+    slots = placed.select("user_id", (F.col("rank") - 1).alias("slot"), "movie_id")
+    candidate = F.first(F.struct("movie_id", "vector")).over(Window.partitionBy("user_id").orderBy("slot"))
     return (
-        lookup(
-            latest_ratings(ratings, frame_size + 1),
-            "movie_id",
-            vectors_of(movie_vectors, "movie_id"),
-            keys_from=ratings,
-        )
+        lookup(slots, "movie_id", vectors_of(movie_vectors, "movie_id"), keys_from=ratings)
         .withColumn("vector", V.or_zeros("vector"))
-        .groupBy("user_id")
-        .agg(
-            F.min_by(F.struct("movie_id", "vector"), "recency").alias("candidate"),
-            F.slice(F.sort_array(earlier_likes), 1, len(HISTORY)).alias("history"),
-        )
-        .select("user_id", "candidate", F.posexplode("history").alias("index", "liked"))
+        .withColumn("candidate", candidate)
+        .where("slot > 0")
         .select(
             "user_id",
-            (F.col("index") + 1).alias("slot"),
+            "slot",
             "candidate.movie_id",
-            F.col("liked.movie_id").alias("history_movie_id"),
-            V.subtract("liked.vector", "candidate.vector").alias("difference"),
-            V.multiply("liked.vector", "candidate.vector").alias("product"),
+            F.col("movie_id").alias("history_movie_id"),
+            V.subtract("vector", "candidate.vector").alias("difference"),
+            V.multiply("vector", "candidate.vector").alias("product"),
         )
     )
 
 
-def _with_history_vectors(ratings: DataFrame, movie_vectors: DataFrame, frame_size: int) -> DataFrame:
-    """Add ``movie`` and the ``HISTORY`` slots, each a struct of a vector and its norm.
+def _with_history_vectors(rows: DataFrame, frames: Frames, movie_vectors: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Finish the rows of ``frames`` with ``movie`` and the ``HISTORY`` slots, each a vector and its norm.
 
     Vectors are joined once and the window passes them on, which spares five more joins. A like without a
     vector is a struct of nulls, so it keeps its slot.
     """
-    frames = Frames(ratings, frame_size)
     vectors = vectors_of(movie_vectors, "movie_id").withColumn("norm", V.norm("vector"))
+    history = frames.latest(if_liked("struct(vector, norm)"), len(HISTORY))
     return (
-        lookup(frames.rows, "movie_id", vectors, keys_from=ratings)
-        .withColumn("liked", F.when(is_like(), F.struct("vector", "norm")))
-        .withColumns(dict(zip(HISTORY, frames.latest("liked", len(HISTORY)))))
+        lookup(rows, "movie_id", vectors, keys_from=ratings)
+        .withColumns(dict(zip(HISTORY, history)))
         .transform(frames.finish)
-        .select(*RATING_COLUMNS, F.struct("vector", "norm").alias("movie"), *HISTORY)
+        .withColumn("movie", F.struct("vector", "norm"))
     )
 
 

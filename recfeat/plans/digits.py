@@ -10,7 +10,7 @@ from recfeat.models.storage import dated_folder
 from recfeat.operators import images
 from recfeat.operators.splits import TEST, TRAIN, VALIDATION, in_split
 from recfeat.sources.tables import from_records, read_table, write_table
-from recfeat.workspace import checkpoint, new_folder, spread
+from recfeat.workspace import checkpoint, new_folder
 
 
 def digit_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def digit_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def digit_one_hot_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable images as scaled pixels and a one-hot label."""
-    return images.one_hot_examples(spread(_images(spark, data_dir)))
+    return images.one_hot_examples(_images(spark, data_dir))
 
 
 def digit_export_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ Each ``*_model`` query prints its test metrics and returns every ``test`` sample
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recfeat.jobs.experiments import compare_learning_rates
+from recfeat.jobs.experiments import check_gradients, compare_learning_rates
 from recfeat.models.ranking import RankerTrainer, report_test_metrics
 from recfeat.operators.splits import TEST, TRAIN, in_split
 from recfeat.sources.tables import read_table
@@ -63,6 +63,12 @@ def learning_rate_experiment(spark: SparkSession, data_dir: str, output: str | N
     return trials.drop("epochs", "batch_size")
 
 
+def ranker_gradient_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each layer's gradient as the wide-and-deep ranker trains, flagged if it explodes or vanishes."""
+    train, _ = _train_and_test(spark, data_dir)
+    return check_gradients(train)
+
+
 def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     samples = read_table(spark, data_dir, "ranking_samples")
     return in_split(samples, TRAIN), in_split(samples, TEST)

@@ -12,7 +12,7 @@ def log(line: str) -> None:
     sys.stdout.write(f"{line}\n")
 
 
-def show(title: str, rows: DataFrame, limit: int = 20) -> None:
+def show(title: str, rows: DataFrame, limit: int = 100) -> None:
     """Print the first rows of a table under a title."""
     log(title)
     rows.show(limit, truncate=False)

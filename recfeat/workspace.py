@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Spark does not split files into parts smaller than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
+TASKS_PER_SLOT = 4
 
 _own_folders: list[str] = []
 
@@ -55,6 +56,14 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [name for _, name in dated]
 
 
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse an ``output`` folder whose replacement would destroy the ``source`` before it has been read."""
+    located = [_locate(spark, location) for location in (source, output)]
+    inner, outer = (f"{file_system.makeQualified(path).toString()}/" for file_system, path in located)
+    if inner.startswith(outer):
+        raise ValueError(f"writing {output} would replace the input {source}")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they survive lost executors."""
     shared_root(rows.sparkSession)
@@ -120,8 +129,8 @@ def numbered_groups(rows: DataFrame, number: str, count: int | None = None, *key
     Hashing would let a few groups collide, and adaptive execution would merge those that are small in bytes.
     No more tasks are used than the ``count`` of numbers, if that is known.
     """
-    width = shuffle_width(rows.sparkSession)
-    tasks = min(count or width, width)
+    limit = max(shuffle_width(rows.sparkSession), TASKS_PER_SLOT * task_slots(rows.sparkSession))
+    tasks = min(count or limit, limit)
     placed = rows.withColumn("_task", F.pmod(number, F.lit(tasks)).cast("int"))
     return placed.repartitionById(tasks, "_task").groupBy("_task", number, *keys)
 

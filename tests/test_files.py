@@ -94,3 +94,10 @@ def test_normalising_keeps_each_label_with_its_pixels(spark, tmp_path):
         *[("validation", 11, [0.0] + [None] * 783)] * 2,
     ]
     assert_rows(normalized, expected)
+
+
+def test_normalising_in_place_is_refused(spark, tmp_path):
+    write_lines(tmp_path / "train/a.csv", "1,255")
+    with pytest.raises(ValueError, match="replace the input"):
+        normalize_images(spark, str(tmp_path), f"{tmp_path.as_uri()}/")
+    assert (tmp_path / "train/a.csv").exists()

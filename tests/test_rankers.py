@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from recfeat.columns import NUMERIC_INPUTS
+from recfeat.functions.metrics import gradient_alert
+from recfeat.jobs.experiments import check_gradients
 from recfeat.jobs.training import train_ranker
 from recfeat.models.ranking import HeldOutMetrics, Ranker, RankerTrainer, report_test_metrics
+from recfeat.models.training import Schedule
 from recfeat.operators.logs import final_test_results
 from recfeat.operators.splits import in_split
 from recfeat.plans import rankers
@@ -107,6 +110,20 @@ def test_learning_rate_experiment(spark, samples, auc_to_beat, tmp_path):
         assert trial.correct_count == ((scores > 0.5) == labels).sum()
 
 
+def test_gradient_report_tells_a_healthy_run_from_an_overflowing_one(spark, samples):
+    healthy = rankers.ranker_gradient_report(spark, sample_tables("sf0.01"))
+    assert_rows(healthy.select("epoch", "alert").distinct(), [(0, None), (1, None)])
+    overflowing = check_gradients(samples, Schedule(1, 32, 1e30), "neural_cf")
+    assert_rows(overflowing.select("alert").distinct(), [("exploding",)])
+
+
+def test_gradients_vanish_below_a_dead_layer(spark, samples):
+    trainer = RankerTrainer(samples, "neural_cf")
+    sizes = trainer.gradient_sizes(trainer.fit().weights | {"deep2.bias": np.full(10, -1e6)}, batch_size=32)
+    alerts = spark.createDataFrame(list(sizes.items()), ["weight", "mean_gradient"]).select("weight", gradient_alert())
+    assert dict(alerts.collect()) == dict.fromkeys(sizes, "vanishing") | {"output.bias": None}
+
+
 def test_without_training_rows_or_labels_nothing_fails(samples):
     scored = RankerTrainer(samples.limit(0), "deep_fm").fit().score(samples.withColumn("label", F.lit(7)))
     assert scored.where("score BETWEEN 0 AND 1").count() == samples.count()
