@@ -15,13 +15,14 @@ from recfeat.models.training import Schedule
 from recfeat.plans.catalog import named_queries
 from recfeat.session import build_session
 from recfeat.sources.tables import write_table
-from recfeat.workspace import remove_own_folders
+from recfeat.workspace import new_folder, remove_own_folders
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, and then remove the scratch tables that it made."""
+    """Run one command, and then remove the checkpoints and scratch tables that it made."""
     options = build_parser().parse_args(arguments)
     spark = build_session()
+    spark.sparkContext.setCheckpointDir(new_folder(spark, "checkpoints"))
     try:
         run(spark, options)
     finally:
@@ -36,7 +37,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         default = given["schedule"] or ARCHITECTURES[given.get("architecture", DEFAULT_ARCHITECTURE)].schedule
         changes = {field.name: given.pop(field.name) for field in fields(Schedule) if field.name in given}
         given["schedule"] = replace(default, **changes)
-    job(spark, **given)
+    result = job(spark, **given)
+    if job is release.release_recommender and not result.first().published:
+        raise SystemExit("the ranker was not published")
 
 
 def run_query(

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recfeat.arrow import Arrays, to_arrays, to_numpy
@@ -50,7 +50,7 @@ class Shards:
         counted = checkpoint(examples.groupBy(*columns).agg(F.count("*").alias("_copies")))
         width = sum(F.size(name) if kind.startswith("array") else F.lit(1) for name, kind in examples.dtypes)
         rows, values = counted.agg(F.sum("_copies"), F.sum(width * F.col("_copies"))).fillna(0).first()
-        count = max(1, math.ceil(values / TRAINING_SHARD_VALUES.of(spark)), min(task_slots(spark), rows // min_rows))
+        count = shard_count(spark, values, rows // min_rows)
 
         def pack_shard(shard: pa.Table) -> pa.Table:
             order = np.argsort(to_numpy(shard["_draw"]))
@@ -75,6 +75,13 @@ class Shards:
         return _total(_from_blocks(sums.toArrow().to_batches()))
 
 
+def shard_count(spark: SparkSession, values: int, worthwhile: int) -> int:
+    """Enough shards to bound the ``values`` in each, and up to ``worthwhile`` of them to fill the cluster."""
+    slots, needed = task_slots(spark), math.ceil(values / TRAINING_SHARD_VALUES.of(spark))
+    # Beyond one wave of tasks, only whole waves leave no slot idle.
+    return math.ceil(needed / slots) * slots if needed > slots else max(1, needed, min(slots, worthwhile))
+
+
 def _adding(summarize: Callable[[Arrays], Arrays]) -> Callable:
     def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if total := _total(map(summarize, _from_blocks(batches))):

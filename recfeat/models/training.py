@@ -17,11 +17,12 @@ from recfeat.models.shards import Shards
 from recfeat.models.tensors import cross_entropy, log_softmax
 
 TALLY, HELD_OUT_TALLY = "tally", "held-out tally"
+WARM_UP_EPOCHS = 0.25
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to train. The learning rate falls linearly to 0 over the epochs."""
+    """How long and how fast to train."""
 
     epochs: int
     batch_size: int
@@ -32,6 +33,10 @@ class Schedule:
         if min(self.epochs, self.batch_size, self.learning_rate) <= 0:
             raise ValueError(f"epochs, batch size and learning rate must be positive: {self}")
 
+    def rate_after(self, epochs: float) -> float:
+        """The learning rate rises at first, so that the shards set out the same way, and falls to 0 at the end."""
+        return self.learning_rate * min(1, epochs / WARM_UP_EPOCHS) * (1 - epochs / self.epochs)
+
 
 @dataclass(frozen=True)
 class Quality:
@@ -127,8 +132,8 @@ def _local_epoch(network: Network, start: Arrays, schedule: Schedule, epoch: int
         for step, batch in enumerate(_batches(shard, schedule.batch_size, random)):
             layers = Layers(optimiser.weights, random)
             logits = network(layers, batch)
-            remaining = 1 - (epoch + step / steps) / schedule.epochs
-            optimiser.step(layers.gradients(cross_entropy(logits, batch["label"])), schedule.learning_rate * remaining)
+            rate = schedule.rate_after(epoch + (step + 0.5) / steps)
+            optimiser.step(layers.gradients(cross_entropy(logits, batch["label"])), rate)
             sums[TALLY] += _tally(logits.value, batch["label"])
         for name, weight in optimiser.weights.items():
             sums[name] = change = weight - start[name]

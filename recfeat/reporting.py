@@ -8,14 +8,17 @@ from recfeat.workspace import checkpoint
 
 
 def log(line: str) -> None:
-    """Print one line in a single write, so that concurrent trials do not mix their text."""
+    """Print in a single write, so that concurrent steps do not mix their text."""
     sys.stdout.write(f"{line}\n")
 
 
 def show(title: str, rows: DataFrame, limit: int = 100) -> None:
-    """Print the first rows of a table under a title."""
-    log(title)
-    rows.show(limit, truncate=False)
+    """Print the first rows of a table under a title, in one piece."""
+    first = rows.take(limit + 1)
+    cells = [rows.columns, *[["null" if value is None else str(value) for value in row] for row in first[:limit]]]
+    widths = [max(map(len, column)) for column in zip(*cells)]
+    lines = [f"|{'|'.join(map(str.ljust, row, widths))}|" for row in cells]
+    log("\n".join([title, *lines, *["..."] * (len(first) > limit)]))
 
 
 def shown(title: str, rows: DataFrame, order: str) -> DataFrame:

@@ -4,7 +4,13 @@ import pytest
 
 from recfeat.session import build_session
 from recfeat.settings import HOT_GROUP_ROWS, SEARCH_BLOCK_VECTORS
+from tests.learnable_tables import write_learnable_tables
 from tests.odd_tables import write_odd_tables
+from tests.support import sample_tables
+
+
+def pytest_addoption(parser):
+    parser.addoption("--learn-from", metavar="SCALE", help="train the models on these sample tables, such as sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +35,16 @@ def odd_tables(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def learnable(spark, request, tmp_path_factory):
+    """A data folder with something for the models to learn."""
+    if scale := request.config.getoption("--learn-from"):
+        return sample_tables(scale)
+    folder = tmp_path_factory.mktemp("learnable")
+    write_learnable_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes a session setting until the end of the test."""

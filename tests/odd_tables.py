@@ -42,11 +42,11 @@ def write_odd_tables(folder: Path) -> None:
         "ratings": _ratings(draw),
         "movies": [(key, TITLES[key % len(TITLES)], draw.choice(GENRE_LISTS)) for key in [*MOVIES[9:], HOT_MOVIE]],
         "rating_lines": [(name, n, line) for name in "abb" for n, line in enumerate(["1,1,1,1", *RATING_LINES], 1)],
-        "movie_vectors": [(HOT_MOVIE, [1.0] * 10), *[(movie, _vector(draw)) for movie in MOVIES[5:]]],
-        "user_vectors": [(HOT_USER, [0.5] * 10), *[(user, _vector(draw)) for user in [*USERS[3:], 999]]],
-        "ranking_samples": [_sample(draw, number) for number in range(300)],
+        "movie_vectors": [(HOT_MOVIE, [1.0] * 10), *[(movie, odd_vector(draw)) for movie in MOVIES[5:]]],
+        "user_vectors": [(HOT_USER, [0.5] * 10), *[(user, odd_vector(draw)) for user in [*USERS[3:], 999]]],
+        "ranking_samples": [odd_sample(draw, number) for number in range(300)],
         "ranking_scores": [_score(draw) for _ in range(1500)] + [(0, "one label", START, 0.5)],
-        "digit_images": [_image(draw, number) for number in range(120)],
+        "digit_images": [odd_image(draw, number) for number in range(120)],
         "digit_scores": [_digit_score(draw) for _ in range(400)],
         "training_jobs": [_job(draw, number) for number in range(1, 60)],
         "job_logs": _logs(draw),
@@ -70,13 +70,13 @@ def _ratings(draw: random.Random) -> list[tuple]:
     return rows + rows[::50] + old_like_only + [(51, 777, None, None)] * 4
 
 
-def _vector(draw: random.Random) -> list[float] | None:
+def odd_vector(draw: random.Random) -> list[float] | None:
     plain = [draw.gauss(0, 1) for _ in range(10)]
     broken = [None, [], plain[:9], [*plain, 1.0], [None, *plain[1:]], [*plain[1:], math.nan], [math.inf] * 10]
     return draw.choices([plain, draw.choice(broken), [0.0] * 10, [1.0] * 10, [2.0] * 10], [12, 3, 1, 3, 1])[0]
 
 
-def _sample(draw: random.Random, number: int) -> tuple:
+def odd_sample(draw: random.Random, number: int) -> tuple:
     def movie() -> int | None:
         return draw.choice([None, -1, 0, 1, 2, 1000, 1001, 2**32 + 5])
 
@@ -102,7 +102,7 @@ def _score(draw: random.Random) -> tuple:
     return sample, model, START + timedelta(hours=draw.randint(0, 72)), odd if draw.random() < 0.15 else value
 
 
-def _image(draw: random.Random, number: int) -> tuple:
+def odd_image(draw: random.Random, number: int) -> tuple:
     plain = draw.choices([0, 0, 0, 17, 255], k=784)
     odd = [None, [], plain[:783], [*plain, 9], [300] * 784]
     odd += [[*start, *plain[2:]] for start in ([None, 0], [-1, 0], [-1, None])]

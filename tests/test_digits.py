@@ -44,9 +44,8 @@ def activations(layers, pixels):
     return values[:-1], odds / odds.sum(axis=-1, keepdims=True)
 
 
-def assert_classifies(classified, split):
+def assert_classifies(data_dir, classified, split):
     """Every usable image gets probabilities, and they come close to the accuracy of the nearest mean image."""
-    data_dir = sample_tables("sf0.01")
     images = tuples(run_sql(data_dir, f"SELECT image_id, label, pixels FROM digit_images WHERE split = '{split}'"))
     rows = tuples(classified.select("image_id", "label", "predicted", "probs"))
     assert_rows([row[:2] for row in rows], [row[:2] for row in images if is_usable(row[2])])
@@ -59,8 +58,8 @@ def assert_classifies(classified, split):
 
 
 @pytest.fixture(scope="module")
-def images(spark):
-    return read_table(spark, sample_tables("sf0.01"), "digit_images")
+def images(spark, learnable):
+    return read_table(spark, learnable, "digit_images")
 
 
 @pytest.fixture(scope="module")
@@ -115,27 +114,27 @@ def test_data_parallel_training_equals_one_worker(spark, odd_images, tmp_path, c
     assert np.allclose(saved.weights["layer1.kernel"], final[0], rtol=0, atol=1e-9)
 
 
-def test_small_network(spark, capsys):
-    assert_classifies(digits.digit_small_network(spark, sample_tables("sf0.01")), "test")
+def test_small_network(spark, learnable, capsys):
+    assert_classifies(learnable, digits.digit_small_network(spark, learnable), "test")
     assert re.search(r"Test Loss \d\.\d+, Test Accuracy \d\.\d+", capsys.readouterr().out)
 
 
-def test_training_job_logs_what_the_log_queries_read(spark, images, image_folders, tmp_path, configure, capsys):
+def test_training_job_logs_what_queries_can_read(spark, learnable, images, image_folders, tmp_path, configure, capsys):
     configure(TRAINING_SHARD_VALUES.key, 300_000)
     path = train_digit_classifier(spark, f"{image_folders}/train", f"{image_folders}/validation", str(tmp_path))
     model = DigitClassifier.load(spark, path)
     assert model.hidden_sizes == [256, 128, 64, 32]
-    assert_classifies(model.classify(in_split(images, "validation")), "validation")
+    assert_classifies(learnable, model.classify(in_split(images, "validation")), "validation")
 
     printed = as_job_log(spark, capsys.readouterr().out)
     losses = [row.last_loss_ce for row in logs.loss_curves(printed).orderBy("epoch").collect()]
     assert len(losses) == logs.metric_readings(printed).count() == 5 and losses[-1] < losses[0]
 
 
-def test_release_publishes_once_however_often_it_is_restarted(spark, images, image_folders, tmp_path):
+def test_release_publishes_once_however_often_it_is_restarted(spark, learnable, images, image_folders, tmp_path):
     for _ in range(2):
         model = release_digit_classifier(spark, image_folders, str(tmp_path), "monday", "digits")
-    assert_classifies(model.classify(in_split(images, "test")), "test")
+    assert_classifies(learnable, model.classify(in_split(images, "test")), "test")
     assert [path.name for path in (tmp_path / "published/digits").iterdir()] == ["monday"]
     assert_rows(spark.read.parquet(f"{tmp_path}/runs/monday"), [("monday", "digits", "Completed", None)])
 
@@ -148,14 +147,13 @@ def test_a_failed_stage_stops_the_release(spark, tmp_path):
 
 
 @pytest.mark.parametrize("query", [digits.digit_tuning_job, digits.digit_bayesian_search])
-def test_tuning_ranks_its_trials_and_keeps_the_best_model(spark, images, tmp_path, query):
-    data_dir = sample_tables("sf0.01")
-    trials = query(spark, data_dir, str(tmp_path)).orderBy("rank").collect()
+def test_tuning_ranks_its_trials_and_keeps_the_best_model(spark, learnable, images, tmp_path, query):
+    trials = query(spark, learnable, str(tmp_path)).orderBy("rank").collect()
     assert [trial.rank for trial in trials] == sorted(trial.trial_no for trial in trials) == list(range(1, 16))
     assert trials == sorted(trials, key=lambda trial: (-trial.accuracy, trial.trial_no))
-    counts = tuple(len(examples(data_dir, split)[1]) for split in ("train", "validation"))
+    counts = tuple(len(examples(learnable, split)[1]) for split in ("train", "validation"))
     assert {(trial.train_count, trial.validation_count) for trial in trials} == {counts}
 
     classified = DigitClassifier.load(spark, f"{tmp_path}/best_model").classify(in_split(images, "validation"))
     assert classified.where("predicted = label").count() == trials[0].correct_count
-    assert_classifies(classified, "validation")
+    assert_classifies(learnable, classified, "validation")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from recfeat.columns import RECENT_LIKES
 from recfeat.operators import encoding, splits
+from recfeat.plans import encoding as encoding_queries
 from recfeat.plans import splits as queries
 from recfeat.sources.csv_files import read_ratings
 from recfeat.sources.tables import read_table, write_table
-from tests.support import assert_binomial, assert_rows, table, tuples
+from tests.support import assert_binomial, assert_matches_sql, assert_rows, table, tuples
 
 
 def test_random_split_divides_the_input_and_even_its_copies(spark, odd_tables, tmp_path):
@@ -88,3 +89,23 @@ def test_crossed_pairs_fill_the_buckets_and_depend_on_order(spark):
     assert len(crossed) == len(buckets) == 10_000 and set(buckets.values()) <= set(range(10_000))
     assert len(set(buckets.values())) > 0.9 * 10_000 * (1 - 0.9999**10_000)
     assert sum(bucket == buckets[b, a] for (a, b), bucket in buckets.items() if a != b) < 20
+
+
+@pytest.mark.parametrize(
+    "query, columns, source",
+    [
+        (queries.sample_whole_batches, "sample_id, split, label", "ranking_samples"),
+        (queries.rating_time_cutoff, "timed_count", "(SELECT count(rated_at) AS timed_count FROM ratings)"),
+        (encoding_queries.crossed_movie_feature, "sample_id", "ranking_samples"),
+        (encoding_queries.negative_history_samples, "sample_id", "ranking_samples"),
+        (
+            queries.digit_shuffled_batches,
+            "epoch, image_id",
+            "(SELECT unnest([0, 1, 2, 3, 4]) AS epoch, image_id FROM digit_images WHERE split = 'train')",
+        ),
+    ],
+)
+def test_queries_cover_their_whole_table_and_repeat(spark, odd_tables, query, columns, source):
+    result = query(spark, odd_tables)
+    assert_matches_sql(result.select(columns.split(", ")), odd_tables, f"SELECT {columns} FROM {source}")
+    assert_rows(query(spark, odd_tables), tuples(result))

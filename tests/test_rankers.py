@@ -18,12 +18,12 @@ from recfeat.plans import rankers
 from recfeat.settings import TRAINING_SHARD_VALUES
 from recfeat.sources.csv_files import write_csv
 from recfeat.sources.tables import read_table
-from tests.support import as_job_log, assert_rows, roc_auc, sample_tables, tuples
+from tests.support import as_job_log, assert_rows, roc_auc, tuples
 
 
 @pytest.fixture(scope="module")
-def samples(spark):
-    return read_table(spark, sample_tables("sf0.01"), "ranking_samples")
+def samples(spark, learnable):
+    return read_table(spark, learnable, "ranking_samples")
 
 
 @pytest.fixture(scope="module")
@@ -46,8 +46,8 @@ def auc_to_beat(samples):
         (rankers.two_tower_model, True),
     ],
 )
-def test_models_rank_held_out_samples_and_report_how_well(spark, samples, auc_to_beat, capsys, query, ids_only):
-    ids, labels, scores = zip(*tuples(query(spark, sample_tables("sf0.01"))))
+def test_models_rank_held_out_samples_and_report_it(spark, learnable, samples, auc_to_beat, capsys, query, ids_only):
+    ids, labels, scores = zip(*tuples(query(spark, learnable)))
     assert_rows(zip(ids, labels), tuples(in_split(samples, "test").select("sample_id", "label")))
     assert all(0 <= score <= 1 for score in scores)
     assert roc_auc(labels, scores) >= (0.65 if ids_only else auc_to_beat)
@@ -97,8 +97,8 @@ def test_training_job_from_folders(spark, samples, auc_to_beat, tmp_path, capsys
     assert_rows(run.scored, tuples(fresh.select(*run.scored.columns)))
 
 
-def test_learning_rate_experiment(spark, samples, auc_to_beat, tmp_path):
-    trials = sorted(rankers.learning_rate_experiment(spark, sample_tables("sf0.01"), str(tmp_path)).collect())
+def test_learning_rate_experiment(spark, learnable, samples, auc_to_beat, tmp_path):
+    trials = sorted(rankers.learning_rate_experiment(spark, learnable, str(tmp_path)).collect())
     assert [trial.learning_rate for trial in trials] == [0.001, 0.01, 0.1]
     assert [trial for trial in trials if trial.is_best] == [max(trials, key=lambda trial: trial.accuracy)]
     assert max(trial.roc_auc for trial in trials) >= auc_to_beat
@@ -110,8 +110,8 @@ def test_learning_rate_experiment(spark, samples, auc_to_beat, tmp_path):
         assert trial.correct_count == ((scores > 0.5) == labels).sum()
 
 
-def test_gradient_report_tells_a_healthy_run_from_an_overflowing_one(spark, samples):
-    healthy = rankers.ranker_gradient_report(spark, sample_tables("sf0.01"))
+def test_gradient_report_tells_a_healthy_run_from_an_overflowing_one(spark, learnable, samples):
+    healthy = rankers.ranker_gradient_report(spark, learnable)
     assert_rows(healthy.select("epoch", "alert").distinct(), [(0, None), (1, None)])
     overflowing = check_gradients(samples, Schedule(1, 32, 1e30), "neural_cf")
     assert_rows(overflowing.select("alert").distinct(), [("exploding",)])

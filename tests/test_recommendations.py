@@ -25,7 +25,6 @@ from tests.support import (
     assert_rows,
     roc_auc,
     run_sql,
-    sample_tables,
     table,
     tuples,
     write_table,
@@ -86,18 +85,16 @@ def test_sample_job_writes_exactly_the_drawn_samples(spark, odd_tables, tmp_path
         assert_binomial(in_split(drawn, "train").count(), drawn.count(), 0.8)
 
 
-def test_embedding_job(spark, tmp_path, capsys):
-    data_dir = sample_tables("sf0.01")
-    embeddings = write_movie_embeddings(spark, rating_files(spark, data_dir, tmp_path), str(tmp_path))
-    assert_matches_sql(embeddings.drop("embedding"), data_dir, LIKE_COUNTS)
-    assert neighbourliness(data_dir, embeddings.drop("like_count")) >= 0.4
+def test_embedding_job(spark, learnable, tmp_path, capsys):
+    embeddings = write_movie_embeddings(spark, rating_files(spark, learnable, tmp_path), str(tmp_path))
+    assert_matches_sql(embeddings.drop("embedding"), learnable, LIKE_COUNTS)
+    assert neighbourliness(learnable, embeddings.drop("like_count")) >= 0.4
     assert len(re.findall(r"^\|\d", capsys.readouterr().out, re.MULTILINE)) == 20 + 5
 
 
-def test_embeddings_from_many_shards(spark, configure):
+def test_embeddings_from_many_shards(spark, learnable, configure):
     configure(TRAINING_SHARD_VALUES.key, 30_000)
-    data_dir = sample_tables("sf0.01")
-    assert neighbourliness(data_dir, learn_embeddings(read_table(spark, data_dir, "ratings"))) >= 0.4
+    assert neighbourliness(learnable, learn_embeddings(read_table(spark, learnable, "ratings"))) >= 0.4
 
 
 def test_embeddings_stay_finite_with_hot_and_lonely_movies(spark, odd_tables):
@@ -108,9 +105,9 @@ def test_embeddings_stay_finite_with_hot_and_lonely_movies(spark, odd_tables):
     assert learn_embeddings(lonely.limit(4), passes=1).isEmpty()
 
 
-def test_factors_predict_held_out_pairs_better_than_movie_means(spark, tmp_path):
-    train, held_out = pairs(sample_tables("sf0.01"))
-    scored = tuples(recommendations.collaborative_filter_model(spark, sample_tables("sf0.01"), str(tmp_path)))
+def test_factors_predict_held_out_pairs_better_than_movie_means(spark, learnable, tmp_path):
+    train, held_out = pairs(learnable)
+    scored = tuples(recommendations.collaborative_filter_model(spark, learnable, str(tmp_path)))
     assert_rows([row[:3] for row in scored], [(*pair, label) for pair, label in held_out.items()])
 
     users, labels_of = {user for user, _ in train}, defaultdict(list)
@@ -131,15 +128,15 @@ def test_factors_of_a_user_who_holds_a_third_of_the_pairs(spark, tmp_path, confi
     assert roc_auc(*zip(*tuples(scored.dropna().select("label", "score")))) > 0.95
 
 
-def test_top_movies_hit_more_held_out_likes_than_popularity(spark):
-    train, held_out = pairs(sample_tables("sf0.01"))
+def test_top_movies_hit_more_held_out_likes_than_popularity(spark, learnable):
+    train, held_out = pairs(learnable)
     users, likes = {user for user, _ in train}, defaultdict(int)
     for (_, movie), label in train.items():
         likes[movie] += label
     by_popularity = sorted(likes, key=lambda movie: (-likes[movie], movie))
     popular = [(u, m) for u in users for m in [m for m in by_popularity if (u, m) not in train][:10]]
 
-    rows = tuples(recommendations.collaborative_top_movies(spark, sample_tables("sf0.01")))
+    rows = tuples(recommendations.collaborative_top_movies(spark, learnable))
     recommended = {(user, movie) for user, _, movie, _ in rows}
     assert len(rows) == len(recommended) == len(popular) and not recommended & set(train)
     assert sum(held_out.get(pair, 0) for pair in recommended) > 2 * sum(held_out.get(pair, 0) for pair in popular)
@@ -152,12 +149,11 @@ def test_top_movies_with_hardly_any_likes(spark, tmp_path, best_rating):
     assert_rows(top, [(1, 1, 20, 0.0), (1, 2, 30, 0.0), (2, 1, 10, 0.0)])
 
 
-def test_final_recommendations_put_held_out_likes_first(spark, tmp_path):
-    data_dir = sample_tables("sf0.01")
+def test_final_recommendations_put_held_out_likes_first(spark, learnable, tmp_path):
     for name in "ratings", "movies", "user_vectors", "movie_vectors":
-        rows = read_table(spark, data_dir, name).where("(user_id + movie_id) % 5 != 0" if name == "ratings" else "true")
-        rows.write.parquet(f"{tmp_path}/{name}.parquet")
-    train, held_out = pairs(data_dir)
+        is_known = "(user_id + movie_id) % 5 != 0" if name == "ratings" else "true"
+        read_table(spark, learnable, name).where(is_known).write.parquet(f"{tmp_path}/{name}.parquet")
+    train, held_out = pairs(learnable)
     rows = sorted(tuples(recommendations.recall_then_rank(spark, str(tmp_path))))
     assert rows == sorted(rows, key=lambda row: (row[0], -row[4], row[2]))
     assert {row[0] for row in rows if row[1] == 10} >= {user for user, _ in train}
@@ -166,16 +162,17 @@ def test_final_recommendations_put_held_out_likes_first(spark, tmp_path):
     assert np.mean(later) > np.mean(list(held_out.values())) + 0.2
 
 
-def test_release_is_gated_by_accuracy_and_writes_embeddings_either_way(spark, tmp_path):
-    data_dir, output = sample_tables("sf0.01"), str(tmp_path)
-    source = rating_files(spark, data_dir, tmp_path)
+def test_release_is_gated_by_accuracy_and_writes_embeddings_either_way(spark, learnable, tmp_path):
+    output = str(tmp_path)
+    source = rating_files(spark, learnable, tmp_path)
     summary = release_recommender(spark, source, output, "strict", "ranker").first()
-    histories = tuples(run_sql(data_dir, "SELECT greatest(count(*) - 2, 0) FROM ratings GROUP BY user_id"))
+    histories = tuples(run_sql(learnable, "SELECT greatest(count(*) - 2, 0) FROM ratings GROUP BY user_id"))
     assert summary.sample_count == np.sum(histories)
     assert_binomial(summary.train_count, summary.sample_count, 0.08)
     assert_binomial(summary.test_count, summary.sample_count, 0.02)
     assert summary.roc_auc > 0.65 and summary.accuracy == summary.correct_count / summary.test_count < 0.9
-    assert summary.vector_count == spark.read.text(f"{output}/embedding").count() == len(run_sql(data_dir, LIKE_COUNTS))
+    assert summary.vector_count == spark.read.text(f"{output}/embedding").count()
+    assert summary.vector_count == len(run_sql(learnable, LIKE_COUNTS))
     assert not summary.published and "low accuracy" in spark.read.parquet(f"{output}/runs/strict").first().reason
     with pytest.raises(FileNotFoundError):
         published_model(spark, output, "ranker")

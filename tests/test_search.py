@@ -43,21 +43,22 @@ def blocks(request, configure):
     configure(SEARCH_BLOCK_VECTORS.key, request.param)
 
 
-def test_similar_movies_are_exact(spark, blocks):
+def test_similar_movies_are_exact(spark, tmp_path, blocks):
     points = clustered(2000, 0)
     with np.errstate(invalid="ignore"):
         units = points / np.linalg.norm(points, axis=1, keepdims=True)
     cosines = units @ units.T
     np.fill_diagonal(cosines, np.nan)
-    found = similarity.similar_movies(table(spark, "movie_vectors", as_rows(points)), 20)
-    assert_rows(found, best(-cosines.round(9), cosines, 20))
+    write_table(tmp_path, "movie_vectors", as_rows(points))
+    assert_rows(queries.similar_movies_all(spark, str(tmp_path)), best(-cosines.round(9), cosines, 20))
 
 
-def test_nearest_movies_are_true_distances_within_the_tolerance(spark, blocks):
+def test_nearest_movies_are_true_distances_within_the_tolerance(spark, tmp_path, blocks):
     points = clustered(2000, 1)
     distances = np.linalg.norm(points[:, None] - points, axis=2)
     np.fill_diagonal(distances, np.inf)
-    found = sorted(tuples(similarity.nearest_movies(table(spark, "movie_vectors", as_rows(points)), 5)))
+    write_table(tmp_path, "movie_vectors", as_rows(points))
+    found = sorted(tuples(queries.nearest_movies_all(spark, str(tmp_path))))
     movie, rank, neighbor, distance = (np.reshape(column, (2000, 5)) for column in zip(*found))
     exact = np.sort(distances)[:, :5]
     assert (rank == [1, 2, 3, 4, 5]).all() and found == sorted(found, key=lambda row: (row[0], row[3], row[2]))
@@ -67,20 +68,18 @@ def test_nearest_movies_are_true_distances_within_the_tolerance(spark, blocks):
     assert (distance <= exact[:, -1:] + 1e-9).mean() > 0.95
 
 
-def test_recall_finds_the_best_unseen_movies(spark, blocks):
+def test_recall_finds_the_best_unseen_movies(spark, tmp_path, blocks):
     movies, users = clustered(1500, 2), clustered(200, 3)
     is_seen = np.random.default_rng(4).random((200, 1500)) < 0.05
     is_seen[3], is_seen[4, 7:], is_seen[4, :7], is_seen[6] = True, True, False, False
     users[7], is_seen[7, 1:1000:4] = movies[1], True
     ratings = [(2**33 + int(user), 2**33 + int(movie), None, None) for user, movie in np.argwhere(is_seen)]
-    found = similarity.recall_candidates(
-        table(spark, "user_vectors", as_rows(users)),
-        table(spark, "movie_vectors", as_rows(movies)),
-        table(spark, "ratings", ratings + ratings[:50] + [(2**33, 5, 1.0, 1)]),
-        20,
-    )
+    write_table(tmp_path, "user_vectors", as_rows(users))
+    write_table(tmp_path, "movie_vectors", as_rows(movies))
+    write_table(tmp_path, "ratings", ratings + ratings[:50] + [(2**33, 5, 1.0, 1)])
+
+    found = tuples(queries.user_candidate_recall(spark, str(tmp_path)))
     scores = np.where(is_seen, -np.inf, users @ movies.T)
-    found = tuples(found)
     exact = [(user, rank, score) for user, rank, _, score in best(-scores, scores, 20)]
     assert_rows([(user, rank, score) for user, rank, _, score in found], exact)
     assert all(score == pytest.approx(scores[user - 2**33, movie - 2**33]) for user, _, movie, score in found)

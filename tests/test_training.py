@@ -49,7 +49,9 @@ def test_shards_are_even_and_whole_although_a_third_of_the_examples_are_copies(s
         return {"sizes": sizes, "total": shard["value"].sum(), "order": shard["value"] @ np.arange(sizes.argmax())}
 
     sums, again = (Shards.deal(rows, min_rows=3000).sum(summarize) for rows in (examples, examples.repartition(5)))
-    assert sums["sizes"].sum() == sums["sizes"][250:350].sum() == 10
+    sizes = np.repeat(np.arange(3001), sums["sizes"])
+    assert sizes.sum() == 3000 and len(sizes) >= 10
+    assert np.abs(sizes - sizes.mean()).max() < 3 * sizes.mean() ** 0.5
     assert sums["total"] == 1000 + sum(value for value in range(3000) if value % 3)
     assert sums["order"] == again["order"]
 
