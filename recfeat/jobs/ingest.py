@@ -1,9 +1,16 @@
-"""From the raw lines of delivered rating files to one typed table."""
+"""From delivered rating files, or their raw lines, to one typed table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from recfeat.operators.rating_lines import parse_rating_lines
+from recfeat.sources.csv_files import RATINGS_FILE, read_ratings
 from recfeat.sources.tables import write_table
+from recfeat.workspace import materialize
+
+
+def parse_rating_file(spark: SparkSession, source: str) -> DataFrame:
+    """Convert the ratings.csv of a folder to a scratch table, so that the passes of a job need not parse it again."""
+    return materialize(read_ratings(spark, f"{source}/{RATINGS_FILE}"), "ratings")
 
 
 def ingest_rating_lines(lines: DataFrame, output: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recfeat import reporting
 from recfeat.jobs.embeddings import write_movie_embeddings
 from recfeat.jobs.image_files import normalize_images
+from recfeat.jobs.ingest import parse_rating_file
 from recfeat.jobs.samples import SAMPLE_FOLDERS, write_sample_folders
 from recfeat.jobs.training import train_digit_classifier, train_ranker
 from recfeat.models.digits import DEFAULT_SCHEDULE, DigitClassifier
@@ -44,8 +45,8 @@ def release_recommender(
     The result is one row that sums up the run, whatever the gate decides.
     """
 
-    def build_ranker() -> dict:
-        samples = write_sample_folders(spark, source, output)
+    def build_ranker(ratings: DataFrame) -> dict:
+        samples = write_sample_folders(spark, source, output, ratings=ratings)
         folders = [f"{output}/{SAMPLE_FOLDERS[split]}" for split in (TRAIN, TEST)]
         run = train_ranker(spark, *folders, f"{output}/models/{model_name}", schedule, size_ids=True, version=run_name)
         published = run.metrics.accuracy is not None and run.metrics.accuracy > min_accuracy
@@ -54,11 +55,12 @@ def release_recommender(
         counts = {"sample_count": samples.count, "train_count": run.train_count, "test_count": run.metrics.score_count}
         return asdict(run.metrics) | counts | {"published": published}
 
-    def build_embeddings() -> int:
-        return write_movie_embeddings(spark, source, output).count()
+    def build_embeddings(ratings: DataFrame) -> int:
+        return write_movie_embeddings(spark, source, output, ratings=ratings).count()
 
     with _recorded(spark, output, run_name, model_name) as outcome:
-        summary, vectors = concurrently(spark, build_ranker, build_embeddings)
+        parsed = parse_rating_file(spark, source)
+        summary, vectors = concurrently(spark, lambda: build_ranker(parsed), lambda: build_embeddings(parsed))
         if not summary["published"]:
             outcome.update(status="Failed", reason=f"low accuracy: {summary['accuracy']} is not above {min_accuracy}")
     return from_records(spark, [summary | {"vector_count": vectors}], SUMMARY_SCHEMA)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recfeat import reporting
 from recfeat.functions.draws import DEFAULT_SEED
+from recfeat.jobs.ingest import parse_rating_file
 from recfeat.operators import splits
 from recfeat.operators.profiling import distribution
 from recfeat.operators.samples import SAMPLE_COLUMNS, build_samples
@@ -37,13 +38,15 @@ def write_sample_folders(
     seed: int = DEFAULT_SEED,
     single_file: bool = False,
     camel_case: bool = False,
+    ratings: DataFrame | None = None,
 ) -> SampleRun:
     """Build samples from ratings.csv and movies.csv, draw a fraction, and write it as training and test CSV.
 
     Features use all ratings. The drawn samples are split at random or, ``by_time``, at a ``cutoff`` that
-    puts every test sample after the training ones. Earlier output is replaced.
+    puts every test sample after the training ones. Earlier output is replaced. Pass the ``ratings`` if their
+    file has been parsed already.
     """
-    ratings = materialize(csv_files.read_ratings(spark, f"{source}/{csv_files.RATINGS_FILE}"), "ratings")
+    ratings = ratings or parse_rating_file(spark, source)
     movies = csv_files.read_movies(spark, f"{source}/{csv_files.MOVIES_FILE}")
     samples, _ = concurrently(
         spark,

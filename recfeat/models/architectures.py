@@ -18,6 +18,7 @@ from recfeat.models.training import Schedule
 
 IDS = ["movie_id", "user_id"]
 MAIN_FIELDS = ["movie_id", "movie_genre1", "user_id", "user_genre1"]
+GENRE_PLACES = len(GENRES) + 1
 # The weight of each step's next-like loss beside the loss of the label.
 NEXT_LIKE_WEIGHT = 0.125
 TOWER_OFFSET = 0.2
@@ -33,10 +34,12 @@ class Fields:
 
     def embedding(self, column: str, size: int = EMBEDDING_SIZE) -> Tensor:
         """The column's embedding; an absent genre has the zero vector. With size 1, an indicator's weight."""
-        values, name = self.batch[column], f"{column}.{size}"
+        values = self.batch[column]
         if column in self.id_places:
-            return self.layers.embed(name, values, self.id_places[column], size)
-        return self.layers.embed(name, values, len(GENRES) + 1, size) * _is_present(values)
+            return self.layers.embed(f"{column}.{size}", values, self.id_places[column], size)
+        # The genre columns have their own ranges of one table, which a step then updates in one go.
+        places = values + GENRE_PLACES * GENRE_INPUTS.index(column)
+        return self.layers.embed(f"genres.{size}", places, GENRE_PLACES * len(GENRE_INPUTS), size) * _is_present(values)
 
     def embeddings(self, columns: Sequence[str], size: int = EMBEDDING_SIZE) -> list[Tensor]:
         """The embedding of each column."""

@@ -19,7 +19,7 @@ from recfeat.workspace import checkpoint, numbered_groups, task_slots
 
 BLOCK_SCHEMA = "block binary"
 # No task, and not the application's main process either, adds up more partial sums than this.
-FAN_IN = 16
+FAN_IN = 8
 
 
 class Shards:

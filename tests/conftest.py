@@ -38,7 +38,7 @@ def odd_tables(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def learnable(spark, request, tmp_path_factory):
     """A data folder with something for the models to learn."""
-    if scale := request.config.getoption("--learn-from"):
+    if scale := request.config.getoption("--learn-from", None):
         return sample_tables(scale)
     folder = tmp_path_factory.mktemp("learnable")
     write_learnable_tables(folder)

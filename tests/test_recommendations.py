@@ -97,6 +97,12 @@ def test_embeddings_from_many_shards(spark, learnable, configure):
     assert neighbourliness(learnable, learn_embeddings(read_table(spark, learnable, "ratings"))) >= 0.4
 
 
+def test_embeddings_although_one_movie_has_a_third_of_the_ratings(spark, learnable, tmp_path):
+    movie = F.expr("if(hash(user_id, rated_at) % 3 = 0, 158, movie_id)")
+    read_table(spark, learnable, "ratings").withColumn("movie_id", movie).write.parquet(f"{tmp_path}/ratings.parquet")
+    assert neighbourliness(tmp_path, learn_embeddings(read_table(spark, str(tmp_path), "ratings"))) >= 0.2
+
+
 def test_embeddings_stay_finite_with_hot_and_lonely_movies(spark, odd_tables):
     lonely = table(spark, "ratings", [(1000 + user, 5000, 5.0, 0) for user in range(5)])
     learned = dict(tuples(learn_embeddings(read_table(spark, odd_tables, "ratings").union(lonely))))

@@ -1,6 +1,7 @@
 """What keeps the jobs working on large and skewed data: balanced tasks, few shuffles, pruned scans."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,10 +78,19 @@ def test_encoding_reads_only_its_columns_and_stays_in_the_jvm(spark):
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_scratch_tables_go_to_the_configured_shared_folder(spark, tmp_path, monkeypatch):
+def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(spark, tmp_path, configure, monkeypatch):
     monkeypatch.setattr(workspace, "CHECKPOINT_SETTING", "test.shared.folder")
-    spark.conf.set("test.shared.folder", str(tmp_path))
+    configure("test.shared.folder", tmp_path)
+    (tmp_path / "other.parquet").touch()
     assert workspace.materialize(spark.range(3), "numbers").inputFiles()[0].startswith(tmp_path.as_uri())
+    workspace.remove_own_folders(spark)
+    assert list(tmp_path.rglob("*.parquet")) == [tmp_path / "other.parquet"]
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
 def test_concurrent_steps_all_finish_before_an_error_is_raised(spark):
