@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from recfeat.arrow import Arrays
+from recfeat.sources.tables import write_table
 from recfeat.workspace import finished_folders
 
 MODEL_SCHEMA = "name string, shape array<bigint>, values array<double>, settings string"
@@ -21,7 +22,7 @@ def save_weights(spark: SparkSession, path: str, weights: Arrays, settings: dict
         "values": [weight.ravel().astype(np.float64) for weight in weights.values()],
         "settings": [json.dumps(settings)] * len(weights),
     }
-    spark.createDataFrame(pa.table(rows), MODEL_SCHEMA).coalesce(1).write.parquet(path, mode="overwrite")
+    write_table(spark.createDataFrame(pa.table(rows), MODEL_SCHEMA).coalesce(1), path)
 
 
 def load_weights(spark: SparkSession, path: str) -> tuple[Arrays, dict]:

@@ -1,6 +1,6 @@
 """Named queries over a folder of Parquet tables.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. Queries that also write
+Every query here takes ``(spark, data_dir)`` and returns a DataFrame. Queries that also write
 files take an optional ``output`` folder and default to a new one in the cluster's shared folder. Each
 ``*_sql`` module states its neighbour's results in DuckDB SQL, and the tests compare the two.
 """

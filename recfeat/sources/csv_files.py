@@ -64,18 +64,19 @@ def write_samples(samples: DataFrame, path: str, single_file: bool = False, came
     write_csv(rounded.toDF(*map(_camel_case, samples.columns)) if camel_case else rounded, path, single_file)
 
 
-def read_samples(spark: SparkSession, path: str) -> DataFrame:
+def read_samples(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read all sample files of a folder, dropping lines with a wrong number of fields or an unreadable number.
 
-    The header names the columns, in snake or camel case, and each gets its declared type.
+    The header names the columns, in snake or camel case, and each gets its declared type. If no field
+    holds a line break, turn ``multi_line`` off: a huge file is then read by many tasks.
     """
     declared = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS["ranking_samples"])}
     header = spark.read.options(**DIALECT).csv(path).columns
     names = [_column_name(title) for title in header]
     schema = StructType([StructField(title, declared.get(name, StringType())) for title, name in zip(header, names)])
-    samples = read_csv(spark, path, schema, multiLine=True, mode="DROPMALFORMED", enforceSchema=False).toDF(*names)
+    samples = read_csv(spark, path, schema, multiLine=multi_line, mode="DROPMALFORMED", enforceSchema=False)
     # Spark checks only the fields that a query uses. Dropping the lines without any value uses them all.
-    return samples.dropna(how="all")
+    return samples.toDF(*names).dropna(how="all")
 
 
 def load_sample_folders(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,8 @@ SCHEMAS = {
         learning_rate double, epochs int, batch_size int""",
     "job_logs": "job_id bigint, line_no bigint, logged_at timestamp_ntz, line string",
 }
+# Whatever the cluster's defaults, a write replaces all partitions and marks its folder once it is complete.
+WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,7 +46,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return it as written."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+    rows.write.options(**WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from recfeat.operators.ordering import top_per_group
+from recfeat.sources.tables import write_table
 from recfeat.workspace import default_settings, finished_folders, task_slots
 
 # This store spills to disk, so state is not limited by an executor's memory.
@@ -65,7 +66,7 @@ class KeyedTable:
         """Make ``rows``, which have one row per key, the current ones."""
         if batch_id % BATCHES_PER_SNAPSHOT == 0:
             rows = self._newest([*self._batches(before=batch_id), rows])
-        rows.write.parquet(f"{self.path}/{batch_id}", mode="overwrite")
+        write_table(rows, f"{self.path}/{batch_id}")
 
     def read(self, before: int | None = None, keys_in: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from ``before`` a batch, for all keys or for the ``keys_in`` a table."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# Spark does not split files into parts smaller than this.
+# By default, Spark does not split files into parts smaller than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 TASKS_PER_SLOT = 4
 
@@ -139,7 +139,7 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _locate(spark: SparkSession, location: str):
+def _locate(spark: SparkSession, location: str) -> tuple:
     """Return the Hadoop file system and path of a location, be it local, HDFS or an object store."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -65,7 +65,8 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     assert_rows(stats.catch_up(), [(5, 2, 3.0, 2**0.5)])
 
 
-def test_upserts_across_snapshots(spark, tmp_path, monkeypatch):
+def test_upserts_across_snapshots(spark, tmp_path, configure, monkeypatch):
+    configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 3)
     table = sinks.KeyedTable(spark, str(tmp_path), ["id"], "id bigint, batch int")
     for batch in [0, 1, 2, 3, 3, 4]:
