@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from recfeat.settings import HOT_GROUP_ROWS
 from recfeat.workspace import shuffle_width
@@ -130,16 +129,22 @@ class Slices:
         self.cut_groups = list({cut[self.group] for cut in cuts})
         # As one literal, the marks are the same in every branch of a plan and in every retry of a task.
         marks_json = F.lit("[" + ",".join(cut.marks for cut in cuts) + "]")
-        marks = F.sort_array(F.flatten(F.from_json(marks_json, ArrayType(ArrayType(keys.schema)))))
-        passed = _count_up_to(key, marks, 2 * len(cuts))
+        key_type = keys.schema.simpleString()
+        marks = F.sort_array(F.flatten(F.from_json(marks_json, f"array<array<{key_type}>>")))
+        passed = _count_up_to(key.cast(key_type), marks, 2 * len(cuts))
         self._marks_passed = F.when(F.col(self.group).isin(self.cut_groups), passed).otherwise(0)
 
 
 def _count_up_to(key: Column, marks: Column, mark_count: int) -> Column:
     """Count the sorted ``marks`` that are at most ``key``, by binary search."""
     steps = [1 << bit for bit in reversed(range(mark_count.bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda found, step: F.when(F.get(marks, found + step - 1) <= key, found + step).otherwise(found),
-    )
+
+    def search(value: Column) -> Column:
+        return F.aggregate(
+            F.lit(steps),
+            F.lit(0),
+            lambda found, step: F.when(F.try_element_at(marks, found + step) <= value, found + step).otherwise(found),
+        )
+
+    # As the element of an array, the key is built once and not in every step.
+    return F.transform(F.array(key), search)[0]
