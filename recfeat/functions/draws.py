@@ -24,3 +24,8 @@ def random_fraction(seed: int | str, *key: Column | str) -> Column:
     """A uniform double in [0, 1)."""
     steps = 1 << DOUBLE_PRECISION_BITS
     return random_below(steps, seed, *key) / steps
+
+
+def fingerprint(value: Column | str) -> Column:
+    """128 bits that stand for a value; 64 would let some of a trillion different values collide."""
+    return F.struct(random_long("high", value).alias("high"), random_long("low", value).alias("low"))

@@ -1,5 +1,7 @@
 """Wrappers that leave a value as it is, but keep Spark from evaluating it in a slow way."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +17,8 @@ def unfused(column: Column) -> Column:
     A lambda keeps the projection out of that method, and it is compiled in small pieces instead.
     """
     return F.when(F.expr("exists(array(true), always -> always)"), column)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """For a value that a lambda in ``body`` reads. Spark would otherwise compute it again for every element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

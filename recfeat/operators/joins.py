@@ -24,7 +24,7 @@ def lookup(
     large = [table for table in tables if table not in small]
     joined = facts
     if large:
-        fanouts = _hot_key_fanouts((facts if keys_from is None else keys_from).select(key), key)
+        fanouts = hot_key_fanouts((facts if keys_from is None else keys_from).select(key), key)
         join_keys = [key]
         if fanouts is not None:
             # The partition number spreads identical rows too and, unlike row order, is the same in a retried task.
@@ -41,7 +41,7 @@ def lookup(
 
 def with_salt(rows: DataFrame, key: str, name: str, keys_from: DataFrame) -> DataFrame:
     """Add a column that divides the different rows of a hot ``key`` into fair shares, and is 0 for other keys."""
-    fanouts = _hot_key_fanouts(keys_from.select(key), key)
+    fanouts = hot_key_fanouts(keys_from.select(key), key)
     if fanouts is None:
         return rows.withColumn(name, F.lit(0))
     return _salt(rows, key, fanouts, F.xxhash64(*rows.columns)).withColumnRenamed(SALT, name)
@@ -52,7 +52,7 @@ def measured(table: DataFrame, name: str) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table, name)
 
 
-def _hot_key_fanouts(keys: DataFrame, key: str) -> DataFrame | None:
+def hot_key_fanouts(keys: DataFrame, key: str) -> DataFrame | None:
     """Return the keys with more than a fair share of rows, and how many shares each has; None if none has.
 
     The shares number a few per shuffle task, which bounds this table and makes it safe to broadcast.

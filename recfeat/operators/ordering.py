@@ -1,14 +1,18 @@
-"""Top rows per group, and gapless positions in a random order."""
+"""Top rows per group, bounded samples, and gapless positions in a given or a random order."""
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recfeat.functions.draws import DEFAULT_SEED, random_long
-from recfeat.workspace import shuffle_width
+from recfeat.functions.draws import DEFAULT_SEED, random_fraction, random_long
+from recfeat.workspace import Scratch, shuffle_width
 
 RANGES_PER_TASK = 8
+# ``monotonically_increasing_id`` counts a partition's rows in this many bits, below the partition's number.
+ROW_BITS = 33
 
 
 def top_per_group(
@@ -29,6 +33,25 @@ def top(rows: DataFrame, ascending: Sequence[Column | str], limit: int) -> DataF
     return best.select(F.posexplode("rows.row")).select((F.col("pos") + 1).alias("rank"), "col.*")
 
 
+def bounded_sample(rows: DataFrame, key: str, limit: int, row_count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw at most ``limit`` of the ``row_count`` rows by a hash of their ``key``; all of them if they are fewer."""
+    draw = random_fraction(seed, key)
+    return rows.where(draw < limit / max(row_count, 1)).orderBy(draw).limit(limit)
+
+
+def sorted_positions(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
+    """Add ``position``, from 0 without gaps in ``order``; rows that tie in it must be identical.
+
+    The rows are sorted in ranges, and each range starts where the counts of the earlier ones end.
+    """
+    ranged = scratch.table(rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id()), "sorted")
+    range_number = F.shiftright("position", ROW_BITS).cast("int")
+    counts = dict(ranged.groupBy(range_number).count().collect())
+    starts = accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0)
+    start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), range_number)
+    return ranged.withColumn("position", start + F.col("position") % (1 << ROW_BITS))
+
+
 def random_positions(
     rows: DataFrame, key: str, groups: Sequence[str] = (), seed: int = DEFAULT_SEED
 ) -> DataFrame:

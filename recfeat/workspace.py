@@ -14,6 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # By default, Spark does not split files into parts smaller than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 TASKS_PER_SLOT = 4
+# A written table replaces the shuffle files that led to it, so they need not wait for a garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _own_folders: list[str] = []
 
@@ -44,8 +46,7 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def remove_own_folders(spark: SparkSession) -> None:
     """Remove the folders that this process got from ``new_folder``, once nothing reads them any more."""
     while _own_folders:
-        file_system, path = _locate(spark, _own_folders.pop())
-        file_system.delete(path, True)
+        _remove_own_folder(spark, _own_folders[-1])
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
@@ -72,10 +73,37 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: later readers can prune it, and Spark knows its true size."""
-    spark = rows.sparkSession
-    path = new_folder(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, new_folder(rows.sparkSession, name))
+
+
+class Scratch:
+    """The tables that a job writes to the shared folder on its way. They are removed when its ``with`` block ends.
+
+    Whatever the job returns must therefore not read them: ``materialize`` it inside the block.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.drop(*self._folders)
+
+    def table(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute ``rows`` once and return them as a table that survives lost executors."""
+        folder = new_folder(self.spark, name)
+        with default_settings(self.spark, RELEASE_SHUFFLES):
+            table = _store(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables early, once nothing will read them again."""
+        for table in tables:
+            _remove_own_folder(self.spark, self._folders.pop(table))
 
 
 def task_slots(spark: SparkSession) -> int:
@@ -135,6 +163,17 @@ def numbered_groups(rows: DataFrame, number: str, count: int | None = None, *key
     return placed.repartitionById(tasks, "_task").groupBy("_task", number, *keys)
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    _own_folders.remove(folder)
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
