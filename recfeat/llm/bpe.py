@@ -10,17 +10,16 @@ Token ids travel as binary values of little-endian unsigned 32-bit integers, the
 import json
 import os
 from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from recfeat.llm.slabs import slabs
 from recfeat.llm.tables import or_empty
 from recfeat.workspace import shuffle_width, spread
 
@@ -28,8 +27,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 # Longer texts are cut into segments of about this many bytes, which different tasks encode.
 SEGMENT_BYTES = 1 << 16
-# These bound a task's memory: the bytes it works on at once, and the fragments it merges at once and remembers.
-SLAB_BYTES = 1 << 20
+# These bound a task's memory: the fragments that it merges at once, and those that it remembers.
 MERGED_AT_ONCE = 2_000
 REMEMBERED_FRAGMENTS = 400_000
 
@@ -104,7 +102,7 @@ def encode(
     outputs = {"ids": "binary", "decoded": "string"} if round_trip else {"ids": "binary"}
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codec, slab in _slabs(batches, "text", definition):
+        for codec, slab in _with_codec(batches, "text", definition):
             ids = codec.encode(slab["text"])
             result = slab.drop_columns("text").append_column("ids", ids)
             yield result.append_column("decoded", codec.decode(ids)) if round_trip else result
@@ -139,7 +137,7 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     rows = encoded.drop("text").withColumn("ids", F.coalesce("ids", F.lit(b"")))
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codec, slab in _slabs(batches, "ids", definition):
+        for codec, slab in _with_codec(batches, "ids", definition):
             yield slab.drop_columns("ids").append_column("text", codec.decode(slab["ids"]))
 
     return rows.mapInArrow(decode_batches, rows.drop("ids").withColumn("text", F.lit(None).cast("string")).schema)
@@ -149,7 +147,7 @@ def _segments(texts: DataFrame, definition: Broadcast, segment_bytes: int) -> Da
     """Cut each text at the first forced boundary after every ``segment_bytes`` bytes."""
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codec, slab in _slabs(batches, "text", definition):
+        for codec, slab in _with_codec(batches, "text", definition):
             for row in range(len(slab)):
                 data, _ = _flat(slab["text"][row : row + 1])
                 cuts = np.flatnonzero(codec.cuts(data))
@@ -192,18 +190,16 @@ def _forced_pairs(tokens: pa.Array) -> np.ndarray:
     return forced
 
 
-def _slabs(
+def _with_codec(
     batches: Iterator[pa.RecordBatch], column: str, definition: Broadcast
 ) -> Iterator[tuple[Codec, pa.RecordBatch]]:
-    """A task's rows in runs of about ``SLAB_BYTES`` of ``column``, with a codec that is loaded on first need."""
+    """A task's rows in slabs, with a codec that a task without rows never loads."""
     # Spark already runs a task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     codec = None
-    for batch in batches:
+    for slab in slabs(batches, column):
         codec = codec or Codec(definition.value)
-        slabs = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // SLAB_BYTES
-        for start, end in pairwise([*np.unique(slabs, return_index=True)[1], len(batch)]):
-            yield codec, batch.slice(start, end - start)
+        yield codec, slab
 
 
 def _flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,12 +1,26 @@
 """The corpus operators over the tables of a data folder, with the parameters used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recfeat.llm import bpe
+from recfeat.llm.learned_partitions import nearest_neighbours
 from recfeat.llm.lines import dedup_lines
+from recfeat.llm.lsh_forest import near_duplicates
 from recfeat.llm.packing import cut_pieces, pack
+from recfeat.llm.product_quantisation import near_duplicate_vectors
 from recfeat.llm.tables import read_corpus
+from recfeat.llm.toxicity import ToxicityModel, train_toxicity
+from recfeat.llm.urls import Rule, filter_urls, junk_outcomes
+
+TOXIC_FROM = 0.7
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +29,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others of largest inner product."""
+    return nearest_neighbours(read_corpus(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
     return bpe.encode(read_corpus(spark, data_dir, "documents"), round_trip=True).select(
@@ -25,6 +44,39 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to crawl each page: by the site rules, or else by how much junk its host is known to serve."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return filter_urls(pages, junk_outcomes(pages), URL_RULES)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, whether that is too high, and whether its label was held out of training."""
+    scored = toxicity_model(spark, data_dir).score(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that reach a Jaccard similarity of 0.8 with an earlier line of the corpus."""
     return dedup_lines(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of links at a cosine of 0.95, and the group that such links put it in."""
+    return near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group that each document joins through five-word shingles at a Jaccard similarity of 0.85."""
+    return near_duplicates(read_corpus(spark, data_dir, "documents"), threshold=0.85)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Train on the labelled documents of a data folder, but for the third that is held out to judge the model."""
+    labels = read_corpus(spark, data_dir, "labels").where(~_is_held_out())
+    return train_toxicity(read_corpus(spark, data_dir, "documents"), labels)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
