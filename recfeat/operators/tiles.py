@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from recfeat.workspace import numbered_groups
@@ -40,16 +40,19 @@ def meet_in_tiles(
     tiles = cells["_lanes"].to_numpy() * cells["_blocks"].to_numpy()
     grid = F.broadcast(members.sparkSession.createDataFrame(cells.append_column("_first", [np.cumsum(tiles) - tiles])))
 
-    def dealt(rows: DataFrame, own: str, other: str):
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         copies = (
             rows.join(grid, CELL)
             .withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
         )
-        tiled = copies.select(*rows.columns, F.expr("_first + _lane * _blocks + _block").alias("_tile"))
+        # Fresh names on each side, because both may stem from one table.
+        fresh = [F.col(name).alias(name) for name in rows.columns]
+        tiled = copies.select(*fresh, F.expr("_first + _lane * _blocks + _block").alias("_tile"))
         return numbered_groups(tiled, "_tile", int(tiles.sum()) or 1)
 
     def compare_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         return compare(left, right) if len(left) and len(right) else pa.table({})
 
-    return dealt(visitors, "_lane", "_block").cogroup(dealt(members, "_block", "_lane")).applyInArrow(compare_tile, schema)
+    both = dealt(visitors, "_lane", "_block").cogroup(dealt(members, "_block", "_lane"))
+    return both.applyInArrow(compare_tile, schema)
