@@ -22,6 +22,7 @@ SLICES_PER_TASK = 4
 MIN_SAMPLES_PER_SLICE = 64
 # Context is measured in sampled rows, so this ratio holds the copies to a tenth of a cut group.
 SAMPLES_PER_CONTEXT_ROW = 10
+SAMPLES_PER_TASK = 200_000
 
 
 def fair_share(rows: DataFrame) -> int | None:
@@ -106,15 +107,18 @@ class Slices:
     def _place_marks(self, keys: DataFrame, lookback: int, slice_rows: int) -> None:
         """Pick two marks per cut: where the next slice's context starts, and where that slice starts.
 
-        ``lookback`` different sampled keys lie between the two, so at least as many real rows do.
+        ``lookback`` different sampled keys lie between the two, so at least as many real rows do. The sample
+        is itself sorted in ranges of bounded size, each of which picks its own cuts.
         """
         key = F.struct(self.group, *self.order)
         samples_per_slice = max(MIN_SAMPLES_PER_SLICE, SAMPLES_PER_CONTEXT_ROW * lookback)
-        in_group = Window.partitionBy(self.group).orderBy(*self.order)
+        ranges = 1 + samples_per_slice * SLICES_PER_TASK * shuffle_width(keys.sparkSession) // SAMPLES_PER_TASK
+        in_group = Window.partitionBy(self.group, "_range").orderBy(*self.order)
         cuts = (
             keys.sample(min(1.0, samples_per_slice / slice_rows), seed=0)
-            .repartition(self.group)
+            .repartitionByRange(ranges, *keys.columns)
             .distinct()
+            .withColumn("_range", F.spark_partition_id())
             .select(
                 self.group,
                 F.row_number().over(in_group).alias("rank"),

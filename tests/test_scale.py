@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from recfeat import workspace
+from recfeat.operators import slices
 from recfeat.operators.frames import Frames
 from recfeat.operators.identity import COPIES_PER_TASK_ROW, ROW_ID, number_copies
 from recfeat.operators.joins import lookup
 from recfeat.operators.slices import SLICE
+from recfeat.operators.sliding_tokens import top_tokens
 from recfeat.plans import encoding, features, vectors
 from tests.support import sample_tables
 
@@ -39,6 +41,20 @@ def test_a_user_with_a_third_of_the_rows_is_cut_evenly(spark, as_if_large, time)
     assert rows.count() < ROWS * 1.05
 
 
+def test_a_hot_users_sample_is_sorted_in_ranges_without_changing_a_frame(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(slices, "SAMPLES_PER_TASK", 3000)
+    frames = Frames(spark.range(ROWS).selectExpr("0L AS user_id", "1L AS movie_id", "4D AS rating", "id AS rated_at"))
+    assert largest_group(frames.rows, SLICE) < ROWS / 12
+    counted = frames.finish(frames.rows.withColumn("frame_rows", frames.row_count()))
+    assert counted.where("frame_rows = least(rated_at, 100)").count() == ROWS
+
+
+def test_tokens_of_rows_that_arrive_out_of_order_are_refused(spark):
+    rows = spark.range(0, 10, 2, numPartitions=1)
+    with pytest.raises(Exception, match="complete and in order"):
+        rows.select(top_tokens(F.lit("a"), "|", F.col("id"), 3, 1)).collect()
+
+
 def test_a_hot_join_key_is_spread_over_tasks(spark, as_if_large, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     facts = spark.range(ROWS).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
@@ -87,6 +103,14 @@ def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(spark,
     assert list(tmp_path.rglob("*.parquet")) == [tmp_path / "other.parquet"]
 
 
+def test_scratch_tables_last_only_as_long_as_their_block(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(workspace, "CHECKPOINT_SETTING", "test.shared.folder")
+    configure("test.shared.folder", tmp_path)
+    with workspace.Scratch(spark) as scratch:
+        result = workspace.materialize(scratch.table(spark.range(3), "step"), "result")
+    assert [folder.name.split("-")[0] for folder in tmp_path.glob("*/*")] == ["result"] and result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
