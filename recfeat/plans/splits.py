@@ -7,14 +7,15 @@ from recfeat.operators import splits
 from recfeat.operators.splits import TEST, TRAIN
 from recfeat.sources.csv_files import write_csv
 from recfeat.sources.tables import read_table
-from recfeat.workspace import concurrently, new_folder
+from recfeat.workspace import concurrently, materialize, new_folder
 
 
 def ratings_random_split(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Split all ratings 80/20 at random, the same way in every run, and write both sets as CSV."""
-    return _written(splits.random_split(read_table(spark, data_dir, "ratings"), seed=seed), output)
+    """Split all ratings 80/20 at random, the same way however they are stored, and write both sets as CSV."""
+    split = splits.random_split(read_table(spark, data_dir, "ratings"), seed=seed, by_content=True)
+    return _written(materialize(split, "split-ratings"), output)
 
 
 def ratings_time_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

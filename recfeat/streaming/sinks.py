@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from recfeat.operators.ordering import top_per_group
 from recfeat.sources.tables import write_table
-from recfeat.workspace import default_settings, finished_folders, task_slots
+from recfeat.workspace import Scratch, default_settings, finished_folders, task_slots
 
 # This store spills to disk, so state is not limited by an executor's memory.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -128,8 +128,11 @@ def fold(
     table = KeyedTable(spark, f"{output}/table", key, schema)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        arrived = summarize(batch)
-        current = merge(arrived.unionByName(table.read(batch_id, keys_in=arrived))) if batch_id else arrived
-        table.upsert(current, batch_id)
+        if not batch_id:
+            table.upsert(summarize(batch), batch_id)
+            return
+        with Scratch(batch.sparkSession) as scratch:
+            arrived = scratch.table(summarize(batch), "arrived")
+            table.upsert(merge(arrived.unionByName(table.read(batch_id, keys_in=arrived))), batch_id)
 
     return LiveTable(spark, output, rows.writeStream.foreachBatch(absorb), table.read)

@@ -26,6 +26,12 @@ def test_random_split_divides_the_input_and_even_its_copies(spark, odd_tables, t
         assert_rows(read_ratings(spark, f"{tmp_path}/{side}"), tuples(splits.in_split(split, side).drop("split")))
 
 
+def test_random_split_survives_rewritten_files(spark, odd_tables, tmp_path):
+    read_table(spark, odd_tables, "ratings").repartition(3).write.parquet(f"{tmp_path}/ratings.parquet")
+    before, after = (queries.ratings_random_split(spark, folder) for folder in (odd_tables, str(tmp_path)))
+    assert_rows(after, tuples(before))
+
+
 def test_random_split_by_content_follows_the_seed_alone(spark, tmp_path):
     rows = spark.range(2000).selectExpr("id % 500 AS value")
     first = Counter(tuples(splits.random_split(rows)))
