@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from recfeat.functions.text import NUMBER, first_capture, parse_number, whole
 from recfeat.operators.slices import Slices
+from recfeat.workspace import checkpoint
 
 MetricPatterns = Mapping[str, Sequence[str]]
 
@@ -30,6 +31,8 @@ RESULT_LINE = whole(
 )
 RESULT_COLUMNS = ["test_loss", "test_accuracy", "test_roc_auc", "test_pr_auc"]
 LOSS_INCREASE_FACTOR = 1.05
+ANY_LOSS = r"(?:loss_ce:|- loss: )(\S+)"
+MIN_DECREASE_PERCENTS = (99, 1)
 
 
 def extract_readings(logs: DataFrame, patterns: MetricPatterns = METRIC_PATTERNS) -> DataFrame:
@@ -108,6 +111,41 @@ def loss_alerts(logs: DataFrame, increase_factor: float = LOSS_INCREASE_FACTOR)
     )
 
 
+def loss_stalls(logs: DataFrame, min_decrease_percents: Sequence[int] = MIN_DECREASE_PERCENTS) -> DataFrame:
+    """Per job and percentage: how often, and how long in a row, its loss failed to fall by that much."""
+    readings = logs.select(*LINE_KEY, parse_number(F.regexp_extract("line", ANY_LOSS, 1)).alias("loss"))
+    losses = checkpoint(readings.where(F.isnotnull("loss")).distinct())
+    slices = Slices(losses, "job_id", ["line_no"])
+    carried = slices.carry(slices.assign(losses), F.last, carried_loss=F.max_by("loss", "line_no"))
+    compared = carried.withColumn("previous", F.coalesce(F.lag("loss").over(slices.window), "carried_loss"))
+
+    # Consecutive stalls have the same number of falls before them.
+    percents = list(dict.fromkeys(min_decrease_percents))
+    stalls = [F.expr(f"coalesce(loss > previous * {100 - percent} / 100, false)") for percent in percents]
+    falls = {f"falls{number}": (~stall).cast("int") for number, stall in enumerate(stalls)}
+    verdicts = [
+        F.struct(F.lit(percent).alias("min_decrease_percent"), stall.alias("stalls"), F.col(count).alias("falls"))
+        for percent, stall, count in zip(percents, stalls, falls)
+    ]
+    runs = (
+        slices.running_sums(compared, **falls)
+        .select(*LINE_KEY, F.inline(F.array(*verdicts)))
+        .groupBy("job_id", "min_decrease_percent", "falls")
+        .agg(
+            F.count("*").alias("losses"),
+            F.count_if("stalls").alias("length"),
+            F.min(F.when(F.col("stalls"), F.col("line_no"))).alias("start"),
+        )
+    )
+    return runs.groupBy("job_id", "min_decrease_percent").agg(
+        F.sum("losses").alias("loss_count"),
+        F.sum("length").alias("stall_count"),
+        F.max("length").alias("longest_stall"),
+        F.min("start").alias("first_stall_line_no"),
+        (F.max_by("length", "falls") > 0).alias("stalled"),
+    )
+
+
 def final_test_results(logs: DataFrame) -> DataFrame:
     """The last complete line of test metrics that each job printed."""
     figures = dict(zip(RESULT_COLUMNS, _captures(RESULT_LINE, len(RESULT_COLUMNS))))

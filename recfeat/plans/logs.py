@@ -1,9 +1,11 @@
 """What training jobs printed, as tables: metric readings, loss curves, trial rankings and release decisions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recfeat.operators import logs, trials
-from recfeat.operators.logs import METRIC_PATTERNS, MetricPatterns
+from recfeat.operators.logs import METRIC_PATTERNS, MIN_DECREASE_PERCENTS, MetricPatterns
 from recfeat.sources.tables import read_table, read_tables
 
 
@@ -22,6 +24,13 @@ def training_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.loss_alerts(read_table(spark, data_dir, "job_logs"))
 
 
+def training_loss_stalls(
+    spark: SparkSession, data_dir: str, min_decrease_percents: Sequence[int] = MIN_DECREASE_PERCENTS
+) -> DataFrame:
+    """How often and for how long each job's loss failed to fall by a minimum percentage between readings."""
+    return logs.loss_stalls(read_table(spark, data_dir, "job_logs"), min_decrease_percents)
+
+
 def log_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's final test loss, accuracy and AUCs beside its learning rate."""
     return trials.results_with_settings(*_jobs_and_logs(spark, data_dir))
