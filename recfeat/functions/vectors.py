@@ -37,9 +37,9 @@ def multiply(left: Vector, right: Vector) -> Column:
     return _array(_combine(left, "*", right))
 
 
-def divide(vector: Vector, divisor: str) -> Column:
+def divide(vector: Vector, divisor: str, size: int = EMBEDDING_SIZE) -> Column:
     """The vector divided by a column."""
-    return _array(f"{element} / {divisor}" for element in _elements(vector))
+    return _array(f"{element} / {divisor}" for element in _elements(vector, size))
 
 
 def dot(left: Vector, right: Vector) -> Column:
@@ -47,9 +47,9 @@ def dot(left: Vector, right: Vector) -> Column:
     return F.expr(_total(_combine(left, "*", right)))
 
 
-def norm(vector: Vector) -> Column:
+def norm(vector: Vector, size: int = EMBEDDING_SIZE) -> Column:
     """The Euclidean length."""
-    return F.sqrt(dot(vector, vector))
+    return F.sqrt(F.expr(_total(f"{element} * {element}" for element in _elements(vector, size))))
 
 
 def distance(left: Vector, right: Vector) -> Column:

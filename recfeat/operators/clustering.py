@@ -17,7 +17,10 @@ def row_chunks(rows: int, columns: int) -> Iterator[slice]:
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """One row per point and one column per centre."""
-    return np.maximum((points**2).sum(1)[:, None] - 2 * points @ centres.T + (centres**2).sum(1), 0)
+    squared = points @ (-2 * centres.T)
+    squared += (points**2).sum(axis=1)[:, None]
+    squared += (centres**2).sum(axis=1)
+    return np.maximum(squared, 0, out=squared)
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

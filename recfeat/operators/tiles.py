@@ -19,18 +19,20 @@ def meet_in_tiles(
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
     tile_rows: int,
+    visitor_rows: int | None = None,
 ) -> DataFrame:
     """Apply ``compare(visitors, members)`` so that each visitor meets each member of its ``cell`` exactly once.
 
     Both sides of a cell are dealt into parts of about ``tile_rows`` rows by a hash of ``key``, and a tile is
     one part of each. However crowded a cell is, it therefore spreads over tasks of bounded memory. The caller
     must bound the number of cells, and should pass stored tables, as both sides are counted first.
+    ``visitor_rows`` gives the visitors' parts another size.
     """
     sides = visitors.select(CELL, F.lit(True).alias("visits")).union(members.select(CELL, F.lit(False)))
     cells = (
         sides.groupBy(CELL)
         .agg(
-            F.ceil(F.count_if("visits") / tile_rows).alias("_lanes"),
+            F.ceil(F.count_if("visits") / (visitor_rows or tile_rows)).alias("_lanes"),
             F.ceil(F.count_if(~F.col("visits")) / tile_rows).alias("_blocks"),
         )
         .where("_lanes > 0 AND _blocks > 0")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recfeat.functions.draws import DEFAULT_SEED
 from recfeat.operators import embeddings, similarity
+from recfeat.operators.cell_index import CellIndex
 from recfeat.operators.lsh import ProjectionHash
 from recfeat.operators.similarity import EXAMPLE_MOVIE, EXAMPLE_PROBE
 from recfeat.sources.number_lines import read_embeddings, write_embeddings
 from recfeat.sources.tables import read_table, read_tables
-from recfeat.workspace import new_folder
+from recfeat.workspace import finished_folders, new_folder
 
 
 def movie_vector_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -50,10 +51,17 @@ def nearest_movies_by_index(
     probe: Sequence[float] = EXAMPLE_PROBE,
     count: int = 5,
 ) -> DataFrame:
-    """Store a hash index of the movie vectors, and find those nearest to a vector by reading few buckets."""
-    hashing = ProjectionHash()
-    index = hashing.write_index(_movie_vectors(spark, data_dir), output or new_folder(spark, "movie-index"))
-    return hashing.nearest(index, probe, count)
+    """Exactly the movies nearest to a vector, by reading few cells of the stored index in ``output``.
+
+    The index is built only if that folder does not hold one yet.
+    """
+    output = output or new_folder(spark, "movie-index")
+    if "cells" not in finished_folders(spark, output):
+        vectors = embeddings.usable(_movie_vectors(spark, data_dir))
+        if not (size := vectors.count()):
+            return similarity.nearest_to_probe(vectors, probe, count)
+        CellIndex.build(vectors.toDF("item_id", "vector"), size).write(output)
+    return similarity.nearest_to_probe(similarity.around_probe(CellIndex.read(spark, output), probe, count), probe, count)
 
 
 def nearest_movies_all(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from recfeat.operators import similarity
-from recfeat.operators.similarity import DISTANCE_TOLERANCE, EXAMPLE_PROBE
+from recfeat.operators.cell_index import CellIndex
+from recfeat.operators.geometry import COSINE, DOT, Block, Cells, Measure
+from recfeat.operators.similarity import DOT_PROBES, EXAMPLE_PROBE
 from recfeat.plans import vectors as queries
 from recfeat.settings import SEARCH_BLOCK_VECTORS
 from tests.support import assert_rows, table, tuples, write_table
@@ -53,7 +55,7 @@ def test_similar_movies_are_exact(spark, tmp_path, blocks):
     assert_rows(queries.similar_movies_all(spark, str(tmp_path)), best(-cosines.round(9), cosines, 20))
 
 
-def test_nearest_movies_are_true_distances_within_the_tolerance(spark, tmp_path, blocks):
+def test_nearest_movies_are_true_distances_and_nearly_all_the_nearest(spark, tmp_path, blocks):
     points = clustered(2000, 1)
     distances = np.linalg.norm(points[:, None] - points, axis=2)
     np.fill_diagonal(distances, np.inf)
@@ -64,7 +66,7 @@ def test_nearest_movies_are_true_distances_within_the_tolerance(spark, tmp_path,
     assert (rank == [1, 2, 3, 4, 5]).all() and found == sorted(found, key=lambda row: (row[0], row[3], row[2]))
     assert all(len(set(row)) == 5 for row in neighbor)
     assert np.allclose(distance, distances[movie - 2**33, neighbor - 2**33], rtol=1e-9, atol=0)
-    assert (distance <= exact * (1 + DISTANCE_TOLERANCE) + 1e-6).all()
+    assert (distance <= exact * 1.25 + 1e-6).all()
     assert (distance <= exact[:, -1:] + 1e-9).mean() > 0.95
 
 
@@ -104,6 +106,39 @@ def test_probe_searches_are_exact(spark, tmp_path, query, count):
     assert_rows(query(spark, str(tmp_path)), [row[1:] for row in best(distances, distances, 5)])
 
 
+def test_a_stored_index_is_reused_and_little_of_it_is_read(spark, tmp_path):
+    points, index = clustered(4000, 7), f"{tmp_path}/index"
+    write_table(tmp_path, "movie_vectors", as_rows(points))
+    queries.nearest_movies_by_index(spark, str(tmp_path), index)
+    probe = (points[3] + 0.1).tolist()
+    distances = np.linalg.norm(points - probe, axis=1)[None]
+    found = queries.nearest_movies_by_index(spark, f"{tmp_path}/no-tables", index, probe)
+    assert_rows(found, [row[1:] for row in best(distances, distances, 5)])
+    assert similarity.around_probe(CellIndex.read(spark, index), probe, 5).count() < 0.1 * len(points)
+
+
+@pytest.mark.parametrize("measure, bound", [(Measure(COSINE), 0.3), (Measure(DOT, DOT_PROBES), 0.16)])
+def test_the_share_of_pairs_that_are_scored_falls_with_the_catalogue(monkeypatch, measure, bound):
+    scored, score = [], Measure.scores
+    monkeypatch.setattr(Measure, "scores", lambda *pair: scored.append(len(pair[1]) * len(pair[2])) or score(*pair))
+
+    def share(count):
+        points = np.random.default_rng(0).normal(size=(count, 10))
+        if measure.kind == COSINE:
+            points /= np.linalg.norm(points, axis=1, keepdims=True)
+        cells, asked = Cells.fit(points[: 32 * math.isqrt(count)], math.isqrt(count)), points[-100:]
+        homes, offsets = cells.locate(points)
+        np.maximum.at(cells.radii, homes, offsets)
+        probed = np.argsort(-cells.promise(asked, measure))[:, :DOT_PROBES]
+        scored.clear()
+        block, nothing_barred = Block(points, homes, cells), np.empty((2, 0), int)
+        query, _, found, _ = block.search(asked, np.full(100, -np.inf), probed, nothing_barred, 20, measure)
+        assert (found >= np.partition(asked @ points.T, -20)[query, -20] - 1e-9).mean() >= 0.9
+        return sum(scored) / (100 * count)
+
+    assert share(100_000) < min(bound, 0.6 * share(10_000))
+
+
 def test_buckets_cut_unit_projections(spark, tmp_path):
     points = clustered(100, 6)
     write_table(tmp_path, "movie_vectors", as_rows(points))
