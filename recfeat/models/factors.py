@@ -1,22 +1,29 @@
-"""User and movie factors learned from labelled pairs by alternating least squares."""
+"""User and movie factors learned from labelled pairs by alternating least squares.
 
-import math
-from functools import partial
+An id's normal equations are a sum over its pairs, so Spark starts adding them up before the shuffle. Every id is
+then solved once and exactly, however many of the pairs are its own.
+"""
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recfeat.functions.draws import DEFAULT_SEED
+from recfeat.arrow import to_lists, to_numpy
+from recfeat.functions.draws import DEFAULT_SEED, random_fraction
 from recfeat.functions.vectors import EMBEDDING_SIZE, aggregate_elements, or_zeros
-from recfeat.operators.joins import with_salt
+from recfeat.operators.joins import lookup
 from recfeat.sources.tables import write_table
-from recfeat.workspace import checkpoint, concurrently, task_slots
+from recfeat.workspace import Scratch, concurrently
 
-SIDES = ("user", "movie")
-PAIRS_PER_BLOCK = 5_000_000
-# ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
-ROW_BITS = 33
+USER, MOVIE = "user_id", "movie_id"
+TABLES = {USER: "user_vectors", MOVIE: "movie_vectors"}
+ELEMENTS = [f"factor{index}" for index in range(EMBEDDING_SIZE)]
+# Where unrated pairs count as not liked, a like weighs this much more than they do.
+LIKE_CONFIDENCE = 1.0
 
 
 def learn_factors(
@@ -29,39 +36,63 @@ def learn_factors(
 ) -> list[DataFrame]:
     """Learn a vector per user and per movie; write and return them as ``user_vectors`` and ``movie_vectors``.
 
-    Their dot product predicts a pair's ``label``. With ``implicit``, unrated pairs count as not liked, which
-    suits choosing among all movies; an id without any like then has the zero vector.
-
-    ALS keeps all pairs of an id in one task. An id with too many is therefore learned in several parts,
-    whose vectors are combined: each part predicts its labels whole, or its share of the implicit likes.
+    Their dot product predicts a pair's ``label``. With ``implicit``, unrated pairs count as not liked (Hu et al.,
+    2008), which suits choosing among all movies. A movie without any like then has the zero vector, and a user
+    without any the mean of the other users.
     """
     spark = pairs.sparkSession
-    parted = pairs = checkpoint(pairs)
-    for side in SIDES:
-        parted = with_salt(parted, f"{side}_id", f"{side}_part", keys_from=pairs)
-    evidence = parted.where("label = 1") if implicit else parted
-    *numbers, pair_count = concurrently(spark, *[partial(_numbered, parted, side) for side in SIDES], evidence.count)
-
-    factors = [spark.createDataFrame([], "id int, features array<float>")] * len(SIDES)
-    if pair_count:
-        for side, numbered in zip(SIDES, numbers):
-            evidence = evidence.join(numbered, [f"{side}_id", f"{side}_part"])
-        als = ALS(rank=EMBEDDING_SIZE, maxIter=iterations, regParam=regularization, implicitPrefs=implicit, seed=seed)
-        als.setParams(userCol="user", itemCol="movie", ratingCol="label")
-        model = als.setNumBlocks(max(task_slots(spark), math.ceil(pair_count / PAIRS_PER_BLOCK))).fit(evidence)
-        factors = [model.userFactors, model.itemFactors]
-
-    def write(side: str, numbered: DataFrame, learned: DataFrame) -> DataFrame:
-        parts = numbered.join(learned.withColumnRenamed("id", side), side, "left")
-        combined = aggregate_elements("sum" if implicit else "avg", "features").cast("array<float>")
-        vectors = parts.withColumn("features", or_zeros("features")).groupBy(f"{side}_id")
-        return write_table(vectors.agg(combined.alias("embedding")), f"{output}/{side}_vectors.parquet")
-
-    return concurrently(spark, *[partial(write, *arguments) for arguments in zip(SIDES, numbers, factors)])
-
-
-def _numbered(parted: DataFrame, side: str) -> DataFrame:
-    """Give each part of a 64-bit id its own 32-bit number, as ALS needs: the partitions count in turns."""
-    parts = checkpoint(parted.select(f"{side}_id", f"{side}_part").distinct())
-    turn = F.monotonically_increasing_id() % (1 << ROW_BITS)
-    return parts.withColumn(side, (turn * parts.rdd.getNumPartitions() + F.spark_partition_id()).try_cast("int"))
+    with Scratch(spark) as scratch:
+        pairs = scratch.table(pairs.select(USER, MOVIE, "label"), "pairs")
+        evidence = pairs.where("label = 1") if implicit else pairs
+        start = F.array(*[random_fraction(f"{seed} {name}", USER) - 0.5 for name in ELEMENTS])
+        joined, factors = evidence.withColumn("embedding", start), {}
+        for side, other in [(MOVIE, USER), (USER, MOVIE)] * iterations:
+            background = None
+            if implicit:
+                fixed = factors.get(other) or evidence.select(USER).distinct().withColumn("embedding", start)
+                background = np.nan_to_num(np.array(_spread_out(fixed).select(_outer_sums()).first()[0], float))
+            solved = scratch.table(_solve(joined, side, regularization, background), "factors")
+            scratch.drop(*[factors[side]] if side in factors else [])
+            factors[side], joined = solved, lookup(evidence, side, solved, how="inner")
+
+        def write(side: str) -> DataFrame:
+            vectors = pairs.select(side).distinct().join(factors[side], side, "left")
+            if side == USER:
+                typical = factors[side].select(F.when(F.count("*") > 0, aggregate_elements("avg", "embedding")))
+                vectors = vectors.withColumn("embedding", F.coalesce("embedding", typical.scalar().cast("array<float>")))
+            return write_table(vectors.withColumn("embedding", or_zeros("embedding")), f"{output}/{TABLES[side]}.parquet")
+
+        return concurrently(spark, lambda: write(USER), lambda: write(MOVIE))
+
+
+def _solve(joined: DataFrame, side: str, regularization: float, background: np.ndarray | None) -> DataFrame:
+    """The best vector for each id of one ``side``, given the ``embedding`` of the other side in each of its pairs.
+
+    For implicit likes, ``background`` holds the outer products of all the other side's vectors, summed.
+    """
+    upper = np.triu_indices(EMBEDDING_SIZE)
+
+    def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outer, targets = to_numpy(batch["outer"]), to_numpy(batch["target"])
+            if background is not None:
+                outer, targets = background + LIKE_CONFIDENCE * outer, (1 + LIKE_CONFIDENCE) * targets
+            matrices = np.zeros((len(batch), EMBEDDING_SIZE, EMBEDDING_SIZE))
+            matrices[:, upper[0], upper[1]] = matrices[:, upper[1], upper[0]] = outer
+            matrices += regularization * to_numpy(batch["count"])[:, None, None] * np.eye(EMBEDDING_SIZE)
+            vectors = np.linalg.solve(matrices, targets[..., None])[..., 0].astype(np.float32)
+            yield pa.record_batch({side: batch[side], "embedding": to_lists(vectors)})
+
+    target = F.expr(f"array({', '.join(f'sum(label * {name})' for name in ELEMENTS)}) AS target")
+    equations = _spread_out(joined).groupBy(side).agg(_outer_sums(), target, F.count("*").alias("count"))
+    return equations.mapInArrow(solve_batches, f"{side} bigint, embedding array<float>")
+
+
+def _spread_out(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", *[f"nvl(double(get(embedding, {n})), 0D) AS {name}" for n, name in enumerate(ELEMENTS)])
+
+
+def _outer_sums() -> Column:
+    """The upper triangle of the summed outer products, row by row."""
+    sums = [f"sum({left} * {right})" for left, right in combinations_with_replacement(ELEMENTS, 2)]
+    return F.expr(f"array({', '.join(sums)})").alias("outer")
