@@ -1,8 +1,8 @@
 """Release workflows: prepare the data, train, and publish the model under its name.
 
 In the output folder, ``models/<model>/<run>`` holds every trained model, ``published/<model>/<run>`` the
-released ones, and ``runs/<run>`` how each run ended. A restarted run overwrites its own folders, and readers
-see a model only once it is complete.
+released ones, and ``runs/<run>`` how each run ended. A restarted run overwrites its own folders. A model counts
+as published only while the record of its run says that it completed, so a rerun that fails withdraws it.
 """
 
 from collections.abc import Iterator
@@ -18,13 +18,13 @@ from recfeat.jobs.ingest import parse_rating_file
 from recfeat.jobs.samples import SAMPLE_FOLDERS, write_sample_folders
 from recfeat.jobs.training import train_digit_classifier, train_ranker
 from recfeat.models.digits import DEFAULT_SCHEDULE, DigitClassifier
-from recfeat.models.storage import newest_version
 from recfeat.models.training import Schedule
 from recfeat.operators.splits import TEST, TRAIN, VALIDATION
 from recfeat.operators.trials import RELEASE_ACCURACY
 from recfeat.sources.tables import from_records, write_records
-from recfeat.workspace import concurrently
+from recfeat.workspace import concurrently, finished_folders
 
+COMPLETED, FAILED = "Completed", "Failed"
 RUN_SCHEMA = "run_name string, model_name string, status string, reason string"
 SUMMARY_SCHEMA = """
     sample_count bigint, train_count bigint, test_count bigint, correct_count bigint, accuracy double,
@@ -62,7 +62,7 @@ def release_recommender(
         parsed = parse_rating_file(spark, source)
         summary, vectors = concurrently(spark, lambda: build_ranker(parsed), lambda: build_embeddings(parsed))
         if not summary["published"]:
-            outcome.update(status="Failed", reason=f"low accuracy: {summary['accuracy']} is not above {min_accuracy}")
+            outcome.update(status=FAILED, reason=f"low accuracy: {summary['accuracy']} is not above {min_accuracy}")
     return from_records(spark, [summary | {"vector_count": vectors}], SUMMARY_SCHEMA)
 
 
@@ -80,18 +80,22 @@ def release_digit_classifier(
 
 
 def published_model(spark: SparkSession, output: str, model_name: str) -> str:
-    """The path of the model that was last published under a name."""
-    return newest_version(spark, f"{output}/published/{model_name}")
+    """The path of the model that was last published under a name and has not been withdrawn."""
+    parent, recorded = f"{output}/published/{model_name}", finished_folders(spark, f"{output}/runs")
+    for run_name in reversed(finished_folders(spark, parent)):
+        if run_name in recorded and spark.read.parquet(f"{output}/runs/{run_name}").first().status == COMPLETED:
+            return f"{parent}/{run_name}"
+    raise FileNotFoundError(f"no published model in {parent}")
 
 
 @contextmanager
 def _recorded(spark: SparkSession, output: str, run_name: str, model_name: str) -> Iterator[dict]:
     """Record how a run ends. An error ends it at once, and is raised after it has been recorded."""
-    outcome = {"run_name": run_name, "model_name": model_name, "status": "Completed", "reason": None}
+    outcome = {"run_name": run_name, "model_name": model_name, "status": COMPLETED, "reason": None}
     try:
         yield outcome
     except BaseException as error:
-        outcome.update(status="Failed", reason=f"{type(error).__name__}: {error}")
+        outcome.update(status=FAILED, reason=f"{type(error).__name__}: {error}")
         raise
     finally:
         reporting.log(f"Run {run_name}: {outcome['status']} {outcome['reason'] or ''}".strip())

@@ -22,7 +22,7 @@ SAMPLE_KEY = ["user_id", "position"]
 
 @dataclass(frozen=True)
 class SampleRun:
-    """All ``samples``, unrounded, with the ``split`` that each was written to or null; and their ``count``."""
+    """The kept ``samples``, unrounded, with the ``split`` that each was written to or null; and the ``count`` of all."""
 
     samples: DataFrame
     count: int
@@ -39,12 +39,14 @@ def write_sample_folders(
     single_file: bool = False,
     camel_case: bool = False,
     ratings: DataFrame | None = None,
+    keep_all: bool = False,
 ) -> SampleRun:
     """Build samples from ratings.csv and movies.csv, draw a fraction, and write it as training and test CSV.
 
     Features use all ratings. The drawn samples are split at random or, ``by_time``, at a ``cutoff`` that
     puts every test sample after the training ones. Earlier output is replaced. Pass the ``ratings`` if their
-    file has been parsed already.
+    file has been parsed already. The features are computed once, and stored for the drawn samples or, with
+    ``keep_all``, for all of them.
     """
     ratings = ratings or parse_rating_file(spark, source)
     movies = csv_files.read_movies(spark, f"{source}/{csv_files.MOVIES_FILE}")
@@ -56,7 +58,8 @@ def write_sample_folders(
 
     is_drawn = splits.is_drawn(SAMPLE_KEY, fraction, seed)
     built = Observation()
-    drawn = materialize(samples.observe(built, F.count("*").alias("count")).where(is_drawn), "drawn-samples")
+    kept = materialize(samples.observe(built, F.count("*").alias("count")).where(is_drawn | F.lit(keep_all)), "samples")
+    drawn = kept.where(is_drawn)
     added: list[Column] = []
     if by_time:
         cutoff = F.lit(splits.approximate_quantile(drawn, "rated_at", train_share)).cast("bigint")
@@ -69,4 +72,4 @@ def write_sample_folders(
         csv_files.write_samples(rows, f"{output}/{SAMPLE_FOLDERS[split]}", single_file, camel_case)
 
     concurrently(spark, lambda: write(TRAIN), lambda: write(TEST))
-    return SampleRun(samples.select(*SAMPLE_COLUMNS, F.when(is_drawn, side).alias("split"), *added), built.get["count"])
+    return SampleRun(kept.select(*SAMPLE_COLUMNS, F.when(is_drawn, side).alias("split"), *added), built.get["count"])
