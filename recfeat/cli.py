@@ -78,11 +78,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("embeddings", embeddings.write_movie_embeddings, *folders, movie_id=int, seed=int)
     add("normalize-images", image_files.normalize_images, *folders, train_prefix=str, validation_prefix=str)
 
-    ranker = add("train-ranker", training.train_ranker, *sets, **schedule, size_ids=bool)
+    ranker = add("train-ranker", training.train_ranker, *sets, **schedule, size_ids=bool, single_line=bool)
     ranker.add_argument("--architecture", choices=ARCHITECTURES)
     for command in ranker, add("release-recommender", release.release_recommender, *folders, *names, **schedule):
         command.set_defaults(schedule=None)
-    digits = add("train-digits", training.train_digit_classifier, *sets, **schedule, normalized=bool)
+    digits = add("train-digits", training.train_digit_classifier, *sets, **schedule, normalized=bool, log_every=int)
     for command in digits, add("release-digits", release.release_digit_classifier, *folders, *names, **schedule):
         command.set_defaults(schedule=DEFAULT_SCHEDULE)
 

@@ -20,11 +20,10 @@ CROSS_BUCKETS = 10_000
 class IdSpace:
     """The ``size`` places that a model has for one kind of id. Place 0 stands for a missing id.
 
-    An id is its own place, or place 0 if it does not fit; in a ``hashed`` space every id finds a place.
+    An id is its own place, or place 0 if it does not fit.
     """
 
     size: int
-    hashed: bool = False
 
     def contains(self, column: str) -> Column:
         """Whether the id has a place of its own; null for a null id."""
@@ -32,8 +31,6 @@ class IdSpace:
 
     def bucket(self, column: str) -> Column:
         """The id's place."""
-        if self.hashed:
-            return F.expr(f"int(if({column} != 0, pmod(xxhash64({column}), {self.size - 1}) + 1, 0))")
         return F.expr(f"int(if({column} BETWEEN 0 AND {self.size - 1}, {column}, 0))")
 
     def other_than(self, place: Column, seed: int | str, *key: Column | str) -> Column:

@@ -2,26 +2,31 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from recfeat import reporting
-from recfeat.arrow import Arrays
 from recfeat.functions.draws import DEFAULT_SEED
 from recfeat.functions.metrics import gradient_alert
-from recfeat.models.architectures import ARCHITECTURES, DEFAULT_ARCHITECTURE
-from recfeat.models.digits import DigitClassifier, DigitTrainer
-from recfeat.models.ranking import RankerTrainer, report_test_metrics
+from recfeat.models.architectures import DEFAULT_ARCHITECTURE
+from recfeat.models.digits import DigitClassifier, DigitTrainer, loss_line
+from recfeat.models.ranking import RankerTrainer, epoch_line, report_test_metrics
 from recfeat.models.training import Quality, Schedule
 from recfeat.models.tuning import SearchSpace, promising_points, random_points
+from recfeat.operators.ranking_quality import MODEL, exact_metrics, has_label
 from recfeat.operators.trials import TOP_TRIALS
 from recfeat.sources.tables import from_records, write_records
 from recfeat.workspace import concurrently
 
 LEARNING_RATES = (0.001, 0.01, 0.1)
 GRADIENT_SCHEMA = "epoch int, weight string, mean_gradient double"
+CURVE_SCHEMA = """
+    epoch int, train_count bigint, log_loss double, accuracy double, roc_auc double, pr_auc double,
+    test_roc_auc double, line string"""
+STEP_SCHEMA = "epoch int, step int, image_count int, loss_mse double, loss_ce double, line string"
 DIGIT_TRIAL_SCHEMA = """
     trial_no int, learning_rate double, epochs int, batch_size int, train_count bigint, validation_count bigint,
     correct_count bigint, accuracy double, rank int"""
@@ -59,7 +64,7 @@ def tune_digit_classifier(
 
     def run(point: np.ndarray) -> _Trial:
         schedule = space.schedule(point, seed)
-        model = trainer.fit(schedule, log_epochs=False)
+        model = trainer.fit(schedule, log_every=None)
         return _Trial(point, schedule, model, trainer.validate(model))
 
     trials: list[_Trial] = []
@@ -108,7 +113,7 @@ def compare_learning_rates(
     trainer = RankerTrainer(train, architecture)
 
     def run(rate: float) -> dict:
-        schedule = replace(ARCHITECTURES[architecture].schedule, learning_rate=rate)
+        schedule = replace(trainer.schedule, learning_rate=rate)
         model = trainer.fit(schedule)
         model.save(spark, f"{output}/{experiment}/models/{rate}")
         metrics = report_test_metrics(model.score(test))
@@ -125,13 +130,49 @@ def check_gradients(
     train: DataFrame, schedule: Schedule | None = None, architecture: str = DEFAULT_ARCHITECTURE
 ) -> DataFrame:
     """Train a ranker and measure every weight array's gradient after each epoch, to see why it does not learn."""
-    schedule = schedule or ARCHITECTURES[architecture].schedule
+    trainer = RankerTrainer(train, architecture, schedule=schedule)
+    records = [
+        {"epoch": epoch.number, "weight": name, "mean_gradient": size}
+        for epoch, _ in trainer.epochs()
+        for name, size in trainer.gradient_sizes(epoch.weights, trainer.schedule.batch_size).items()
+    ]
+    return from_records(train.sparkSession, records, GRADIENT_SCHEMA).withColumn("alert", gradient_alert())
+
+
+def learning_curve(train: DataFrame, test: DataFrame, epochs: int, architecture: str = DEFAULT_ARCHITECTURE) -> DataFrame:
+    """Train a ranker once, and return each epoch's training metrics, its printed line and the test ROC AUC after it."""
     trainer = RankerTrainer(train, architecture)
-    records = []
+    schedule = replace(trainer.schedule, epochs=epochs)
+    run = list(trainer.epochs(schedule))
+    scores = [model.score(test.where(has_label())).withColumn(MODEL, F.lit(epoch.number)) for epoch, model in run]
+    test_aucs = dict(exact_metrics(reduce(DataFrame.union, scores)).select(MODEL, "roc_auc").collect())
+    records = [
+        {
+            "epoch": epoch.number + 1,
+            "train_count": trainer.example_count,
+            "log_loss": epoch.quality.loss,
+            "accuracy": epoch.quality.accuracy,
+            **dict(zip(("roc_auc", "pr_auc"), epoch.areas)),
+            "test_roc_auc": test_aucs.get(epoch.number),
+            "line": epoch_line(epoch, schedule),
+        }
+        for epoch, _ in run
+    ]
+    return from_records(train.sparkSession, records, CURVE_SCHEMA)
 
-    def measure(epoch: int, weights: Arrays) -> None:
-        sizes = trainer.gradient_sizes(weights, schedule.batch_size)
-        records.extend({"epoch": epoch, "weight": name, "mean_gradient": size} for name, size in sizes.items())
 
-    trainer.fit(schedule, measure)
-    return from_records(train.sparkSession, records, GRADIENT_SCHEMA).withColumn("alert", gradient_alert())
+def follow_digit_losses(train: DataFrame, schedule: Schedule, log_every: int) -> DataFrame:
+    """Train the digit classifier, and return the losses of every ``log_every``-th batch before it was learned."""
+    records = [
+        {
+            "epoch": epoch.number,
+            "step": step,
+            "image_count": batch.rows,
+            "loss_mse": batch.squared_error,
+            "loss_ce": batch.loss,
+            "line": loss_line(epoch.number, step, batch),
+        }
+        for epoch in DigitTrainer(train, schedule=schedule, whole_batches=True).epochs(log_every=log_every)
+        for step, batch in epoch.steps.items()
+    ]
+    return from_records(train.sparkSession, records, STEP_SCHEMA)

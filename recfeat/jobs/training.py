@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recfeat import reporting
 from recfeat.models.architectures import DEFAULT_ARCHITECTURE
-from recfeat.models.digits import DEFAULT_SCHEDULE, DigitTrainer
+from recfeat.models.digits import DEFAULT_SCHEDULE, LOGGING_INTERVAL, DigitTrainer
 from recfeat.models.ranking import HeldOutMetrics, Ranker, RankerTrainer, report_test_metrics
 from recfeat.models.storage import dated_folder
 from recfeat.models.training import Schedule
@@ -39,16 +39,23 @@ def train_ranker(
     architecture: str = DEFAULT_ARCHITECTURE,
     size_ids: bool = False,
     version: str | None = None,
+    single_line: bool = False,
 ) -> RankerRun:
     """Train a ranker on one folder of sample CSV, save it, and report its metrics and some predictions on another.
 
-    The model goes to a folder in ``models`` that is named by the time, unless a ``version`` is given.
+    The model goes to a folder in ``models`` that is named by the time, unless a ``version`` is given. A missing
+    label counts as 0. If every sample is a ``single_line``, even one huge file is read by many tasks.
     """
-    trainer = RankerTrainer(read_samples(spark, train), architecture, size_ids)
+
+    def parse(folder: str) -> DataFrame:
+        return checkpoint(read_samples(spark, folder, multi_line=not single_line).fillna({"label": 0}))
+
+    samples, held_out = concurrently(spark, lambda: parse(train), lambda: parse(validation))
+    trainer = RankerTrainer(samples, architecture, size_ids, schedule)
     path = f"{models}/{version}" if version else dated_folder(models)
-    trainer.fit(schedule).save(spark, path)
+    trainer.fit().save(spark, path)
 
-    model, held_out = concurrently(spark, lambda: Ranker.load(spark, path), lambda: read_samples(spark, validation))
+    model = Ranker.load(spark, path)
     ids = [name for name in SAMPLE_IDS if name in held_out.columns]
     scored = checkpoint(model.score(held_out).select(*ids, "label", "score"))
     examples = prediction_report(scored.where(has_label()).withColumn(MODEL, F.lit(architecture)), ids[0])
@@ -66,12 +73,14 @@ def train_digit_classifier(
     schedule: Schedule = DEFAULT_SCHEDULE,
     normalized: bool = False,
     version: str | None = None,
+    log_every: int = LOGGING_INTERVAL,
 ) -> str:
-    """Train the five-layer classifier on image CSV, logging losses and validation accuracy after each epoch.
+    """Train the five-layer classifier on image CSV, logging step losses and each epoch's validation accuracy.
 
     Return the path of the saved model: a folder in ``models`` named by the time, or by ``version``.
     """
-    trainer = DigitTrainer(read_examples(spark, train, "float"), read_examples(spark, validation, "float"), normalized)
+    images = [read_examples(spark, folder, "float") for folder in (train, validation)]
+    trainer = DigitTrainer(*images, normalized, schedule)
     path = f"{models}/{version}" if version else dated_folder(models)
-    trainer.fit(schedule).save(spark, path)
+    trainer.fit(log_every=log_every).save(spark, path)
     return path

@@ -153,13 +153,13 @@ class Architecture:
     forward: Callable[[Layers, Fields], Tensor]
     inputs: Sequence[str]
     training_inputs: Sequence[str] = ()
-    schedule: Schedule = Schedule(epochs=2, batch_size=256, learning_rate=0.01)
+    schedule: Schedule = Schedule(epochs=2, batch_size=128, learning_rate=0.01)
     is_linear: bool = False
 
 
 # Models with few layers, or with nothing but ids to go on, need larger steps.
-_LINEAR = {"schedule": Schedule(epochs=3, batch_size=256, learning_rate=0.03), "is_linear": True}
-_IDS_ONLY = {"schedule": Schedule(epochs=4, batch_size=256, learning_rate=0.025)}
+_LINEAR = {"schedule": Schedule(epochs=3, batch_size=64, learning_rate=0.03), "is_linear": True}
+_IDS_ONLY = {"schedule": Schedule(epochs=4, batch_size=64, learning_rate=0.025)}
 
 DEFAULT_ARCHITECTURE = "wide_and_deep"
 ARCHITECTURES = {

@@ -1,6 +1,6 @@
 """Feed-forward digit classifiers: training, scoring, saving and loading."""
 
-import math
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -18,15 +18,15 @@ from recfeat.models.layers import Layers, Network
 from recfeat.models.shards import Shards
 from recfeat.models.storage import load_weights, save_weights
 from recfeat.models.tensors import Tensor, log_softmax
-from recfeat.models.training import Quality, Schedule
+from recfeat.models.training import Epoch, Quality, Schedule
 from recfeat.operators.images import DIGITS, MAX_GREY, PIXEL_COUNT, has_digit_label, is_usable
 from recfeat.operators.splits import TRAIN, VALIDATION, in_split
 from recfeat.workspace import concurrently, spread
 
 DEEP_LAYERS = (256, 128, 64, 32)
 SMALL_LAYERS, SMALL_DROPOUT = (128,), 0.2
-DEFAULT_SCHEDULE = Schedule(epochs=5, batch_size=128, learning_rate=0.01)
-MIN_SHARD_ROWS = 1_500
+DEFAULT_SCHEDULE = Schedule(epochs=5, batch_size=64, learning_rate=0.01)
+LOGGING_INTERVAL = 100
 
 
 @dataclass(frozen=True)
@@ -86,34 +86,56 @@ class DigitClassifier:
 class DigitTrainer:
     """The usable, labelled images of two sets, prepared once for any number of training runs.
 
-    ``normalized`` says that their pixels have been divided by the highest grey value already.
+    ``normalized`` says that their pixels have been divided by the highest grey value already. The ``schedule``
+    fixes the shards for all runs. With ``whole_batches``, which needs ``image_id``, only an epoch's very last
+    batch is short, and not that of every shard.
     """
 
-    def __init__(self, train: DataFrame, validation: DataFrame | None = None, normalized: bool = False) -> None:
+    def __init__(
+        self,
+        train: DataFrame,
+        validation: DataFrame | None = None,
+        normalized: bool = False,
+        schedule: Schedule = DEFAULT_SCHEDULE,
+        whole_batches: bool = False,
+    ) -> None:
+        def deal() -> Shards:
+            if whole_batches:
+                images = _examples(train, F.col("image_id"))
+                return Shards.deal_batches(images, schedule.shard_count, "image_id", schedule.batch_size)
+            return Shards.deal(_examples(train), schedule.shard_count)
+
+        self.schedule = schedule
         self._white = np.float32(1 if normalized else MAX_GREY)
         self._train, self._validation = concurrently(
-            train.sparkSession,
-            lambda: Shards.deal(_examples(train), MIN_SHARD_ROWS),
-            lambda: validation and Shards.pack(_examples(validation)),
+            train.sparkSession, deal, lambda: validation and Shards.pack(_examples(validation))
         )
         self.example_count = self._train.example_count
 
-    def fit(
+    def fit(self, schedule: Schedule | None = None, **options: object) -> DigitClassifier:
+        """Train from fresh weights, with the options of ``epochs``."""
+        (last,) = deque(self.epochs(schedule, **options), maxlen=1)
+        return DigitClassifier(last.weights)
+
+    def epochs(
         self,
-        schedule: Schedule = DEFAULT_SCHEDULE,
+        schedule: Schedule | None = None,
         hidden_sizes: Sequence[int] = DEEP_LAYERS,
         dropout: float = 0.0,
-        log_epochs: bool = True,
-    ) -> DigitClassifier:
-        """Train from fresh weights."""
-
-        def log_epoch(epoch: int, weights: Arrays, quality: Quality) -> None:
-            step = math.ceil(quality.rows / schedule.batch_size)
-            _log_progress(epoch, step, quality, self._validation and self.validate(DigitClassifier(weights)))
+        log_every: int | None = LOGGING_INTERVAL,
+    ) -> Iterator[Epoch]:
+        """Train from fresh weights and yield each epoch.
 
+        Unless ``log_every`` is None, the losses of every such step and the validation accuracy are printed first.
+        """
+        schedule = schedule or self.schedule
         network = _network(hidden_sizes, self._white, dropout)
         start = training.initial_weights(network, {"pixels": np.zeros((1, PIXEL_COUNT))}, schedule.seed)
-        return DigitClassifier(training.train(network, start, self._train, schedule, log_epoch if log_epochs else None))
+        for epoch in training.train(network, start, self._train, schedule, log_every):
+            if log_every:
+                validated = self._validation and self.validate(DigitClassifier(epoch.weights))
+                _log_progress(epoch.number, epoch.steps, validated)
+            yield epoch
 
     def validate(self, model: DigitClassifier) -> Quality:
         """Judge a model on the validation images."""
@@ -132,11 +154,16 @@ def continue_training(
     descent = training.descend(_network(model.hidden_sizes, np.float64(MAX_GREY)), model.weights, shards, learning_rate)
     history = []
     for step, (weights, quality, held_out) in enumerate(islice(descent, steps + 1)):
-        _log_progress(step, step, quality, held_out)
+        _log_progress(step, {step: quality}, held_out)
         history.append({"step": step, "train_loss": quality.loss, "validation_accuracy": held_out.accuracy})
     return DigitClassifier(weights), history
 
 
+def loss_line(epoch: int, step: int, quality: Quality) -> str:
+    """A step's losses as a line that the log queries read."""
+    return f"epoch:{epoch}\t step:{step}\t loss_mse:{quality.squared_error}\t loss_ce:{quality.loss}\t"
+
+
 def _examples(images: DataFrame, *extra: Column) -> DataFrame:
     return images.where(is_usable() & has_digit_label()).select("label", "pixels", *extra)
 
@@ -151,7 +178,8 @@ def _network(hidden_sizes: Sequence[int], white: np.floating, dropout: float = 0
     return forward
 
 
-def _log_progress(epoch: int, step: int, trained: Quality, validated: Quality | None) -> None:
-    reporting.log(f"epoch:{epoch}\t step:{step}\t loss_mse:{trained.squared_error}\t loss_ce:{trained.loss}\t")
+def _log_progress(epoch: int, steps: dict[int, Quality], validated: Quality | None) -> None:
+    for step, quality in steps.items():
+        reporting.log(loss_line(epoch, step, quality))
     if validated:
         reporting.log(f"accuracy={validated.accuracy};")

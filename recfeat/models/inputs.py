@@ -9,49 +9,35 @@ from pyspark.sql import functions as F
 
 from recfeat.arrow import Arrays
 from recfeat.columns import GENRE_INPUTS, NUMERIC_INPUTS, RECENT_LIKES
-from recfeat.functions.draws import DEFAULT_SEED
-from recfeat.functions.encoding import MOVIE_IDS, USER_IDS, IdSpace, cross_bucket, genre_index
-from recfeat.settings import MODEL_ID_PLACES
+from recfeat.functions.draws import DEFAULT_SEED, random_long
+from recfeat.functions.encoding import MOVIE_IDS, USER_IDS, cross_bucket, genre_index
 
-# Standardised numbers are clipped here, so that a missing year or a blockbuster does not swamp the rest.
-MAX_DEVIATIONS = 3
 ARRAY_WIDTHS = {"numbers": len(NUMERIC_INPUTS), "history": len(RECENT_LIKES), "negatives": len(RECENT_LIKES) - 1}
 
 
 @dataclass(frozen=True)
 class SampleEncoder:
-    """A model's id spaces, and the means and deviations by which it standardises the numeric inputs.
+    """The means and deviations by which a model standardises its numeric inputs, and how it takes ids.
 
-    Unless it ``is_linear``, these are measured without the missing values, and the results are clipped.
+    Unless it ``is_linear``, these are measured without the missing values, and the results are squashed by
+    ``asinh``: that keeps their order, but stops a missing year or a blockbuster from swamping the rest.
+    With ``own_ids`` any id is passed on as it is; otherwise those outside the fixed ranges count as missing.
     """
 
-    movies: IdSpace
-    users: IdSpace
     means: list[float]
     deviations: list[float]
+    own_ids: bool = False
     is_linear: bool = False
 
     @classmethod
-    def fit(cls, samples: DataFrame, size_ids: bool = False, is_linear: bool = False) -> "SampleEncoder":
-        """Measure the numeric inputs in one pass.
-
-        With ``size_ids``, hashed spaces that suit the number of movies and users replace the fixed ranges.
-        """
+    def fit(cls, samples: DataFrame, own_ids: bool = False, is_linear: bool = False) -> "SampleEncoder":
+        """Measure the numeric inputs in one pass."""
         known = [f"{'coalesce' if is_linear else 'nullif'}(double({name}), 0)" for name in NUMERIC_INPUTS]
         means = ", ".join(f"coalesce(avg({number}), 0)" for number in known)
         deviations = ", ".join(f"coalesce(nullif(stddev_pop({number}), 0), 1)" for number in known)
-        counts = [f"approx_count_distinct({name})" for name in ("movie_id", "user_id") if size_ids]
-        means, deviations, *counts = samples.selectExpr(f"array({means})", f"array({deviations})", *counts).first()
-        limit = MODEL_ID_PLACES.of(samples.sparkSession)
-        spaces = [IdSpace(min(limit, 4 << count.bit_length()), hashed=True) for count in counts]
+        measured = samples.selectExpr(f"array({means})", f"array({deviations})").first()
         # Single precision hides the order in which the partitions were summed.
-        means, deviations = np.float32([means, deviations]).tolist()
-        return cls(*spaces or (MOVIE_IDS, USER_IDS), means, deviations, is_linear)
-
-    @classmethod
-    def from_settings(cls, settings: dict) -> "SampleEncoder":
-        """The inverse of ``dataclasses.asdict``."""
-        return cls(**settings | {side: IdSpace(**settings[side]) for side in ("movies", "users")})
+        return cls(*np.float32(measured).tolist(), own_ids, is_linear)
 
     def columns(self, names: Sequence[str]) -> list[Column]:
         """The named inputs, none of them ever null.
@@ -66,28 +52,31 @@ class SampleEncoder:
         if name in GENRE_INPUTS:
             return genre_index(name) + 1
         match name:
-            case "movie_id":
-                return self.movies.bucket(name)
-            case "user_id":
-                return self.users.bucket(name)
+            case "movie_id" | "user_id":
+                return self._place(name)
             case "history":
-                return F.array(*map(self.movies.bucket, RECENT_LIKES))
+                return F.array(*map(self._place, RECENT_LIKES))
             case "negatives":
                 return F.array(*map(self._negative, RECENT_LIKES[:-1]))
             case "cross":
-                return cross_bucket(self.movies.bucket("movie_id"), self.movies.bucket(RECENT_LIKES[0]))
+                return cross_bucket(self._place("movie_id"), self._place(RECENT_LIKES[0]))
             case "numbers":
                 return F.array(*map(self._standardised, NUMERIC_INPUTS, self.means, self.deviations))
         raise ValueError(f"unknown model input: {name}")
 
+    def _place(self, column: str) -> Column:
+        if self.own_ids:
+            return F.expr(f"coalesce(bigint({column}), 0)")
+        return (USER_IDS if column == "user_id" else MOVIE_IDS).bucket(column)
+
     def _standardised(self, column: str, mean: float, deviation: float) -> Column:
-        number = f"(coalesce({column}, 0) - {mean!r}D) / {deviation!r}D"
-        clipped = f"least(greatest({number}, -{MAX_DEVIATIONS}), {MAX_DEVIATIONS})"
-        return F.expr(f"float({number if self.is_linear else clipped})")
+        number = F.expr(f"(coalesce({column}, 0) - {mean!r}D) / {deviation!r}D")
+        return (number if self.is_linear else F.signum(number) * F.asinh(F.abs(number))).cast("float")
 
     def _negative(self, slot: str) -> Column:
-        pair = self.users.bucket("user_id"), self.movies.bucket("movie_id")
-        return self.movies.other_than(self.movies.bucket(slot), f"{DEFAULT_SEED} {slot}", *pair).cast("int")
+        """With ``own_ids`` this is only a draw, by which a shard picks one of the movies that it holds."""
+        seed, pair = f"{DEFAULT_SEED} {slot}", map(self._place, ("user_id", "movie_id"))
+        return random_long(seed, *pair) if self.own_ids else MOVIE_IDS.other_than(self._place(slot), seed, *pair).cast("int")
 
 
 def blank_batch(names: Sequence[str]) -> Arrays:

@@ -1,6 +1,7 @@
 """Rankers: training on labelled samples, scoring, saving and loading."""
 
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -10,82 +11,108 @@ from pyspark.sql import functions as F
 
 from recfeat import reporting
 from recfeat.arrow import Arrays, to_arrays
-from recfeat.functions.encoding import CROSS_BUCKETS
+from recfeat.functions.encoding import CROSS_BUCKETS, MOVIE_IDS, USER_IDS
+from recfeat.models import id_tables
 from recfeat.models.architectures import ARCHITECTURES, Fields
 from recfeat.models.inputs import SampleEncoder, blank_batch
 from recfeat.models.layers import Layers, Network
 from recfeat.models.shards import Shards
-from recfeat.models.storage import load_weights, save_weights
+from recfeat.models.storage import load_ids, load_weights, save_weights
 from recfeat.models.tensors import sigmoid
-from recfeat.models.training import Quality, Schedule, gradient_sizes, initial_weights, train
+from recfeat.models.training import Epoch, Schedule, gradient_sizes, initial_weights, train
 from recfeat.operators.ranking_quality import MODEL, exact_metrics, has_label
 
-MIN_SHARD_ROWS = 8_000
-
 
 @dataclass(frozen=True)
 class Ranker:
-    """A trained network that gives a sample the probability of a good rating."""
+    """A trained network that gives a sample the probability of a good rating.
+
+    If every id has an embedding of its own, those are the table ``ids`` and not part of ``weights``.
+    """
 
     architecture: str
     encoder: SampleEncoder
     weights: Arrays
+    ids: DataFrame | None = None
 
-    def score(self, samples: DataFrame) -> DataFrame:
-        """Add ``score``. Only the encoded inputs leave the JVM, in Arrow batches."""
-        network, weights = _network(self.architecture, self.encoder), self.weights
+    def score(self, samples: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+        """Add ``score``. Only the encoded inputs leave the JVM, in Arrow batches.
+
+        If the samples are costly to compute, ``keys_from`` may name a cheaper table with the same ids.
+        """
+        network, weights, own_ids = _network(self.architecture, self.encoder), self.weights, self.encoder.own_ids
 
         @F.arrow_udf("double")
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             exact = {name: weight.astype(np.float64) for name, weight in weights.items()}
-            for inputs in batches:
-                logits = network(Layers(exact), to_arrays(pa.RecordBatch.from_struct_array(inputs)))
-                yield pa.array(sigmoid(logits).value.ravel())
+            for batch in map(pa.RecordBatch.from_struct_array, batches):
+                known, examples = id_tables.unpack(exact, batch) if own_ids else (exact, to_arrays(batch))
+                yield pa.array(sigmoid(network(Layers(known), examples)).value.ravel())
 
-        inputs = self.encoder.columns(ARCHITECTURES[self.architecture].inputs)
-        return samples.withColumn("score", predict(F.struct(*inputs)))
+        names = ARCHITECTURES[self.architecture].inputs
+        joined = id_tables.with_vectors(samples, self.ids, names, keys_from) if own_ids else samples
+        vectors = joined.columns[len(samples.columns) :]
+        return joined.withColumn("score", predict(F.struct(*self.encoder.columns(names), *vectors))).drop(*vectors)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model, replacing an earlier copy."""
-        save_weights(spark, path, self.weights, {"architecture": self.architecture, "encoder": asdict(self.encoder)})
+        settings = {"architecture": self.architecture, "encoder": asdict(self.encoder)}
+        save_weights(spark, path, self.weights, settings, self.ids)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Ranker":
         """Read a saved model."""
         weights, settings = load_weights(spark, path)
-        return cls(settings["architecture"], SampleEncoder.from_settings(settings["encoder"]), weights)
+        encoder = SampleEncoder(**settings["encoder"])
+        return cls(settings["architecture"], encoder, weights, load_ids(spark, path) if encoder.own_ids else None)
 
 
 class RankerTrainer:
-    """The labelled ones of ``samples``, encoded and dealt once for any number of training runs."""
+    """The labelled ones of ``samples``, encoded and dealt once for any number of training runs.
+
+    With ``size_ids``, every movie and user gets an embedding of its own, however many and large the ids are.
+    The ``schedule``, by default that of the architecture, fixes the shards for all runs.
+    """
 
-    def __init__(self, samples: DataFrame, architecture: str, size_ids: bool = False) -> None:
+    def __init__(
+        self, samples: DataFrame, architecture: str, size_ids: bool = False, schedule: Schedule | None = None
+    ) -> None:
         labelled = samples.where(has_label())
         self.architecture = architecture
         self._design = ARCHITECTURES[architecture]
+        self.schedule = schedule or self._design.schedule
         self.encoder = SampleEncoder.fit(labelled, size_ids, self._design.is_linear)
         self._network = _network(architecture, self.encoder)
         inputs = self.encoder.columns([*self._design.inputs, *self._design.training_inputs])
-        self._shards = Shards.deal(labelled.select("label", *inputs), MIN_SHARD_ROWS)
+        self._shards = Shards.deal(labelled.select("label", *inputs), self.schedule.shard_count)
         self.example_count = self._shards.example_count
 
-    def fit(self, schedule: Schedule | None = None, watch: Callable[[int, Arrays], None] | None = None) -> Ranker:
-        """Train from fresh weights, by default on the architecture's schedule. ``watch`` sees each epoch's weights."""
-        schedule = schedule or self._design.schedule
-
-        def after_epoch(epoch: int, weights: Arrays, quality: Quality) -> None:
-            reporting.log(f"Epoch {epoch + 1}/{schedule.epochs} - loss: {quality.loss} - accuracy: {quality.accuracy}")
-            if watch:
-                watch(epoch, weights)
+    def fit(self, schedule: Schedule | None = None) -> Ranker:
+        """Train from fresh weights."""
+        ((_, model),) = deque(self.epochs(schedule), maxlen=1)
+        return model
 
+    def epochs(self, schedule: Schedule | None = None) -> Iterator[tuple[Epoch, Ranker]]:
+        """Train from fresh weights; when an epoch ends, print its metrics and yield it with the model so far."""
+        schedule = schedule or self.schedule
         start = initial_weights(self._network, blank_batch(self._design.inputs), schedule.seed)
-        return Ranker(self.architecture, self.encoder, train(self._network, start, self._shards, schedule, after_epoch))
+        table = id_tables.TrainedIds(self._shards, start, schedule.seed) if self.encoder.own_ids else None
+        for epoch in train(self._network, start, self._shards, schedule, run=table and table.run):
+            reporting.log(epoch_line(epoch, schedule))
+            yield epoch, Ranker(self.architecture, self.encoder, epoch.weights, table and table.ids)
 
     def gradient_sizes(self, weights: Arrays, batch_size: int) -> dict[str, float]:
-        """The mean magnitude of each weight array's mini-batch gradients over all examples."""
+        """The mean magnitude of each weight array's mini-batch gradients over all examples, for fixed id ranges."""
         return gradient_sizes(self._network, weights, self._shards, batch_size)
 
 
+def epoch_line(epoch: Epoch, schedule: Schedule) -> str:
+    """An epoch's training metrics as a line that the log queries read."""
+    metrics = zip(("loss", "accuracy", "auc", "auc_1"), (epoch.quality.loss, epoch.quality.accuracy, *epoch.areas))
+    shown = [f"{name}: {np.nan if value is None else value:.4f}" for name, value in metrics]
+    return " - ".join([f"Epoch {epoch.number + 1}/{schedule.epochs}", *shown])
+
+
 @dataclass(frozen=True)
 class HeldOutMetrics:
     """How scores did on the samples that have a label; a metric is None where it is undefined."""
@@ -112,5 +139,7 @@ def report_test_metrics(scored: DataFrame) -> HeldOutMetrics:
 
 def _network(architecture: str, encoder: SampleEncoder) -> Network:
     forward = ARCHITECTURES[architecture].forward
-    id_places = {"movie_id": encoder.movies.size, "user_id": encoder.users.size, "cross": CROSS_BUCKETS}
+    # Beside a table of ids, the shared weights hold only the place of a missing or unknown id.
+    movies, users = (1, 1) if encoder.own_ids else (MOVIE_IDS.size, USER_IDS.size)
+    id_places = {"movie_id": movies, "user_id": users, "cross": CROSS_BUCKETS}
     return lambda layers, batch: forward(layers, Fields(layers, batch, id_places))

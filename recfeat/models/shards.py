@@ -10,96 +10,110 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recfeat.arrow import Arrays, to_arrays, to_numpy
-from recfeat.settings import TRAINING_SHARD_VALUES
-from recfeat.workspace import checkpoint, numbered_groups, task_slots
+from recfeat.operators.ordering import random_positions
+from recfeat.workspace import checkpoint, numbered_groups
 
-BLOCK_SCHEMA = "block binary"
+BLOCK_SCHEMA = "shard bigint, block binary"
 # No task, and not the application's main process either, adds up more partial sums than this.
 FAN_IN = 8
 
+# From a shard's number and examples to arrays that can be added up.
+Summary = Callable[[int, Arrays], Arrays]
+
 
 class Shards:
-    """Blocks of examples. Their columns are numbers or equally long arrays of numbers, without nulls."""
+    """``count`` blocks of examples. Their columns are numbers or equally long arrays of numbers, without nulls.
+
+    Which examples share a block depends only on the examples. The cluster decides only where a block is worked on.
+    """
 
-    def __init__(self, blocks: DataFrame, example_count: int | None = None) -> None:
-        self.example_count = example_count
-        self._blocks = checkpoint(blocks)
-        self._partitions = self._blocks.rdd.getNumPartitions()
+    def __init__(self, blocks: DataFrame, count: int = 1, example_count: int | None = None) -> None:
+        self.blocks, self.count, self.example_count = checkpoint(blocks), count, example_count
+        self._partitions = self.blocks.rdd.getNumPartitions()
 
     @classmethod
     def pack(cls, examples: DataFrame) -> "Shards":
-        """Keep the examples where they are, for passes in which their order plays no part."""
+        """Keep the examples where they are, for passes in which their order and division play no part."""
 
         def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_to_block(to_arrays(batch)) for batch in batches)
+            return (to_block(to_arrays(batch)) for batch in batches)
 
         return cls(examples.mapInArrow(pack_batches, BLOCK_SCHEMA))
 
     @classmethod
-    def deal(cls, examples: DataFrame, min_rows: int) -> "Shards":
-        """Deal the examples into blocks that are each a fair sample of them, however they were stored.
+    def deal(cls, examples: DataFrame, shard_count: Callable[[int], int]) -> "Shards":
+        """Deal the examples into ``shard_count(rows)`` blocks that are each a fair sample of them.
 
-        There are enough blocks to bound their size, and to fill the cluster if each still gets ``min_rows``.
         Copies of an example are counted before the shuffle and then dealt around in turn.
         """
-        spark, columns = examples.sparkSession, examples.columns
-        counted = checkpoint(examples.groupBy(*columns).agg(F.count("*").alias("_copies")))
-        width = sum(F.size(name) if kind.startswith("array") else F.lit(1) for name, kind in examples.dtypes)
-        rows, values = counted.agg(F.sum("_copies"), F.sum(width * F.col("_copies"))).fillna(0).first()
-        count = shard_count(spark, values, rows // min_rows)
-
-        def pack_shard(shard: pa.Table) -> pa.Table:
-            order = np.argsort(to_numpy(shard["_draw"]))
-            repeated = order.repeat(to_numpy(shard["_copies"])[order])
-            return pa.table(_to_block({name: to_numpy(shard[name])[repeated] for name in columns}))
-
+        counted = checkpoint(examples.groupBy(*examples.columns).agg(F.count("*").alias("_copies")))
+        rows = counted.agg(F.sum("_copies")).first()[0] or 0
+        count = shard_count(rows)
         dealt = (
-            counted.withColumn("_draw", F.shiftright(F.xxhash64(*columns), 1))
+            counted.withColumn("_draw", F.shiftright(F.xxhash64(*examples.columns), 1))
             .withColumn("_turn", F.expr(f"explode(sequence(0, least(_copies, {count}) - 1))"))
             .withColumn("_copies", F.expr(f"(_copies - _turn - 1) div {count} + 1"))
             .withColumn("_shard", F.expr(f"pmod(_draw + _turn, {count})"))
         )
-        return cls(numbered_groups(dealt, "_shard", count).applyInArrow(pack_shard, BLOCK_SCHEMA), rows)
+        return cls(_gathered(dealt, examples.columns, count), count, rows)
 
-    def sum(self, summarize: Callable[[Arrays], Arrays]) -> Arrays:
+    @classmethod
+    def deal_batches(cls, examples: DataFrame, shard_count: Callable[[int], int], key: str, size: int) -> "Shards":
+        """Shuffle the examples by their unique ``key`` and deal whole batches in turn; only the very last is short."""
+        shuffled = checkpoint(random_positions(checkpoint(examples), key))
+        rows = shuffled.count()
+        count = shard_count(rows)
+        dealt = shuffled.selectExpr("*", "position AS _draw", "1 AS _copies", f"position div {size} % {count} AS _shard")
+        return cls(_gathered(dealt, examples.drop(key).columns, count), count, rows)
+
+    def sum(self, summarize: Summary) -> Arrays:
         """Summarise every block as arrays of fixed shapes, and add those up in a tree; empty without blocks."""
-        sums = self._blocks.mapInArrow(_adding(summarize), BLOCK_SCHEMA)
+        sums = self.blocks.mapInArrow(_adding(summarize), BLOCK_SCHEMA)
         partitions = self._partitions
         while partitions > FAN_IN:
             partitions = math.ceil(partitions / FAN_IN)
-            sums = sums.repartitionById(partitions, F.spark_partition_id()).mapInArrow(_adding(dict), BLOCK_SCHEMA)
-        return _total(_from_blocks(sums.toArrow().to_batches()))
+            gathered = sums.repartitionById(partitions, F.spark_partition_id())
+            sums = gathered.mapInArrow(_adding(lambda _, arrays: arrays), BLOCK_SCHEMA)
+        return total(arrays for _, arrays in from_blocks(sums.toArrow().to_batches()))
+
 
+def total(summaries: Iterable[Arrays]) -> Arrays:
+    """Add up the arrays of equal name."""
+    sums: Arrays = {}
+    for summary in summaries:
+        sums |= {name: sums[name] + array if name in sums else array for name, array in summary.items()}
+    return sums
 
-def shard_count(spark: SparkSession, values: int, worthwhile: int) -> int:
-    """Enough shards to bound the ``values`` in each, and up to ``worthwhile`` of them to fill the cluster."""
-    slots, needed = task_slots(spark), math.ceil(values / TRAINING_SHARD_VALUES.of(spark))
-    # Beyond one wave of tasks, only whole waves leave no slot idle.
-    return math.ceil(needed / slots) * slots if needed > slots else max(1, needed, min(slots, worthwhile))
 
+def to_block(arrays: Arrays, shard: int = 0) -> pa.RecordBatch:
+    """One row of ``BLOCK_SCHEMA``."""
+    return pa.record_batch({"shard": [shard], "block": [pickle.dumps(arrays)]})
 
-def _adding(summarize: Callable[[Arrays], Arrays]) -> Callable:
-    def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if total := _total(map(summarize, _from_blocks(batches))):
-            yield _to_block(total)
 
-    return add_blocks
+def from_blocks(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[tuple[int, Arrays]]:
+    """The shard number and the arrays of each row of ``BLOCK_SCHEMA``."""
+    for batch in batches:
+        for shard, block in zip(batch["shard"].to_pylist(), batch["block"]):
+            yield shard, pickle.loads(block.as_buffer())
 
 
-def _total(summaries: Iterable[Arrays]) -> Arrays:
-    total: Arrays = {}
-    for summary in summaries:
-        total |= {name: total[name] + array if name in total else array for name, array in summary.items()}
-    return total
+def _gathered(dealt: DataFrame, columns: list[str], count: int) -> DataFrame:
+    def pack_shard(shard: pa.Table) -> pa.Table:
+        order = np.argsort(to_numpy(shard["_draw"]))
+        repeated = order.repeat(to_numpy(shard["_copies"])[order])
+        arrays = {name: to_numpy(shard[name])[repeated] for name in columns}
+        return pa.table(to_block(arrays, shard["_shard"][0].as_py()))
 
+    return numbered_groups(dealt, "_shard", count).applyInArrow(pack_shard, BLOCK_SCHEMA)
 
-def _to_block(arrays: Arrays) -> pa.RecordBatch:
-    return pa.record_batch({"block": [pickle.dumps(arrays)]})
 
+def _adding(summarize: Summary) -> Callable:
+    def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sums := total(summarize(shard, arrays) for shard, arrays in from_blocks(batches)):
+            yield to_block(sums)
 
-def _from_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Arrays]:
-    return (pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"])
+    return add_blocks

@@ -1,37 +1,46 @@
-"""Saved and published networks. A model is a Parquet folder with one row per weight array."""
+"""Saved and published networks. A model is a Parquet folder with one row per weight array and per id."""
 
 import json
 from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from recfeat.arrow import Arrays
 from recfeat.sources.tables import write_table
 from recfeat.workspace import finished_folders
 
-MODEL_SCHEMA = "name string, shape array<bigint>, values array<double>, settings string"
+MODEL_SCHEMA = "name string, shape array<bigint>, values array<double>, settings string, id bigint, vector array<float>"
 
 
-def save_weights(spark: SparkSession, path: str, weights: Arrays, settings: dict) -> None:
-    """Write weights with the settings needed to use them, replacing an earlier copy."""
+def save_weights(spark: SparkSession, path: str, weights: Arrays, settings: dict, ids: DataFrame | None = None) -> None:
+    """Write weights with the settings needed to use them, and any table of ``ids``, replacing an earlier copy."""
     rows = {
         "name": list(weights),
         "shape": [weight.shape for weight in weights.values()],
         "values": [weight.ravel().astype(np.float64) for weight in weights.values()],
         "settings": [json.dumps(settings)] * len(weights),
+        "id": pa.nulls(len(weights), pa.int64()),
+        "vector": pa.nulls(len(weights), pa.list_(pa.float32())),
     }
-    write_table(spark.createDataFrame(pa.table(rows), MODEL_SCHEMA).coalesce(1), path)
+    shared = spark.createDataFrame(pa.table(rows), MODEL_SCHEMA).coalesce(1)
+    write_table(shared.unionByName(ids, allowMissingColumns=True) if ids else shared, path)
 
 
 def load_weights(spark: SparkSession, path: str) -> tuple[Arrays, dict]:
-    """Read what ``save_weights`` wrote."""
-    names, shapes, values, settings = spark.read.schema(MODEL_SCHEMA).parquet(path).toArrow().columns
+    """Read the weights and settings that ``save_weights`` wrote."""
+    shared = spark.read.schema(MODEL_SCHEMA).parquet(path).where("id IS NULL").drop("id", "vector")
+    names, shapes, values, settings = shared.toArrow().columns
     arrays = [flat.values.to_numpy().reshape(shape) for flat, shape in zip(values, shapes.to_pylist())]
     return dict(zip(names.to_pylist(), arrays)), json.loads(settings[0].as_py())
 
 
+def load_ids(spark: SparkSession, path: str) -> DataFrame:
+    """The table of ids that ``save_weights`` wrote. It stays in the cluster."""
+    return spark.read.schema(MODEL_SCHEMA).parquet(path).where("id IS NOT NULL").select("name", "id", "vector")
+
+
 def dated_folder(parent: str) -> str:
     """A new folder named by the UTC time, so that versions sort by age and none is overwritten."""
     return f"{parent}/{datetime.now(UTC):%Y%m%d%H%M%S%f}"

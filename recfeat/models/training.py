@@ -12,26 +12,43 @@ import numpy as np
 
 from recfeat.arrow import Arrays
 from recfeat.functions.draws import DEFAULT_SEED
+from recfeat.functions.metrics import EPSILON
 from recfeat.models.layers import Adam, Layers, Network
-from recfeat.models.shards import Shards
+from recfeat.models.shards import Shards, total
 from recfeat.models.tensors import cross_entropy, log_softmax
 
-TALLY, HELD_OUT_TALLY = "tally", "held-out tally"
+TALLY, HELD_OUT_TALLY, HISTOGRAM, STEP = "tally", "held-out tally", "histogram", "step "
 WARM_UP_EPOCHS = 0.25
+# Scores are counted in bins that are even in the inverse hyperbolic sine of the logit.
+SCORE_BINS, BINS_PER_UNIT = 8192, 1024
+
+# From a shard's number, its examples and the weights to start from, to the changes and tallies that are summed.
+LocalSteps = Callable[[int, Arrays, Arrays], Arrays]
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to train."""
+    """How long and how fast to train, and how the work is divided. With the data, it alone decides the model.
+
+    The examples are dealt into ``min_shards`` shards, or as many as it takes to give none more than about
+    ``shard_rows``. Each shard steps through batches of its own, and ``merges_per_epoch`` times they are averaged.
+    """
 
     epochs: int
     batch_size: int
     learning_rate: float
     seed: int = DEFAULT_SEED
+    shard_rows: int = 16_000
+    min_shards: int = 4
+    merges_per_epoch: int = 1
 
     def __post_init__(self) -> None:
-        if min(self.epochs, self.batch_size, self.learning_rate) <= 0:
-            raise ValueError(f"epochs, batch size and learning rate must be positive: {self}")
+        if min(value for name, value in vars(self).items() if name != "seed") <= 0:
+            raise ValueError(f"all settings but the seed must be positive: {self}")
+
+    def shard_count(self, rows: int) -> int:
+        """The number of shards for so many examples."""
+        return max(self.min_shards, math.ceil(rows / self.shard_rows))
 
     def rate_after(self, epochs: float) -> float:
         """The learning rate rises at first, so that the shards set out the same way, and falls to 0 at the end."""
@@ -57,6 +74,36 @@ class Quality:
         return cls(int(rows), int(totals[0]), *[total / rows for total in totals])
 
 
+@dataclass(frozen=True)
+class Epoch:
+    """An epoch's ``number`` from 0, the ``weights`` after it, and tallies of each batch before it was learned."""
+
+    number: int
+    weights: Arrays
+    tallies: Arrays
+
+    @property
+    def quality(self) -> Quality:
+        """How the network did on all examples."""
+        return Quality.of(self.tallies)
+
+    @property
+    def steps(self) -> dict[int, Quality]:
+        """How it did on the logged steps, in order. The shards number their steps in turns."""
+        logged = sorted(int(name.removeprefix(STEP)) for name in self.tallies if name.startswith(STEP))
+        return {step: Quality.of(self.tallies, f"{STEP}{step}") for step in logged}
+
+    @property
+    def areas(self) -> tuple[float | None, float | None]:
+        """For a binary classifier, the ROC AUC and the average precision; None where one is undefined."""
+        negatives, positives = self.tallies.get(HISTOGRAM, np.zeros((2, 1)))[:, ::-1]
+        if not positives.any():
+            return None, None
+        above, shares = positives.cumsum(), positives / positives.sum()
+        roc_auc = float(negatives @ (shares.cumsum() - shares / 2) / negatives.sum()) if negatives.any() else None
+        return roc_auc, float(shares @ (above / (above + negatives.cumsum()).clip(1)))
+
+
 def initial_weights(network: Network, blank_batch: Arrays, seed: int) -> Arrays:
     """Draw the weights that a network asks for when it sees a batch of the right shapes."""
     layers = Layers({}, np.random.default_rng(seed))
@@ -69,21 +116,33 @@ def train(
     weights: Arrays,
     shards: Shards,
     schedule: Schedule,
-    after_epoch: Callable[[int, Arrays, Quality], None] | None = None,
-) -> Arrays:
-    """Return the trained weights.
-
-    In an epoch every shard runs mini-batch Adam from the same weights, and their changes are averaged
-    (Zinkevich et al., 2010). A row of weights is averaged only over the shards that changed it, so that the
-    embedding of a rare id is not diluted by the shards that never saw it.
+    log_every: int | None = None,
+    run: Callable[[LocalSteps, Arrays], Arrays] | None = None,
+) -> Iterator[Epoch]:
+    """Train, and yield every epoch when it ends, with the tally of every ``log_every``-th step.
+
+    Every shard runs mini-batch Adam from the same weights, and their changes are averaged (Zinkevich et al.,
+    2010). A row of weights is averaged only over the shards that changed it, so that the embedding of a rare id
+    is not diluted by the shards that never saw it. ``run`` replaces the plain sum over the shards for models
+    that keep further weights in tables.
     """
+
+    def run_plainly(steps: LocalSteps, start: Arrays) -> Arrays:
+        return shards.sum(lambda shard, examples: steps(shard, examples, start))
+
     for epoch in range(schedule.epochs):
-        sums = shards.sum(_local_epoch(network, weights, schedule, epoch))
-        if sums:
-            weights = {name: old + sums[name] / sums[f"{name} movers"].clip(1) for name, old in weights.items()}
-        if after_epoch:
-            after_epoch(epoch, weights, Quality.of(sums))
-    return weights
+        tallies: Arrays = {}
+        for merge in range(schedule.merges_per_epoch):
+            if sums := (run or run_plainly)(_local_steps(network, schedule, epoch, merge, shards.count, log_every), weights):
+                changes = {name: sums.pop(name) / sums.pop(movers(name)).clip(1) for name in weights}
+                weights = {name: (old + changes[name]).astype(old.dtype) for name, old in weights.items()}
+            tallies = total([tallies, sums])
+        yield Epoch(epoch, weights, tallies)
+
+
+def movers(name: str) -> str:
+    """The name of the sum that counts, for each row of a weight array, the shards that changed it."""
+    return f"{name} movers"
 
 
 def descend(
@@ -106,16 +165,17 @@ def descend(
 
 def evaluate(network: Network, weights: Arrays, shards: Shards) -> Quality:
     """Judge a network on all examples."""
-    return Quality.of(shards.sum(lambda block: {TALLY: _tally(network(Layers(weights), block).value, block["label"])}))
+    sums = shards.sum(lambda _, block: {TALLY: _tally(network(Layers(weights), block).value, block["label"])})
+    return Quality.of(sums)
 
 
 def gradient_sizes(network: Network, weights: Arrays, shards: Shards, batch_size: int) -> dict[str, float]:
     """The mean magnitude of each weight array's gradient over all mini-batches, counting the rows that they use."""
 
-    def measure(shard: Arrays) -> Arrays:
+    def measure(_: int, shard: Arrays) -> Arrays:
         sums = {name: np.zeros(2) for name in weights}
-        for batch in _batches(shard, batch_size, np.random.default_rng(DEFAULT_SEED)):
-            layers = Layers(weights)
+        for rows in _batch_rows(shard, batch_size, np.random.default_rng(DEFAULT_SEED)):
+            layers, batch = Layers(weights), _take(shard, rows)
             for name, _, slope in layers.gradients(cross_entropy(network(layers, batch), batch["label"])):
                 sums[name] += np.abs(slope).sum(), slope.size
         return sums
@@ -123,28 +183,36 @@ def gradient_sizes(network: Network, weights: Arrays, shards: Shards, batch_size
     return {name: float(total / count) for name, (total, count) in shards.sum(measure).items()}
 
 
-def _local_epoch(network: Network, start: Arrays, schedule: Schedule, epoch: int) -> Callable[[Arrays], Arrays]:
-    def train_shard(shard: Arrays) -> Arrays:
-        random = np.random.default_rng([schedule.seed, epoch])
+def _local_steps(
+    network: Network, schedule: Schedule, epoch: int, merge: int, shard_count: int, log_every: int | None
+) -> LocalSteps:
+    def train_shard(shard: int, examples: Arrays, start: Arrays) -> Arrays:
+        batches = _batch_rows(examples, schedule.batch_size, np.random.default_rng([schedule.seed, epoch, shard]))
+        random = np.random.default_rng([schedule.seed, epoch, shard, merge + 1])
         optimiser = Adam({name: weight.copy() for name, weight in start.items()})
-        steps = math.ceil(len(shard["label"]) / schedule.batch_size)
-        sums = {TALLY: 0}
-        for step, batch in enumerate(_batches(shard, schedule.batch_size, random)):
-            layers = Layers(optimiser.weights, random)
+        sums, seen = {}, []
+        for step in np.array_split(np.arange(len(batches)), schedule.merges_per_epoch)[merge].tolist():
+            layers, batch = Layers(optimiser.weights, random), _take(examples, batches[step])
             logits = network(layers, batch)
-            rate = schedule.rate_after(epoch + (step + 0.5) / steps)
+            rate = schedule.rate_after(epoch + (step + 0.5) / len(batches))
             optimiser.step(layers.gradients(cross_entropy(logits, batch["label"])), rate)
-            sums[TALLY] += _tally(logits.value, batch["label"])
+            seen.append((logits.value, batch["label"]))
+            if log_every and (number := step * shard_count + shard) % log_every == 0:
+                sums[f"{STEP}{number}"] = _tally(*seen[-1], clipped=True)
+        if seen:
+            all_logits, labels = map(np.concatenate, zip(*seen))
+            sums |= {TALLY: _tally(all_logits, labels, clipped=True)} | _histogram(all_logits, labels)
         for name, weight in optimiser.weights.items():
-            sums[name] = change = weight - start[name]
-            sums[f"{name} movers"] = change.any(axis=-1, keepdims=True).astype(weight.dtype)
+            # Summed in doubles, the changes round to the same singles in whatever order the tasks add them.
+            sums[name] = change = weight.astype(np.float64) - start[name]
+            sums[movers(name)] = change.any(axis=-1, keepdims=True).astype(weight.dtype)
         return sums
 
     return train_shard
 
 
 def _gradient_sums(network: Network, weights: Arrays) -> Callable[[Arrays], Arrays]:
-    def differentiate(block: Arrays) -> Arrays:
+    def differentiate(_: int, block: Arrays) -> Arrays:
         own, held_out = (_take(block, block["is_held_out"] == side) for side in (False, True))
         sums = {HELD_OUT_TALLY: _tally(network(Layers(weights), held_out).value, held_out["label"])}
         if len(labels := own["label"]):
@@ -157,18 +225,28 @@ def _gradient_sums(network: Network, weights: Arrays) -> Callable[[Arrays], Arra
     return differentiate
 
 
-def _batches(examples: Arrays, size: int, random: np.random.Generator) -> Iterator[Arrays]:
+def _batch_rows(examples: Arrays, size: int, random: np.random.Generator) -> list[np.ndarray]:
     order = random.permutation(len(examples["label"]))
-    return (_take(examples, order[first : first + size]) for first in range(0, len(order), size))
+    return np.split(order, range(size, len(order), size))
 
 
 def _take(examples: Arrays, rows: np.ndarray) -> Arrays:
     return {name: column[rows] for name, column in examples.items()}
 
 
-def _tally(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    logarithms = log_softmax(logits)
+def _tally(logits: np.ndarray, labels: np.ndarray, clipped: bool = False) -> np.ndarray:
+    logarithms = log_softmax(logits.astype(np.float64))
     is_label = np.arange(logarithms.shape[1]) == labels[:, None]
+    losses = -logarithms[is_label].clip(*np.log([EPSILON, 1 - EPSILON])) if clipped else -logarithms[is_label]
     squared_errors = ((np.exp(logarithms) - is_label) ** 2).mean(axis=1)
     correct = np.count_nonzero(logarithms.argmax(axis=1) == labels)
-    return np.array([len(labels), correct, -logarithms[is_label].sum(), squared_errors.sum()], np.float64)
+    return np.array([len(labels), correct, losses.sum(), squared_errors.sum()], np.float64)
+
+
+def _histogram(logits: np.ndarray, labels: np.ndarray) -> Arrays:
+    """For a single logit, how often each label got each score."""
+    if logits.shape[1] > 1:
+        return {}
+    bins = (np.nan_to_num(np.arcsinh(logits[:, 0])) * BINS_PER_UNIT + SCORE_BINS / 2).clip(0, SCORE_BINS - 1)
+    counts = np.bincount(labels * SCORE_BINS + bins.astype(int), minlength=2 * SCORE_BINS)
+    return {HISTOGRAM: counts.reshape(2, -1).astype(np.float64)}

@@ -1,11 +1,20 @@
 """Digit images: checking and exporting them, scoring them, and training classifiers on them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recfeat import reporting
-from recfeat.jobs.experiments import tune_digit_classifier
+from recfeat.jobs.experiments import follow_digit_losses, tune_digit_classifier
 from recfeat.jobs.image_files import export_images
-from recfeat.models.digits import SMALL_DROPOUT, SMALL_LAYERS, DigitClassifier, DigitTrainer, continue_training
+from recfeat.models.digits import (
+    DEFAULT_SCHEDULE,
+    SMALL_DROPOUT,
+    SMALL_LAYERS,
+    DigitClassifier,
+    DigitTrainer,
+    continue_training,
+)
 from recfeat.models.storage import dated_folder
 from recfeat.operators import images
 from recfeat.operators.splits import TEST, TRAIN, VALIDATION, in_split
@@ -45,6 +54,14 @@ def digit_small_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified
 
 
+def digit_step_losses(
+    spark: SparkSession, data_dir: str, epochs: int = 5, batch_size: int = 64, log_every: int = 100
+) -> DataFrame:
+    """Squared error and cross-entropy within the epochs of training the five-layer classifier, printed as it goes."""
+    schedule = replace(DEFAULT_SCHEDULE, epochs=epochs, batch_size=batch_size)
+    return follow_digit_losses(_images(spark, data_dir, TRAIN), schedule, log_every)
+
+
 def digit_data_parallel_training(
     spark: SparkSession, data_dir: str, output: str | None = None, steps: int = 10, learning_rate: float = 0.001
 ) -> DataFrame:

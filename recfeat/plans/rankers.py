@@ -5,7 +5,7 @@ Each ``*_model`` query prints its test metrics and returns every ``test`` sample
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recfeat.jobs.experiments import check_gradients, compare_learning_rates
+from recfeat.jobs.experiments import check_gradients, compare_learning_rates, learning_curve
 from recfeat.models.ranking import RankerTrainer, report_test_metrics
 from recfeat.operators.splits import TEST, TRAIN, in_split
 from recfeat.sources.tables import read_table
@@ -69,6 +69,11 @@ def ranker_gradient_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_gradients(train)
 
 
+def ranker_learning_curve(spark: SparkSession, data_dir: str, epochs: int = 5) -> DataFrame:
+    """Loss, accuracy and both AUCs of every epoch of a wide-and-deep run, printed as it goes, and the test ROC AUC."""
+    return learning_curve(*_train_and_test(spark, data_dir), epochs)
+
+
 def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     samples = read_table(spark, data_dir, "ranking_samples")
     return in_split(samples, TRAIN), in_split(samples, TEST)

@@ -1,4 +1,4 @@
-"""Size limits that decide how work is divided. Each can be set like any other Spark setting."""
+"""Size limits that decide how work is divided, but never its result. Each is set like any Spark setting."""
 
 from dataclasses import dataclass
 
@@ -20,8 +20,4 @@ class Limit:
 # A group with no more rows than this is never cut into slices or salted.
 HOT_GROUP_ROWS = Limit("spark.recfeat.hotGroupRows", 25_000)
 # The most vectors that one task of a neighbour search holds.
-SEARCH_BLOCK_VECTORS = Limit("spark.recfeat.searchBlockVectors", 200_000)
-# The most numbers that the examples of one training task consist of.
-TRAINING_SHARD_VALUES = Limit("spark.recfeat.trainingShardValues", 10_000_000)
-# The most embeddings per kind of id in a ranker that is sized to its data. It bounds the model.
-MODEL_ID_PLACES = Limit("spark.recfeat.modelIdPlaces", 1 << 18)
+SEARCH_BLOCK_VECTORS = Limit("spark.recfeat.searchBlockVectors", 50_000)

@@ -50,15 +50,33 @@ def learnable(spark, request, tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes a session setting until the end of the test."""
-    changed = []
+    before = {}
 
     def change(key, value):
-        changed.append(key)
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, str(value))
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def on_clusters(spark, configure, monkeypatch):
+    """A function that computes something as on a cluster of one slot and on one of many, and returns both results."""
+
+    def compute_twice(compute):
+        results = []
+        for slots in 1, 8:
+            monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", slots)
+            configure("spark.sql.shuffle.partitions", slots)
+            results.append(compute())
+        return results
+
+    return compute_twice
 
 
 @pytest.fixture

@@ -9,12 +9,11 @@ import pytest
 from recfeat.jobs.image_files import export_images
 from recfeat.jobs.release import release_digit_classifier
 from recfeat.jobs.training import train_digit_classifier
-from recfeat.models.digits import DigitClassifier
+from recfeat.models.digits import DEFAULT_SCHEDULE, DigitClassifier
 from recfeat.models.storage import newest_version
 from recfeat.operators import logs
 from recfeat.operators.splits import in_split
 from recfeat.plans import digits, streams
-from recfeat.settings import TRAINING_SHARD_VALUES
 from recfeat.sources.tables import read_table
 from tests.support import as_job_log, assert_rows, run_sql, sample_tables, tuples, write_table
 
@@ -119,9 +118,9 @@ def test_small_network(spark, learnable, capsys):
     assert re.search(r"Test Loss \d\.\d+, Test Accuracy \d\.\d+", capsys.readouterr().out)
 
 
-def test_training_job_logs_what_queries_can_read(spark, learnable, images, image_folders, tmp_path, configure, capsys):
-    configure(TRAINING_SHARD_VALUES.key, 300_000)
-    path = train_digit_classifier(spark, f"{image_folders}/train", f"{image_folders}/validation", str(tmp_path))
+def test_training_job_logs_what_queries_can_read(spark, learnable, images, image_folders, tmp_path, capsys):
+    folders = f"{image_folders}/train", f"{image_folders}/validation"
+    path = train_digit_classifier(spark, *folders, str(tmp_path), log_every=3)
     model = DigitClassifier.load(spark, path)
     assert model.hidden_sizes == [256, 128, 64, 32]
     assert_classifies(learnable, model.classify(in_split(images, "validation")), "validation")
@@ -129,6 +128,19 @@ def test_training_job_logs_what_queries_can_read(spark, learnable, images, image
     printed = as_job_log(spark, capsys.readouterr().out)
     losses = [row.last_loss_ce for row in logs.loss_curves(printed).orderBy("epoch").collect()]
     assert len(losses) == logs.metric_readings(printed).count() == 5 and losses[-1] < losses[0]
+    assert logs.loss_curves(printed).where("line_count < 3").isEmpty()
+
+
+def test_step_losses_cover_every_image_once_and_are_the_same_on_any_cluster(spark, learnable, on_clusters, capsys):
+    on_one, on_many = on_clusters(lambda: sorted(tuples(digits.digit_step_losses(spark, learnable, log_every=1))))
+    assert_rows([row[:5] for row in on_one], [row[:5] for row in on_many])
+    full, rest = divmod(len(examples(learnable, "train")[1]), DEFAULT_SCHEDULE.batch_size)
+    sizes = [DEFAULT_SCHEDULE.batch_size] * full + [rest] * (rest > 0)
+    assert [row[:3] for row in on_one] == [(epoch, *batch) for epoch in range(5) for batch in enumerate(sizes)]
+    assert all(0 <= mse <= entropy / 10 for _, _, _, mse, entropy, _ in on_one)
+    assert np.mean([row[4] for row in on_one if row[0] == 4]) < on_one[0][4] / 2
+    printed = logs.step_losses(as_job_log(spark, capsys.readouterr().out)).drop("job_id", "line_no")
+    assert_rows(printed, [(*row[:2], *row[3:5]) for row in on_one + on_many])
 
 
 def test_release_publishes_once_however_often_it_is_restarted(spark, learnable, images, image_folders, tmp_path):

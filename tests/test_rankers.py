@@ -12,10 +12,9 @@ from recfeat.jobs.experiments import check_gradients
 from recfeat.jobs.training import train_ranker
 from recfeat.models.ranking import HeldOutMetrics, Ranker, RankerTrainer, report_test_metrics
 from recfeat.models.training import Schedule
-from recfeat.operators.logs import final_test_results
+from recfeat.operators.logs import final_test_results, metric_readings
 from recfeat.operators.splits import in_split
 from recfeat.plans import rankers
-from recfeat.settings import TRAINING_SHARD_VALUES
 from recfeat.sources.csv_files import write_csv
 from recfeat.sources.tables import read_table
 from tests.support import as_job_log, assert_rows, roc_auc, tuples
@@ -56,10 +55,51 @@ def test_models_rank_held_out_samples_and_report_it(spark, learnable, samples, a
     assert final_test_results(printed).first().test_roc_auc == pytest.approx(roc_auc(labels, scores))
 
 
-def test_many_shards_learn_too(samples, auc_to_beat, configure):
-    configure(TRAINING_SHARD_VALUES.key, 15_000)
-    model = RankerTrainer(in_split(samples, "train"), "wide_and_deep").fit()
-    assert roc_auc(*zip(*tuples(model.score(in_split(samples, "test")).select("label", "score")))) >= auc_to_beat
+def test_many_shards_learn_too_and_the_same_on_any_cluster(samples, auc_to_beat, on_clusters):
+    schedule = Schedule(2, 64, 0.01, shard_rows=300, merges_per_epoch=2)
+
+    def scores():
+        model = RankerTrainer(in_split(samples, "train"), "wide_and_deep", schedule=schedule).fit()
+        return tuples(model.score(in_split(samples, "test")).select("sample_id", "label", "score"))
+
+    on_one, on_many = on_clusters(scores)
+    assert_rows(on_one, on_many)
+    assert roc_auc(*list(zip(*on_one))[1:]) >= auc_to_beat
+
+
+@pytest.mark.parametrize("architecture", ["deep_fm", "interest_evolution"])
+def test_every_id_gets_an_embedding_of_its_own(spark, samples, auc_to_beat, tmp_path, architecture):
+    huge = samples.withColumn("user_id", F.expr("try_add(user_id, 1099511627776)"))
+    train, test = in_split(huge, "train").where("label IN (0, 1)"), in_split(huge, "test")
+    RankerTrainer(train, architecture, size_ids=True).fit().save(spark, str(tmp_path))
+    model = Ranker.load(spark, str(tmp_path))
+    users = tuples(model.ids.where("name = 'user_id'").select("id", "vector"))
+    assert_rows([row[:1] for row in users], tuples(train.select("user_id").dropna().distinct()))
+    assert len({tuple(vector) for _, vector in users}) == len(users)
+    assert all(len(weight) == 1 for name, weight in model.weights.items() if name.startswith(("user_id", "movie_id")))
+    assert roc_auc(*zip(*tuples(model.score(test).select("label", "score")))) >= auc_to_beat
+
+
+def test_a_table_of_ids_learns_from_ids_alone(samples):
+    model = RankerTrainer(in_split(samples, "train"), "neural_cf", size_ids=True).fit()
+    assert roc_auc(*zip(*tuples(model.score(in_split(samples, "test")).select("label", "score")))) >= 0.65
+
+
+def test_learning_curve_is_printed_for_the_log_queries(spark, learnable, samples, auc_to_beat, capsys):
+    curve = rankers.ranker_learning_curve(spark, learnable).orderBy("epoch").collect()
+    printed = capsys.readouterr().out
+    assert printed.splitlines() == [row.line for row in curve] and [row.epoch for row in curve] == [1, 2, 3, 4, 5]
+    assert curve[-1].log_loss < curve[0].log_loss and curve[-1].roc_auc > curve[0].roc_auc
+    assert max(row.test_roc_auc for row in curve) >= auc_to_beat
+    expected = [(row.epoch - 1, name, round(row[name], 4)) for row in curve for name in ("accuracy", "roc_auc", "pr_auc")]
+    assert_rows(metric_readings(as_job_log(spark, printed)).drop("job_id"), expected)
+
+
+def test_epoch_metrics_are_those_of_the_scores(samples):
+    ((epoch, model),) = RankerTrainer(samples, "deep_fm", schedule=Schedule(1, 256, 1e-12)).epochs()
+    exact = report_test_metrics(model.score(samples))
+    assert epoch.areas == pytest.approx((exact.roc_auc, exact.pr_auc), abs=0.002)
+    assert (epoch.quality.loss, epoch.quality.accuracy) == pytest.approx((exact.log_loss, exact.accuracy), abs=1e-3)
 
 
 def test_scores_depend_on_neither_ratings_nor_test_labels_nor_storage(spark, odd_tables, tmp_path):
@@ -88,12 +128,13 @@ def test_training_job_from_folders(spark, samples, auc_to_beat, tmp_path, capsys
     for split in "train", "test":
         write_csv(in_split(samples, split).repartition(3), f"{tmp_path}/{split}")
     run = train_ranker(spark, f"{tmp_path}/train", f"{tmp_path}/test", f"{tmp_path}/models")
-    assert run.train_count == in_split(samples, "train").where("label IN (0, 1)").count()
+    assert run.train_count == in_split(samples, "train").where("nvl(label, 0) IN (0, 1)").count()
     assert run.metrics.roc_auc >= auc_to_beat
     assert len(re.findall(r"\d% *\|(Good|Bad) Rating", capsys.readouterr().out)) == 12
     assert re.fullmatch(rf"{tmp_path}/models/\d{{20}}", run.path)
 
-    fresh = RankerTrainer(in_split(samples, "train"), "wide_and_deep").fit().score(in_split(samples, "test"))
+    filled = samples.fillna({"label": 0})
+    fresh = RankerTrainer(in_split(filled, "train"), "wide_and_deep").fit().score(in_split(filled, "test"))
     assert_rows(run.scored, tuples(fresh.select(*run.scored.columns)))
 
 

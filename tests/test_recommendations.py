@@ -1,7 +1,7 @@
 """The jobs that start from ratings: samples, embeddings, factors, final recommendations and the release."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -9,14 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from recfeat.jobs.embeddings import write_movie_embeddings
+from recfeat.jobs.recommendations import recommend
 from recfeat.jobs.release import published_model, release_recommender
 from recfeat.jobs.samples import SAMPLE_FOLDERS, write_sample_folders
+from recfeat.models.factors import learn_factors
 from recfeat.models.item2vec import learn_embeddings
 from recfeat.models.ranking import Ranker
+from recfeat.operators.embeddings import labelled_pairs
 from recfeat.operators.splits import in_split
 from recfeat.plans import recommendations
 from recfeat.plans.features_sql import TRAINING_SAMPLES, USER_LIKE_SEQUENCES
-from recfeat.settings import HOT_GROUP_ROWS, TRAINING_SHARD_VALUES
+from recfeat.plans.splits_sql import RATINGS_TIME_SPLIT
+from recfeat.settings import HOT_GROUP_ROWS
 from recfeat.sources.csv_files import ROUNDED_SAMPLE_COLUMNS, read_csv, read_samples, write_csv
 from recfeat.sources.tables import read_table
 from tests.support import (
@@ -60,7 +64,9 @@ def neighbourliness(data_dir, embeddings):
 @pytest.mark.parametrize("by_time", [False, True])
 def test_sample_job_writes_exactly_the_drawn_samples(spark, odd_tables, tmp_path, by_time):
     source = rating_files(spark, odd_tables, tmp_path)
-    first, run = (write_sample_folders(spark, source, str(tmp_path), by_time, camel_case=by_time) for _ in range(2))
+    options = {"camel_case": by_time, "keep_all": True}
+    first, run = (write_sample_folders(spark, source, str(tmp_path), by_time, **options) for _ in range(2))
+    assert "Window" not in run.samples._jdf.queryExecution().executedPlan().toString()
     samples = run.samples.checkpoint()
     assert_rows(samples, tuples(first.samples))
     assert_matches_sql(samples.drop("split", "cutoff"), odd_tables, TRAINING_SAMPLES)
@@ -92,9 +98,27 @@ def test_embedding_job(spark, learnable, tmp_path, capsys):
     assert len(re.findall(r"^\|\d", capsys.readouterr().out, re.MULTILINE)) == 20 + 5
 
 
-def test_embeddings_from_many_shards(spark, learnable, configure):
-    configure(TRAINING_SHARD_VALUES.key, 30_000)
-    assert neighbourliness(learnable, learn_embeddings(read_table(spark, learnable, "ratings"))) >= 0.4
+def test_embeddings_from_many_shards_are_the_same_on_any_cluster(spark, learnable, on_clusters):
+    on_one, on_many = on_clusters(lambda: learn_embeddings(read_table(spark, learnable, "ratings")).orderBy("movie_id").toArrow())
+    assert np.allclose(on_one["embedding"].to_pylist(), on_many["embedding"].to_pylist(), atol=1e-4)
+    assert neighbourliness(learnable, on_many) >= 0.4
+
+
+def test_embedding_lengths_are_judged_on_the_last_likes(spark, learnable, tmp_path, capsys):
+    sequences = [movies for _, _, movies in tuples(run_sql(learnable, USER_LIKE_SEQUENCES))]
+    known = sorted(m for m, likes in Counter(m for movies in sequences for m in movies[:-1]).items() if likes >= 5)
+    cases = [movies[-2:] for movies in sequences if len(set(movies[-2:]) & set(known)) == 2]
+    rows = sorted(tuples(recommendations.embedding_length_experiment(spark, learnable, str(tmp_path), (5, 20))))
+    for length in 5, 20:
+        _, ids, vectors, case_counts, hit_counts = zip(*[row for row in rows if row[0] == length])
+        assert np.shape(vectors) == (len(known), length) and spark.read.text(f"{tmp_path}/{length}").count() == len(known)
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        order = np.argsort(3 * np.eye(len(ids)) - (units @ units.T).round(9), kind="stable")[:, :20]
+        similar = dict(zip(known, np.array(ids)[order]))
+        assert list(case_counts) == [sum(last == movie for last, _ in cases) for movie in known]
+        assert list(hit_counts) == [sum(last == m and held in similar[m] for last, held in cases) for m in known]
+        assert sum(hit_counts) / sum(case_counts) > 3 * 20 / len(known)
+    assert re.search("Best embedding length: (5|20)", capsys.readouterr().out)
 
 
 def test_embeddings_although_one_movie_has_a_third_of_the_ratings(spark, learnable, tmp_path):
@@ -134,6 +158,25 @@ def test_factors_of_a_user_who_holds_a_third_of_the_pairs(spark, tmp_path, confi
     assert roc_auc(*zip(*tuples(scored.dropna().select("label", "score")))) > 0.95
 
 
+@pytest.mark.parametrize("implicit", [False, True])
+def test_factors_solve_their_equations_however_hot_ids_are_divided(spark, learnable, tmp_path, request, implicit):
+    labelled = labelled_pairs(read_table(spark, learnable, "ratings"))
+
+    def factors(name):
+        return [dict(tuples(side)) for side in learn_factors(labelled, f"{tmp_path}/{name}", implicit, iterations=1)]
+
+    undivided, _ = factors("undivided")
+    request.getfixturevalue("as_if_large")
+    users, movies = factors("divided")
+    assert all(np.allclose(vector, undivided[user], atol=1e-5) for user, vector in users.items())
+
+    rated, labels = zip(*tuples(labelled.where(F.col("user_id") == 2**33).select("movie_id", "label")))
+    vectors, labels, everything = np.array([movies[m] for m in rated]), np.array(labels), np.array([*movies.values()])
+    counted = vectors[labels == 1] if implicit else vectors
+    matrix = counted.T @ counted + implicit * everything.T @ everything + 0.1 * len(counted) * np.eye(10)
+    assert np.allclose(users[2**33], np.linalg.solve(matrix, (1 + implicit) * labels @ vectors), atol=1e-5)
+
+
 def test_top_movies_hit_more_held_out_likes_than_popularity(spark, learnable):
     train, held_out = pairs(learnable)
     users, likes = {user for user, _ in train}, defaultdict(int)
@@ -152,7 +195,8 @@ def test_top_movies_hit_more_held_out_likes_than_popularity(spark, learnable):
 def test_top_movies_with_hardly_any_likes(spark, tmp_path, best_rating):
     write_table(tmp_path, "ratings", [(1, 10, best_rating, 0), (2, 20, 1.0, 0), (2, 30, None, 0), (1, 4, 5.0, 0)])
     top = recommendations.collaborative_top_movies(spark, str(tmp_path))
-    assert_rows(top, [(1, 1, 20, 0.0), (1, 2, 30, 0.0), (2, 1, 10, 0.0)])
+    signs = top.withColumn("score", F.signum("score"))
+    assert_rows(signs, [(1, 1, 20, 0.0), (1, 2, 30, 0.0), (2, 1, 10, float(best_rating == 5.0))])
 
 
 def test_final_recommendations_put_held_out_likes_first(spark, learnable, tmp_path):
@@ -168,6 +212,35 @@ def test_final_recommendations_put_held_out_likes_first(spark, learnable, tmp_pa
     assert np.mean(later) > np.mean(list(held_out.values())) + 0.2
 
 
+def test_ranking_improves_on_the_order_of_recall(spark, learnable):
+    ratings, *others = (read_table(spark, learnable, name) for name in ("ratings", "movies", "user_vectors", "movie_vectors"))
+    candidates = recommend(ratings.where("(user_id + movie_id) % 5 != 0"), *others, count=20)
+    recall_rank = "row_number() OVER (PARTITION BY user_id ORDER BY recall_score DESC)"
+    rows, (_, held_out) = tuples(candidates.selectExpr("user_id", "movie_id", "rank", recall_rank)), pairs(learnable)
+    ranked, recalled = (np.mean([held_out[row[:2]] for row in rows if row[:2] in held_out and row[by] <= 10]) for by in (2, 3))
+    assert ranked > recalled + 0.02
+
+
+def test_backtest(spark, learnable, capsys):
+    split = tuples(run_sql(learnable, f"SELECT split, user_id, movie_id, rating >= 3.5 FROM ({RATINGS_TIME_SPLIT})"))
+    past, future = ([row[1:] for row in split if row[0] == side] for side in ("train", "test"))
+    likes, rated = Counter(movie for _, movie, liked in past if liked), {row[:2] for row in past}
+    by_likes = sorted((movie for movie in likes if likes[movie] >= 5), key=lambda movie: (-likes[movie], movie))
+    users = {user for user, movie, liked in past if liked and likes[movie] >= 5} & {user for user, _, _ in future}
+    open_movies = {user: [movie for movie in by_likes if (user, movie) not in rated] for user in users}
+    liked_later = {(user, movie) for user, movie, liked in future if liked}
+
+    rows = tuples(recommendations.recommendation_backtest(spark, learnable))
+    popular = [(user, rank, movie) for user in users for rank, movie in enumerate(open_movies[user][:10], 1)]
+    assert_rows([row[1:4] for row in rows if row[0] == "popular"], popular)
+    assert all(movie in open_movies[user] and hit == ((user, movie) in liked_later) for _, user, _, movie, hit in rows)
+    by_chance = sum(min(1, 10 / len(open_movies[u])) for u, m in liked_later if m in open_movies.get(u, ()))
+    for method in "recall", "ranked":
+        assert_rows([row[1:3] for row in rows if row[0] == method], [row[:2] for row in popular])
+        assert sum(row[4] for row in rows if row[0] == method) >= 1.5 * by_chance
+    assert "Hits by method" in capsys.readouterr().out
+
+
 def test_release_is_gated_by_accuracy_and_writes_embeddings_either_way(spark, learnable, tmp_path):
     output = str(tmp_path)
     source = rating_files(spark, learnable, tmp_path)
@@ -188,3 +261,7 @@ def test_release_is_gated_by_accuracy_and_writes_embeddings_either_way(spark, le
     published = Ranker.load(spark, published_model(spark, output, "ranker"))
     scored = published.score(read_samples(spark, f"{output}/{SAMPLE_FOLDERS['test']}"))
     assert scored.where("int(score > 0.5) = label").count() == summary.correct_count
+
+    assert not release_recommender(spark, source, output, "lenient", "ranker").first().published
+    with pytest.raises(FileNotFoundError):
+        published_model(spark, output, "ranker")

@@ -11,7 +11,6 @@ from recfeat.models.shards import Shards
 from recfeat.models.tensors import cross_entropy
 from recfeat.models.training import Schedule, initial_weights
 from recfeat.models.tuning import SearchSpace, promising_points, random_points
-from recfeat.settings import TRAINING_SHARD_VALUES
 
 
 @pytest.mark.parametrize("name", ARCHITECTURES)
@@ -39,16 +38,16 @@ def test_gradients_match_finite_differences(name):
         assert (slope * nudge[rows]).sum() == pytest.approx((above - below) / 2, rel=1e-4, abs=1e-13), key
 
 
-def test_shards_are_even_and_whole_although_a_third_of_the_examples_are_copies(spark, configure, monkeypatch):
-    configure(TRAINING_SHARD_VALUES.key, 900)
+def test_shards_are_even_and_whole_although_a_third_of_the_examples_are_copies(spark, monkeypatch):
+    count = Schedule(1, 1, 0.1, shard_rows=300).shard_count
     monkeypatch.setattr(shards_module, "FAN_IN", 3)
     examples = spark.range(3000).selectExpr("if(id % 3 = 0, 1, id) AS value").selectExpr("value", "array(1, 2) AS pair")
 
-    def summarize(shard):
+    def summarize(_, shard):
         sizes = np.bincount([len(shard["value"])], minlength=3001)
         return {"sizes": sizes, "total": shard["value"].sum(), "order": shard["value"] @ np.arange(sizes.argmax())}
 
-    sums, again = (Shards.deal(rows, min_rows=3000).sum(summarize) for rows in (examples, examples.repartition(5)))
+    sums, again = (Shards.deal(rows, count).sum(summarize) for rows in (examples, examples.repartition(5)))
     sizes = np.repeat(np.arange(3001), sums["sizes"])
     assert sizes.sum() == 3000 and len(sizes) >= 10
     assert np.abs(sizes - sizes.mean()).max() < 3 * sizes.mean() ** 0.5
