@@ -7,6 +7,7 @@ it, and a piece meets its gap by grouping on that height. Equal pieces that want
 heights by their rank. Then the gaps shrink, and the next superstep places what is left.
 """
 
+import math
 from functools import reduce
 
 import numpy as np
@@ -20,6 +21,9 @@ from recfeat.operators.ordering import ROW_BITS
 from recfeat.workspace import Scratch, materialize
 
 CAPACITY = 2048
+# These first supersteps open only half the sequences that are needed. Sequences then fill up at different times,
+# and their gaps vary enough for the last, short pieces to fit exactly.
+STAGGERED_SUPERSTEPS = 2
 
 
 def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -58,7 +62,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark = pieces.sparkSession
     numbered = pieces.drop("sequence_id", "offset").select(
-        F.monotonically_increasing_id().alias("id"), F.col("length").cast("long").alias("size"), F.struct("*").alias("row")
+        F.monotonically_increasing_id().alias("id"),
+        F.col("length").cast("long").alias("size"),
+        F.struct("*").alias("row"),
     )
     items = materialize(numbered, "pieces")
     # A full piece is a sequence by itself under its own id, and the other sequences are numbered after those.
@@ -68,7 +74,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         waiting = items.where(F.col("size").between(1, capacity - 1))
         state = _range_sort(waiting.selectExpr("id", "size", "true AS is_piece", "false AS done"), scratch)
         while (runs := _count_runs(state))["is_piece"].any():
-            opened = _sequences_needed(runs, capacity)
+            needed = _sequences_needed(runs, capacity)
+            opened = math.ceil(needed / 2) if len(placed) <= STAGGERED_SUPERSTEPS else needed
             empty = spark.range(next_sequence, next_sequence + opened)
             claims = _claims(state, runs, empty.withColumn("rank", F.col("id") - next_sequence), opened, capacity)
             state = _range_sort(_fill_gaps(claims, capacity), scratch)
