@@ -79,7 +79,8 @@ class _Index:
                 yield rows.append_column(CELL, pa.array(logits.argmax(1)))
 
         self.router, self.k, self.tile_rows, self.scratch = router, k, tile_rows, scratch
-        self.members = scratch.table(vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, {CELL} bigint"), "partitions")
+        assigned = vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, {CELL} bigint")
+        self.members = scratch.table(assigned, "partitions")
         sizes = dict(self.members.groupBy(CELL).count().collect())
         self.sizes = np.array([sizes.get(number, 0) for number in range(router.shape[1])])
 
@@ -103,7 +104,8 @@ class _Index:
                 bounds = np.r_[0, np.cumsum(wanted.sum(1))].astype(np.int32)
                 yield rows.append_column("cells", pa.ListArray.from_arrays(bounds, ranked[wanted]))
 
-        routes = self.scratch.table(queries.mapInArrow(route, f"{queries.schema.toDDL()}, cells array<bigint>"), "routes")
+        routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, cells array<bigint>")
+        routes = self.scratch.table(routed, "routes")
         best = meet_in_tiles(
             routes.select("vec_id", "embedding", F.posexplode("cells").alias("visit", CELL)),
             self.members,

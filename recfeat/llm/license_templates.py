@@ -57,7 +57,11 @@ _COMMONS_CONDITIONS = {
 }
 
 _WORDINGS = {
-    "Apache-2.0": ["Apache License Version 2.0, January 2004", "Licensed under the Apache License, Version 2.0", _APACHE_NOTICE],
+    "Apache-2.0": [
+        "Apache License Version 2.0, January 2004",
+        "Licensed under the Apache License, Version 2.0",
+        _APACHE_NOTICE,
+    ],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", _BSD_GRANT + _BSD_DISCLAIMER],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", _BSD_GRANT + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER],
     "CC0-1.0": ["CC0 1.0 Universal", "Dedicated to the public domain under CC0 1.0"],

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from recfeat.functions.draws import fingerprint
 from recfeat.functions.hints import let
 from recfeat.llm.license_templates import RESERVED, TEMPLATES
-from recfeat.llm.tables import or_empty
 from recfeat.operators.joins import lookup
 from recfeat.sources.tables import from_records
 from recfeat.workspace import Scratch, materialize
@@ -31,7 +30,10 @@ CUES = ("licen", "copyright", "rights reserved", "public domain", "permission",
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.6, cues: Sequence[str] = CUES
+    files: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    threshold: float = 0.6,
+    cues: Sequence[str] = CUES,
 ) -> DataFrame:
     """Name the licence of each row of ``doc_id``, ``path`` and ``text``; ``templates`` pair licences with wordings.
 
@@ -44,15 +46,17 @@ def scan_licenses(
     and a null path neither inherits nor passes on. Texts of any length are searched whole. Null ids and repeated rows
     pass through, other columns are ignored, and an empty table gives an empty result.
     """
-    keyed = files.select("doc_id", "path", "text", fingerprint(F.struct("doc_id", or_empty("path"), "text")).alias("file"))
+    identity = fingerprint(F.struct("doc_id", "path", F.isnull("path"), "text"))
+    keyed = files.select("doc_id", "path", "text", identity.alias("file"))
     with Scratch(files.sparkSession) as scratch:
         passages = scratch.table(_passages(keyed, cues), "passages")
-        matches = scratch.table(_best_templates(passages.select("passage", "text").distinct(), templates, scratch), "matches")
+        different = passages.select("passage", "text").distinct()
+        matches = scratch.table(_best_templates(different, templates, scratch), "matches")
         stating = lookup(passages.drop("text"), "passage", matches.where(F.col("similarity") >= threshold), how="inner")
         stated = materialize(stating.groupBy("file", "path").agg(_strongest("kind").alias("own")), "stated-licenses")
 
-        is_granting = F.col("path").rlike(LICENSE_FILE)
-        granted = stated.where(is_granting).select("path", "own.license", "own.similarity", _directory().alias("ancestor"))
+        license_files = stated.where(F.col("path").rlike(LICENSE_FILE))
+        granted = license_files.select("path", "own.license", "own.similarity", _directory().alias("ancestor"))
         directories = keyed.where("path IS NOT NULL").select(_directory().alias("directory")).distinct()
         inherited = materialize(_nearest_grants(directories, granted), "inherited-licenses")
 
@@ -96,11 +100,13 @@ def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
 
     def with_pairs(words: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
-        return F.concat(words, F.array_compact(F.zip_with(words, following, lambda left, right: F.concat(left, F.lit(" "), right))))
+        pairs = F.zip_with(words, following, lambda left, right: F.concat(left, F.lit(" "), right))
+        return F.concat(words, F.array_compact(pairs))
 
     spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
     terms = let(F.regexp_extract_all(spelled, F.lit(r"\p{L}++|\d++(?:\.\d++)?"), 0), with_pairs)
-    return texts.select(*key, F.explode(terms).alias("term")).groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    occurrences = texts.select(*key, F.explode(terms).alias("term"))
+    return occurrences.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], scratch: Scratch) -> DataFrame:
@@ -115,14 +121,15 @@ def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], s
     norm = F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
 
     weighted = known.join(idf, "term").select("term", "template", "license", weight)
-    postings = weighted.join(weighted.groupBy("template").agg(norm), "template").withColumn("unit", F.expr("weight / norm"))
+    measured = weighted.join(weighted.groupBy("template").agg(norm), "template")
+    postings = measured.selectExpr("term", "template", "license", "weight / norm AS unit")
     vectors = _term_frequencies(passages, "passage").join(idf, "term", "left").select("passage", "term", weight)
     return (
-        vectors.join(F.broadcast(postings.drop("weight", "norm")), "term")
+        vectors.join(F.broadcast(postings), "term")
         .groupBy("passage", "template", "license")
         .agg(F.round(F.sum(F.col("weight") * F.col("unit")), 9).alias("product"))
         .groupBy("passage")
-        .agg(F.min_by("license", F.struct(-F.col("product"), "license")).alias("license"), F.max("product").alias("product"))
+        .agg(F.expr("min_by(license, struct(-product, license)) AS license"), F.max("product").alias("product"))
         .join(vectors.groupBy("passage").agg(norm), "passage")
         .select("passage", "license", F.round(F.col("product") / F.col("norm"), 6).alias("similarity"))
     )

@@ -30,7 +30,11 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 REGIONS_PER_BLOCK = 8
 # Each document first confirms only this many random candidates, which connects nearly all of any dense group.
 FIRST_CANDIDATES = 3
+# A parity sketch has two to one of these powers of bits.
 PARITY_BITS = range(6, 18)
+# What is stored of every document, and what of those that share a prefix with another.
+SHORT_SKETCH = "set_hash binary, roots array<bigint>"
+FULL_SKETCH = "shingles array<bigint>, signature binary, parity binary"
 
 
 @dataclass(frozen=True)
@@ -58,7 +62,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, forest: Forest = Fo
     ratio = Fraction(threshold).limit_denominator(10_000)
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     with Scratch(docs.sparkSession) as scratch:
-        sketches = scratch.table(_sketch(spread(texts), forest, "set_hash binary, roots array<bigint>"), "sketches")
+        sketches = scratch.table(_sketch(spread(texts), forest, SHORT_SKETCH), "sketches")
         by_set = sketches.where("n_shingles > 0").groupBy("set_hash", "roots")
         firsts = scratch.table(by_set.agg(F.min("doc_id").alias("other"), F.count("*").alias("copies")), "first-copies")
         repeated = firsts.where("copies > 1").select("set_hash", "other")
@@ -66,7 +70,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, forest: Forest = Fo
 
         leaves = scratch.table(_leaves_with_company(firsts, scratch), "leaves")
         suspects = texts.join(leaves.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
-        sets = scratch.table(_sketch(suspects, forest, "shingles array<bigint>, signature binary, parity binary"), "sets")
+        sets = scratch.table(_sketch(suspects, forest, FULL_SKETCH), "sets")
         orders = _sorted_orders(leaves.join(sets.drop("shingles"), "doc_id"), forest, scratch)
 
         drawn = _candidates(orders.withColumn("component_id", F.col("doc_id")), forest, ratio, one_each=True)
@@ -98,7 +102,8 @@ def _sorted_orders(leaves: DataFrame, forest: Forest, scratch: Scratch) -> DataF
     """Sort the leaves of each root by the rest of their tree's rotation. Ranges cut through crowded roots."""
     start = (F.col("tree") + 1) * forest.least_depth + 1
     path = F.substring(F.concat("signature", "signature"), start, (forest.trees - 1) * forest.least_depth)
-    return sorted_positions(leaves.withColumn("path", path).drop("tree", "signature"), ["root", "path", "doc_id"], scratch)
+    rotated = leaves.withColumn("path", path).drop("tree", "signature")
+    return sorted_positions(rotated, ["root", "path", "doc_id"], scratch)
 
 
 def _candidates(orders: DataFrame, forest: Forest, ratio: Fraction, one_each: bool) -> DataFrame:
@@ -148,7 +153,8 @@ def _without_impossible(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Drop the pairs whose sizes or parity sketches prove that too many of their shingles differ."""
     sizes = block["n_shingles"].to_numpy()
-    allowed = (sizes[left] + sizes[right]) * (ratio.denominator - ratio.numerator) // (ratio.denominator + ratio.numerator)
+    unshared = (1 - ratio) / (1 + ratio)
+    allowed = (sizes[left] + sizes[right]) * unshared.numerator // unshared.denominator
     possible = abs(sizes[left] - sizes[right]) <= allowed
     sketches = [np.frombuffer(parity, np.uint64) for parity in block["parity"].to_pylist()]
     widths = np.array([len(sketch) for sketch in sketches])

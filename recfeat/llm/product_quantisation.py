@@ -46,7 +46,9 @@ class Quantising:
     tile_rows: int = 1_500
 
 
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, plan: Quantising = Quantising()) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, threshold: float = 0.95, plan: Quantising = Quantising()
+) -> DataFrame:
     """Group the rows whose ``embedding`` vectors are linked by a cosine of at least ``threshold``, above 0.
 
     Returns one row per ``vec_id``: ``n_links`` to other vectors, ``component_id``, the smallest id that links
@@ -66,7 +68,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, plan:
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             F.coalesce("component_id", "vec_id").alias("component_id"),
         )
-        return materialize(grouped.withColumn("kept", F.col("vec_id") == F.col("component_id")), "near-duplicate-vectors")
+        return materialize(grouped.withColumn("kept", F.col("vec_id") == F.col("component_id")), "vector-groups")
 
 
 @dataclass(frozen=True)
@@ -127,7 +129,8 @@ class _Quantiser:
         estimates = np.zeros((len(members), len(visitors)), np.float32)
         for codewords, (part, codebook) in zip(codes.T, self.codebooks):
             estimates += squared_distances(codebook, residuals[:, part])[codewords]
-        near = (estimates <= (self.radius + members["error"].to_numpy()[:, None]) ** 2) & _counted_here(visitors, members)
+        limits = (self.radius + members["error"].to_numpy()[:, None]) ** 2
+        near = (estimates <= limits) & _counted_here(visitors, members)
 
         rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
         linked = near[np.ix_(rows, columns)] & (directions(members)[rows] @ queries[columns].T >= self.threshold)
@@ -177,7 +180,8 @@ def _links(vectors: DataFrame, quantiser: _Quantiser, scratch: Scratch) -> DataF
 
     coded = scratch.table(vectors.mapInArrow(encode, f"{vectors.schema.toDDL()}, {CODE_COLUMNS}"), "codes")
     core = coded.where("in_core").select("list", "vec_id", "copies")
-    cores = scratch.table(core.groupBy("list").agg(F.sum("copies").alias("total"), F.min("vec_id").alias("other")), "cores")
+    # One row per list, which the sample's size bounds.
+    cores = core.groupBy("list").agg(F.sum("copies").alias("total"), F.min("vec_id").alias("other"))
     within_cores = core.join(F.broadcast(cores), "list").selectExpr("vec_id", "total - copies AS n_links", "other")
 
     # A list is two cells: its core, and the rest.

@@ -42,7 +42,8 @@ def build_conversations(messages: DataFrame, max_messages: int = 256, follow_unq
     with Scratch(messages.sparkSession) as scratch:
         numbered = sorted_positions(rows, rows.columns, scratch).withColumnRenamed("position", "message_id")
         answers = scratch.table(_answers(numbered, _quote_links(numbered, scratch), follow_unquoted), "answers")
-        placed = numbered.withColumn("text", _own_text()).join(answers, "message_id").join(_threads(answers, scratch), "message_id")
+        unquoted = numbered.withColumn("text", _own_text())
+        placed = unquoted.join(answers, "message_id").join(_threads(answers, scratch), "message_id")
 
         # A message only answers earlier ones, so its id follows the order of its thread.
         in_order = F.sort_array(F.collect_list(F.struct("message_id", "reply_to", "turn", "role", "text")))
@@ -78,7 +79,8 @@ def _passages() -> Column:
     """The ``level`` and ``words`` of every line and paragraph, so that partial and re-wrapped quotes both match."""
 
     def normalised(line: Column) -> Column:
-        return F.struct(line.level.alias("level"), F.regexp_replace(F.lower(line.line), r"[^\p{L}\p{N}]+", "").alias("words"))
+        words = F.regexp_replace(F.lower(line.line), r"[^\p{L}\p{N}]+", "")
+        return F.struct(line.level.alias("level"), words.alias("words"))
 
     def with_paragraphs(lines: Column) -> Column:
         def starts_paragraph(number: Column) -> Column:
@@ -127,7 +129,8 @@ def _answers(numbered: DataFrame, links: DataFrame, follow_unquoted: bool) -> Da
         numbered.select("message_id")
         .join(links, "message_id", "left")
         .join(openers, "message_id", "left")
-        .select("message_id", F.coalesce("quoted", previous).alias("reply_to"), F.col("quoted").isNotNull().alias("by_quote"))
+        .withColumns({"reply_to": F.coalesce("quoted", previous), "by_quote": F.isnotnull("quoted")})
+        .select("message_id", "reply_to", "by_quote")
     )
 
 
@@ -137,9 +140,13 @@ def _threads(answers: DataFrame, scratch: Scratch) -> DataFrame:
     Every message points some way up its thread, and each step doubles that way until it has ``arrived``.
     """
     message, up = F.col("message_id"), F.col("up")
-    heirs = answers.where("reply_to IS NOT NULL").groupBy(F.col("reply_to").alias("up")).agg(F.min(message).alias("message_id"))
+    heirs = answers.where("reply_to IS NOT NULL").groupBy("reply_to").agg(F.min(message)).toDF("up", "message_id")
     starts_run = up.isNull() | (up != message - 1) | (message % RUN_BLOCK == 0)
-    pointer = F.struct(F.coalesce(up, message).alias("up"), (message - up.isNotNull().cast("int")).alias("zero"), up.isNull().alias("arrived"))
+    pointer = F.struct(
+        F.coalesce(up, message).alias("up"),
+        (message - up.isNotNull().cast("int")).alias("zero"),
+        up.isNull().alias("arrived"),
+    )
     block = Window.partitionBy(F.expr(f"message_id div {RUN_BLOCK}")).orderBy(message)
     pointers = (
         answers.select(message)

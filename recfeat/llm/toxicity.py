@@ -97,7 +97,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
-        labelled = docs.select("doc_id", "text").join(F.broadcast(_drawn_labels(labels, training.sample_rows)), "doc_id")
+        drawn = F.broadcast(_drawn_labels(labels, training.sample_rows))
+        labelled = docs.select("doc_id", "text").join(drawn, "doc_id")
         texts = labelled.select(or_empty("text").alias("text"), "toxic").repartition(task_slots(spark), "text")
         sample = scratch.table(texts.groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled-texts")
         clean_count, toxic_count = sample.agg(*[F.count_if(F.col("toxic") == label) for label in (0, 1)]).first()
@@ -139,7 +140,8 @@ def _telling_features(sample: DataFrame, clean_count: int, toxic_count: int, lim
                 holders[label].update(set().union(*map(features_of, _words(text))))
             for label, counts in enumerate(holders):
                 if counts:
-                    yield pa.record_batch({"feature": list(counts), "n": list(counts.values()), "label": [label] * len(counts)})
+                    labels = [label] * len(counts)
+                    yield pa.record_batch({"feature": list(counts), "n": list(counts.values()), "label": labels})
 
     toxic, clean = F.col("toxic"), F.col("clean")
     overall = (toxic + clean) / (toxic_count + clean_count)

@@ -28,7 +28,8 @@ LEVELS = ("crawl", "suffix", "domain", "host")
 # However many pages a host or domain has, it tells its parent no more than this many independent ones would.
 PAGES_PER_VOTE = 50
 # The bounds of the estimated correlation between two pages of one host, domain or suffix.
-LEAST_CORRELATION, MOST_CORRELATION = 0.001, 0.5
+# They make a well-known parent worth between 4 and 999 pages to each of its children.
+LEAST_CORRELATION, MOST_CORRELATION = 0.001, 0.2
 MARKUP = r"(?is)<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^>]*+>?|&#?\w++;"
 
 
@@ -66,7 +67,7 @@ def filter_urls(
     unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("bad"))
     hosts = host_reputation(unlabelled.union(outcomes.select("url", "bad")), reputation)
 
-    ruling = F.lit(None).cast("struct<rule: string, verdict: string>")
+    no_ruling = F.lit(None).cast("struct<rule: string, verdict: string>")
     host, path = F.col("host"), F.col("path")
     fitting = [
         F.when(
@@ -76,11 +77,9 @@ def filter_urls(
         for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))
     ]
     by_reputation = F.when(F.col("bad_rate_bound") > reputation.max_bad_rate, "block").otherwise("allow")
-    return (
-        lookup(located, "host", hosts)
-        .withColumn("ruling", F.coalesce(*fitting, ruling))
-        .select(*located.columns, "ruling.rule", F.coalesce("ruling.verdict", by_reputation).alias("verdict"), *hosts.columns[1:])
-    )
+    verdict = F.coalesce("ruling.verdict", by_reputation).alias("verdict")
+    judged = lookup(located, "host", hosts).withColumn("ruling", F.coalesce(*fitting, no_ruling))
+    return judged.select(*located.columns, "ruling.rule", verdict, *hosts.columns[1:])
 
 
 def host_reputation(outcomes: DataFrame, reputation: Reputation = Reputation()) -> DataFrame:
@@ -108,16 +107,17 @@ def host_reputation(outcomes: DataFrame, reputation: Reputation = Reputation())
 
 
 def junk_outcomes(pages: DataFrame, max_symbol_share: float = 0.05) -> DataFrame:
-    """Label pages by their ``html``: ``bad`` if its running text is empty or has too many symbols; null if it is null."""
+    """Label pages as ``bad`` if the running text of their ``html`` is empty or full of symbols; null without one."""
     text = pages.select("url", F.regexp_replace("html", MARKUP, "").alias("text"))
     symbols = F.length(F.regexp_replace("text", r"[a-z \p{L}\p{M}\s.,;:!?'\"()-]++", ""))
-    return text.select("url", (~F.col("text").rlike(r"\S") | (symbols > max_symbol_share * F.length("text"))).alias("bad"))
+    is_junk = ~F.col("text").rlike(r"\S") | (symbols > max_symbol_share * F.length("text"))
+    return text.select("url", is_junk.alias("bad"))
 
 
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     """What a beta variable exceeds with probability ``confidence``, by Paulson's cube-root approximation.
 
-    That needs shapes of at least a half; raising ``beta`` to it only lowers the bound.
+    That errs by about 0.01 for shapes of 1 and needs at least a half; raising ``beta`` to it only lowers the bound.
     """
     z = NormalDist().inv_cdf(confidence)
     a, b = 1 / (9 * alpha), 1 / (9 * F.greatest(beta, F.lit(0.5)))
@@ -159,14 +159,17 @@ def _with_priors(children: DataFrame, parents: DataFrame, parent: str, scratch:
     posteriors = parents.selectExpr(parent, "alpha + bad AS parent_bad", "alpha + beta + n AS parent_n")
     strength = F.col("parent_n") - _vote("n")
     expected = lookup(children, parent, posteriors).select(
-        *children.columns, ((F.col("parent_bad") - _vote("bad")) / strength).alias("mean"), (1 / (strength + 1)).alias("doubt")
+        *children.columns,
+        ((F.col("parent_bad") - _vote("bad")) / strength).alias("mean"),
+        (1 / (strength + 1)).alias("doubt"),
     )
     expected = scratch.table(expected, "priors")
 
     n, bad, mean, doubt = (F.col(name) for name in ("n", "bad", "mean", "doubt"))
     squared_deviation = bad / n * (bad - 1) / (n - 1) - 2 * mean * bad / n + mean**2
     unexplained = F.sum(_vote("n") * (squared_deviation - mean * (1 - mean) * doubt))
-    (estimate,) = expected.where(n >= 2).agg(F.try_divide(unexplained, F.sum(_vote("n") * mean * (1 - mean) * (1 - doubt)))).first()
+    possible = F.sum(_vote("n") * mean * (1 - mean) * (1 - doubt))
+    (estimate,) = expected.where(n >= 2).agg(F.try_divide(unexplained, possible)).first()
     correlation = MOST_CORRELATION if estimate is None else min(max(estimate, LEAST_CORRELATION), MOST_CORRELATION)
     weight = 1 / (correlation + (1 - correlation) * doubt) - 1
     return expected.select(*children.columns, (weight * mean).alias("alpha"), (weight * (1 - mean)).alias("beta"))

@@ -48,8 +48,8 @@ def test_clustered_vectors_need_few_partitions_and_copies_tie_by_id(spark, capsy
     points = random.normal(size=(40, WIDTH))[random.integers(40, size=3000)] + 0.3 * random.normal(size=(3000, WIDTH))
     points[::3] = 1.5 * points[0]
     points = points.astype(np.float32)
-    result = nearest_neighbours(with_odd_rows(spark, points), F.col("vec_id") < 100, 10, plan=Partitioning(tile_rows=60))
-    found = tuples(result)
+    vectors = with_odd_rows(spark, points)
+    found = tuples(nearest_neighbours(vectors, F.col("vec_id") < 100, 10, plan=Partitioning(tile_rows=60)))
     assert recall_of(found, points, np.arange(100), 10) >= 0.9
     assert [row[2] for row in sorted(found)[:10]] == list(range(3, 33, 3))
     visited, partitions = map(int, re.search(r"(\d+) of (\d+) partitions", capsys.readouterr().out).groups())
@@ -95,7 +95,8 @@ def test_near_duplicate_vectors_are_exact_at_full_reach(spark, as_if_large):
 
 
 def test_near_duplicate_vectors_with_production_parameters(spark, tmp_path):
-    pq.write_table(frame(spark, list(enumerate(near_copies().tolist())), VECTORS).toArrow(), tmp_path / "embeddings.parquet")
+    vectors = frame(spark, list(enumerate(near_copies().tolist())), VECTORS)
+    pq.write_table(vectors.toArrow(), tmp_path / "embeddings.parquet")
     found = queries.embedding_duplicates(spark, str(tmp_path))
     assert_matches_corpus_sql(found, str(tmp_path), queries_sql.EMBEDDING_DUPLICATES)
 

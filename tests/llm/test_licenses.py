@@ -66,8 +66,8 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
         return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
 
     found = scan_licenses(frame(spark, [(1, "x", text)], FILES), templates).first()
-    assert found.license == "A"
-    assert found.similarity == pytest.approx(sum(w * unit(templates[0][1])[term] for term, w in unit(text).items()), abs=1e-6)
+    cosine = sum(weight * unit(templates[0][1])[term] for term, weight in unit(text).items())
+    assert found.license == "A" and found.similarity == pytest.approx(cosine, abs=1e-6)
 
 
 def test_no_files(spark):

@@ -12,11 +12,15 @@ from tests.support import assert_rows, sample_tables
 
 
 def brute_force(rows, threshold):
+    def is_similar(own, other):
+        shared = len(own & other)
+        return shared >= threshold * (len(own) + len(other) - shared)
+
     earlier, results = [], {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0])):
         lines, removed = [] if text is None else text.split("\n"), []
         for number, own in enumerate(set(line.lower().split()) for line in lines):
-            if own and any((shared := len(own & other)) >= threshold * (len(own) + len(other) - shared) for other in earlier):
+            if own and any(is_similar(own, other) for other in earlier):
                 removed.append(number)
             earlier.append(own)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)

@@ -26,7 +26,7 @@ def brute_force(rows, percent):
         if (shared := len(own & other)) and 100 * shared >= percent * (len(own) + len(other) - shared)
     ]
     sizes = dict(sorted((doc_id, len(own)) for doc_id, own in sets))
-    return [(key, sizes[key], smallest, key == smallest) for key, smallest in smallest_linked(list(sizes), links).items()]
+    return [(key, sizes[key], first, key == first) for key, first in smallest_linked(list(sizes), links).items()]
 
 
 def test_odd_documents_and_a_crowd_many_times_the_region_size(spark, as_if_large):
@@ -56,8 +56,7 @@ def test_sample_documents(spark):
 
 
 def test_depth_adapts_to_the_region():
-    leaves = [(1, b"aa"), (1, b"zz"), (2, b"aa"), (2, b"ab"), (2, b"ac"), (2, b"ba"), (2, b"bb"), (2, b"bc"), (2, b"ca")]
-    block = pa.table(list(map(list, zip(*leaves))), names=["root", "path"])
+    block = pa.table({"root": [1] * 2 + [2] * 7, "path": b"aa zz aa ab ac ba bb bc ca".split()})
     pairs = set(map(tuple, np.transpose(lsh_forest._prefix_neighbours(block, reach=2)).tolist()))
     assert pairs == {(1, 0), (3, 2), (4, 2), (4, 3), (6, 5), (7, 5), (7, 6), (8, 6), (8, 7)}
 

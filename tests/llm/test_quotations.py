@@ -11,6 +11,10 @@ def threads(spark, rows, **options):
     return build_conversations(messages, **options).orderBy("thread_id", "part").collect()
 
 
+def turns_of(found):
+    return [[message.turn for message in thread.messages] for thread in found]
+
+
 def test_quotes_decide_who_answers_whom(spark):
     texts = [
         "Shall we meet\non Monday?\n\nBring the maps.",
@@ -26,7 +30,7 @@ def test_quotes_decide_who_answers_whom(spark):
     ]
     rows = [(1, turn, f"r{turn}", text) for turn, text in enumerate(texts)] + [(2, 9, "r", "> Me too.\nWrong list.")]
     found = threads(spark, rows, follow_unquoted=False)
-    assert [[message.turn for message in thread.messages] for thread in found] == [[0, 2, 4], [1, 3, 6], [5], [7], [8], [9], [9]]
+    assert turns_of(found) == [[0, 2, 4], [1, 3, 6], [5], [7], [8], [9], [9]]
     assert [thread.messages[0].reply_to for thread in found] == [None, None, 0, None, None, None, None]
     assert [thread.n_quote_links for thread in found] == [2, 2, 1, 0, 0, 0, 0]
     assert found[0].text == f"<|r0|>\n{texts[0]}\n<|r2|>\nMonday suits me.\n<|r4|>\nMe too.\n"
@@ -46,12 +50,12 @@ def test_odd_rows_all_appear_once(spark):
 
 def test_long_interleaved_threads_in_one_scope(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(quotations, "RUN_BLOCK", 7)
-    rows = [(1, turn, "user", f"> Message {turn - 2}\nMessage {turn}") for turn in range(2, 26)]
+    rows = [(1, turn, "user", f"> Message {max(turn - 2, 2)}\nMessage {turn}") for turn in range(2, 26)]
     rows += [(2, turn, "user", "Again") for turn in range(20)]
-    found = threads(spark, rows[:1] + [(1, 3, "user", "> Message 2\nMessage 3")] + rows[2:], max_messages=8)
+    found = threads(spark, rows, max_messages=8)
     odd, even = [2, *range(3, 26, 2)], list(range(4, 26, 2))
     expected = [turns[start : start + 8] for turns in (odd, even, list(range(20))) for start in range(0, len(turns), 8)]
-    assert [[message.turn for message in thread.messages] for thread in found] == expected
+    assert turns_of(found) == expected
 
 
 def test_no_messages(spark):

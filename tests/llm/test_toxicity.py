@@ -54,7 +54,7 @@ def test_held_out_documents(spark):
     assert_rows([row[:1] for row in rows], sample_rows("sf0.01", "documents", "doc_id"))
     assert all(held == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, held, _, _ in rows)
     assert all(0 <= score <= 1 and predicted == (score >= 0.7) for _, _, score, predicted in rows)
-    judged = [(labels[doc_id], score, predicted) for doc_id, held, score, predicted in rows if held and doc_id in labels]
+    judged = [(labels[doc_id], *outcome) for doc_id, held, *outcome in rows if held and doc_id in labels]
     truth, scores, predictions = zip(*judged)
     caught = sum(label and predicted for label, _, predicted in judged)
     assert roc_auc(truth, scores) > 0.85 and caught >= 0.6 * sum(truth) and caught >= 0.9 * sum(predictions)
