@@ -139,7 +139,9 @@ def check_gradients(
     return from_records(train.sparkSession, records, GRADIENT_SCHEMA).withColumn("alert", gradient_alert())
 
 
-def learning_curve(train: DataFrame, test: DataFrame, epochs: int, architecture: str = DEFAULT_ARCHITECTURE) -> DataFrame:
+def learning_curve(
+    train: DataFrame, test: DataFrame, epochs: int, architecture: str = DEFAULT_ARCHITECTURE
+) -> DataFrame:
     """Train a ranker once, and return each epoch's training metrics, its printed line and the test ROC AUC after it."""
     trainer = RankerTrainer(train, architecture)
     schedule = replace(trainer.schedule, epochs=epochs)

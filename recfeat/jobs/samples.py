@@ -22,7 +22,7 @@ SAMPLE_KEY = ["user_id", "position"]
 
 @dataclass(frozen=True)
 class SampleRun:
-    """The kept ``samples``, unrounded, with the ``split`` that each was written to or null; and the ``count`` of all."""
+    """The kept ``samples``, unrounded, each with the ``split`` it was written to or null; and the ``count`` of all."""
 
     samples: DataFrame
     count: int

@@ -52,15 +52,16 @@ def learn_factors(
                 fixed = factors.get(other) or evidence.select(USER).distinct().withColumn("embedding", start)
                 background = np.nan_to_num(np.array(_spread_out(fixed).select(_outer_sums()).first()[0], float))
             solved = scratch.table(_solve(joined, side, regularization, background), "factors")
-            scratch.drop(*[factors[side]] if side in factors else [])
+            if side in factors:
+                scratch.drop(factors[side])
             factors[side], joined = solved, lookup(evidence, side, solved, how="inner")
 
         def write(side: str) -> DataFrame:
-            vectors = pairs.select(side).distinct().join(factors[side], side, "left")
+            vectors, embedding = pairs.select(side).distinct().join(factors[side], side, "left"), or_zeros("embedding")
             if side == USER:
                 typical = factors[side].select(F.when(F.count("*") > 0, aggregate_elements("avg", "embedding")))
-                vectors = vectors.withColumn("embedding", F.coalesce("embedding", typical.scalar().cast("array<float>")))
-            return write_table(vectors.withColumn("embedding", or_zeros("embedding")), f"{output}/{TABLES[side]}.parquet")
+                embedding = F.coalesce("embedding", typical.scalar().cast("array<float>"), embedding)
+            return write_table(vectors.withColumn("embedding", embedding), f"{output}/{TABLES[side]}.parquet")
 
         return concurrently(spark, lambda: write(USER), lambda: write(MOVIE))
 

@@ -32,6 +32,8 @@ ID_INPUTS = {
 }
 SIDES = ("movie_id", "user_id")
 KEY = ["name", "id"]
+# A trained shard returns one block of sums for the shared weights, and one row for each of its ids.
+RESULT_SCHEMA = f"{BLOCK_SCHEMA}, name string, id bigint, vector array<float>"
 
 
 class TrainedIds:
@@ -42,7 +44,8 @@ class TrainedIds:
             for shard, examples in from_blocks(batches):
                 for side in SIDES:
                     ids = np.setdiff1d(np.concatenate([examples[name].ravel() for name in _inputs(examples, side)]), 0)
-                    yield pa.record_batch({"holder": np.full(len(ids), shard), "name": pa.repeat(side, len(ids)), "id": ids})
+                    holder, name = pa.repeat(shard, len(ids)), pa.repeat(side, len(ids))
+                    yield pa.record_batch({"holder": holder, "name": name, "id": ids})
 
         self._shards = shards
         self._holders = checkpoint(shards.blocks.mapInArrow(list_ids, "holder bigint, name string, id bigint"))
@@ -80,7 +83,7 @@ class TrainedIds:
         count = self._shards.count
         held_rows = numbered_groups(self._holders.join(self.ids, KEY), "holder", count)
         both = numbered_groups(self._shards.blocks, "shard", count).cogroup(held_rows)
-        results = checkpoint(both.applyInArrow(train_shard, f"{BLOCK_SCHEMA}, name string, id bigint, vector array<float>"))
+        results = checkpoint(both.applyInArrow(train_shard, RESULT_SCHEMA))
         mean = aggregate_elements("avg", "vector", self._width).cast("array<float>")
         self.ids = materialize(results.where("block IS NULL").groupBy(*KEY).agg(mean.alias("vector")), "id-embeddings")
         return Shards(results.where("block IS NOT NULL").select("shard", "block")).sum(lambda _, sums: sums)

@@ -76,7 +76,9 @@ class SampleEncoder:
     def _negative(self, slot: str) -> Column:
         """With ``own_ids`` this is only a draw, by which a shard picks one of the movies that it holds."""
         seed, pair = f"{DEFAULT_SEED} {slot}", map(self._place, ("user_id", "movie_id"))
-        return random_long(seed, *pair) if self.own_ids else MOVIE_IDS.other_than(self._place(slot), seed, *pair).cast("int")
+        if self.own_ids:
+            return random_long(seed, *pair)
+        return MOVIE_IDS.other_than(self._place(slot), seed, *pair).cast("int")
 
 
 def blank_batch(names: Sequence[str]) -> Arrays:

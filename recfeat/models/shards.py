@@ -67,7 +67,8 @@ class Shards:
         shuffled = checkpoint(random_positions(checkpoint(examples), key))
         rows = shuffled.count()
         count = shard_count(rows)
-        dealt = shuffled.selectExpr("*", "position AS _draw", "1 AS _copies", f"position div {size} % {count} AS _shard")
+        shard = F.expr(f"position div {size} % {count}")
+        dealt = shuffled.withColumns({"_draw": F.col("position"), "_copies": F.lit(1), "_shard": shard})
         return cls(_gathered(dealt, examples.drop(key).columns, count), count, rows)
 
     def sum(self, summarize: Summary) -> Arrays:

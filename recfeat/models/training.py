@@ -133,7 +133,8 @@ def train(
     for epoch in range(schedule.epochs):
         tallies: Arrays = {}
         for merge in range(schedule.merges_per_epoch):
-            if sums := (run or run_plainly)(_local_steps(network, schedule, epoch, merge, shards.count, log_every), weights):
+            local_steps = _local_steps(network, schedule, epoch, merge, shards.count, log_every)
+            if sums := (run or run_plainly)(local_steps, weights):
                 changes = {name: sums.pop(name) / sums.pop(movers(name)).clip(1) for name in weights}
                 weights = {name: (old + changes[name]).astype(old.dtype) for name, old in weights.items()}
             tallies = total([tallies, sums])

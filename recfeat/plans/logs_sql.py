@@ -50,12 +50,13 @@ WITH judged AS (
     SELECT job_id, line_no, min_decrease_percent,
            coalesce(loss > (lag(loss) OVER earlier * (100 - min_decrease_percent)) / 100, false) AS stalls,
            row_number() OVER earlier AS place
-    FROM (SELECT job_id, line_no, {_reading(_ANY_LOSS)} AS loss FROM {_LINES}), (VALUES (99), (1)) t(min_decrease_percent)
+    FROM (SELECT job_id, line_no, {_reading(_ANY_LOSS)} AS loss FROM {_LINES}),
+         (VALUES (99), (1)) t(min_decrease_percent)
     WHERE loss IS NOT NULL WINDOW earlier AS (PARTITION BY job_id, min_decrease_percent ORDER BY line_no)
 ),
 lengths AS (
-    SELECT *, place - max(if(stalls, 0, place)) OVER (PARTITION BY job_id, min_decrease_percent ORDER BY place) AS length
-    FROM judged
+    SELECT *, place - max(if(stalls, 0, place)) OVER earlier AS length
+    FROM judged WINDOW earlier AS (PARTITION BY job_id, min_decrease_percent ORDER BY place)
 )
 SELECT job_id, min_decrease_percent, count(*) AS loss_count, count(*) FILTER (stalls) AS stall_count,
        max(length) AS longest_stall, min(line_no) FILTER (stalls) AS first_stall_line_no,

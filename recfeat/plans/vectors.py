@@ -61,7 +61,8 @@ def nearest_movies_by_index(
         if not (size := vectors.count()):
             return similarity.nearest_to_probe(vectors, probe, count)
         CellIndex.build(vectors.toDF("item_id", "vector"), size).write(output)
-    return similarity.nearest_to_probe(similarity.around_probe(CellIndex.read(spark, output), probe, count), probe, count)
+    nearby = similarity.around_probe(CellIndex.read(spark, output), probe, count)
+    return similarity.nearest_to_probe(nearby, probe, count)
 
 
 def nearest_movies_all(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -12,7 +12,7 @@ from recfeat.jobs.experiments import check_gradients
 from recfeat.jobs.training import train_ranker
 from recfeat.models.ranking import HeldOutMetrics, Ranker, RankerTrainer, report_test_metrics
 from recfeat.models.training import Schedule
-from recfeat.operators.logs import final_test_results, metric_readings
+from recfeat.operators.logs import METRIC_PATTERNS, final_test_results, metric_readings
 from recfeat.operators.splits import in_split
 from recfeat.plans import rankers
 from recfeat.sources.csv_files import write_csv
@@ -91,7 +91,7 @@ def test_learning_curve_is_printed_for_the_log_queries(spark, learnable, samples
     assert printed.splitlines() == [row.line for row in curve] and [row.epoch for row in curve] == [1, 2, 3, 4, 5]
     assert curve[-1].log_loss < curve[0].log_loss and curve[-1].roc_auc > curve[0].roc_auc
     assert max(row.test_roc_auc for row in curve) >= auc_to_beat
-    expected = [(row.epoch - 1, name, round(row[name], 4)) for row in curve for name in ("accuracy", "roc_auc", "pr_auc")]
+    expected = [(row.epoch - 1, name, round(row[name], 4)) for row in curve for name in METRIC_PATTERNS]
     assert_rows(metric_readings(as_job_log(spark, printed)).drop("job_id"), expected)
 
 

@@ -22,7 +22,7 @@ from recfeat.plans.features_sql import TRAINING_SAMPLES, USER_LIKE_SEQUENCES
 from recfeat.plans.splits_sql import RATINGS_TIME_SPLIT
 from recfeat.settings import HOT_GROUP_ROWS
 from recfeat.sources.csv_files import ROUNDED_SAMPLE_COLUMNS, read_csv, read_samples, write_csv
-from recfeat.sources.tables import read_table
+from recfeat.sources.tables import read_table, read_tables
 from tests.support import (
     assert_binomial,
     assert_matches_sql,
@@ -99,7 +99,8 @@ def test_embedding_job(spark, learnable, tmp_path, capsys):
 
 
 def test_embeddings_from_many_shards_are_the_same_on_any_cluster(spark, learnable, on_clusters):
-    on_one, on_many = on_clusters(lambda: learn_embeddings(read_table(spark, learnable, "ratings")).orderBy("movie_id").toArrow())
+    ratings = read_table(spark, learnable, "ratings")
+    on_one, on_many = on_clusters(lambda: learn_embeddings(ratings).orderBy("movie_id").toArrow())
     assert np.allclose(on_one["embedding"].to_pylist(), on_many["embedding"].to_pylist(), atol=1e-4)
     assert neighbourliness(learnable, on_many) >= 0.4
 
@@ -111,7 +112,8 @@ def test_embedding_lengths_are_judged_on_the_last_likes(spark, learnable, tmp_pa
     rows = sorted(tuples(recommendations.embedding_length_experiment(spark, learnable, str(tmp_path), (5, 20))))
     for length in 5, 20:
         _, ids, vectors, case_counts, hit_counts = zip(*[row for row in rows if row[0] == length])
-        assert np.shape(vectors) == (len(known), length) and spark.read.text(f"{tmp_path}/{length}").count() == len(known)
+        assert np.shape(vectors) == (len(known), length)
+        assert spark.read.text(f"{tmp_path}/{length}").count() == len(known)
         units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         order = np.argsort(3 * np.eye(len(ids)) - (units @ units.T).round(9), kind="stable")[:, :20]
         similar = dict(zip(known, np.array(ids)[order]))
@@ -213,11 +215,12 @@ def test_final_recommendations_put_held_out_likes_first(spark, learnable, tmp_pa
 
 
 def test_ranking_improves_on_the_order_of_recall(spark, learnable):
-    ratings, *others = (read_table(spark, learnable, name) for name in ("ratings", "movies", "user_vectors", "movie_vectors"))
+    ratings, *others = read_tables(spark, learnable, "ratings", "movies", "user_vectors", "movie_vectors")
     candidates = recommend(ratings.where("(user_id + movie_id) % 5 != 0"), *others, count=20)
     recall_rank = "row_number() OVER (PARTITION BY user_id ORDER BY recall_score DESC)"
     rows, (_, held_out) = tuples(candidates.selectExpr("user_id", "movie_id", "rank", recall_rank)), pairs(learnable)
-    ranked, recalled = (np.mean([held_out[row[:2]] for row in rows if row[:2] in held_out and row[by] <= 10]) for by in (2, 3))
+    rated = [row for row in rows if row[:2] in held_out]
+    ranked, recalled = (np.mean([held_out[row[:2]] for row in rated if row[by] <= 10]) for by in (2, 3))
     assert ranked > recalled + 0.02
 
 
