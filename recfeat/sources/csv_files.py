@@ -75,8 +75,10 @@ def read_samples(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
     names = [_column_name(title) for title in header]
     schema = StructType([StructField(title, declared.get(name, StringType())) for title, name in zip(header, names)])
     samples = read_csv(spark, path, schema, multiLine=multi_line, mode="DROPMALFORMED", enforceSchema=False)
+    # Under plain aliases, the optimiser would derive the filter below for every mix of old and new names.
+    renamed = samples.toDF(*names).selectExpr("inline(array(struct(*)))")
     # Spark checks only the fields that a query uses. Dropping the lines without any value uses them all.
-    return samples.toDF(*names).dropna(how="all")
+    return renamed.dropna(how="all")
 
 
 def load_sample_folders(spark: SparkSession, root: str) -> DataFrame:
