@@ -7,9 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from recfeat.workspace import numbered_groups
+from recfeat.arrow import to_numpy
+from recfeat.workspace import numbered_groups, task_slots
 
 CELL = "cell"
+# Visitors are dealt into smaller parts to fill the cluster, but members are not copied for fewer than these.
+MIN_LANE_VISITORS = 1_000
 
 
 def meet_in_tiles(
@@ -19,28 +22,22 @@ def meet_in_tiles(
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
     tile_rows: int,
-    visitor_rows: int | None = None,
 ) -> DataFrame:
     """Apply ``compare(visitors, members)`` so that each visitor meets each member of its ``cell`` exactly once.
 
-    Both sides of a cell are dealt into parts of about ``tile_rows`` rows by a hash of ``key``, and a tile is
-    one part of each. However crowded a cell is, it therefore spreads over tasks of bounded memory. The caller
-    must bound the number of cells, and should pass stored tables, as both sides are counted first.
-    ``visitor_rows`` gives the visitors' parts another size.
+    By a hash of ``key``, a cell's visitors are dealt into lanes and its members into blocks of up to about
+    ``tile_rows`` rows, and a tile is one of each. However crowded a cell is, it therefore spreads over tasks of
+    bounded memory. The caller must bound the number of cells, and should pass stored tables, which are read twice.
     """
+    spark = members.sparkSession
     sides = visitors.select(CELL, F.lit(True).alias("visits")).union(members.select(CELL, F.lit(False)))
-    cells = (
-        sides.groupBy(CELL)
-        .agg(
-            F.ceil(F.count_if("visits") / (visitor_rows or tile_rows)).alias("_lanes"),
-            F.ceil(F.count_if(~F.col("visits")) / tile_rows).alias("_blocks"),
-        )
-        .where("_lanes > 0 AND _blocks > 0")
-        .toArrow()
-        .sort_by(CELL)
-    )
-    tiles = cells["_lanes"].to_numpy() * cells["_blocks"].to_numpy()
-    grid = F.broadcast(members.sparkSession.createDataFrame(cells.append_column("_first", [np.cumsum(tiles) - tiles])))
+    counted = sides.groupBy(CELL).agg(F.count_if("visits"), F.count_if(~F.col("visits"))).toArrow().sort_by(CELL)
+    cells, visitor_counts, member_counts = map(to_numpy, counted.columns)
+    lane_rows = min(tile_rows, max(MIN_LANE_VISITORS, -(-visitor_counts.sum() // task_slots(spark))))
+    lanes, blocks = -(-visitor_counts // lane_rows), -(-member_counts // tile_rows)
+    tiles = lanes * blocks
+    layout = pa.table({CELL: cells, "_lanes": lanes, "_blocks": blocks, "_first": np.cumsum(tiles) - tiles})
+    grid = F.broadcast(spark.createDataFrame(layout.filter(tiles > 0)))
 
     def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         copies = (
