@@ -88,7 +88,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``ids``, and the ``offsets`` at which attention should start afresh."""
     ids = F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)")
-    return packed.groupBy("sequence_id").agg(ids.alias("ids"), F.sort_array(F.collect_list("offset")).alias("offsets"))
+    placed = packed.where(F.isnotnull("sequence_id"))
+    return placed.groupBy("sequence_id").agg(ids.alias("ids"), F.sort_array(F.collect_list("offset")).alias("offsets"))
 
 
 def _range_sort(rows: DataFrame, scratch: Scratch) -> DataFrame:
