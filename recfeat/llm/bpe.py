@@ -13,12 +13,14 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from recfeat.arrow import to_numpy
 from recfeat.llm.slabs import slabs
 from recfeat.llm.tables import or_empty
 from recfeat.workspace import shuffle_width, spread
@@ -27,9 +29,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 # Longer texts are cut into segments of about this many bytes, which different tasks encode.
 SEGMENT_BYTES = 1 << 16
-# These bound a task's memory: the fragments that it merges at once, and those that it remembers.
-MERGED_AT_ONCE = 2_000
-REMEMBERED_FRAGMENTS = 400_000
+# A task encodes this much text at once. The more it is, the more of its fragments repeat.
+SLAB_BYTES = 6 << 20
+# Nearly all fragments are such plain words, which the tokenizer's pattern would not split any further.
+PLAIN_WORD, PLAIN_WORD_BYTES = r"^ ?\p{L}+$", 32
 
 # The bytes that a byte-level vocabulary writes as themselves; the others are written from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -37,21 +40,30 @@ WHITE_SPACE = [character for character in map(chr, range(0x3001)) if character.i
 
 
 class Codec:
-    """A byte-level BPE vocabulary, and the pairs of bytes at which it lets a text be cut."""
+    """A byte-level BPE vocabulary, and the pairs of bytes at which it lets a text be cut.
 
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+    It is read from a tokenizer file, by default the one in the folder ``TOKENIZER_DIR``, and travels with the tasks.
+    """
+
+    def __init__(self, path: str | None = None) -> None:
+        parsed = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_bytes())
+        _require_plain_byte_level(parsed)
+        self._definition = json.dumps(parsed | {"truncation": None, "padding": None})
+        self._tokenizer = None
 
+        vocabulary = parsed["model"]["vocab"]
         unprintable = dict(enumerate((byte for byte in range(256) if byte not in PRINTABLE_BYTES), start=0x100))
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        spelled = {number: token.translate(unprintable).encode("latin-1") for token, number in vocabulary.items()}
-        spelled |= {number: added.content.encode() for number, added in self.tokenizer.get_added_tokens_decoder().items()}
+        numbers = {token.translate(unprintable).encode("latin-1"): number for token, number in vocabulary.items()}
+        self._byte_ids = np.array([numbers[bytes([byte])] for byte in range(256)])
+        self._added = {added["id"]: added["content"] for added in parsed["added_tokens"]}
+        spelled = {number: token for token, number in numbers.items()} | self._added
         self.tokens = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)], pa.large_binary())
         self.forced = _forced_pairs(self.tokens)
 
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in parsed["model"]["merges"]]
+        self._ranked_pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in merges])
+        self._merged_ids = np.array([vocabulary[left + right] for left, right in merges])
+
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """For each of the bytes, and for their end, whether a fragment starts there."""
         starts = np.ones(len(data) + 1, bool)
@@ -65,7 +77,7 @@ class Codec:
         starts[bounds] = True
         edges = np.flatnonzero(starts)
         fragments = _split(data, edges, pa.large_string()).dictionary_encode()
-        ids = self._merge(fragments.dictionary.to_pylist()).take(fragments.indices)
+        ids = self._encode_fragments(fragments.dictionary).take(fragments.indices)
         return _concatenate(ids, np.searchsorted(edges, bounds))
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -75,15 +87,44 @@ class Codec:
         texts = _concatenate(tokens, bounds // ID_TYPE.itemsize)
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    def _merge(self, fragments: list[str]) -> pa.Array:
-        if len(self._known) > REMEMBERED_FRAGMENTS:
-            self._known.clear()
-        new = [fragment for fragment in fragments if fragment not in self._known]
-        for start in range(0, len(new), MERGED_AT_ONCE):
-            some = new[start : start + MERGED_AT_ONCE]
-            for fragment, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._known[fragment] = np.array(encoding.ids, ID_TYPE).tobytes()
-        return pa.array([self._known[fragment] for fragment in fragments], pa.large_binary())
+    def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
+        """Plain words are merged here. The others are left to the tokenizer, for its pattern and special tokens."""
+        is_plain = to_numpy(pc.match_substring_regex(fragments, PLAIN_WORD))
+        is_plain &= to_numpy(pc.binary_length(fragments)) <= PLAIN_WORD_BYTES
+        for added in self._added.values():
+            is_plain &= ~to_numpy(pc.match_substring(fragments, added))
+
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition)
+        others = [
+            np.array(self._tokenizer.encode_batch_fast([fragment], add_special_tokens=False)[0].ids, ID_TYPE).tobytes()
+            for fragment in fragments.filter(~is_plain).to_pylist()
+        ]
+        ids = pa.concat_arrays([pa.array(others, pa.large_binary()), self._merge(fragments.filter(is_plain))])
+        return ids.take(np.where(is_plain, len(others) + is_plain.cumsum(), (~is_plain).cumsum()) - 1)
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Apply the merges. All words of one length make their best merge at once, and join the next shorter ones."""
+        data, bounds = _flat(words)
+        lengths, merged = np.diff(bounds), np.full((len(words), PLAIN_WORD_BYTES), -1, np.int32)
+        rows, ids = np.empty(0, int), np.empty((0, PLAIN_WORD_BYTES), int)
+        for length in range(PLAIN_WORD_BYTES, 0, -1):
+            joining = np.flatnonzero(lengths == length)
+            rows = np.concatenate([rows, joining])
+            ids = np.concatenate([ids, self._byte_ids[data[bounds[joining, None] + np.arange(length)]]])
+            # A pair without a merge has the rank -1, which is the highest unsigned number.
+            ranks = np.full(ids.shape, -1)
+            pairs = ids[:, :-1] << 32 | ids[:, 1:]
+            ranks[:, :-1] = self._ranked_pairs.get_indexer(pairs.ravel()).reshape(pairs.shape)
+            places = ranks.view(np.uint64).argmin(1)
+            best = ranks[np.arange(len(rows)), places]
+            merged[rows[best < 0], :length] = ids[best < 0]
+            rows, ids, places, best = (values[best >= 0] for values in (rows, ids, places, best))
+            ids = np.where(np.arange(length - 1) < places[:, None], ids[:, :-1], ids[:, 1:])
+            ids[np.arange(len(rows)), places] = self._merged_ids[best]
+        ends = np.r_[0, np.count_nonzero(merged >= 0, axis=1).cumsum()] * ID_TYPE.itemsize
+        return _split(merged[merged >= 0].astype(ID_TYPE), ends, pa.large_binary())
 
 
 def encode(
@@ -98,11 +139,11 @@ def encode(
     pass through, other columns are ignored, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    definition = _share_definition(spark, tokenizer)
+    codec = Codec(tokenizer)
     outputs = {"ids": "binary", "decoded": "string"} if round_trip else {"ids": "binary"}
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codec, slab in _with_codec(batches, "text", definition):
+        for slab in slabs(batches, "text", SLAB_BYTES):
             ids = codec.encode(slab["text"])
             result = slab.drop_columns("text").append_column("ids", ids)
             yield result.append_column("decoded", codec.decode(ids)) if round_trip else result
@@ -114,7 +155,7 @@ def encode(
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     is_long = F.octet_length("text") > segment_bytes
     segments = (
-        _segments(texts.where(is_long), definition, segment_bytes)
+        _segments(texts.where(is_long), codec, segment_bytes)
         .repartition(shuffle_width(spark), "doc_id", "digest", "segment")
         .groupBy("doc_id", "digest", "segment", "text")
         .agg(F.count("*").alias("copies"))
@@ -133,21 +174,21 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     Null ids give an empty text, ids beyond the vocabulary give nothing, and broken characters become U+FFFD.
     """
-    definition = _share_definition(encoded.sparkSession, tokenizer)
+    codec = Codec(tokenizer)
     rows = encoded.drop("text").withColumn("ids", F.coalesce("ids", F.lit(b"")))
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codec, slab in _with_codec(batches, "ids", definition):
+        for slab in slabs(batches, "ids"):
             yield slab.drop_columns("ids").append_column("text", codec.decode(slab["ids"]))
 
     return rows.mapInArrow(decode_batches, rows.drop("ids").withColumn("text", F.lit(None).cast("string")).schema)
 
 
-def _segments(texts: DataFrame, definition: Broadcast, segment_bytes: int) -> DataFrame:
+def _segments(texts: DataFrame, codec: Codec, segment_bytes: int) -> DataFrame:
     """Cut each text at the first forced boundary after every ``segment_bytes`` bytes."""
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codec, slab in _with_codec(batches, "text", definition):
+        for slab in slabs(batches, "text", SLAB_BYTES):
             for row in range(len(slab)):
                 data, _ = _flat(slab["text"][row : row + 1])
                 cuts = np.flatnonzero(codec.cuts(data))
@@ -160,10 +201,7 @@ def _segments(texts: DataFrame, definition: Broadcast, segment_bytes: int) -> Da
     return keyed.mapInArrow(cut_batches, keyed.withColumn("segment", F.lit(0)).schema)
 
 
-def _share_definition(spark: SparkSession, path: str | None) -> Broadcast:
-    """Broadcast a tokenizer file, whose size does not depend on the data, if cutting keeps its results."""
-    definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
-    parsed = json.loads(definition)
+def _require_plain_byte_level(parsed: dict) -> None:
     model, splitter = parsed["model"], parsed["pre_tokenizer"] or {}
     needs_context = [
         parsed["normalizer"],
@@ -173,7 +211,6 @@ def _share_definition(spark: SparkSession, path: str | None) -> Broadcast:
     ]
     if "merges" not in model or splitter.get("type") != "ByteLevel" or any(needs_context):
         raise ValueError("only plain byte-level BPE tokenizers can be cut at forced boundaries")
-    return spark.sparkContext.broadcast(definition)
 
 
 def _forced_pairs(tokens: pa.Array) -> np.ndarray:
@@ -190,18 +227,6 @@ def _forced_pairs(tokens: pa.Array) -> np.ndarray:
     return forced
 
 
-def _with_codec(
-    batches: Iterator[pa.RecordBatch], column: str, definition: Broadcast
-) -> Iterator[tuple[Codec, pa.RecordBatch]]:
-    """A task's rows in slabs, with a codec that a task without rows never loads."""
-    # Spark already runs a task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    codec = None
-    for slab in slabs(batches, column):
-        codec = codec or Codec(definition.value)
-        yield codec, slab
-
-
 def _flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values in a row, and where each value starts and the last one ends."""
     values = values.cast(pa.large_binary())

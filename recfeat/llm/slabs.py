@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 SLAB_BYTES = 1 << 20
 
 
-def slabs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """All rows again, in runs that hold about ``SLAB_BYTES`` of a column without nulls."""
+def slabs(batches: Iterable[pa.RecordBatch], column: str, slab_bytes: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
+    """All rows again, in runs that hold about ``slab_bytes`` of a column without nulls."""
     for batch in batches:
-        numbers = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // SLAB_BYTES
+        numbers = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // slab_bytes
         for start, end in pairwise([*np.unique(numbers, return_index=True)[1], len(batch)]):
             yield batch.slice(start, end - start)
