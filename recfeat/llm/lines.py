@@ -10,6 +10,7 @@ Only those lines have their sets stored and are paired up.
 
 from fractions import Fraction
 from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,12 +20,13 @@ from recfeat.functions.draws import fingerprint
 from recfeat.functions.hints import let
 from recfeat.operators.joins import hot_key_fanouts, lookup
 from recfeat.operators.ordering import top_per_group
-from recfeat.workspace import Scratch, materialize, spread
+from recfeat.workspace import Scratch, default_settings, materialize, spread
 
 # Besides the space, these separate the words of a line.
 BLANKS = "\t\x0b\x0c\r"
-# Words are counted in this many hashed buckets, which bounds the table of rarities that every task gets.
-RARITY_BUCKETS = 1 << 20
+# Words are counted by this many bits of their hash, which bounds the table of rarities that every task gets.
+RARITY_BITS = 18
+FAST_AGGREGATION_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 RARITY_STEPS_PER_DOUBLING = 2.5
 # A parity sketch covers the words whose hashes have all of some bits, in lines with more than so many words.
 PARITY_SKETCHES = {"whole": (0, 0), "half": (64, 64), "other_half": (128, 160), "quarter": (192, 160)}
@@ -46,87 +48,107 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    removed = _removed_lines(docs.select("doc_id", "text"), Fraction(threshold).limit_denominator(10_000))
-    numbers = F.coalesce(removed["numbers"], F.array().cast("array<int>"))
-    lines = F.split(docs["text"], "\n")
+    novel = _novel_lines(docs.select("doc_id", "text"), Fraction(threshold).limit_denominator(10_000))
 
-    def kept_text(all_lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), numbers)
-        return F.array_join(F.transform(kept, lambda number: F.get(all_lines, number)), "\n")
+    def shortened(lines: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+        worded = F.filter(numbers, lambda number: F.get(lines, number).rlike(f"[^ {BLANKS}]"))
 
-    results = {
-        "text": F.when(F.size(numbers) > 0, let(lines, kept_text)).otherwise(docs["text"]),
-        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
-        "removed_lines": numbers,
-    }
-    joined = docs.join(removed, _document() == removed["document"], "left")
-    return joined.withColumns(results).drop(removed["document"], removed["numbers"])
+        def without(removed: Column) -> Column:
+            kept = F.transform(F.array_except(numbers, removed), lambda number: F.get(lines, number))
+            return F.struct(F.array_join(kept, "\n").alias("text"), F.size(lines).alias("n"), removed.alias("removed"))
 
+        return let(F.array_except(worded, F.coalesce("numbers", F.array())), without)
 
-def _removed_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sorted line ``numbers`` that each ``document`` loses, if it loses any."""
-    with Scratch(docs.sparkSession) as scratch:
-        rarities = _count_rarities(spread(docs))
-        lines = spread(docs).select(_document().alias("document"), F.posexplode(_normal_lines()).alias("number", "line"))
-        summaries = scratch.table(_summarise(lines, rarities, threshold).drop("words"), "line-summaries")
+    # The input's columns are set aside, so that none can clash with those used here.
+    row = F.struct("*").withField("text", F.lit(None).cast("string"))
+    result = F.col("result")
+    return (
+        docs.select(_document().alias("document"), "text", row.alias("row"))
+        .join(novel, "document", "left")
+        .select("row", F.when(F.isnotnull("text"), let(F.split("text", "\n"), shortened)).alias("result"))
+        .select(
+            F.col("row")
+            .withField("text", result["text"])
+            .withField("n_lines", F.coalesce(result["n"], F.lit(0)))
+            .withField("removed_lines", F.coalesce(result["removed"], F.array()))
+            .alias("row")
+        )
+        .select("row.*")
+    )
 
-        by_set = summaries.groupBy("line_set").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-        firsts = scratch.table(by_set, "first-lines")
-        repeated = firsts.where("copies > 1").drop("copies")
-        copies = lookup(summaries.select("line_set", "place"), "line_set", repeated, how="inner").where("place != first")
 
-        suspects = firsts.join(_sets_with_candidates(summaries, threshold), "line_set", "left_semi")
-        suspect_lines = _lines_at(docs, scratch.table(_by_document(suspects.select("first.*")), "suspect-places"))
-        suspect_sets = _summarise(suspect_lines, rarities, threshold).drop("line_set")
-        similar = _later_matches(scratch.table(suspect_sets, "suspect-sets"), threshold, scratch)
-        return materialize(_by_document(copies.select("place.*").union(similar.select("place.*"))), "removed-lines")
+def _novel_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``numbers`` of those lines of each ``document`` that have words and match no earlier line."""
+    with Scratch(docs.sparkSession) as scratch:
+        texts = spread(docs)
+        rarities = _count_rarities(texts)
+        lines = texts.select(_document().alias("document"), F.posexplode(_normal_lines()).alias("number", "line"))
+        # Of equal sets only the first goes on, and it is found before the shuffle: no line is too common.
+        summaries = _summarise(lines, rarities, threshold)
+        by_set = summaries.groupBy(*summaries.drop("place", "words").columns).agg(F.min("place").alias("place"))
+        numbered = by_set.drop("high", "low").withColumn("line_id", F.monotonically_increasing_id())
+        firsts = scratch.table(numbered, "first-lines")
+
+        suspects = firsts.join(_lines_with_candidates(firsts, threshold), "line_id", "left_semi")
+        suspect_lines = _lines_at(docs, scratch.table(_by_document(suspects), "suspect-places"))
+        suspect_sets = scratch.table(_summarise(suspect_lines, rarities, threshold).drop("high", "low"), "suspect-sets")
+        similar = _by_document(_later_matches(suspect_sets, threshold, scratch)).toDF("document", "similar")
+        novel = F.array_except("numbers", F.coalesce("similar", F.array())).alias("numbers")
+        return materialize(_by_document(firsts).join(similar, "document", "left").select("document", novel), "novel")
 
 
 def _document() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def _by_document(places: DataFrame) -> DataFrame:
-    return places.groupBy("document").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+def _by_document(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("place.document").agg(F.collect_list("place.number").alias("numbers"))
 
 
 def _normal_lines() -> Column:
     """The lines of ``text`` in lower case, with spaces as their only blanks: splitting at those needs no regex."""
-    return F.split(reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), BLANKS, F.lower("text")), "\n")
+    text = F.col("text")
+    spaced = reduce(lambda so_far, blank: F.replace(so_far, F.lit(blank), F.lit(" ")), BLANKS, text)
+    return F.split(F.lower(F.when(reduce(or_, map(text.contains, BLANKS)), spaced).otherwise(text)), "\n")
 
 
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Read the lines with the given ``numbers`` of each ``document`` again."""
-    wanted = docs.select(_document().alias("document"), "text").join(places, "document").dropDuplicates(["document"])
 
     def pick(lines: Column) -> Column:
-        return F.transform("numbers", lambda number: F.struct(number.alias("number"), F.get(lines, number).alias("line")))
+        return F.transform("numbers", lambda number: F.struct(number, F.get(lines, number)))
 
-    return wanted.select("document", F.inline(let(_normal_lines(), pick)))
+    # Texts stream past the few numbers of their partition, and are not sorted.
+    wanted = docs.select(_document().alias("document"), "text").join(places.hint("shuffle_hash"), "document")
+    return wanted.select("document", F.inline(let(_normal_lines(), pick)).alias("number", "line")).distinct()
 
 
-def _count_rarities(docs: DataFrame) -> bytes:
-    """Count all words of the corpus: one byte per bucket, which grows with the logarithm of its count."""
+def _count_rarities(docs: DataFrame) -> Column:
+    """Count all words of the corpus: a constant array whose entries grow with the logarithm of a bucket's count."""
     words = docs.select(F.explode(_normal_lines()).alias("line")).select(F.explode(F.split("line", " ")).alias("word"))
     rarity = F.least(F.log2(F.count("*")) * RARITY_STEPS_PER_DOUBLING, F.lit(127)).cast("byte")
-    counted = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).agg(rarity.alias("rarity")).toArrow()
-    rarities = np.zeros(RARITY_BUCKETS, np.int8)
+    with default_settings(docs.sparkSession, {FAST_AGGREGATION_BITS: str(RARITY_BITS)}):
+        counted = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).agg(rarity.alias("rarity")).toArrow()
+    rarities = np.zeros(1 << RARITY_BITS, np.int8)
     rarities[counted["bucket"].to_numpy()] = counted["rarity"].to_numpy()
-    return rarities.tobytes()
+    return F.split(F.lit(",".join(map(str, rarities.tolist()))), ",").cast("array<bigint>")
 
 
 def _bucket(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(RARITY_BUCKETS - 1).cast("int")
+    return word_hash.bitwiseAND((1 << RARITY_BITS) - 1).cast("int")
 
 
-def _summarise(lines: DataFrame, rarities: bytes, threshold: Fraction) -> DataFrame:
+def _summarise(lines: DataFrame, rarities: Column, threshold: Fraction) -> DataFrame:
     """For each line with words: its ``place``, its ``words`` rarest first, and what the filters need to know."""
 
     def sort_key(word_hash: Column) -> Column:
-        rarity = F.ascii(F.substring(F.lit(rarities), _bucket(word_hash) + 1, 1).cast("string"))
-        return F.shiftleft(rarity.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+        rarity = F.coalesce(F.get(rarities, _bucket(word_hash)), F.lit(0))
+        return F.shiftleft(rarity, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
-    hashes = F.transform(F.array_remove(F.split("line", " "), ""), lambda word: F.xxhash64(word))
+    line = F.col("line")
+    tidy = F.trim(F.when(line.contains("  "), F.regexp_replace(line, "  +", " ")).otherwise(line))
+    hashes = F.transform(F.split(tidy, " "), lambda word: F.xxhash64(word))
     words = F.sort_array(F.array_distinct(F.transform(hashes, sort_key)))
     size = F.size("words").cast("long")
     may_miss = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
@@ -135,7 +157,7 @@ def _summarise(lines: DataFrame, rarities: bytes, threshold: Fraction) -> DataFr
         .select(F.struct("document", "number").alias("place"), words.alias("words"))
         .select(
             "*",
-            fingerprint("words").alias("line_set"),
+            *[fingerprint("words")[half].alias(half) for half in ("high", "low")],
             size.alias("size"),
             F.slice("words", 1, (may_miss + 1).cast("int")).alias("prefix"),
             *[F.when(size > longer, _parity(bits)).alias(name) for name, (bits, longer) in PARITY_SKETCHES.items()],
@@ -177,20 +199,19 @@ def _postings(summaries: DataFrame, *columns: str) -> DataFrame:
     return summaries.select(*columns, "size", *PARITY_SKETCHES, F.posexplode("prefix").alias("position", "word"))
 
 
-def _sets_with_candidates(summaries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every ``line_set`` that passes the filters with another one. A semi-join stops at the first such partner.
+def _lines_with_candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every ``line_id`` that passes the filters with another one. A semi-join stops at the first such partner.
 
     Words under which more lines stand than one task should get are not joined: all their lines are returned.
     """
-    postings = _postings(summaries.drop("place").distinct(), "line_set")
-    all_postings = _postings(summaries, "line_set")
-    crowded = summaries.select("line_set").limit(0)
-    hot_words = hot_key_fanouts(all_postings.select("word"), "word")
+    postings = _postings(lines, "line_id")
+    crowded = postings.limit(0)
+    hot_words = hot_key_fanouts(postings.select("word"), "word")
     if hot_words is not None:
-        crowded = all_postings.join(hot_words, "word", "left_semi").select("line_set")
-        postings = postings.join(hot_words, "word", "left_anti")
-    paired = _may_match(threshold) & (F.col("x.line_set") != F.col("y.line_set"))
-    return postings.alias("x").join(postings.alias("y"), paired, "left_semi").select("line_set").union(crowded).distinct()
+        crowded, postings = (postings.join(hot_words, "word", how) for how in ("left_semi", "left_anti"))
+    paired = _may_match(threshold) & (F.col("x.line_id") != F.col("y.line_id"))
+    partnered = postings.alias("x").join(postings.alias("y"), paired, "left_semi")
+    return partnered.select("line_id").union(crowded.select("line_id")).distinct()
 
 
 def _later_matches(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
@@ -206,7 +227,9 @@ def _later_matches(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> Da
     return settled.union(_verified(postings.join(settled, "place", "left_anti"), postings, sets, threshold, scratch))
 
 
-def _verified(later: DataFrame, earlier: DataFrame, sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+def _verified(
+    later: DataFrame, earlier: DataFrame, sets: DataFrame, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
     """The places in the postings ``later`` that reach the threshold with an earlier place in ``earlier``."""
     # Lines that share a word just before this one have met already.
     meeting = _may_match(threshold) & (F.col("x.place") > F.col("y.place")) & ~F.arrays_overlap("x.before", "y.before")
