@@ -196,7 +196,8 @@ def _may_match(threshold: Fraction) -> Column:
 
 
 def _postings(summaries: DataFrame, *columns: str) -> DataFrame:
-    return summaries.select(*columns, "size", *PARITY_SKETCHES, F.posexplode("prefix").alias("position", "word"))
+    """One row per prefix word. In the stored order of the columns, both sides of a self-join share one shuffle."""
+    return summaries.select("size", *PARITY_SKETCHES, *columns, F.posexplode("prefix").alias("position", "word"))
 
 
 def _lines_with_candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
