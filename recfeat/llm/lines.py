@@ -13,9 +13,11 @@ from functools import reduce
 from operator import or_
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recfeat.arrow import to_lists
 from recfeat.functions.draws import fingerprint
 from recfeat.functions.hints import let
 from recfeat.operators.joins import hot_key_fanouts, lookup
@@ -82,7 +84,7 @@ def _novel_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``numbers`` of those lines of each ``document`` that have words and match no earlier line."""
     with Scratch(docs.sparkSession) as scratch:
         texts = spread(docs)
-        rarities = _count_rarities(texts)
+        rarities = scratch.table(_count_rarities(texts), "rarities")
         lines = texts.select(_document().alias("document"), F.posexplode(_normal_lines()).alias("number", "line"))
         # Of equal sets only the first goes on, and it is found before the shuffle: no line is too common.
         summaries = _summarise(lines, rarities, threshold)
@@ -124,26 +126,26 @@ def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     return wanted.select("document", F.inline(let(_normal_lines(), pick)).alias("number", "line")).distinct()
 
 
-def _count_rarities(docs: DataFrame) -> Column:
-    """Count all words of the corpus: a constant array whose entries grow with the logarithm of a bucket's count."""
+def _count_rarities(docs: DataFrame) -> DataFrame:
+    """Count all words of the corpus: one array, whose entries grow with the logarithm of a bucket's count."""
     words = docs.select(F.explode(_normal_lines()).alias("line")).select(F.explode(F.split("line", " ")).alias("word"))
     rarity = F.least(F.log2(F.count("*")) * RARITY_STEPS_PER_DOUBLING, F.lit(127)).cast("byte")
     with default_settings(docs.sparkSession, {FAST_AGGREGATION_BITS: str(RARITY_BITS)}):
         counted = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).agg(rarity.alias("rarity")).toArrow()
     rarities = np.zeros(1 << RARITY_BITS, np.int8)
     rarities[counted["bucket"].to_numpy()] = counted["rarity"].to_numpy()
-    return F.split(F.lit(",".join(map(str, rarities.tolist()))), ",").cast("array<bigint>")
+    return docs.sparkSession.createDataFrame(pa.table({"rarities": to_lists(rarities[None])}))
 
 
 def _bucket(word_hash: Column) -> Column:
     return word_hash.bitwiseAND((1 << RARITY_BITS) - 1).cast("int")
 
 
-def _summarise(lines: DataFrame, rarities: Column, threshold: Fraction) -> DataFrame:
+def _summarise(lines: DataFrame, rarities: DataFrame, threshold: Fraction) -> DataFrame:
     """For each line with words: its ``place``, its ``words`` rarest first, and what the filters need to know."""
 
     def sort_key(word_hash: Column) -> Column:
-        rarity = F.coalesce(F.get(rarities, _bucket(word_hash)), F.lit(0))
+        rarity = F.coalesce(F.get("rarities", _bucket(word_hash)).cast("long"), F.lit(0))
         return F.shiftleft(rarity, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
     line = F.col("line")
@@ -154,6 +156,8 @@ def _summarise(lines: DataFrame, rarities: Column, threshold: Fraction) -> DataF
     may_miss = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
     return (
         lines.where(F.trim("line") != "")
+        # Unlike a literal, a subquery's value is not spelled out in every description of the plan.
+        .withColumn("rarities", rarities.scalar())
         .select(F.struct("document", "number").alias("place"), words.alias("words"))
         .select(
             "*",
