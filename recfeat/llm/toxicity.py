@@ -99,8 +99,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     with Scratch(spark) as scratch:
         drawn = F.broadcast(_drawn_labels(labels, training.sample_rows))
         labelled = docs.select("doc_id", "text").join(drawn, "doc_id")
-        texts = labelled.select(or_empty("text").alias("text"), "toxic").repartition(task_slots(spark), "text")
-        sample = scratch.table(texts.groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled-texts")
+        texts = labelled.groupBy(or_empty("text").alias("text")).agg(F.max("toxic").alias("toxic"))
+        sample = scratch.table(texts.repartition(task_slots(spark)), "labelled-texts")
         clean_count, toxic_count = sample.agg(*[F.count_if(F.col("toxic") == label) for label in (0, 1)]).first()
         if not clean_count or not toxic_count:
             return ToxicityModel({}, 0.0)
