@@ -42,7 +42,7 @@ NEUTRAL_TERM = "some"
 WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"[.!?\n]+")
 STEM_LENGTHS = range(4, 8)
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 16
 # A feature is learned only if toxic texts hold it this many times as often, with this log-likelihood ratio.
 MIN_LIFT = 2.0
 MIN_EVIDENCE = 3.5
@@ -74,16 +74,17 @@ class ToxicityModel:
 
         Null and empty texts get the lowest score, equal texts equal ones, and an empty table stays empty.
         """
-        weights = dict(self.weights)
+        weights, start = dict(self.weights), STEM_LENGTHS[0]
+        # Most words start like no feature at all.
+        known_starts = {feature[:start] for feature in weights}
 
-        @F.arrow_udf("double")
-        def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            @lru_cache(REMEMBERED_WORDS)
-            def weight(word: str) -> float:
-                return sum(weights.get(feature, 0.0) for feature in _features(word))
+        def total_weight(text: str) -> float:
+            words = [word for word in _words(text) if word[:start] in known_starts]
+            return math.fsum(weights.get(feature, 0.0) for word in words for feature in _features(word))
 
-            for texts in batches:
-                yield pa.array([math.fsum(map(weight, _words(text.as_py()))) for text in texts], pa.float64())
+        @F.arrow_udf("double")
+        def evidence(texts: pa.Array) -> pa.Array:
+            return pa.array([total_weight(text.as_py()) for text in texts], pa.float64())
 
         return spread(docs).withColumn("score", 1 / (1 + F.exp(-self.bias - evidence(or_empty("text")))))
 
@@ -133,7 +134,7 @@ def _telling_features(sample: DataFrame, clean_count: int, toxic_count: int, lim
     """The features that lean most clearly towards the toxic texts, with the log-likelihood ratio of that."""
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features_of = lru_cache(REMEMBERED_WORDS // 4)(_features)
+        features_of = lru_cache(REMEMBERED_WORDS)(_features)
         for slab in slabs(batches, "text"):
             holders = Counter(), Counter()
             for text, label in zip(slab["text"].to_pylist(), slab["toxic"].to_pylist()):
