@@ -7,6 +7,8 @@ In every stage a null text counts as empty, texts of any length are read whole,
 empty table gives an empty result. Extra columns are carried along whatever their names, until packing drops them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from recfeat.llm.lsh_forest import near_duplicates
 from recfeat.llm.packing import cut_pieces, pack
 from recfeat.llm.queries import TOXIC_FROM, toxicity_model
 from recfeat.llm.tables import read_corpus
-from recfeat.workspace import materialize
+from recfeat.session import build_session
+from recfeat.workspace import materialize, remove_own_folders
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,9 +68,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Write the packed pieces of a data folder's documents to a new folder, and remove the scratch tables."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--data-dir", required=True)
+    parser.add_argument("--output", required=True)
+    options = parser.parse_args()
+    spark = build_session()
+    try:
+        run(spark, options.data_dir).write.parquet(options.output)
+    finally:
+        remove_own_folders(spark)
+
+
 def _with_row(docs: DataFrame, *blanked: str) -> DataFrame:
     """``doc_id`` and ``text``, with all columns set aside in ``row``, where no result can replace them."""
     row = F.struct("*")
     for name in blanked:
         row = row.withField(name, F.lit(None).cast("string"))
     return docs.select("doc_id", "text", row.alias("row"))
+
+
+if __name__ == "__main__":
+    main()
