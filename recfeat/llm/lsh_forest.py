@@ -201,11 +201,13 @@ def _sketch(texts: DataFrame, forest: Forest, wanted: str) -> DataFrame:
             sets = [_shingles(text, forest.shingle_words) for text in slab["text"].cast(pa.binary()).to_pylist()]
             values = np.stack([min_hashes(shingles) for shingles in sets])
             prefixes = values.reshape(len(sets), forest.trees, forest.least_depth)
+            # Beyond a root, one byte of each value is enough to sort by.
+            signatures = (_combine(values[..., None]) >> 56).astype(np.uint8)
             columns = {
                 "set_hash": lambda: pa.array([xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]),
                 "roots": lambda: pa.array(list(_combine(prefixes).view(np.int64)), longs),
                 "shingles": lambda: pa.array([shingles.view(np.int64) for shingles in sets], longs),
-                "signature": lambda: pa.array([row.tobytes() for row in (_combine(values[..., None]) >> 56).astype("u1")]),
+                "signature": lambda: pa.array([row.tobytes() for row in signatures]),
                 "parity": lambda: pa.array([_parity(shingles) for shingles in sets]),
             }
             sizes = {"doc_id": slab["doc_id"], "n_shingles": pa.array([len(shingles) for shingles in sets])}
