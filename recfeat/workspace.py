@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 # By default, Spark does not split files into parts smaller than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 TASKS_PER_SLOT = 4
@@ -157,10 +158,25 @@ def numbered_groups(rows: DataFrame, number: str, count: int | None = None, *key
     Hashing would let a few groups collide, and adaptive execution would merge those that are small in bytes.
     No more tasks are used than the ``count`` of numbers, if that is known.
     """
+    return _dealt(rows, number, count).groupBy("_task", number, *keys)
+
+
+def stored_groups(rows: DataFrame, number: str, count: int | None = None) -> GroupedData:
+    """Like ``numbered_groups``, for groups that many passes read: they are shuffled, sorted and checkpointed once."""
+    conf = rows.sparkSession.conf
+    adaptive = conf.get(ADAPTIVE_SETTING)
+    # The checkpoint of an adaptive plan forgets how its rows are partitioned and sorted.
+    conf.set(ADAPTIVE_SETTING, "false")
+    try:
+        return checkpoint(_dealt(rows, number, count).sortWithinPartitions("_task", number)).groupBy("_task", number)
+    finally:
+        conf.set(ADAPTIVE_SETTING, adaptive)
+
+
+def _dealt(rows: DataFrame, number: str, count: int | None) -> DataFrame:
     limit = max(shuffle_width(rows.sparkSession), TASKS_PER_SLOT * task_slots(rows.sparkSession))
     tasks = min(count or limit, limit)
-    placed = rows.withColumn("_task", F.pmod(number, F.lit(tasks)).cast("int"))
-    return placed.repartitionById(tasks, "_task").groupBy("_task", number, *keys)
+    return rows.withColumn("_task", F.pmod(number, F.lit(tasks)).cast("int")).repartitionById(tasks, "_task")
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:

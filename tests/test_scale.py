@@ -3,6 +3,7 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,16 @@ def test_a_hot_users_sample_is_sorted_in_ranges_without_changing_a_frame(spark,
     assert counted.where("frame_rows = least(rated_at, 100)").count() == ROWS
 
 
+def test_stored_groups_are_not_shuffled_or_sorted_again(spark):
+    rows = spark.range(100).selectExpr("id", "int(id % 5) AS shard")
+    guests = spark.range(10).selectExpr("int(id % 5) AS host")
+    met = workspace.stored_groups(rows, "shard", 5).cogroup(workspace.numbered_groups(guests, "host", 5))
+    sizes = met.applyInArrow(lambda own, other: pa.table({"n": [len(own) * len(other)]}), "n bigint")
+    assert [physical_plan(sizes).count(step) for step in ("Exchange ", "Sort ")] == [1, 1]
+    assert [row.n for row in sizes.collect()] == [40] * 5
+    assert spark.conf.get(workspace.ADAPTIVE_SETTING) == "true"
+
+
 def test_tokens_of_rows_that_arrive_out_of_order_are_refused(spark):
     rows = spark.range(0, 10, 2, numPartitions=1)
     with pytest.raises(Exception, match="complete and in order"):
