@@ -54,20 +54,21 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     def shortened(lines: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-        worded = F.filter(numbers, lambda number: F.get(lines, number).rlike(f"[^ {BLANKS}]"))
+        not_novel = F.array_except(numbers, F.coalesce("numbers", F.array()))
 
         def without(removed: Column) -> Column:
             kept = F.transform(F.array_except(numbers, removed), lambda number: F.get(lines, number))
-            return F.struct(F.array_join(kept, "\n").alias("text"), F.size(lines).alias("n"), removed.alias("removed"))
+            text = F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
+            return F.struct(text.alias("text"), F.size(lines).alias("n"), removed.alias("removed"))
 
-        return let(F.array_except(worded, F.coalesce("numbers", F.array())), without)
+        return let(F.filter(not_novel, lambda number: F.get(lines, number).rlike(f"[^ {BLANKS}]")), without)
 
     # The input's columns are set aside, so that none can clash with those used here.
     row = F.struct("*").withField("text", F.lit(None).cast("string"))
     result = F.col("result")
     return (
         docs.select(_document().alias("document"), "text", row.alias("row"))
-        .join(novel, "document", "left")
+        .join(novel.hint("shuffle_hash"), "document", "left")
         .select("row", F.when(F.isnotnull("text"), let(F.split("text", "\n"), shortened)).alias("result"))
         .select(
             F.col("row")
