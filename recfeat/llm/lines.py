@@ -30,6 +30,8 @@ BLANKS = "\t\x0b\x0c\r"
 RARITY_BITS = 18
 FAST_AGGREGATION_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 RARITY_STEPS_PER_DOUBLING = 2.5
+# The scratch tables hold mostly hashes, for which Parquet would build dictionaries only to discard them.
+NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 # A parity sketch covers the words whose hashes have all of some bits, in lines with more than so many words.
 PARITY_SKETCHES = {"whole": (0, 0), "half": (64, 64), "other_half": (128, 160), "quarter": (192, 160)}
 # Lines first try this many of the earliest lines under each word, which settles nearly all of a group of near copies.
@@ -83,7 +85,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _novel_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``numbers`` of those lines of each ``document`` that have words and match no earlier line."""
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, default_settings(docs.sparkSession, NO_DICTIONARIES):
         texts = spread(docs)
         rarities = scratch.table(_count_rarities(texts), "rarities")
         lines = texts.select(_document().alias("document"), F.posexplode(_normal_lines()).alias("number", "line"))
