@@ -2,8 +2,9 @@
 
 Every tree sorts the signatures in another rotation. Documents are candidates if they are neighbours in such an order
 with a long common prefix. How long adapts to the region: a few values where documents are sparse, and as many as
-it takes to single out about ``region_size`` of them where they crowd. So a huge group of near copies, or of pages
-with one boilerplate, costs a fixed number of comparisons per document. Links are confirmed on the whole sets.
+it takes to single out about ``region_size`` of them where they crowd. That joins a dense group of near copies with a
+fixed number of comparisons per document. Whatever it leaves apart in a crowd then meets the whole crowd in tiles, so
+no link between documents that share a shortest prefix is lost. Links are confirmed on the whole sets.
 """
 
 from collections.abc import Iterator
@@ -14,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recfeat.arrow import to_numpy
 from recfeat.llm.components import connected_components
 from recfeat.llm.slabs import slabs
 from recfeat.llm.tables import or_empty
@@ -28,18 +30,20 @@ from recfeat.workspace import Scratch, materialize, numbered_groups, spread
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 # A task takes this many regions' worth of a sorted order at a time.
 REGIONS_PER_BLOCK = 8
+# Each side of a tile holds about this many regions' worth of a crowd.
+REGIONS_PER_SIDE = 4
 # Each document first confirms only this many random candidates, which connects nearly all of any dense group.
 FIRST_CANDIDATES = 3
 # A parity sketch has two to one of these powers of bits.
 PARITY_BITS = range(6, 18)
 # What is stored of every document, and what of those that share a prefix with another.
 SHORT_SKETCH = "set_hash binary, roots array<bigint>"
-FULL_SKETCH = "shingles array<bigint>, signature binary, parity binary"
+FULL_SKETCH = "shingles array<bigint>, roots array<bigint>, signature binary, parity binary"
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The shape of the index. Outside crowds, the defaults miss a pair of similarity 0.8 once in 20 million."""
+    """The shape of the index. The defaults miss a pair of similarity 0.8 once in 20 million."""
 
     shingle_words: int = 5
     trees: int = 32
@@ -71,7 +75,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, forest: Forest = Fo
         leaves = scratch.table(_leaves_with_company(firsts, scratch), "leaves")
         suspects = texts.join(leaves.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
         sets = scratch.table(_sketch(suspects, forest, FULL_SKETCH), "sets")
-        orders = _sorted_orders(leaves.join(sets.drop("shingles"), "doc_id"), forest, scratch)
+        orders = _sorted_orders(leaves.join(sets.drop("shingles", "roots"), "doc_id"), forest, scratch)
 
         drawn = _candidates(orders.withColumn("component_id", F.col("doc_id")), forest, ratio, one_each=True)
         first_tries = top_per_group(drawn.distinct(), ["doc_id"], [F.xxhash64("doc_id", "other")], FIRST_CANDIDATES)
@@ -81,6 +85,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, forest: Forest = Fo
         more_links = scratch.table(_confirmed(still_apart, sets, ratio), "more-links")
         if not more_links.isEmpty():
             components = connected_components(components.union(more_links), scratch)
+        components = _finish_crowds(leaves, sets, components, forest, ratio, scratch)
 
         grouped = _with_components(sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), components)
         return materialize(grouped.withColumn("kept", F.col("doc_id") == F.col("component_id")), "near-duplicates")
@@ -148,6 +153,84 @@ def _prefix_neighbours(block: pa.Table, reach: int) -> tuple[np.ndarray, np.ndar
     return later[deep_enough], earlier[deep_enough]
 
 
+def _finish_crowds(
+    leaves: DataFrame, sets: DataFrame, components: DataFrame, forest: Forest, ratio: Fraction, scratch: Scratch
+) -> DataFrame:
+    """The ``components`` once all pairs that are still apart in a root of more than ``region_size`` leaves have met."""
+    crowded = leaves.groupBy("root").count().where(F.col("count") > forest.region_size).select("root")
+    crowded = scratch.table(crowded, "crowded-roots")
+    if crowded.isEmpty():
+        return components
+    placed = _with_components(sets.drop("shingles", "signature"), components)
+    placed = placed.select("*", F.posexplode("roots").alias("tree", "root"))
+    placed = placed.withColumn("earlier_roots", F.slice("roots", 1, F.col("tree"))).drop("roots")
+    members = scratch.table(lookup(placed, "root", crowded, how="inner", keys_from=leaves), "crowds")
+
+    shares = members.groupBy("root", "component_id").count()
+    divided = (
+        shares.groupBy("root")
+        .agg(F.sum("count").alias("total"), F.max(F.struct("count", "component_id")).alias("top"))
+        .selectExpr("root", "top.component_id AS largest", "top.count AS insiders", "total - top.count AS outsiders")
+        .where("outsiders > 0")
+    )
+    divided = scratch.table(divided, "divided-crowds")
+    if divided.isEmpty():
+        return components
+    pairs = _crowd_candidates(lookup(members, "root", divided, how="inner"), forest, ratio)
+    pairs = scratch.table(pairs.distinct(), "crowd-pairs")
+
+    # An original is paired with all of its copies, so either id may be hot.
+    own = sets.select("doc_id", "shingles")
+    with_other = lookup(pairs, "other", own.toDF("other", "other_shingles"), how="inner")
+    with_both = lookup(with_other, "doc_id", own, how="inner", keys_from=pairs)
+    links = scratch.table(with_both.where(_similar(ratio)).select("doc_id", "other"), "crowd-links")
+    return components if links.isEmpty() else connected_components(components.union(links), scratch)
+
+
+def _crowd_candidates(members: DataFrame, forest: Forest, ratio: Fraction) -> DataFrame:
+    """All pairs of ``doc_id`` and ``other`` that share a root but no component, and may reach the threshold.
+
+    A root's leaves are dealt into sides, first the ``outsiders`` and then the ``insiders`` of its ``largest``
+    component. A tile is two sides, at least one of them of outsiders, so any crowd spreads over bounded tasks.
+    """
+    side_rows = REGIONS_PER_SIDE * forest.region_size
+    outer, inner = (F.ceil(F.col(count) / side_rows) for count in ("outsiders", "insiders"))
+    inside, draw = F.col("component_id") == F.col("largest"), F.xxhash64("doc_id", "parity")
+    side = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    facing = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
+    tiled = (
+        members.select("*", side.alias("side"), F.explode(facing).alias("facing"))
+        .withColumns({"low": F.least("side", "facing"), "high": F.greatest("side", "facing")})
+        .withColumn("tile", F.xxhash64("root", "low", "high"))
+        .drop("largest", "insiders", "outsiders", "facing")
+    )
+
+    def pair_up(tile: pa.Table) -> pa.Table:
+        ids, components, sides = (tile[name].to_numpy() for name in ("doc_id", "component_id", "side"))
+        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+        left, right = np.flatnonzero(sides == low), np.flatnonzero(sides == high)
+        wanted = (components[left, None] != components[right]) & ~_met_before(left, right, tile)
+        rows, columns = np.nonzero(np.triu(wanted) if low == high else wanted)
+        left, right = _without_impossible(left[rows], right[columns], tile, ratio)
+        return pa.table({"doc_id": np.maximum(ids[left], ids[right]), "other": np.minimum(ids[left], ids[right])})
+
+    in_tiles = numbered_groups(tiled, "tile", None, "tree", "root", "low", "high")
+    return in_tiles.applyInArrow(pair_up, "doc_id bigint, other bigint")
+
+
+def _met_before(left: np.ndarray, right: np.ndarray, tile: pa.Table) -> np.ndarray:
+    """Which ``left`` and ``right`` leaves share the tile's commonest root of an earlier tree, and so meet there."""
+    earlier = to_numpy(tile["earlier_roots"])
+    in_commonest = np.zeros(earlier.shape, bool)
+    for tree, roots in enumerate(earlier.T):
+        different, counts = np.unique(roots, return_counts=True)
+        in_commonest[:, tree] = roots == different[counts.argmax()]
+    shared = np.zeros((len(left), len(right)), np.uint8)
+    for bits in np.packbits(in_commonest, axis=1).T:
+        shared |= bits[left, None] & bits[right]
+    return shared > 0
+
+
 def _without_impossible(
     left: np.ndarray, right: np.ndarray, block: pa.Table, ratio: Fraction
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -173,17 +256,22 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, ratio: Fraction) -> DataF
     """The pairs that reach the threshold. No id is hot here: it has a bounded number of neighbours in each tree."""
     pairs = candidates.select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("other"))
     own = sets.select("doc_id", "shingles")
-    shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    sizes = F.size("shingles").cast("long") + F.size("other_shingles")
     return (
         pairs.distinct()
         .join(own.toDF("other", "other_shingles"), "other")
         .join(own, "doc_id")
-        .where(shared * (ratio.denominator + ratio.numerator) >= sizes * ratio.numerator)
+        .where(_similar(ratio))
         .select("doc_id", "other")
     )
 
 
+def _similar(ratio: Fraction) -> Column:
+    """Whether the Jaccard similarity of ``shingles`` and ``other_shingles`` reaches the threshold."""
+    shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
+    sizes = F.size("shingles").cast("long") + F.size("other_shingles")
+    return shared * (ratio.denominator + ratio.numerator) >= sizes * ratio.numerator
+
+
 def _sketch(texts: DataFrame, forest: Forest, wanted: str) -> DataFrame:
     """Each text's ``doc_id`` and ``n_shingles``, and the columns that the schema ``wanted`` names."""
     names = [column.split()[0] for column in wanted.split(",")]

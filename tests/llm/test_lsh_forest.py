@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from recfeat.llm import lsh_forest, queries, queries_sql
 from recfeat.llm.components import CONTRACTED_LINKS, connected_components
@@ -46,6 +47,21 @@ def test_odd_documents_and_a_crowd_many_times_the_region_size(spark, as_if_large
     assert_rows(near_duplicates(docs, 0.85, Forest(region_size=32)), brute_force(rows, 85))
 
 
+@pytest.mark.parametrize("copies, forest", [(400, Forest(region_size=8)), (20_000, Forest())], ids=["small", "large"])
+def test_a_star_of_copies_that_link_only_to_their_original(spark, copies, forest):
+    draw = random.Random(0)
+
+    def copy(number, changes):
+        places = set(draw.sample(range(5, 495, 5), changes))
+        return " ".join(f"c{number}x{place}" if place in places else f"w{place}" for place in range(500))
+
+    # Made-up texts. Seven changed words leave a similarity of 0.868 to the original, and nine leave 0.834.
+    star = [(number, copy(number, 7 if number else 0)) for number in range(copies + 1)]
+    too_far = [(number, copy(number, 9)) for number in range(-20, 0)]
+    expected = [(key, 496, min(key, 0), key <= 0) for key, _ in star + too_far]
+    assert_rows(near_duplicates(frame(spark, star + too_far, DOCS), 0.85, forest), expected)
+
+
 def test_no_documents(spark):
     assert near_duplicates(frame(spark, [], DOCS)).isEmpty()
 
