@@ -1,7 +1,7 @@
 """Turning messages that quote each other into chat conversations without quotes. All in Spark SQL.
 
 Every paragraph and line is normalised and hashed, with the depth at which it is quoted. A quoted hash is joined to
-the message that wrote it, and a message answers the one that it quotes most directly. A message and its first
+the message that last wrote it, and a message answers the one that it quotes most directly. A message and its first
 answer form one thread, so that every message of a thread answers the one before; later answers branch off.
 """
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from recfeat.functions.hints import let
 from recfeat.llm.tables import or_empty
-from recfeat.operators.joins import lookup
 from recfeat.operators.ordering import sorted_positions
 from recfeat.workspace import Scratch, materialize
 
@@ -21,6 +20,8 @@ TURN_FORMAT = "<|%s|>\n%s\n"
 UNKNOWN_ROLE = "unknown"
 # Runs of consecutive answers are followed within blocks of this many messages, and by pointer jumping beyond.
 RUN_BLOCK = 65_536
+# The uses of a passage are sorted within blocks of this many messages, so that a hot one spreads over tasks.
+PASSAGE_BLOCK = 4_096
 
 
 def build_conversations(messages: DataFrame, max_messages: int = 256, follow_unquoted: bool = True) -> DataFrame:
@@ -103,24 +104,41 @@ def _passages() -> Column:
 def _quote_links(numbered: DataFrame, scratch: Scratch) -> DataFrame:
     """The earlier message that each message has ``quoted`` at the shallowest level, then at greatest length, then last.
 
-    Of several messages that wrote the same passage, the last is meant if it precedes the quote, and else the first.
+    Of several messages that wrote the same passage, the last one before the quote is meant.
     """
     passages = numbered.select("conv_id", "message_id", F.inline(_passages())).where("words != ''")
     hashed = passages.withColumns({"passage": F.xxhash64("conv_id", "words"), "length": F.length("words")})
     hashed = scratch.table(hashed.drop("words"), "passages")
-    originals = hashed.where("level = 0").groupBy("passage").agg(
-        F.min("conv_id").alias("scope"), F.min("message_id").alias("first"), F.max("message_id").alias("last")
-    )
     return (
-        lookup(hashed.where("level > 0"), "passage", originals, how="inner")
-        .where("first < message_id AND scope <=> conv_id")
-        .groupBy("message_id", "level", F.expr("if(last < message_id, last, first)").alias("quoted"))
+        _with_last_writer(hashed)
+        .where("level > 0 AND quoted IS NOT NULL")
+        .groupBy("message_id", "level", "quoted")
         .agg(F.sum("length").alias("length"))
         .groupBy("message_id")
         .agg(F.max(F.struct(-F.col("level"), "length", "quoted"))["quoted"].alias("quoted"))
     )
 
 
+def _with_last_writer(uses: DataFrame) -> DataFrame:
+    """Add ``quoted``, the last earlier message of the scope that has the ``passage`` at level 0, if there is one.
+
+    Each block that uses a passage is headed by one more row of level 0, for the last writer of the blocks before.
+    """
+    writer = F.max(F.when(F.col("level") == 0, F.col("message_id")))
+    earlier = Window.rangeBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = earlier.partitionBy("passage", "conv_id").orderBy("block")
+    earlier_in_block = earlier.partitionBy("passage", "conv_id", "block").orderBy("message_id")
+
+    blocked = uses.withColumn("block", F.expr(f"message_id div {PASSAGE_BLOCK}"))
+    carried = (
+        blocked.groupBy("passage", "conv_id", "block")
+        .agg(writer.alias("message_id"))
+        .withColumns({"message_id": F.max("message_id").over(earlier_blocks), "level": F.lit(0)})
+        .where("message_id IS NOT NULL")
+    )
+    return blocked.unionByName(carried, allowMissingColumns=True).withColumn("quoted", writer.over(earlier_in_block))
+
+
 def _answers(numbered: DataFrame, links: DataFrame, follow_unquoted: bool) -> DataFrame:
     """For every message, the one it is a ``reply_to``, if any, and whether that is known ``by_quote``."""
     openers = numbered.groupBy("conv_id").agg(F.min("message_id").alias("message_id"), F.lit(True).alias("opens"))

@@ -1,5 +1,7 @@
 """Threads from quoting messages. All chat turns here are made up for the test."""
 
+import pytest
+
 from recfeat.llm import quotations
 from recfeat.llm.quotations import build_conversations
 from recfeat.llm.tables import SCHEMAS
@@ -58,5 +60,18 @@ def test_long_interleaved_threads_in_one_scope(spark, as_if_large, monkeypatch):
     assert turns_of(found) == expected
 
 
+@pytest.mark.parametrize("block", [3, 1000])
+def test_a_repeated_passage_is_quoted_from_its_last_earlier_writer(spark, as_if_large, monkeypatch, block):
+    monkeypatch.setattr(quotations, "PASSAGE_BLOCK", block)
+    own = [text for number in range(4) for text in ("continue", f"Part {number}")]
+    chat = [own[0], *(f"> {before}\n{text}" for before, text in zip(own, own[1:]))]
+    mails = ["> ping", "ping", "ping", *["other"] * 8, "> ping\nping", "> ping", "ping"]
+    scopes = {None: mails, 1: chat, 2: ["> continue", "continue"]}
+    rows = [(scope, turn, "user", text) for scope, texts in scopes.items() for turn, text in enumerate(texts)]
+    found = threads(spark, rows, follow_unquoted=False)
+    assert turns_of(thread for thread in found if thread.conv_id == 1) == [list(range(8))]
+    assert turns_of(thread for thread in found if thread.conv_id != 1 and thread.n_quote_links) == [[2, 11, 12]]
+
+
 def test_no_messages(spark):
     assert threads(spark, []) == []
