@@ -6,9 +6,7 @@ texts that are otherwise alike. A file that states nothing inherits from the lic
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from math import log
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,22 +23,21 @@ LICENSE_FILE = r"(?i)(?:^|[/\\])(?:(?:un)?licen[sc]e|copying|copyright)(?:[-._][
 HEADER = r"\A(?:\s*+(?:/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(?:#|//|--|;|%)[^\n]*+))++"
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 SENTENCE_BREAK = r"\n|(?<=[.!?])\s++(?=\p{Lu})"
-# A passage without any of these states no licence.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "permission", "redistribut", "cc0")
+SIMILARITY_DIGITS = 6
 
 
 def scan_licenses(
     files: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     threshold: float = 0.6,
-    cues: Sequence[str] = CUES,
 ) -> DataFrame:
     """Name the licence of each row of ``doc_id``, ``path`` and ``text``; ``templates`` pair licences with wordings.
 
     Compared are the whole of a licence file or the header of another file, then their paragraphs, then every sentence
     of the text; the first of these kinds to reach the cosine ``threshold`` decides. Returns per row ``doc_id``,
     ``path``, ``license``, its ``similarity``, the ``origin`` (``own``, ``inherited`` or null for no licence) and
-    ``license_path``, the file that states it. A licence file that fits no template passes nothing on.
+    ``license_path``, the file that states it. A licence file that fits no template passes nothing on. A passage
+    goes unscored only if so few of its terms occur in the templates that it cannot reach the threshold.
 
     Ties go to the licence, and then the path, that sorts first. A null or empty text states nothing but can inherit,
     and a null path neither inherits nor passes on. Texts of any length are searched whole. Null ids and repeated rows
@@ -49,9 +46,11 @@ def scan_licenses(
     identity = fingerprint(F.struct("doc_id", "path", F.isnull("path"), "text"))
     keyed = files.select("doc_id", "path", "text", identity.alias("file"))
     with Scratch(files.sparkSession) as scratch:
-        passages = scratch.table(_passages(keyed, cues), "passages")
+        known = _template_terms(templates, scratch)
+        vocabulary = [row.term for row in known.select("term").distinct().collect()]
+        passages = scratch.table(_passages(keyed, vocabulary, threshold), "passages")
         different = passages.select("passage", "text").distinct()
-        matches = scratch.table(_best_templates(different, templates, scratch), "matches")
+        matches = scratch.table(_best_templates(different, templates, known), "matches")
         stating = lookup(passages.drop("text"), "passage", matches.where(F.col("similarity") >= threshold), how="inner")
         stated = materialize(stating.groupBy("file", "path").agg(_strongest("kind").alias("own")), "stated-licenses")
 
@@ -78,25 +77,40 @@ def _strongest(*before_similarity: str) -> Column:
     return F.min_by(F.struct("license", "similarity", "path"), order)
 
 
-def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """The parts of each file that hold a cue: their ``kind``, their ``text`` and its fingerprint ``passage``."""
-
-    def has_cue(text: Column) -> Column:
-        return let(F.lower(text), lambda lower: reduce(or_, [lower.contains(cue) for cue in cues]))
-
+def _passages(files: DataFrame, vocabulary: list[str], threshold: float) -> DataFrame:
+    """The parts of each file that may reach the threshold: their ``kind``, ``text`` and its fingerprint ``passage``."""
     text = F.col("text")
     notice = F.when(F.col("path").rlike(LICENSE_FILE), text).otherwise(F.regexp_extract(text, HEADER, 0))
     kinds = F.array(F.array(notice), F.split(notice, PARAGRAPH_BREAK), F.split(text, SENTENCE_BREAK))
     return (
-        files.where(has_cue(text))
-        .select("file", "path", F.posexplode(kinds).alias("kind", "texts"))
-        .select("file", "path", "kind", F.explode(F.filter("texts", has_cue)).alias("text"))
+        files.select("file", "path", F.posexplode(kinds).alias("kind", "texts"))
+        .select("file", "path", "kind", F.explode("texts").alias("text"))
+        .where(_highest_cosine(vocabulary) >= threshold - 10**-SIMILARITY_DIGITS)
         .withColumn("passage", fingerprint("text"))
     )
 
 
-def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
-    """The dampened count ``tf`` of each ``term``: words, version numbers, and pairs of them."""
+def _highest_cosine(vocabulary: list[str]) -> Column:
+    """A bound on the cosine of ``text`` to any template, or null if none of its terms is in their ``vocabulary``.
+
+    No cosine exceeds the share of a vector's length that lies in the vocabulary. A term outside it has the highest
+    IDF and a count of one at least. Those inside have that IDF at most, and weigh most if their counts are equal.
+    """
+
+    def bound(terms: Column) -> Column:
+        def share(known: Column) -> Column:
+            different = F.size(F.array_distinct(known))
+            inside = different * (1 + F.log(F.size(known) / different)) ** 2
+            outside = F.size(F.array_distinct(terms)) - different
+            return F.when(F.size(known) > 0, F.sqrt(inside / (inside + outside)))
+
+        return let(F.filter(terms, lambda term: term.isin(vocabulary)), share)
+
+    return let(_terms(), bound)
+
+
+def _terms() -> Column:
+    """The words and version numbers of ``text``, and the pairs of them."""
 
     def with_pairs(words: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
@@ -104,16 +118,24 @@ def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
         return F.concat(words, F.array_compact(pairs))
 
     spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    terms = let(F.regexp_extract_all(spelled, F.lit(r"\p{L}++|\d++(?:\.\d++)?"), 0), with_pairs)
-    occurrences = texts.select(*key, F.explode(terms).alias("term"))
+    return let(F.regexp_extract_all(spelled, F.lit(r"\p{L}++|\d++(?:\.\d++)?"), 0), with_pairs)
+
+
+def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
+    """The dampened count ``tf`` of each ``term``."""
+    occurrences = texts.select(*key, F.explode(_terms()).alias("term"))
     return occurrences.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], scratch: Scratch) -> DataFrame:
-    """The ``license`` whose template is nearest to each different passage. Only the templates are broadcast."""
+def _template_terms(templates: Sequence[tuple[str, str]], scratch: Scratch) -> DataFrame:
+    """The term frequencies of each ``template``, with its ``license``."""
     records = [{"template": number, "license": name, "text": text} for number, (name, text) in enumerate(templates)]
-    wordings = from_records(passages.sparkSession, records, "template bigint, license string, text string")
-    known = scratch.table(_term_frequencies(wordings, "template", "license"), "template-terms")
+    wordings = from_records(scratch.spark, records, "template bigint, license string, text string")
+    return scratch.table(_term_frequencies(wordings, "template", "license"), "template-terms")
+
+
+def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], known: DataFrame) -> DataFrame:
+    """The ``license`` whose template is nearest to each different passage. Only the templates are broadcast."""
     # A term of no template weighs like one that a single licence uses.
     rarest = 1 + log(len({name for name, _ in templates}))
     idf = F.broadcast(known.groupBy("term").agg((rarest - F.log(F.count_distinct("license"))).alias("idf")))
@@ -131,7 +153,7 @@ def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], s
         .groupBy("passage")
         .agg(F.expr("min_by(license, struct(-product, license)) AS license"), F.max("product").alias("product"))
         .join(vectors.groupBy("passage").agg(norm), "passage")
-        .select("passage", "license", F.round(F.col("product") / F.col("norm"), 6).alias("similarity"))
+        .select("passage", "license", F.round(F.col("product") / F.col("norm"), SIMILARITY_DIGITS).alias("similarity"))
     )
 
 

@@ -1,15 +1,18 @@
 """Licences of an invented source tree. Its files and copyright lines are made up for the test."""
 
 import math
+import random
 from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from recfeat.llm import licenses
 from recfeat.llm.license_templates import RESERVED, TEMPLATES
 from recfeat.llm.licenses import scan_licenses
-from tests.llm.support import frame
-from tests.support import assert_rows
+from tests.llm.support import edited, frame
+from tests.support import assert_rows, tuples
 
 FILES = "doc_id bigint, path string, text string"
 
@@ -70,5 +73,27 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     assert found.license == "A" and found.similarity == pytest.approx(cosine, abs=1e-6)
 
 
+def test_notices_need_no_keyword(spark):
+    cases = [
+        ("LICENSE", "Licensed under the MIT License", "MIT", "own"),
+        ("a/LICENSE", "CC BY-NC 4.0", "CC-BY-NC-4.0", "own"),
+        ("a/photo.txt", "A lake.", "CC-BY-NC-4.0", "inherited"),
+        ("a/essay.txt", "It rained all day. Released under CC BY 4.0", "CC-BY-4.0", "own"),
+        ("a/run.sh", "# CC BY-SA\n# 4.0\nexit", "CC-BY-SA-4.0", "own"),
+    ]
+    found = scan_licenses(frame(spark, [(1, path, text) for path, text, *_ in cases], FILES))
+    assert_rows(found.select("path", "license", "origin"), [(path, *rest) for path, _, *rest in cases])
+
+
+def test_unscored_passages_change_no_result(spark, monkeypatch):
+    draw = random.Random(0)
+    wordings = [text.split() * repeats for _, text in TEMPLATES for repeats in (1, 3)]
+    texts = [edited(draw, wording, len(wording) * share // 4) for wording in wordings for share in range(5)]
+    files = frame(spark, [(number, f"{number}/LICENSE", " ".join(text)) for number, text in enumerate(texts)], FILES)
+    found = scan_licenses(files)
+    monkeypatch.setattr(licenses, "_highest_cosine", lambda vocabulary: F.lit(1.0))
+    assert_rows(found, tuples(scan_licenses(files)))
+
+
 def test_no_files(spark):
     assert scan_licenses(frame(spark, [], FILES)).isEmpty()
