@@ -35,14 +35,14 @@ class Quantising:
 
     If two linked vectors lie in different lists, one of them is within half the radius of their border. A vector
     probes its ``sure_probes`` nearest lists by that rule, and any others within the share ``reach`` of that
-    distance. A reach of 1 provably finds every link. Half of it is nearly as good, because a vector has more
-    near borders only in many dimensions, where little of a link's length points across any one of them.
+    distance. The default reach of 1 provably finds every link. A shorter one probes fewer lists, and can miss a
+    pair whose ends both lie far from their border.
     """
 
     sample_rows: int = 100_000
     subspace_width: int = 8
     sure_probes: int = 8
-    reach: float = 0.5
+    reach: float = 1.0
     tile_rows: int = 1_500
 
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from recfeat.llm import queries, queries_sql
+from recfeat.llm import product_quantisation, queries, queries_sql
 from recfeat.llm.learned_partitions import Partitioning, balanced_partition, nearest_neighbours
 from recfeat.llm.product_quantisation import Quantising, near_duplicate_vectors
 from tests.llm.support import VECTORS, assert_matches_corpus_sql, frame, sample_rows, smallest_linked
@@ -101,6 +101,17 @@ def test_near_duplicate_vectors_with_production_parameters(spark, tmp_path):
     assert_matches_corpus_sql(found, str(tmp_path), queries_sql.EMBEDDING_DUPLICATES)
 
 
+def test_a_link_across_a_border_farther_than_many_others(spark, monkeypatch):
+    # Each end has ten centres close around it, and lies 0.15 from the border to those of the other.
+    ends = np.array([[math.sqrt(1 - 0.15**2), side] + [0.0] * (WIDTH - 2) for side in (0.15, -0.15)])
+    centres = np.concatenate([end + 0.01 * np.arange(10)[:, None] * np.eye(WIDTH)[2:12] for end in ends])
+    codebooks = [(slice(0, WIDTH), np.zeros((1, WIDTH), np.float32))]
+    quantiser = product_quantisation._Quantiser
+    monkeypatch.setattr(quantiser, "fit", lambda _, threshold, plan: quantiser(centres, codebooks, threshold, plan))
+    found = near_duplicate_vectors(frame(spark, list(enumerate(ends.tolist())), VECTORS))
+    assert_rows(found, [(0, 1, 0, True), (1, 1, 0, False)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [1.0])]], ids=["empty", "unusable", "single"])
 def test_nothing_to_link(spark, rows):
     assert_rows(near_duplicate_vectors(frame(spark, rows, VECTORS)), [(key, 0, key, True) for key, _ in rows])
