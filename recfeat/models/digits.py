@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recfeat import reporting
-from recfeat.arrow import Arrays, to_lists, to_numpy
+from recfeat.arrow import Arrays, in_pieces, to_lists, to_numpy
 from recfeat.functions.arrays import argmax
 from recfeat.models import training
 from recfeat.models.layers import Layers, Network
@@ -27,6 +27,8 @@ DEEP_LAYERS = (256, 128, 64, 32)
 SMALL_LAYERS, SMALL_DROPOUT = (128,), 0.2
 DEFAULT_SCHEDULE = Schedule(epochs=5, batch_size=64, learning_rate=0.01)
 LOGGING_INTERVAL = 100
+# A network keeps the values of all its layers, so it is given only this many images at once.
+SCORED_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class DigitClassifier:
         kept = images.drop("pixels")
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in in_pieces(batches, SCORED_AT_ONCE):
                 is_present = to_numpy(batch["pixels"].is_valid())
                 probs = np.zeros((batch.num_rows, DIGITS))
                 if is_present.any():
