@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from recfeat import workspace
 from recfeat.jobs.embeddings import write_movie_embeddings
 from recfeat.jobs.recommendations import recommend
 from recfeat.jobs.release import published_model, release_recommender
@@ -233,7 +234,9 @@ def test_backtest(spark, learnable, capsys):
     open_movies = {user: [movie for movie in by_likes if (user, movie) not in rated] for user in users}
     liked_later = {(user, movie) for user, movie, liked in future if liked}
 
+    earlier_folders = set(workspace._own_folders)
     rows = tuples(recommendations.recommendation_backtest(spark, learnable))
+    assert not re.search("/(past-ratings|tastes|samples)-", " ".join(set(workspace._own_folders) - earlier_folders))
     popular = [(user, rank, movie) for user in users for rank, movie in enumerate(open_movies[user][:10], 1)]
     assert_rows([row[1:4] for row in rows if row[0] == "popular"], popular)
     assert all(movie in open_movies[user] and hit == ((user, movie) in liked_later) for _, user, _, movie, hit in rows)
