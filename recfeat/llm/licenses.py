@@ -16,7 +16,7 @@ from recfeat.functions.hints import let
 from recfeat.llm.license_templates import RESERVED, TEMPLATES
 from recfeat.operators.joins import lookup
 from recfeat.sources.tables import from_records
-from recfeat.workspace import Scratch, materialize
+from recfeat.workspace import Scratch, materialize, shuffle_width
 
 LICENSE_FILE = r"(?i)(?:^|[/\\])(?:(?:un)?licen[sc]e|copying|copyright)(?:[-._][^/\\]*)?$"
 # The comments at the top of a file: whole block comments, and lines that start with a comment mark.
@@ -49,7 +49,8 @@ def scan_licenses(
         known = _template_terms(templates, scratch)
         vocabulary = [row.term for row in known.select("term").distinct().collect()]
         passages = scratch.table(_passages(keyed, vocabulary, threshold), "passages")
-        different = passages.select("passage", "text").distinct()
+        # Every later grouping and join is by passage, so its terms and products stay in the task that has its text.
+        different = passages.select("passage", "text").distinct().repartition(shuffle_width(scratch.spark), "passage")
         matches = scratch.table(_best_templates(different, templates, known), "matches")
         stating = lookup(passages.drop("text"), "passage", matches.where(F.col("similarity") >= threshold), how="inner")
         stated = materialize(stating.groupBy("file", "path").agg(_strongest("kind").alias("own")), "stated-licenses")

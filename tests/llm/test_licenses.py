@@ -97,3 +97,17 @@ def test_unscored_passages_change_no_result(spark, monkeypatch):
 
 def test_no_files(spark):
     assert scan_licenses(frame(spark, [], FILES)).isEmpty()
+
+
+def test_the_terms_of_passages_are_not_shuffled(spark, monkeypatch):
+    plans, best_templates = [], licenses._best_templates
+
+    def recorded(*arguments):
+        matches = best_templates(*arguments)
+        plans.append(matches._jdf.queryExecution().executedPlan().toString())
+        return matches
+
+    monkeypatch.setattr(licenses, "_best_templates", recorded)
+    assert scan_licenses(spark.createDataFrame([(1, "LICENSE", "MIT License")], FILES)).first().license == "MIT"
+    shuffles = [line for line in plans[0].splitlines() if "Exchange hashpartitioning(passage" in line]
+    assert shuffles and not any("term#" in line or "template#" in line for line in shuffles)
