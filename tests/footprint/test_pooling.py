@@ -13,3 +13,18 @@ def test_movie_vectors_do_not_travel_with_the_ratings(spark, odd_tables, as_if_l
     configure(HOT_GROUP_ROWS.key, hot_rows)
     pooled = pooled_history(*read_tables(spark, odd_tables, "ratings", "movie_vectors"))
     assert steps_from_scan(pooled) == ["Exchange", "Sort", "Join", "Window"]
+
+
+@pytest.mark.parametrize("hot_rows", [50, 10**6], ids=["sliced", "whole"])
+def test_broadcast_vectors_do_not_travel_with_the_ratings_either(spark, odd_tables, configure, hot_rows):
+    configure(HOT_GROUP_ROWS.key, hot_rows)
+    pooled = pooled_history(*read_tables(spark, odd_tables, "ratings", "movie_vectors"))
+    assert steps_from_scan(pooled) == ["Exchange", "Sort", "Join", "Window"]
+
+
+@pytest.mark.parametrize("hot_rows", [50, 10**6], ids=["sliced", "whole"])
+def test_tasks_find_their_movies_in_the_ratings_they_were_dealt(spark, odd_tables, as_if_large, configure, hot_rows):
+    configure(HOT_GROUP_ROWS.key, hot_rows)
+    pooled = pooled_history(*read_tables(spark, odd_tables, "ratings", "movie_vectors"))
+    pooled.collect()
+    assert "ReusedExchange" in pooled._jdf.queryExecution().executedPlan().toString()
