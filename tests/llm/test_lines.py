@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from recfeat.llm import queries, queries_sql
-from recfeat.llm.lines import dedup_lines
+from recfeat.llm.lines import _summarise, dedup_lines
 from tests.llm.support import DOCS, assert_matches_corpus_sql, edited, frame, words
 from tests.support import assert_rows, sample_tables
 
@@ -61,6 +61,22 @@ def test_a_crowd_of_near_copies_under_one_hot_word(spark, as_if_large):
     assert_rows(result.where("text != ''").select("doc_id", "text"), rows[:1])
 
 
+def test_lines_do_not_each_carry_their_whole_text(spark, monkeypatch):
+    carried = set()
+
+    def recording(lines, *arguments):
+        node = lines._jdf.queryExecution().optimizedPlan()
+        while node.nodeName() != "Generate":
+            node = node.children().head()
+        carried.update(node.schema().fieldNames())
+        return _summarise(lines, *arguments)
+
+    monkeypatch.setattr("recfeat.llm.lines._summarise", recording)
+    result = dedup_lines(frame(spark, [(1, "a b c d\n  d  c b a e \nf")], DOCS))
+    assert_rows(result, [(1, "a b c d\nf", 3, [1])])
+    assert "line" in carried and "text" not in carried
+
+
 def test_no_documents(spark):
     assert dedup_lines(frame(spark, [], DOCS)).isEmpty()
 
