@@ -6,7 +6,8 @@ from fractions import Fraction
 import pytest
 
 from recfeat.llm import queries, queries_sql
-from recfeat.llm.lines import _summarise, dedup_lines
+from recfeat.llm.lines import _summarise, _verified, dedup_lines
+from recfeat.workspace import Scratch
 from tests.llm.support import DOCS, assert_matches_corpus_sql, edited, frame, words
 from tests.support import assert_rows, sample_tables
 
@@ -77,6 +78,40 @@ def test_lines_do_not_each_carry_their_whole_text(spark, monkeypatch):
     assert "line" in carried and "text" not in carried
 
 
+def test_lines_are_paired_only_as_far_as_they_had_candidates(spark, monkeypatch):
+    paired = []
+
+    def recording(later, *arguments):
+        paired.append(later.count())
+        return _verified(later, *arguments)
+
+    monkeypatch.setattr("recfeat.llm.lines._verified", recording)
+    shared = " ".join(f"w{number}" for number in range(99))
+    result = dedup_lines(frame(spark, [(1, f"{shared} one"), (2, f"{shared} two")], DOCS))
+    assert_rows(result, [(1, f"{shared} one", 1, []), (2, "", 1, [0])])
+    # Each prefix has 21 words, but similar sets of 100 words both share one of their first 12.
+    assert paired == [24, 12]
+
+
+def test_lines_and_their_leaders_share_one_shuffle(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", "false")
+    plans, store = {}, Scratch.table
+
+    def recording(scratch, rows, name):
+        plans.setdefault(name, rows._jdf.queryExecution().executedPlan().toString())
+        return store(scratch, rows, name)
+
+    monkeypatch.setattr(Scratch, "table", recording)
+    assert_rows(dedup_lines(frame(spark, [(1, "a b c d\na b c d e")], DOCS)), [(1, "a b c d", 2, [1])])
+    assert plans["line-pairs"].count("FileScan ") == plans["line-pairs"].count("ReusedExchange ") == 1
+
+
+def test_letters_beyond_ascii_and_lines_of_blanks(spark):
+    rows = [(1, "Élan ΟΔΟΣ\nΣΑΣ Plain\n\t\r"), (2, "οδος\x0bélan\r\n\x0c\nPLAIN\tσας\n\t\r\nelan οδος")]
+    assert_rows(dedup_lines(frame(spark, rows, DOCS)), brute_force(rows, Fraction(4, 5)))
+
+
 def test_no_documents(spark):
     assert dedup_lines(frame(spark, [], DOCS)).isEmpty()
 
