@@ -32,3 +32,13 @@ def steps_from_scan(rows: DataFrame) -> list[str]:
         names += [kind for kind in ("Exchange", "Sort", "Join", "Window") if node.nodeName().endswith(kind)]
         node = node.children().head()
     return names[::-1]
+
+
+def shuffled_columns(rows: DataFrame) -> list[dict[str, str]]:
+    """The column names and types in each shuffle that the rows of the leftmost table pass, in order."""
+    node, shuffles = rows._jdf.queryExecution().executedPlan().executedPlan(), []
+    while node.children().nonEmpty():
+        if node.nodeName() == "Exchange":
+            shuffles.append({field.name(): field.dataType().simpleString() for field in node.schema().fields()})
+        node = node.children().head()
+    return shuffles[::-1]
